@@ -1,0 +1,2 @@
+-- The sites and days that have log rows.
+SELECT DISTINCT site, day FROM raw_logs

@@ -1,0 +1,2 @@
+-- The parsed requests of the main site.
+SELECT * FROM logged_requests WHERE site = 'BC'

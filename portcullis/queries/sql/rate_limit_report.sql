@@ -1,0 +1 @@
+SELECT * EXCLUDE (merged) FROM rate_limit_rankings WHERE NOT merged
