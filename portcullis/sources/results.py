@@ -220,8 +220,9 @@ def _csv_record(result: Result) -> Column:
     record = F.to_csv(F.struct(*fields), _CSV_DIALECT)
     if len(fields) > 1:
         return record
-    # A lone empty field is quoted, or readers would skip it as a blank line.
-    return F.when(fields[0].cast("string") != "", record).otherwise('""')
+    # A lone blank field is quoted, or readers would skip its line.
+    text = F.coalesce(fields[0].cast("string"), F.lit(""))
+    return F.when(text.rlike(r"\S"), record).otherwise(F.concat(F.lit('"'), text, F.lit('"')))
 
 
 def _read_field(name: str, kind: str) -> Column:
