@@ -16,7 +16,7 @@ def header_value(headers: Column, name: str) -> Column:
     """The value of the first header with that name in any case, or null."""
     # A case-blind collation keeps the search in generated code, which a lambda would leave.
     names = headers["name"].cast("array<string collate UTF8_LCASE>")
-    return F.get(headers["value"], F.array_position(names, name).cast("int") - 1)
+    return F.get(headers, F.array_position(names, name).cast("int") - 1)["value"]
 
 
 def cookie_session(cookie: Column, prefix: str = settings.SESSION_COOKIE_PREFIX) -> Column:
@@ -27,11 +27,11 @@ def cookie_session(cookie: Column, prefix: str = settings.SESSION_COOKIE_PREFIX)
     session is null.
     """
     name = rf"{_SPACE}*+{re.escape(prefix)}[^;=]*+"
-    none_without_value = rf"(?!(?:.*;)?{name}(?:;|\z))"
-    value = rf"([^;=]*+(?==)|[^;=]*[^;={_SPACE}]|)"
-    pattern = rf"(?is)\A{none_without_value}(?:.*?;)??{name}={value}"
-    # Unlike regexp_extract, the list of matches tells an empty session from none.
-    return F.get(F.regexp_extract_all(cookie, F.lit(pattern), 1), 0)
+    other_cookies = rf"(?:(?!{name})[^;]*+;)*+"
+    # White space is trimmed from the value only where it ends the whole cookie.
+    value = rf"(?>([^;=]*)(?:(?==)|(?<!{_SPACE})))[^;]*+"
+    well_formed_cookies = rf"(?:;(?!{name}(?!=))[^;]*+)*+"
+    return _captured(cookie, rf"(?i)\A{other_cookies}{name}={value}{well_formed_cookies}\z")
 
 
 def session_cookie(headers: Column, prefix: str = settings.SESSION_COOKIE_PREFIX) -> Column:
@@ -59,14 +59,12 @@ def canonical_uri(
 
 def search_term(params: Column, key: str = settings.PRODUCT_PARAMETER) -> Column:
     """The last non-empty value of a parameter whose name ends in ``key``, undecoded, or null."""
-    pattern = rf"(?s)\A.*{re.escape(key)}=([^&]+)"
-    return F.get(F.regexp_extract_all(params, F.lit(pattern), 1), 0)
+    return _captured(params, rf"(?s)\A.*{re.escape(key)}=([^&]+)")
 
 
 def referred_path(referer: Column, origin: str = settings.SHOP_ORIGIN) -> Column:
     """The path of the page that a referer names, or null if that page is not on ``origin``."""
-    pattern = rf"\A{re.escape(origin)}(/[^?#]*)"
-    return F.get(F.regexp_extract_all(referer, F.lit(pattern), 1), 0)
+    return _captured(referer, rf"\A{re.escape(origin)}(/[^?#]*)")
 
 
 def header_fingerprint(names: Column) -> Column:
@@ -79,3 +77,8 @@ def header_fingerprint(names: Column) -> Column:
         lambda name: F.translate(name, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"),
     )
     return F.array_join(F.filter(lowered, lambda name: ~name.isin("cookie", "referer")), ",")
+
+
+def _captured(text: Column, pattern: str) -> Column:
+    """What the pattern's group captures. Unlike ``regexp_extract``, no match gives null."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)

@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# No UTF-8 text holds this byte, so it can separate any labels.
+_SEPARATOR = b"\xff"
+
 
 def has_label(labels: Column, name: str) -> Column:
     """Whether a label has exactly that name. Null only if the list itself is null."""
@@ -10,6 +13,14 @@ def has_label(labels: Column, name: str) -> Column:
 
 
 def label_suffix(labels: Column, prefix: str) -> Column:
-    """The rest of the first label that starts with ``prefix``, or null."""
-    matches = F.filter(labels["name"], lambda name: name.startswith(prefix))
-    return F.substr(F.get(matches, 0), F.lit(len(prefix) + 1))
+    """The rest of the first label that starts with ``prefix``, or null.
+
+    The labels are searched as one joined text. Filtering the list with a lambda would take the
+    whole projection out of Spark's generated code, and nearly double the time of a scan.
+    """
+    separator = F.lit(_SEPARATOR).cast("string")
+    opening = F.concat(separator, F.lit(prefix))
+    last_to_first = F.call_function("concat_ws", separator, F.lit(""), F.reverse(labels["name"]))
+    onward = F.call_function("substring_index", last_to_first, opening, F.lit(-1))
+    suffix = F.call_function("substring_index", onward, separator, F.lit(1))
+    return F.when(last_to_first.contains(opening), suffix)
