@@ -1,29 +1,24 @@
-"""Where scraper traffic comes from, and what a firewall rule could recognise it by."""
-
-import itertools
-from collections.abc import Sequence
+"""Where scraper traffic comes from: which networks, and which tools."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portcullis.analyses.enrichment import enrich_requests
-from portcullis.analyses.scrapers import detect_scrapers, ever_flagged, tag_scraper_traffic
+from portcullis.analyses.scrapers import detect_scrapers
 from portcullis.functions.addresses import ipv4_number, is_ipv4_range, network_prefix
-from portcullis.functions.aggregates import num_requests, scraped_share, total
+from portcullis.functions.aggregates import scraped_share, total
 from portcullis.functions.conditions import filled, has_session
 from portcullis.functions.http import header_fingerprint
-from portcullis.operators.lineage import checkpoint_measuring
 from portcullis.operators.lookups import Lookup
-from portcullis.operators.projections import one_row_per_field
 from portcullis.operators.ranking import first_in_order
 
-SIGNATURE_TRAITS = ("country", "method", "uri_c", "referer", "user_agent", "signal_botdatacenter")
 NETWORK_FIELDS = ("network_id", "owner_name", "kind")
 
 
 def scraper_networks(log: DataFrame, networks: DataFrame) -> DataFrame:
     """All requests and scraper requests per network. Those in no known network share a row."""
-    addresses = detect_scrapers(log, "client_ip").activity.groupBy("client_ip").agg(*scraped_share())
+    activity = detect_scrapers(log, "client_ip").activity
+    addresses = activity.groupBy("client_ip").agg(*scraped_share())
     return (
         with_network(addresses, networks)
         .groupBy(*NETWORK_FIELDS)
@@ -60,34 +55,6 @@ def with_network(addresses: DataFrame, networks: DataFrame) -> DataFrame:
     )
 
 
-def block_candidates(log: DataFrame, entries: DataFrame) -> DataFrame:
-    """The scraper addresses that are on no list yet, with the other traffic a block would hit.
-
-    An address is ``safe_to_block`` if all its sessions are scraper sessions on some day.
-    """
-    detection = detect_scrapers(log, "client_ip")
-    sessions = (
-        detection.activity.where(filled("client_ip"))
-        .groupBy("client_ip", "c_session")
-        .agg(*scraped_share())
-    )
-    standing = entries.where(F.isnull("removed_at")).select("client_ip").distinct()
-    return (
-        ever_flagged(detection.sessions)
-        .mark(sessions, "ever_flagged")
-        .groupBy("client_ip")
-        .agg(
-            total("num_scraped"),
-            F.sum(F.col("num_requests") - F.col("num_scraped")).alias("other_requests"),
-            F.count_if(F.col("num_scraped") > 0).alias("flagged_sessions"),
-            F.count_if(has_session() & ~F.col("ever_flagged")).alias("other_sessions"),
-        )
-        .where(F.col("num_scraped") > 0)
-        .join(standing, "client_ip", "left_anti")
-        .withColumn("safe_to_block", F.col("other_sessions") == 0)
-    )
-
-
 def header_fingerprints(raw: DataFrame) -> DataFrame:
     """Requests, agents and sessions per order of headers, which a tool keeps under any agent."""
     log = enrich_requests(raw, F.col("httprequest.headers.name").alias("header_names"))
@@ -101,59 +68,3 @@ def header_fingerprints(raw: DataFrame) -> DataFrame:
             F.count_distinct(F.when(has_session(), F.col("c_session"))).alias("sessions"),
         )
     )
-
-
-def scraper_signatures(
-    log: DataFrame,
-    sessions: Lookup,
-    traits: Sequence[str] = SIGNATURE_TRAITS,
-    max_traits: int = 3,
-    min_coverage_percent: int = 1,
-    min_precision_percent: int = 90,
-) -> DataFrame:
-    """The combinations of up to ``max_traits`` trait values that single out scraper requests.
-
-    A signature covers a least share of all scraper requests, and those make up a least share of
-    its own. Traits that it leaves free are null.
-
-    No signature covers more than each of its values does alone. Rare values are therefore blanked
-    before the combinations are formed, which leaves few distinct rows to combine.
-    """
-    profiles, all_scraped = checkpoint_measuring(
-        tag_scraper_traffic(log.select(*sessions.keys, *traits), sessions)
-        .groupBy(*traits)
-        .agg(num_requests(), F.count_if("scraper").alias("num_scraped")),
-        F.sum("num_scraped"),
-    )
-    counts = [total("num_requests"), total("num_scraped")]
-    scraped = F.col("num_scraped")
-    is_common = (scraped > 0) & (100 * scraped >= min_coverage_percent * (all_scraped or 0))
-    # A trait has at most 100 / min_coverage_percent common values.
-    common = (
-        profiles.where(scraped > 0)
-        .select(one_row_per_field(traits), scraped)
-        .groupBy("field", "value")
-        .agg(total("num_scraped"))
-        .where(is_common & filled("value"))
-        .collect()
-    )
-    blanked = (
-        F.when(
-            F.col(trait).cast("string").isin([row.value for row in common if row.field == trait]),
-            F.col(trait),
-        ).alias(trait)
-        for trait in traits
-    )
-    combinations = [
-        chosen for n in range(1, max_traits + 1) for chosen in itertools.combinations(traits, n)
-    ]
-    return (
-        profiles.groupBy(*blanked)
-        .agg(*counts)
-        .groupingSets(combinations, *traits)
-        .agg(*counts, F.bit_count(F.grouping_id()).alias("free_traits"))
-        .where(F.col("free_traits") == sum(F.isnull(trait).cast("int") for trait in traits))
-        .where(is_common & (100 * scraped >= min_precision_percent * F.col("num_requests")))
-        .withColumn("scraped_share", scraped / F.col("num_requests"))
-        .drop("free_traits")
-    )

@@ -98,10 +98,11 @@ def _article_views(log: DataFrame) -> DataFrame:
     """The requests of sessions for a product whose name is a number."""
     product = F.when(endpoint_requests(), search_term(F.col("params"))).alias("product")
     session = F.when(endpoint_requests(), F.col("c_session")).alias("c_session")
+    article = F.col("product").cast("long").alias("article")
     return (
         first_deliveries(log.select(*REQUEST_KEY, "day", "unixtime", session, product))
         .where(has_session() & filled("unixtime") & F.col("product").rlike(r"\A[0-9]{1,18}\z"))
-        .select("c_session", "unixtime", "request_id", F.col("product").cast("long").alias("article"))
+        .select("c_session", "unixtime", "request_id", article)
     )
 
 

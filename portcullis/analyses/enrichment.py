@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portcullis import settings
+from portcullis.functions.conditions import has_session
 from portcullis.functions.http import canonical_uri, header_value, session_cookie
 from portcullis.functions.labels import has_label, label_suffix
 from portcullis.functions.times import event_time
+from portcullis.operators.projections import select_once
 
 REQUEST_KEY = ("site", "request_id")
 BOT_FIELDS = (
@@ -31,6 +33,11 @@ def enrich_requests(
     return raw.select(*REQUEST_KEY, *_request_fields(label_prefix), *extra)
 
 
+def session_requests(log: DataFrame, *columns: Column | str) -> DataFrame:
+    """The requests that carry a session, as ``c_session`` and the given columns."""
+    return select_once(log, "c_session", *columns).where(has_session())
+
+
 @cache
 def _request_fields(label_prefix: str) -> tuple[Column, ...]:
     request, labels = F.col("httprequest"), F.col("labels")

@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 from portcullis import settings
 from portcullis.functions.addresses import subnet
 from portcullis.functions.aggregates import num_requests, total
-from portcullis.functions.conditions import allowed, blocked, blocked_by, filled, unlisted_traffic
-from portcullis.functions.times import bucket_number, event_date, time_bucket
+from portcullis.functions.conditions import (
+    allowed,
+    blocked,
+    blocked_by,
+    endpoint_requests,
+    filled,
+    unlisted_traffic,
+)
+from portcullis.functions.times import HOUR_MS, bucket_number, event_date, time_bucket
 from portcullis.operators.lookups import Lookup
 from portcullis.operators.sequences import as_of_join
 
@@ -31,13 +38,17 @@ def address_rates(log: DataFrame, by: Sequence[str] = (), also: Sequence[Column]
 def rate_threshold_sweep(log: DataFrame, limits: Sequence[int] = CANDIDATE_LIMITS) -> DataFrame:
     """For each candidate limit, the buckets, addresses and requests that it would have caught."""
     rate = F.col("num_requests")
+
+    def excess(limit: int) -> Column:
+        return F.when(rate > limit, rate - limit)
+
     per_address = (
         address_rates(log)
         .groupBy("client_ip")
         .agg(
             total("num_requests"),
             *(F.count_if(rate > limit).alias(f"buckets_{limit}") for limit in limits),
-            *(F.sum(F.when(rate > limit, rate - limit)).alias(f"excess_{limit}") for limit in limits),
+            *(F.sum(excess(limit)).alias(f"excess_{limit}") for limit in limits),
         )
     )
     outcomes = (
@@ -187,7 +198,7 @@ def repeat_offenders(log: DataFrame, min_dates: int = 2) -> DataFrame:
 
 
 def subnet_bursts(log: DataFrame, min_rate: int = settings.FAST_ADDRESS_RATE) -> DataFrame:
-    """The buckets in which a /24 subnet exceeds the rate, ``spread_out`` if no address alone does."""
+    """The buckets in which a /24 subnet exceeds the rate, ``spread_out`` if no one address does."""
     return (
         address_rates(log)
         .groupBy(subnet(F.col("client_ip")).alias("subnet"), "time_window")
@@ -199,3 +210,23 @@ def subnet_bursts(log: DataFrame, min_rate: int = settings.FAST_ADDRESS_RATE) ->
         .where(filled("subnet") & (F.col("num_requests") > min_rate))
         .withColumn("spread_out", F.col("top_address_requests") <= min_rate)
     )
+
+
+def login_attacks(
+    log: DataFrame, min_attempts: int = 20, login_page: str = settings.LOGIN_PAGE
+) -> DataFrame:
+    """The hours in which an address sent a site's login form more than ``min_attempts`` times.
+
+    Guessing passwords pays at rates far below the general limit. ``peak_rate``, the most attempts
+    in a five-minute bucket, shows how low a limit for this page would have to be.
+    """
+    sends_form = endpoint_requests(login_page) & (F.col("method") == "POST")
+    attempts = log.where(sends_form & filled("client_ip", "unixtime"))
+    hour_start = time_bucket("unixtime", HOUR_MS).alias("hour_start")
+    return (
+        attempts.groupBy("site", "client_ip", hour_start, bucket_number("unixtime"))
+        .agg(F.count("*").alias("num_attempts"), F.count_if(allowed()).alias("num_allowed"))
+        .groupBy("site", "client_ip", "hour_start")
+        .agg(total("num_attempts"), total("num_allowed"), F.max("num_attempts").alias("peak_rate"))
+        .where(F.col("num_attempts") > min_attempts)
+    )

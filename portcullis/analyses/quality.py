@@ -19,7 +19,7 @@ _MISSING_FIELDS = {
 
 
 def log_quality_audit(log: DataFrame) -> DataFrame:
-    """Per site and day: the rows, the repeats, the rows of another date and those lacking a field."""
+    """Per site and day: all rows, repeats, rows of another date and rows lacking a field."""
     off_day = bucket_number("unixtime", DAY_MS) != F.unix_date(day_to_date("day"))
     return log.groupBy(*SCOPE).agg(
         F.count("*").alias("num_rows"),
@@ -29,6 +29,11 @@ def log_quality_audit(log: DataFrame) -> DataFrame:
     )
 
 
+def repeated_requests(records: DataFrame) -> DataFrame:
+    """The site and id of each request that was delivered more than once."""
+    return records.groupBy(*REQUEST_KEY).count().where(F.col("count") > 1).drop("count")
+
+
 def first_deliveries(records: DataFrame) -> DataFrame:
     """Each request once, as delivered on its earliest day, with the number of its ``copies``.
 
@@ -36,8 +41,9 @@ def first_deliveries(records: DataFrame) -> DataFrame:
     first. Copies are merged before the shuffle, however many there are.
     """
     fields = [name for name in records.columns if name not in REQUEST_KEY]
+    # This aggregation sorts, which is fastest when the leading key tells the rows apart.
     return (
-        records.groupBy(*REQUEST_KEY)
+        records.groupBy("request_id", "site")
         .agg(F.min_by(F.struct(*fields), "day").alias("kept"), F.count("*").alias("copies"))
         .select(*REQUEST_KEY, "kept.*", "copies")
     )

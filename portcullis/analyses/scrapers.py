@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portcullis import settings
+from portcullis.analyses.enrichment import session_requests
 from portcullis.functions.aggregates import (
     active_hours,
     activity_span,
@@ -46,20 +47,28 @@ class Detection:
     activity: DataFrame
 
 
+def scraper_candidates(
+    log: DataFrame,
+    *columns: Column | str,
+    known_bot_rules: Sequence[str] = settings.KNOWN_BOT_RULES,
+) -> DataFrame:
+    """The requests that count towards detection, as ``c_session`` and the given columns."""
+    return session_requests(log.where(poses_as_browser(known_bot_rules)), *columns)
+
+
 def scraper_sessions(
     log: DataFrame,
     min_agents: int = settings.SCRAPER_SESSION_AGENTS,
     known_bot_rules: Sequence[str] = settings.KNOWN_BOT_RULES,
 ) -> DataFrame:
     """The scraper sessions with their number of ``user_agents``. A missing agent counts as one."""
-    as_browser = log.where(poses_as_browser(known_bot_rules))
-    return _rotating_sessions(select_once(as_browser, *SESSION_DAY, "user_agent"), min_agents)
+    sightings = scraper_candidates(log, *AGENT_DAY, known_bot_rules=known_bot_rules)
+    return _rotating_sessions(sightings, min_agents)
 
 
 def _rotating_sessions(sightings: DataFrame, min_agents: int) -> DataFrame:
     return (
-        sightings.where(has_session())
-        .select(*SESSION_DAY, "user_agent")
+        sightings.select(*SESSION_DAY, "user_agent")
         .distinct()
         .groupBy(*SESSION_DAY)
         .agg(F.count("*").alias("user_agents"))
@@ -85,7 +94,8 @@ def detect_scrapers(
             num_requests(), *span_bounds("unixtime", "unixtime")
         )
     )
-    sessions = Lookup(_rotating_sessions(counts.where("as_browser"), min_agents), SESSION_DAY)
+    sightings = counts.where(F.col("as_browser") & has_session())
+    sessions = Lookup(_rotating_sessions(sightings, min_agents), SESSION_DAY)
     return Detection(sessions, tag_scraper_traffic(counts, sessions))
 
 

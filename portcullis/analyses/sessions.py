@@ -4,34 +4,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portcullis import settings
-from portcullis.analyses.enrichment import REQUEST_KEY
+from portcullis.analyses.enrichment import REQUEST_KEY, session_requests
 from portcullis.analyses.quality import first_deliveries
-from portcullis.analyses.scrapers import SESSION_DAY, detect_scrapers, tag_scraper_traffic
+from portcullis.analyses.scrapers import SESSION_DAY, scraper_candidates, tag_scraper_traffic
 from portcullis.functions.aggregates import active_days, num_requests, total, total_if
-from portcullis.functions.conditions import filled, has_session, poses_as_browser
+from portcullis.functions.conditions import filled, has_session
 from portcullis.functions.http import referred_path
-from portcullis.functions.times import bucket_number, date_to_day, day_to_date
+from portcullis.functions.times import MINUTE_MS, bucket_number, date_to_day, day_to_date
 from portcullis.operators.intervals import span_bounds, with_episode_start
 from portcullis.operators.lineage import checkpoint
 from portcullis.operators.lookups import Lookup
-from portcullis.operators.projections import one_row_per_field, select_once
-from portcullis.operators.ranking import first_in_order
+from portcullis.operators.projections import one_row_per_field
 from portcullis.operators.sequences import Sequences
 
 REQUEST_ORDER = ("unixtime", "request_id")
 
 
-def session_requests(log: DataFrame, *columns: Column | str) -> DataFrame:
-    """The requests that carry a session, as ``c_session`` and the given columns."""
-    return select_once(log, "c_session", *columns).where(has_session())
-
-
 def session_profiles(log: DataFrame) -> DataFrame:
     """Per session, what its browser-like requests show; a missing value counts as one value."""
     fields = ("client_ip", "user_agent", "uri_c", "day")
     field = F.col("field")
     return (
-        session_requests(log.where(poses_as_browser()), *fields)
+        scraper_candidates(log, *fields)
         .select("c_session", one_row_per_field(fields))
         .groupBy("c_session", "field", "value")
         .agg(num_requests())
@@ -79,6 +73,29 @@ def session_cadence(log: DataFrame) -> DataFrame:
     )
 
 
+def session_country_hops(log: DataFrame, within_ms: int = 10 * MINUTE_MS) -> DataFrame:
+    """The sessions that turn up in another country within ``within_ms``, as no traveller could.
+
+    That gives away a pool of proxies even if the session keeps its agent. A hop is a pair of
+    successive requests; those without a country are passed over.
+    """
+    requests = _timed_requests(log, "country").where(filled("country")).drop("site", "day")
+    gap = F.col("unixtime") - F.col("previous.unixtime")
+    hop_ms = F.when((F.col("country") != F.col("previous.country")) & (gap <= within_ms), gap)
+    return (
+        Sequences(requests, ["c_session"], REQUEST_ORDER)
+        .with_previous("country")
+        .groupBy("c_session")
+        .agg(
+            num_requests(),
+            F.count_distinct("country").alias("countries"),
+            F.count(hop_ms).alias("num_hops"),
+            F.min(hop_ms).alias("fastest_hop_ms"),
+        )
+        .where(F.col("num_hops") > 0)
+    )
+
+
 def page_transitions(log: DataFrame, sessions: Lookup) -> DataFrame:
     """How often, and how probably, scrapers and others go from one page to the next in a day."""
     moves = (
@@ -107,7 +124,7 @@ def slow_rotating_sessions(
     log: DataFrame, min_agents: int = settings.SCRAPER_SESSION_AGENTS, days: int = 7
 ) -> DataFrame:
     """The sessions that exceed ``min_agents`` agents within ``days`` days, but on no single day."""
-    sightings = session_requests(log.where(poses_as_browser()), "user_agent", "day").distinct()
+    sightings = scraper_candidates(log, "user_agent", "day").distinct()
     counts = (
         sightings.withColumn("age", F.explode(F.lit(list(range(days)))))
         .groupBy("c_session", F.date_add(day_to_date("day"), "age").alias("date"), "user_agent")
@@ -149,7 +166,7 @@ def forged_referers(log: DataFrame, origin: str = settings.SHOP_ORIGIN) -> DataF
     )
 
 
-def client_visits(log: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
+def client_visits(log: DataFrame, gap_ms: int = 30 * MINUTE_MS) -> DataFrame:
     """Each address and agent's traffic, cut into visits by silences longer than ``gap_ms``.
 
     A session is new to a visit if the bucket in which it was last seen lies before the visit.
@@ -188,26 +205,3 @@ def client_visits(log: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
         )
         .drop("episode_start")
     )
-
-
-def review_sample(log: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
-    """A uniform sample of ``size`` flagged and ``size`` unflagged sessions from each day.
-
-    Sessions are drawn by a hash, so the same data and seed give the same sample. ``weight`` is
-    the number of sessions that a drawn one stands for.
-    """
-    stratum = ["day", "flagged"]
-    population = (
-        detect_scrapers(log)
-        .activity.where(has_session())
-        .groupBy("day", "c_session")
-        .agg(F.bool_or("scraper").alias("flagged"), total("num_requests"))
-    )
-    strata = population.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
-    lot = F.xxhash64(F.lit(seed), "day", "c_session")
-    weight = F.col("stratum_size") / F.least("stratum_size", F.lit(size))
-    return (
-        first_in_order(population, stratum, [lot, F.col("c_session")], size)
-        .join(strata, stratum)
-        .select("day", "c_session", "flagged", "stratum_size", weight.alias("weight"), "num_requests")
-    )

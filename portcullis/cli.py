@@ -1,4 +1,4 @@
-"""The command line: load a daily report, backfill, print the trend, or run any ready-made job."""
+"""Store and chart the daily firewall reports, load delivered logs, or run any ready-made job."""
 
 import argparse
 import datetime as dt
@@ -10,9 +10,11 @@ from collections.abc import Sequence
 from portcullis import settings
 from portcullis.plans.backfill import backfill_report
 from portcullis.plans.dispatch import REPORT_NAMES, load_report
-from portcullis.plans.reports import bot_peak_trend
+from portcullis.plans.ingestion import ingest_lines
+from portcullis.plans.reports import RATE_LIMIT_RESULTS, bot_peak_trend
 from portcullis.queries.registry import jobs_by_name
 from portcullis.session import build_session
+from portcullis.sources.deliveries import read_delivered_files
 from portcullis.sources.logs import LOG_FORMATS, LogSource, Sources, sources_in
 from portcullis.sources.results import ResultStore
 from portcullis.sources.snapshots import Snapshots
@@ -62,6 +64,17 @@ def _trend(options: argparse.Namespace) -> None:
         print(f"{point.day} {point.peak:>8} {'#' * round(point.scaled)}".rstrip())
 
 
+def _adopt(options: argparse.Namespace) -> None:
+    store = ResultStore(build_session(), options.out_dir)
+    for result in RATE_LIMIT_RESULTS:
+        print(f"{result.name}: adopted {len(store.adopt(result, settings.SITES))} files")
+
+
+def _ingest(options: argparse.Namespace) -> None:
+    stored = ingest_lines(read_delivered_files(build_session(), options.folder), options.out_dir)
+    print(f"the delivered days hold {stored.count()} records in {options.out_dir}/raw")
+
+
 def _run(options: argparse.Namespace) -> None:
     job, spark = jobs_by_name()[options.job], build_session()
     stores = "out_dir" in inspect.signature(job).parameters
@@ -118,6 +131,15 @@ def _parser() -> argparse.ArgumentParser:
     trend.add_argument("--site", default=settings.DEFAULT_SITE, type=str.upper)
     trend.set_defaults(command=_trend)
 
+    adopt = commands.add_parser(
+        "adopt", parents=[output], help="take over rate-limit results that another tool stored"
+    )
+    adopt.set_defaults(command=_adopt)
+
+    ingest = commands.add_parser("ingest", parents=[output], help="load delivered JSON log files")
+    ingest.add_argument("folder", help="holds the files, at site/yyyy/MM/dd/name")
+    ingest.set_defaults(command=_ingest)
+
     run = commands.add_parser("run", parents=[output], help="run a ready-made job")
     run.add_argument("job", choices=jobs_by_name(), metavar="JOB")
     run.add_argument("--data-dir", required=True, help="the folder of input tables")

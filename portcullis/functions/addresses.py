@@ -32,6 +32,20 @@ def network_prefix(number: Column, length: Column) -> Column:
     return F.call_function("shiftright", number, ADDRESS_BITS - length)
 
 
+def shared_bits(number: Column, other: Column) -> Column:
+    """The length of the longest prefix that two address numbers have in common."""
+    differing = F.ltrim(F.bin(number.bitwiseXOR(other)), F.lit("0"))
+    return ADDRESS_BITS - F.length(differing)
+
+
+def covering_range(first: Column, last: Column) -> Column:
+    """The narrowest range that holds two address numbers, such as ``10.1.2.64/26``."""
+    length = shared_bits(first, last)
+    start = F.call_function("shiftleft", network_prefix(first, length), ADDRESS_BITS - length)
+    octets = (F.shiftright(start, bits).bitwiseAND(255) for bits in (24, 16, 8, 0))
+    return F.format_string("%s.%s.%s.%s/%s", *octets, length)
+
+
 def subnet(address: Column) -> Column:
     """The /24 range that holds the address, such as ``10.1.2.0/24``."""
     return F.when(is_ipv4(address), F.concat(F.substring_index(address, ".", 3), F.lit(".0/24")))

@@ -58,11 +58,6 @@ def poses_as_browser(known_bot_rules: Sequence[str] = settings.KNOWN_BOT_RULES)
     return ~F.col("terminating_rule").isin(*known_bot_rules) & ~F.col("signal_nobrowser")
 
 
-def scraper_candidates(known_bot_rules: Sequence[str] = settings.KNOWN_BOT_RULES) -> Column:
-    """The request counts towards scraper detection: it poses as a browser and has a session."""
-    return poses_as_browser(known_bot_rules) & has_session()
-
-
 def endpoint_requests(path: str = settings.PRODUCT_PAGE) -> Column:
     """The request asks for exactly that path, by default the product page."""
     return F.col("uri") == path

@@ -14,7 +14,7 @@ SHARES = ("blocked_share", "product_share")
 
 
 def address_behaviour(log: DataFrame) -> DataFrame:
-    """Per address, its requests, agents and sessions, and its shares of blocks and product views."""
+    """Each address's requests, agents and sessions, and its shares of blocks and product views."""
     return (
         log.where(filled("client_ip"))
         .groupBy("client_ip")

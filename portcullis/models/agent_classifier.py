@@ -21,6 +21,8 @@ NO_CATEGORY = "none"
 # One agent in this many is held out for testing.
 TEST_EVERY = 5
 
+_WORD = r"\p{Lu}?\p{Ll}+|\p{L}+?(?=\p{Lu}\p{Ll}|\P{L}|\z)"
+
 
 def labelled_agents(log: DataFrame) -> DataFrame:
     """Each distinct agent with its most frequent category as ``label``, and its ``split``."""
@@ -45,7 +47,7 @@ def agent_tokens(agent: Column) -> Column:
     The shape of ``ExampleBot/2.1 (probe)`` is ``AaAa/9.9 (a)``. Tools of one kind share it even if
     their names have nothing in common.
     """
-    words = F.regexp_extract_all(agent, F.lit(r"\p{Lu}?\p{Ll}+|\p{L}+?(?=\p{Lu}\p{Ll}|\P{L}|\z)"), 0)
+    words = F.regexp_extract_all(agent, F.lit(_WORD), 0)
     shape = agent
     for characters, symbol in ((r"\p{Ll}+", "a"), (r"\p{Lu}+", "A"), (r"\p{N}+", "9")):
         shape = F.regexp_replace(shape, characters, symbol)
@@ -67,12 +69,13 @@ def classify_agents(log: DataFrame, models: Snapshots) -> DataFrame:
 def train(examples: DataFrame) -> PipelineModel:
     """Fit a logistic regression over hashed tokens to agents with a ``label``."""
     indexer = StringIndexer(inputCol="label", outputCol="class").fit(examples)
+    regression = LogisticRegression(
+        labelCol="class", family="multinomial", regParam=1e-4, standardization=False, maxIter=30
+    )
     pipeline = Pipeline(
         stages=[
             HashingTF(inputCol="tokens", outputCol="features", numFeatures=2**14, binary=True),
-            LogisticRegression(
-                labelCol="class", family="multinomial", regParam=1e-4, standardization=False, maxIter=30
-            ),
+            regression,
             IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels),
         ]
     )

@@ -75,10 +75,11 @@ def address_days(log: DataFrame) -> DataFrame:
     )
     of_field = {name: F.col("field") == index for index, name in enumerate(varied)}
     per_bucket = of_field["active_buckets"]
+    counts = (F.count_if(per_bucket & F.col(name)).alias(name) for name in counted)
     return (
         requests.select("*", F.posexplode("values").alias("field", "value"))
         .groupBy("day", "client_ip", "field", "value")
-        .agg(num_requests(), *(F.count_if(per_bucket & F.col(name)).alias(name) for name in counted))
+        .agg(num_requests(), *counts)
         .groupBy("day", "client_ip")
         .agg(
             F.sum(F.when(per_bucket, F.col("num_requests"))).alias("num_requests"),
@@ -99,13 +100,15 @@ def address_anomaly_scores(log: DataFrame, normal_share: float = 0.99) -> DataFr
     """
     days = checkpoint(address_days(log).withColumn("point", F.array(*map(F.log1p, FEATURES))))
     undescribed = ~F.col("described")
+    highest_normal = F.percentile_approx("score", normal_share)
 
     def judged(examples: DataFrame) -> DataFrame:
         terms = F.array(*learn_normal(examples).contributions())
         squared = F.aggregate("terms", F.lit(0.0), lambda so_far, term: so_far + term)
         scored = days.withColumn("terms", terms).withColumn("score", F.sqrt(F.abs(squared)))
-        cutoff = scored.where(undescribed).agg(F.percentile_approx("score", normal_share)).first()[0]
-        return scored.withColumn("anomalous", F.coalesce(F.col("score") > F.lit(cutoff), F.lit(False)))
+        (cutoff,) = scored.where(undescribed).agg(highest_normal).first()
+        anomalous = F.coalesce(F.col("score") > F.lit(cutoff), F.lit(False))
+        return scored.withColumn("anomalous", anomalous)
 
     first_guess = judged(days.where(undescribed))
     largest = F.array_position("terms", F.array_max("terms")).cast("int")

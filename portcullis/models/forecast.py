@@ -18,7 +18,8 @@ def hourly_traffic_forecast(log: DataFrame, horizon_days: int = 2) -> DataFrame:
     country's mean for that hour of the day over the earlier dates. Both it and the forecast use
     only requests from before the forecast days.
     """
-    activity = detect_scrapers(log, "country", bucket_number("unixtime", HOUR_MS).alias("hour")).activity
+    hour = bucket_number("unixtime", HOUR_MS).alias("hour")
+    activity = detect_scrapers(log, "country", hour).activity
     date_number = F.unix_date(day_to_date("day"))
     first_date, last_date = activity.agg(F.min(date_number), F.max(date_number)).fillna(0).first()
     start_date = last_date + 1 - horizon_days
@@ -72,7 +73,8 @@ def daily_profiles(hourly: DataFrame, first_date: int, end_date: int) -> DataFra
     baseline, pooled, country = F.col("baseline"), F.col("pooled"), Window.partitionBy("country")
     volume_share = F.try_divide(F.sum(baseline).over(country), F.sum("curve").over(country))
     noise = (F.col("mean_square") - baseline**2) / max(num_dates - 1, 1)
-    explained = F.try_divide(F.sum(noise).over(country), F.sum((baseline - pooled) ** 2).over(country))
+    deviation = (baseline - pooled) ** 2
+    explained = F.try_divide(F.sum(noise).over(country), F.sum(deviation).over(country))
     kept = F.least(F.greatest(1 - explained, F.lit(0.0)), F.lit(1.0))
     return (
         means.withColumn("curve", F.sum(baseline).over(Window.partitionBy("hour_of_day")))

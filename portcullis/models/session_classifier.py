@@ -1,6 +1,7 @@
 """Scoring sessions as automated from their behaviour, learned from the verdicts on some of them."""
 
 import logging
+import math
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -8,7 +9,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portcullis.analyses.sessions import session_requests
+from portcullis.analyses.enrichment import session_requests
+from portcullis.analyses.verdicts import latest_verdicts
 from portcullis.functions.aggregates import share_if
 from portcullis.functions.conditions import allowed, endpoint_requests, filled, unlisted_traffic
 from portcullis.functions.times import hour_of_day
@@ -22,6 +24,8 @@ TEST_EVERY = 5
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _UNDECIDED_SCORE = 0.5
+_EXAMPLES_PER_TASK = 100_000
+_RESULT_COLUMNS = ("c_session", "label", "split", "score")
 
 
 def session_features(log: DataFrame) -> DataFrame:
@@ -58,45 +62,52 @@ def session_features(log: DataFrame) -> DataFrame:
     return requests.groupBy("c_session").agg(F.array(*features).alias("features"))
 
 
-def latest_verdicts(verdicts: DataFrame) -> DataFrame:
-    """Each judged session's last decided verdict as its ``label``, and its ``split``."""
-    latest = F.max(F.struct("reviewed_at", "verdict_id", "automated"))
-    split = F.when(latest["verdict_id"] % TEST_EVERY == 0, "test").otherwise("train")
-    return (
-        verdicts.where(filled("automated"))
-        .groupBy("c_session")
-        .agg(latest["automated"].alias("label"), split.alias("split"))
-    )
-
-
 def classify_sessions(log: DataFrame, verdicts: DataFrame, models: Snapshots) -> DataFrame:
     """Train and store a model, then give every session its ``score`` from the stored model.
 
-    The quality on the test split is logged. With nothing to learn from, all scores are one half.
+    The quality on the test split is logged, and stored in the model's notes. With nothing to learn
+    from, all scores are one half.
     """
-    sessions, splits = checkpoint_measuring(
+    split = (
+        F.when(F.isnull("label"), "unlabelled")
+        .when(F.col("verdict_id") % TEST_EVERY == 0, "test")
+        .otherwise("train")
+    )
+    is_train, is_test = F.col("split") == "train", F.col("split") == "test"
+    sessions, (num_train, num_test) = checkpoint_measuring(
         session_features(log)
         .join(latest_verdicts(verdicts), "c_session", "left")
-        .fillna("unlabelled", ["split"]),
-        F.collect_set("split"),
+        .withColumn("split", split),
+        F.array(F.count_if(is_train), F.count_if(is_test)),
     )
-    if "train" in splits:
-        models.publish(train(sessions.where(F.col("split") == "train")).save)
-        scored = score_sessions(sessions, models)
-    else:
+    if not num_train:
         logger.warning("no session has a verdict to train on")
-        scored = sessions.withColumn("score", F.lit(_UNDECIDED_SCORE))
-    if "test" in splits:
-        quality = area_under_roc(scored.where(F.col("split") == "test"))
-        logger.info("area under the ROC curve on the test sessions: %.3f", quality)
-    return scored.select("c_session", "label", "split", "score")
+        return sessions.withColumn("score", F.lit(_UNDECIDED_SCORE)).select(*_RESULT_COLUMNS)
 
+    models.publish(train(sessions.where(is_train), num_train).save)
+    scored = score_sessions(sessions, models)
+    if num_test:
+        area = area_under_roc(scored.where(is_test))
+        quality = f"area under the ROC curve on {num_test} test sessions: {area:.3f}"
+        logger.info(quality)
+        models.add_note(quality)
+    return scored.select(*_RESULT_COLUMNS)
 
-def train(examples: DataFrame) -> RandomForestClassificationModel:
-    """Fit a random forest to sessions with ``features`` and a ``label``."""
-    forest = RandomForestClassifier(featuresCol="vector", numTrees=40, maxDepth=5, seed=0)
+
+def train(examples: DataFrame, num_examples: int) -> RandomForestClassificationModel:
+    """Fit a random forest to sessions with ``features``, a ``label`` and a ``verdict_id``.
+
+    The forest draws its samples by position. So the examples are laid out by verdict, which keeps
+    the sessions' names and the size of the cluster from having any say in the model.
+    """
     label = F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES)
-    return forest.fit(examples.select(array_to_vector(F.col("features")).alias("vector"), label))
+    laid_out = (
+        examples.repartition(math.ceil(num_examples / _EXAMPLES_PER_TASK), "verdict_id")
+        .sortWithinPartitions("verdict_id")
+        .select(array_to_vector(F.col("features")).alias("vector"), label)
+    )
+    forest = RandomForestClassifier(featuresCol="vector", numTrees=40, maxDepth=5, seed=0)
+    return forest.fit(laid_out)
 
 
 def score_sessions(sessions: DataFrame, models: Snapshots) -> DataFrame:

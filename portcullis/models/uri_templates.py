@@ -13,14 +13,38 @@ _HEX_ID = r"\A(?=.*[0-9])[0-9a-fA-F-]{8,}\z"
 _EXTENSION = r"\.[A-Za-z][A-Za-z0-9]{0,4}\z"
 
 
-def path_templates(log: DataFrame, max_names: int = 12, min_section_share: float = 1e-4) -> DataFrame:
+def path_templates(
+    log: DataFrame, max_names: int = 12, min_section_share: float = 1e-4
+) -> DataFrame:
     """Each site's distinct paths with their ``template`` and number of requests.
 
     As in the log parser Drain (He et al., 2017), paths are compared if they have the same first
     segment, their section, and the same depth. Numbers and hexadecimal ids are always variables. A
-    later position becomes one if it shows more than ``max_names`` different names. Sections stay
-    literal unless they have less than ``min_section_share`` of the requests, as scanners' guesses do.
+    later position becomes one if it shows more than ``max_names`` different names. A section stays
+    literal unless, like a scanner's guess, it has less than ``min_section_share`` of the requests.
     """
+    segments = _path_segments(log, min_section_share)
+    slot = ["site", "section", "depth", "position"]
+    crowded_slots = (
+        segments.groupBy(*slot)
+        .agg(F.count_distinct("segment").alias("names"))
+        .where(F.col("names") > max_names)
+    )
+    segment = F.col("segment")
+    is_variable = F.col("is_crowded") & ~segment.isin("{number}", "{id}")
+    variable = F.concat(F.lit("{name}"), F.regexp_extract(segment, _EXTENSION, 0))
+    token = F.when(is_variable, variable).otherwise(segment).alias("token")
+    tokens = F.array_sort(F.collect_list(F.struct("position", token)))["token"]
+    return (
+        Lookup(crowded_slots, slot)
+        .mark(segments, "is_crowded")
+        .groupBy("site", "uri", "num_requests")
+        .agg(F.array_join(tokens, "/").alias("template"))
+    )
+
+
+def _path_segments(log: DataFrame, min_section_share: float) -> DataFrame:
+    """One row per distinct path and position, with its segment and the path's section and depth."""
     paths = checkpoint(
         log.where(filled("uri"))
         .groupBy("site", "uri")
@@ -35,8 +59,7 @@ def path_templates(log: DataFrame, max_names: int = 12, min_section_share: float
         .join(section_requests)
         .where(F.col("num_requests") >= min_section_share * F.col("site_requests"))
     )
-    slot = ["site", "section", "depth", "position"]
-    segments = (
+    return (
         Lookup(common_sections, ["site", "section"])
         .mark(paths, "is_common")
         .withColumn("section", F.when(F.col("is_common"), F.col("section")).otherwise("{name}"))
@@ -44,21 +67,6 @@ def path_templates(log: DataFrame, max_names: int = 12, min_section_share: float
         .select("*", F.posexplode("segments").alias("position", "segment"))
         .drop("segments")
     )
-    crowded_slots = (
-        segments.groupBy(*slot)
-        .agg(F.count_distinct("segment").alias("names"))
-        .where(F.col("names") > max_names)
-    )
-    segment = F.col("segment")
-    variable = F.concat(F.lit("{name}"), F.regexp_extract(segment, _EXTENSION, 0))
-    token = F.when(F.col("is_crowded") & ~segment.isin("{number}", "{id}"), variable).otherwise(segment)
-    tokens = F.array_sort(F.collect_list(F.struct("position", token.alias("token"))))["token"]
-    return (
-        Lookup(crowded_slots, slot)
-        .mark(segments, "is_crowded")
-        .groupBy("site", "uri", "num_requests")
-        .agg(F.array_join(tokens, "/").alias("template"))
-    )
 
 
 def learned_uri_templates(log: DataFrame, max_names: int = 12) -> DataFrame:

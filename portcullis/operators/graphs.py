@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from portcullis.operators.lineage import checkpoint, spill
 from portcullis.operators.lookups import Lookup
 
+# A search along a long chain folds its older levels into one table, to keep its plan small.
+_MAX_UNION_BRANCHES = 12
+
 
 def connected_components(memberships: DataFrame) -> DataFrame:
     """Each linked ``member`` with a ``component`` that exactly its connected members share.
@@ -60,23 +63,29 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     This is a breadth-first search from all sources at once, run until nothing new is reached.
     """
     frontier = Lookup(sources.select("member", F.col("member").alias("source")), ["member"])
-    levels = [frontier.rows]
-    while not frontier.is_empty():
-        hubs = frontier.join(memberships).groupBy("hub").agg(F.min("source").alias("source"))
-        neighbours = Lookup(hubs, ["hub"]).join(memberships).select("member", "source")
+    levels = []
+    for hops in itertools.count():
+        levels.append(frontier.rows.withColumn("hops", F.lit(hops).cast("long")))
+        if frontier.is_empty():
+            return reduce(DataFrame.unionByName, levels)
+        if len(levels) > _MAX_UNION_BRANCHES:
+            levels[:-2] = [checkpoint(reduce(DataFrame.unionByName, levels[:-2]).hint("rebalance"))]
         # Links run both ways, so a neighbour that is known already lies in the last two levels.
         known = reduce(DataFrame.unionByName, levels[-2:]).select("member")
-        frontier = Lookup(
-            neighbours.unionByName(known, allowMissingColumns=True)
-            .groupBy("member")
-            .agg(F.min("source").alias("source"), F.every(F.col("source").isNotNull()).alias("new"))
-            .where("new")
-            .drop("new"),
-            ["member"],
-        )
-        levels.append(frontier.rows)
-    numbered = (rows.withColumn("hops", F.lit(n).cast("long")) for n, rows in enumerate(levels))
-    return reduce(DataFrame.unionByName, numbered)
+        frontier = Lookup(_new_neighbours(memberships, frontier, known), ["member"])
+
+
+def _new_neighbours(memberships: DataFrame, frontier: Lookup, known: DataFrame) -> DataFrame:
+    """The frontier's neighbours that are not known, each with the least source that reaches it."""
+    hubs = frontier.join(memberships).groupBy("hub").agg(F.min("source").alias("source"))
+    neighbours = Lookup(hubs, ["hub"]).join(memberships).select("member", "source")
+    return (
+        neighbours.unionByName(known, allowMissingColumns=True)
+        .groupBy("member")
+        .agg(F.min("source").alias("source"), F.every(F.col("source").isNotNull()).alias("new"))
+        .where("new")
+        .drop("new")
+    )
 
 
 def spread_values(memberships: DataFrame, steps: int, damping: float) -> DataFrame:

@@ -37,6 +37,11 @@ class Lookup:
         """Whether there are no rows. Asking runs no job."""
         return self.size_bytes == 0
 
+    def is_small(self) -> bool:
+        """Whether the lookup is broadcast, so that a join leaves the facts where they are."""
+        limit = _setting(self.rows, BROADCAST_BYTES_SETTING, _DEFAULT_BROADCAST_BYTES)
+        return self.size_bytes <= limit
+
     def join(
         self, facts: DataFrame, how: str = "inner", condition: Column | None = None
     ) -> DataFrame:
@@ -59,12 +64,21 @@ class Lookup:
     def _join(
         self, facts: DataFrame, rows: DataFrame, how: str, condition: Column | None = None
     ) -> DataFrame:
-        if self.size_bytes <= _setting(facts, BROADCAST_BYTES_SETTING, _DEFAULT_BROADCAST_BYTES):
+        if self.is_small():
             return _join_on(facts, F.broadcast(rows), self.keys, how, condition)
         facts, copies = _salted(facts, rows, self.keys)
         return _join_on(facts, copies, [*self.keys, "_salt"], how, condition).drop("_salt")
 
 
+def absent_from(offered: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The offered rows whose key a much larger table lacks. ``offered`` is read twice.
+
+    A plain anti-join would shuffle the large table. Here it is only scanned for the offered keys.
+    """
+    known = Lookup(offered.select(*keys), keys).matching(stored.select(*keys)).distinct()
+    return Lookup(known, keys).missing(offered)
+
+
 def _setting(rows: DataFrame, name: str, default: int) -> int:
     return int(rows.sparkSession.conf.get(name, str(default)))
 

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from portcullis.operators.lineage import checkpoint
+from portcullis.operators.lineage import checkpoint_measuring
 
 SLICE = "_slice"
 _HANDED_OVER = "_handed_over"
@@ -24,7 +24,8 @@ class Sequences:
         self._order = list(order)
         sliced = rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
         # Range boundaries differ from one evaluation to the next; the checkpoint fixes them.
-        self._rows = checkpoint(sliced)
+        self._rows, last_slice = checkpoint_measuring(sliced, F.max(SLICE))
+        self._num_slices = (last_slice or 0) + 1
 
     def within_slice(self) -> WindowSpec:
         """The window over one key's rows in one slice. Using it costs no further shuffle."""
@@ -61,9 +62,10 @@ class Sequences:
         )
 
     def _continued(self, handovers: DataFrame, columns: dict[str, Column]) -> DataFrame:
-        """Evaluate window columns with the handovers, which sort first, in place."""
+        """Evaluate window columns in one task per slice, where its handover sorts first."""
         return (
             self._rows.unionByName(handovers, allowMissingColumns=True)
+            .repartitionById(self._num_slices, SLICE)
             .withColumns(columns)
             .where(F.col(_HANDED_OVER).isNull())
             .drop(_HANDED_OVER)

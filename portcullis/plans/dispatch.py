@@ -1,7 +1,8 @@
 """The entry point for report runs: check the arguments, fill in defaults, then run or skip."""
 
 import datetime as dt
-from collections import Counter, defaultdict
+from collections import Counter
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,19 +90,11 @@ def dispatch_calls(calls: DataFrame, sources: Sources, out_dir: str) -> DataFram
         )
         .collect()
     )
-    store = ResultStore(spark, out_dir)
-    runs = defaultdict(list)
-    for report, site, day, forced, _ in targets:
-        scope = Scope(site, day)
-        if forced or store.pending(result_files([scope], _REPORTS[report][1])):
-            runs[report, forced].append(scope)
-
-    num_rows = Counter()
-    for (report, forced), scopes in sorted(runs.items()):
-        run, results = _REPORTS[report]
-        run(spark, sources, out_dir, scopes, forced)
-        for file, receipt in store.receipts(result_files(scopes, results)).items():
-            num_rows[report, *file.scope] += receipt.num_rows
+    num_rows = {}
+    for report in _REPORTS:
+        asked = {Scope(t.site, t.day): t.forced for t in targets if t.report == report}
+        for scope, count in _serve(ResultStore(spark, out_dir), sources, report, asked).items():
+            num_rows[report, *scope] = count
 
     served = literal_frame(
         spark,
@@ -116,3 +109,18 @@ def dispatch_calls(calls: DataFrame, sources: Sources, out_dir: str) -> DataFram
         outcome.alias("outcome"),
         F.when(computed, F.col("num_rows")).alias("num_rows"),
     )
+
+
+def _serve(
+    store: ResultStore, sources: Sources, report: str, is_forced: Mapping[Scope, bool]
+) -> Counter[Scope]:
+    """Run a report once for the days that are forced or unfinished, and count each one's rows."""
+    run, results = _REPORTS[report]
+    forced = {scope for scope in is_forced if is_forced[scope]}
+    unfinished = {file.scope for file in store.pending(result_files(is_forced, results))}
+    num_rows = Counter()
+    if scopes := sorted(forced | unfinished):
+        run(store.spark, sources, store.folder.root, scopes, forced)
+        for file, receipt in store.receipts(result_files(scopes, results)).items():
+            num_rows[file.scope] += receipt.num_rows
+    return num_rows

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from portcullis.analyses.enrichment import enrich_requests
 from portcullis.sources import schemas
 from portcullis.sources.logs import Sources, check_site, read_sites
-from portcullis.sources.scopes import Scope
+from portcullis.sources.scopes import Force, Scope, forced_scopes
 from portcullis.sources.tables import DayTable
 
 logger = logging.getLogger(__name__)
@@ -20,15 +20,15 @@ def enriched_table(spark: SparkSession, out_dir: str) -> DayTable:
 
 
 def materialize_days(
-    table: DayTable, sources: Sources, scopes: Sequence[Scope], force: bool = False
+    table: DayTable, sources: Sources, scopes: Sequence[Scope], force: Force = False
 ) -> list[Scope]:
-    """Enrich and store the days that are not finished, or all if forced, and return those.
+    """Enrich and store the days that are unfinished or forced, and return those.
 
-    All days go through one job without a shuffle.
+    All days go through one job, without a shuffle or a sort.
     """
     for scope in scopes:
         check_site(scope.site, sources)
-    pending = sorted(set(scopes) if force else set(scopes) - table.finished())
+    pending = sorted((set(scopes) - table.finished()) | forced_scopes(scopes, force))
     if pending:
         table.rebuild(enrich_requests(read_sites(table.spark, sources, pending)), pending)
     logger.info("enriched %d of %d days", len(pending), len(scopes))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from portcullis.analyses.enrichment import REQUEST_KEY, enrich_requests
 from portcullis.functions.times import date_to_day
 from portcullis.operators.lineage import checkpoint
-from portcullis.operators.lookups import Lookup
+from portcullis.operators.lookups import absent_from
 from portcullis.operators.ranking import ascending, first_in_order
 from portcullis.plans.enriched import read_enriched
 from portcullis.plans.reports import RATE_LIMIT_RESULTS, rate_limit_results, stored_totals
@@ -80,9 +80,7 @@ def insert_new_requests(records: DataFrame, table: DayTable) -> DataFrame:
         site, date = min(unfinished)
         raise RuntimeError(f"rebuild the unfinished enriched log of {site} on {date} first")
     offered = checkpoint(enrich_requests(first_lines(records)))
-    offered_ids = Lookup(offered.select(*REQUEST_KEY), REQUEST_KEY)
-    known_ids = offered_ids.matching(table.read().select(*REQUEST_KEY)).distinct()
-    new_rows = Lookup(known_ids, REQUEST_KEY).missing(offered)
+    new_rows = absent_from(offered, table.read(), REQUEST_KEY)
     # A new day starts out as finished and empty, so that no stop can leave it looking unfinished.
     table.mark_finished(set(scopes_of(new_rows)) - table.finished())
     table.append(table.clustered(new_rows))

@@ -22,7 +22,7 @@ from portcullis.sources.results import (
     read_result_history,
     result_files,
 )
-from portcullis.sources.scopes import Scope
+from portcullis.sources.scopes import Force, Scope, forced_scopes
 
 RATE_LIMIT_REPORT = "rate-limit-report"
 SCRAPER_REPORT = "scraper-report"
@@ -107,9 +107,9 @@ def rate_limit_report(
     sources: Sources,
     out_dir: str,
     scopes: Sequence[Scope],
-    force: bool = False,
+    force: Force = False,
 ) -> ReportRun:
-    """Store the rate-limit results of the given days that are not finished, or all if forced."""
+    """Store the rate-limit results of the given days that are unfinished or forced."""
 
     def compute(days: Sequence[Scope]) -> DataFrame:
         return rate_limit_results(enrich_requests(read_sites(spark, sources, days)))
@@ -123,9 +123,9 @@ def scraper_report(
     sources: Sources,
     out_dir: str,
     scopes: Sequence[Scope],
-    force: bool = False,
+    force: Force = False,
 ) -> ReportRun:
-    """Store the given days' enriched log and scraper results unless finished, or if forced."""
+    """Store the given days' enriched log and scraper results, where unfinished or forced."""
     table = enriched_table(spark, out_dir)
     materialize_days(table, sources, scopes, force)
 
@@ -140,9 +140,11 @@ def _store_pending(
     store: ResultStore,
     files: Sequence[ResultFile],
     compute: Callable[[Sequence[Scope]], DataFrame],
-    force: bool,
+    force: Force,
 ) -> ReportRun:
-    pending = files if force else store.pending(files)
+    forced = forced_scopes((file.scope for file in files), force)
+    unfinished = set(store.pending(files))
+    pending = [file for file in files if file in unfinished or file.scope in forced]
     rows = checkpoint(compute(sorted({file.scope for file in pending})))
     return ReportRun(rows, store.write(rows, pending))
 

@@ -7,6 +7,7 @@ from portcullis.analyses import fields, quality
 from portcullis.analyses.enrichment import REQUEST_KEY, enrich_requests
 from portcullis.operators.lineage import checkpoint
 from portcullis.plans import ingestion, profiles
+from portcullis.plans.deduplication import store_deduplicated
 from portcullis.plans.enriched import enriched_table, materialize_days, read_enriched
 from portcullis.queries.inputs import (
     all_logs,
@@ -16,12 +17,10 @@ from portcullis.queries.inputs import (
     output_folder,
     raw_logs,
 )
-from portcullis.sources import schemas
 from portcullis.sources.deliveries import LINE_KEY, parse_lines
 from portcullis.sources.logs import read_table, sources_in
 from portcullis.sources.scopes import SCOPE, scopes_of
 from portcullis.sources.snapshots import Snapshots
-from portcullis.sources.tables import PartitionedTable
 
 
 def enriched_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -72,18 +71,17 @@ def merge_late_deliveries(
     out_dir = output_folder(spark, out_dir)
     table = enriched_table(spark, out_dir)
     materialize_days(table, sources_in(data_dir), logged_days(spark, data_dir))
-    return ingestion.merge_deliveries(read_table(spark, data_dir, "delivered_lines"), table, out_dir)
+    lines = read_table(spark, data_dir, "delivered_lines")
+    return ingestion.merge_deliveries(lines, table, out_dir)
 
 
 def deduplicated_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store a copy of the raw logs in which every request stands once, and list the requests."""
-    schema = f"site string, {schemas.RAW_LOG}, copies bigint"
-    table = PartitionedTable(spark, f"{output_folder(spark, out_dir)}/deduplicated", schema, SCOPE)
-    table.replace(table.clustered(quality.first_deliveries(raw_logs(spark, data_dir))))
-    stored = enrich_requests(table.read(), "copies")
-    return stored.select(*REQUEST_KEY, "day", "unixtime", "client_ip", "uri", "copies")
+    stored = store_deduplicated(raw_logs(spark, data_dir), output_folder(spark, out_dir))
+    requests = enrich_requests(stored, "copies")
+    return requests.select(*REQUEST_KEY, "day", "unixtime", "client_ip", "uri", "copies")
 
 
 def log_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:

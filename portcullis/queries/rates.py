@@ -57,6 +57,11 @@ def subnet_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return limits.subnet_bursts(main_log(spark, data_dir))
 
 
+def login_attacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the addresses that try the login form again and again, and how often they got to it."""
+    return limits.login_attacks(all_logs(spark, data_dir))
+
+
 def rule_version_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the requests that each rule version decided."""
     versions = read_table(spark, data_dir, "rule_versions")

@@ -67,7 +67,8 @@ def scraper_user_agents(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store how much of each heavy agent's traffic is scraping, and how much is not."""
-    rows = scrapers.scraper_user_agents(scrapers.detect_scrapers(all_logs(spark, data_dir)).activity)
+    detection = scrapers.detect_scrapers(all_logs(spark, data_dir))
+    rows = scrapers.scraper_user_agents(detection.activity)
     return _stored(rows, reports.SCRAPER_AGENTS, data_dir, out_dir)
 
 

@@ -2,10 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portcullis.analyses import attribution, catalog, links, scrapers, sketches
+from portcullis.analyses import (
+    attribution,
+    catalog,
+    deny_lists,
+    links,
+    scrapers,
+    signatures,
+    sketches,
+)
 from portcullis.operators.lineage import checkpoint
 from portcullis.queries.inputs import all_logs, main_log, main_raw_log, output_folder
 from portcullis.sources.logs import read_table
+from portcullis.sources.scopes import scopes_of
 from portcullis.sources.snapshots import Snapshots
 from portcullis.sources.tables import PartitionedTable
 
@@ -44,12 +53,23 @@ def scraper_networks(spark: SparkSession, data_dir: str) -> DataFrame:
 def block_candidates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Weigh up the unlisted scraper addresses, and store the safe ones as a proposed deny list."""
     entries = read_table(spark, data_dir, "ip_list_entries")
-    candidates = checkpoint(attribution.block_candidates(main_log(spark, data_dir), entries))
+    candidates = checkpoint(deny_lists.block_candidates(main_log(spark, data_dir), entries))
     proposal = Snapshots(spark, f"{output_folder(spark, out_dir)}/proposed-deny-list")
     proposal.store(candidates.where("safe_to_block").select("client_ip"))
     return candidates
 
 
+def deny_list_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Condense the addresses that only scrapers use into few ranges that hold no one else."""
+    entries = read_table(spark, data_dir, "ip_list_entries")
+    return deny_lists.deny_list_ranges(main_log(spark, data_dir), entries)
+
+
+def deny_list_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure what denying each day's scraper addresses for some days would have stopped."""
+    return deny_lists.deny_list_backtest(main_log(spark, data_dir))
+
+
 def header_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group requests by the order of their headers, which exposes one tool behind many agents."""
     return attribution.header_fingerprints(main_raw_log(spark, data_dir))
@@ -58,7 +78,14 @@ def header_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def scraper_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mine the combinations of request traits that could become firewall rules."""
     log = main_log(spark, data_dir)
-    return attribution.scraper_signatures(log, scrapers.flagged_sessions(log))
+    return signatures.scraper_signatures(log, scrapers.flagged_sessions(log))
+
+
+def signature_backtest(spark: SparkSession, data_dir: str, trial_days: int = 3) -> DataFrame:
+    """Mine signatures without the log's last days, and measure how they do on those days."""
+    log = main_log(spark, data_dir)
+    dates = [scope.date for scope in scopes_of(log)]
+    return signatures.signature_backtest(log, scrapers.flagged_sessions(log), dates[-trial_days:])
 
 
 def scraped_catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portcullis.analyses import scrapers, sessions
+from portcullis.analyses import scrapers, sessions, verdicts
 from portcullis.queries.inputs import main_log
+from portcullis.sources.logs import read_table
 
 
 def session_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +17,11 @@ def session_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.session_cadence(main_log(spark, data_dir))
 
 
+def session_country_hops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the sessions that change country within minutes, as only proxies let them."""
+    return sessions.session_country_hops(main_log(spark, data_dir))
+
+
 def slow_rotating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch the sessions that stay under the daily agent threshold but exceed it within a week."""
     return sessions.slow_rotating_sessions(main_log(spark, data_dir))
@@ -39,4 +45,10 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable sample of each day's flagged and unflagged sessions for people to judge."""
-    return sessions.review_sample(main_log(spark, data_dir))
+    return verdicts.review_sample(main_log(spark, data_dir))
+
+
+def agent_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare thresholds for a scraper's daily agents by how well each agrees with the verdicts."""
+    judged = read_table(spark, data_dir, "session_verdicts")
+    return verdicts.agent_threshold_sweep(main_log(spark, data_dir), judged)

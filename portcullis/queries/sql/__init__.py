@@ -34,4 +34,5 @@ def _dependencies(sql: str) -> list[str]:
     """The statements that the SQL reads, directly or not, each after those that it reads itself."""
     known = statement_names()
     direct = [name for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", sql) if name in known]
-    return list(dict.fromkeys(found for name in direct for found in (*_dependencies(_text(name)), name)))
+    in_order = (found for name in direct for found in (*_dependencies(_text(name)), name))
+    return list(dict.fromkeys(in_order))

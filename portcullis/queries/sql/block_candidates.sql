@@ -1,15 +1,4 @@
-WITH requests AS (
-    SELECT *, bool_or(scraper) OVER (PARTITION BY c_session) AS ever_flagged
-    FROM tagged_requests
-    WHERE site = 'BC'
-)
-SELECT client_ip, count(*) FILTER (scraper) AS num_scraped,
-       count(*) FILTER (NOT scraper) AS other_requests,
-       count(DISTINCT c_session) FILTER (scraper) AS flagged_sessions,
-       count(DISTINCT c_session) FILTER (c_session <> '' AND NOT ever_flagged) AS other_sessions,
-       other_sessions = 0 AS safe_to_block
-FROM requests
-WHERE client_ip IS NOT NULL
+SELECT *
+FROM address_usage
+WHERE num_scraped > 0
     AND client_ip NOT IN (SELECT client_ip FROM ip_list_entries WHERE removed_at IS NULL)
-GROUP BY client_ip
-HAVING num_scraped > 0

@@ -1,5 +1,7 @@
 WITH gaps AS (
-    SELECT *, unixtime - lag(unixtime) OVER (PARTITION BY client_ip, user_agent ORDER BY unixtime) AS gap
+    SELECT *,
+           unixtime
+               - lag(unixtime) OVER (PARTITION BY client_ip, user_agent ORDER BY unixtime) AS gap
     FROM main_requests
     WHERE client_ip IS NOT NULL AND unixtime IS NOT NULL
 ), visits AS (

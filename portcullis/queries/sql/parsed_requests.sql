@@ -34,8 +34,9 @@ SELECT site,
        httprequest.country AS country,
        httprequest.httpmethod AS method,
        httprequest.uri AS uri,
-       if(starts_with(uri, '/ersatzteile-verschleissteile/'), '/ersatzteile-verschleissteile/...', uri)
-           || '&' || regexp_extract(coalesce(httprequest.args, ''), '^rm=[a-zA-Z0-9]+') AS uri_c,
+       CASE WHEN starts_with(uri, '/ersatzteile-verschleissteile/')
+           THEN '/ersatzteile-verschleissteile/...' ELSE uri
+       END || '&' || regexp_extract(coalesce(httprequest.args, ''), '^rm=[a-zA-Z0-9]+') AS uri_c,
        httprequest.args AS params,
        httprequest.headers[list_position(header_names, 'user-agent')].value AS user_agent,
        httprequest.headers[list_position(header_names, 'referer')].value AS referer,
@@ -43,7 +44,8 @@ SELECT site,
            THEN split_part(session_pieces[1], '=', 2)
        END AS c_session,
        list_contains(marks, 'bot:verified') AS bot_verified,
-       [mark[len('bot:category:') + 1:] FOR mark IN marks IF mark ^@ 'bot:category:'][1] AS bot_category,
+       [mark[len('bot:category:') + 1:] FOR mark IN marks IF mark ^@ 'bot:category:'][1]
+           AS bot_category,
        [mark[len('bot:name:') + 1:] FOR mark IN marks IF mark ^@ 'bot:name:'][1] AS bot_name,
        list_contains(marks, 'signal:automated_browser') AS signal_automatedbrowser,
        list_contains(marks, 'signal:non_browser_user_agent') AS signal_nobrowser,

@@ -1,6 +1,7 @@
 WITH dates AS (
     SELECT client_ip, event_date, count(*) AS blocks,
-           event_date - (rank() OVER (PARTITION BY client_ip ORDER BY event_date))::INTEGER AS streak
+           event_date - (rank() OVER (PARTITION BY client_ip ORDER BY event_date))::INTEGER
+               AS streak
     FROM metered_requests
     WHERE action = 'BLOCK' AND terminating_rule = 'rate-limit'
     GROUP BY client_ip, event_date

@@ -8,7 +8,8 @@ WITH ranges AS (
 ), owners AS (
     SELECT client_ip, network_id, owner_name, kind
     FROM (
-        SELECT client_ip, array_to_string([lpad(bin(octet), 8, '0') FOR octet IN octets], '') AS bits,
+        SELECT client_ip,
+               array_to_string([lpad(bin(octet), 8, '0') FOR octet IN octets], '') AS bits,
                unnest(range(33)) AS known_bits
         FROM ipv4_addresses
     )

@@ -3,7 +3,8 @@ WITH latest AS (
     SELECT *
     FROM session_verdicts
     WHERE automated IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY c_session ORDER BY reviewed_at DESC, verdict_id DESC) = 1
+    WINDOW newest_first AS (PARTITION BY c_session ORDER BY reviewed_at DESC, verdict_id DESC)
+    QUALIFY row_number() OVER newest_first = 1
 )
 SELECT c_session, automated AS label,
        CASE WHEN automated IS NULL THEN 'unlabelled'

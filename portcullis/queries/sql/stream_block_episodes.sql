@@ -4,7 +4,8 @@ WITH gaps AS (
     FROM metered_requests
     WHERE action = 'BLOCK' AND terminating_rule = 'rate-limit'
 ), episodes AS (
-    SELECT *, count(*) FILTER (gap > 300000) OVER (PARTITION BY client_ip ORDER BY unixtime) AS episode
+    SELECT *, count(*) FILTER (gap > 300000) OVER (PARTITION BY client_ip ORDER BY unixtime)
+        AS episode
     FROM gaps
 )
 SELECT client_ip, min(unixtime) AS start_unixtime, max(unixtime) AS end_unixtime,

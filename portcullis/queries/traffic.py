@@ -55,7 +55,7 @@ def agent_label_history(
 def approx_distinct_clients(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store small daily summaries, and estimate distinct addresses, sessions and agents from them."""
+    """Estimate distinct addresses, sessions and agents from small stored daily summaries."""
     root = f"{output_folder(spark, out_dir)}/client-summaries"
     summaries = PartitionedTable(spark, root, sketches.CLIENT_SUMMARY_SCHEMA, SCOPE)
     summaries.replace(sketches.client_summaries(all_logs(spark, data_dir)))
@@ -65,7 +65,7 @@ def approx_distinct_clients(
 def approx_heavy_hitters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store small daily summaries, and find the dominant addresses, agents and paths from them."""
+    """Find the dominant addresses, agents and paths from small stored daily summaries."""
     root = f"{output_folder(spark, out_dir)}/frequency-summaries"
     summaries = PartitionedTable(spark, root, sketches.FREQUENCY_SUMMARY_SCHEMA, SCOPE)
     summaries.replace(sketches.frequency_summaries(main_log(spark, data_dir)))

@@ -33,6 +33,7 @@ BOT_DATA_CENTER_LABEL = "signal:known_bot_data_center"
 SHOP_ORIGIN = "https://shop.example"
 PRODUCT_PAGE = "/artikeldetails"
 PRODUCT_PARAMETER = "search"
+LOGIN_PAGE = "/account/login"
 CATALOG_PREFIXES = ("/ersatzteile-verschleissteile/",)
 PAGE_MODE_PATTERN = "^rm=[a-zA-Z0-9]+"
 SESSION_COOKIE_PREFIX = "session"

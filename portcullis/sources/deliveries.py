@@ -1,20 +1,50 @@
-"""Validation and parsing of the JSON lines that the firewall delivers."""
+"""Reading, validating and parsing the JSON lines that the firewall delivers."""
 
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from portcullis import settings
 from portcullis.functions.times import strict_date
+from portcullis.operators.lineage import checkpoint
+from portcullis.operators.lookups import Lookup
 from portcullis.sources import schemas
+from portcullis.sources.folders import Folder
 
 # What identifies a line, and the order in which lines count as delivered.
 LINE_KEY = ("file_path", "line_no")
 DELIVERY_ORDER = ("delivered_at", *LINE_KEY)
 
 
+def read_delivered_files(spark: SparkSession, root: str) -> DataFrame:
+    """All lines of the plain or compressed files below a folder, as a table of delivered lines.
+
+    Paths are relative to the folder, and a file counts as delivered when it last changed. A large
+    file is read in several pieces, whose lines are numbered on from the pieces before them.
+    """
+    prefix = Folder(spark, root).uri_path()
+    encoded_path = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(//[^/]*)?", "")
+    path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
+    lines = checkpoint(
+        spark.read.text(root, recursiveFileLookup=True).select(
+            F.substr(path, F.lit(len(f"{prefix}/") + 1)).alias("file_path"),
+            F.col("_metadata.file_block_start").alias("piece"),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("_metadata.file_modification_time").alias("delivered_at"),
+            F.col("value").alias("body"),
+        )
+    )
+    lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("file_path").orderBy("piece"))
+    offsets = lines.groupBy("file_path", "piece").agg(
+        (lines_so_far - F.max("position")).alias("offset")
+    )
+    line_no = (F.col("position") + F.col("offset")).alias("line_no")
+    numbered = Lookup(offsets, ["file_path", "piece"]).join(lines)
+    return numbered.select("file_path", line_no, "delivered_at", "body")
+
+
 def raw_columns(record: Column, day: Column) -> list[Column]:
     """The columns of the raw log, from a record with the firewall's JSON keys."""
     return [
@@ -61,13 +91,18 @@ def parse_lines(lines: DataFrame, sites: Sequence[str] = settings.SITES) -> Data
         .when(~(is_one_value & F.col("body").rlike(r"\A\s*\{")), "bad_json")
         .when(~(is_integer("requestId") & is_integer("timestamp")), "bad_field")
     )
+    # Key by key, so that Spark converts only those that a job goes on to use.
+    record = (
+        F.try_variant_get("json", f"$[0].{key}", kind).alias(key)
+        for key, kind in schemas.JSON_KEYS.items()
+    )
     return parsed.withColumn("reason", reason).select(
         *DELIVERY_ORDER,
         "site",
         "day",
         "reason",
         F.when(F.col("reason").isNotNull(), F.col("body")).alias("body"),
-        F.try_variant_get("json", "$[0]", schemas.JSON_RECORD).alias("record"),
+        F.struct(*record).alias("record"),
     )
 
 

@@ -36,6 +36,10 @@ class Folder:
         """The full path of something inside the folder."""
         return f"{self.root}/{name}"
 
+    def uri_path(self) -> str:
+        """The folder's absolute path within its file system, without scheme or host."""
+        return self._files.makeQualified(self._resolve("")).toUri().getPath().rstrip("/")
+
     def exists(self, name: str = "") -> bool:
         """Whether the named file or folder exists; by default the folder itself."""
         return self._files.exists(self._resolve(name))

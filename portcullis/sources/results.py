@@ -2,6 +2,7 @@
 
 import json
 import logging
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -9,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portcullis.operators.lineage import checkpoint
 from portcullis.operators.ranking import ascending
 from portcullis.sources.folders import Folder, for_each_file
 from portcullis.sources.frames import literal_frame
@@ -137,12 +139,9 @@ class ResultStore:
             lines.write.partitionBy("file").text(self.folder.path(f"{staging}/csv"), "none")
 
             def publish(number: int) -> None:
-                file, staged_receipt = files[number], f"{staging}/{number}.json"
                 (staged_rows,) = self.folder.glob(f"{staging}/csv/file={number}/part-*")
-                self.folder.write_text(staged_receipt, json.dumps(receipts[file]._asdict()))
-                self.folder.publish(staged_rows, file.path)
-                self.folder.publish(staged_receipt, file.receipt_path)
-                logger.info("stored %s with %d rows", file.path, receipts[file].num_rows)
+                self.folder.publish(staged_rows, files[number].path)
+                self._finish(files[number], receipts[files[number]], staging)
 
             for_each_file(publish, range(len(files)))
         return receipts
@@ -156,6 +155,32 @@ class ResultStore:
         files = result_files(scopes, [result])
         if missing := self.pending(files):
             raise FileNotFoundError(f"{self.folder.path(missing[0].path)} is missing or unfinished")
+        return self._parsed(result, files)
+
+    def adopt(self, result: Result, sites: Iterable[str]) -> dict[ResultFile, Receipt]:
+        """Give receipts to a result's files that another tool has stored in the same layout.
+
+        All of them are read first, and none is adopted if one has a wrong header or a damaged row.
+        """
+        unfinished = self.pending(result_files(self.stored_scopes(result.report, sites), [result]))
+        files = [file for file in unfinished if self.folder.exists(file.path)]
+        rows = checkpoint(self._parsed(result, files))
+        counts = {(site, day): n for site, day, n in rows.groupBy(*SCOPE).count().collect()}
+        receipts = {
+            file: Receipt(counts.get((file.scope.site, file.scope.date.isoformat()), 0), None)
+            for file in files
+        }
+        with self.folder.staging() as staging:
+            for_each_file(lambda file: self._finish(file, receipts[file], staging), files)
+        return receipts
+
+    def _finish(self, file: ResultFile, receipt: Receipt, staging: str) -> None:
+        staged = f"{staging}/{uuid.uuid4().hex}.json"
+        self.folder.write_text(staged, json.dumps(receipt._asdict()))
+        self.folder.publish(staged, file.receipt_path)
+        logger.info("stored %s with %d rows", file.path, receipt.num_rows)
+
+    def _parsed(self, result: Result, files: Sequence[ResultFile]) -> DataFrame:
         schema = result.schema.replace("array<string>", "string")
         if not files:
             return literal_frame(self.spark, [], f"site string, day string, {schema}")

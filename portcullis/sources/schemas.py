@@ -14,14 +14,18 @@ RAW_LOG = f"""
 """
 
 # One record as the firewall writes it to its JSON files, whose keys match by exact case.
-JSON_RECORD = f"""struct<
-    requestId: bigint, timestamp: bigint, action: string, terminatingRuleId: string,
-    httpRequest: struct<
+JSON_KEYS = {
+    "requestId": "bigint",
+    "timestamp": "bigint",
+    "action": "string",
+    "terminatingRuleId": "string",
+    "httpRequest": f"""struct<
         clientIp: string, country: string, httpMethod: string, uri: string, args: string,
         headers: {_HEADERS}
-    >,
-    labels: {_LABELS}
->"""
+    >""",
+    "labels": _LABELS,
+}
+JSON_RECORD = ", ".join(f"{key} {kind}" for key, kind in JSON_KEYS.items())
 
 ENRICHED_LOG = """
     site string, request_id bigint, timestamp timestamp, unixtime bigint, day string,

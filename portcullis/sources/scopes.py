@@ -2,11 +2,10 @@
 
 import datetime as dt
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 SCOPE = ("site", "day")
 
@@ -33,6 +32,10 @@ class Scope(NamedTuple):
         return self.site, log_day(self.date)
 
 
+# Whether a job recomputes finished days: all of them, none, or the ones listed.
+Force = bool | Collection[Scope]
+
+
 def scopes_of(rows: DataFrame) -> list[Scope]:
     """The scopes that have rows, in order. Sites and the calendar bound the list."""
     found = rows.select(*SCOPE).distinct().collect()
@@ -45,17 +48,16 @@ def scopes_between(sites: Iterable[str], first: dt.date, last: dt.date) -> list[
     return [Scope(site, date) for site in sites for date in dates]
 
 
+def forced_scopes(scopes: Iterable[Scope], force: Force) -> set[Scope]:
+    """Those of the scopes that are to be computed even if they are finished."""
+    if isinstance(force, bool):
+        return set(scopes) if force else set()
+    return set(scopes) & set(force)
+
+
 def dates_by_site(scopes: Iterable[Scope]) -> dict[str, list[dt.date]]:
     """The scopes' distinct dates, per site."""
     dates = defaultdict(list)
     for site, date in sorted(set(scopes)):
         dates[site].append(date)
     return dates
-
-
-def in_scopes(scopes: Iterable[Scope]) -> Column:
-    """The condition that a row lies in one of the scopes, in a form that prunes partitions."""
-    condition = F.lit(False)
-    for site, dates in dates_by_site(scopes).items():
-        condition |= (F.col("site") == site) & F.col("day").isin(*map(log_day, dates))
-    return condition

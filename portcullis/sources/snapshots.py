@@ -35,6 +35,10 @@ class Snapshots:
             return []
         return self._folder.read_text(f"{self._latest()}/{_NOTES}").splitlines()
 
+    def add_note(self, note: str) -> None:
+        """Add to the newest version's notes something that was learned after publishing it."""
+        self._folder.write_text(f"{self._latest()}/{_NOTES}", "\n".join([*self.notes(), note]))
+
     def read(self) -> DataFrame:
         """The newest published version of a table."""
         return self._spark.read.parquet(self.latest_path())

@@ -4,9 +4,10 @@ import hashlib
 from collections.abc import Iterable, Sequence
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from portcullis.session import default_setting
 from portcullis.sources.folders import Folder, for_each_file
 from portcullis.sources.frames import literal_frame
 from portcullis.sources.scopes import SCOPE, Scope, parse_day
@@ -15,6 +16,11 @@ FINISHED_MARKER = "_SUCCESS"
 
 Partition = tuple[str, ...]
 
+# Unless a task may keep several files open, Spark sorts all its rows by partition first. Logs come
+# roughly in order, so a task meets few days and that sort of the whole log can be saved.
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = "16"
+
 
 class PartitionedTable:
     """A table with one folder per partition. A partition is named by its values as text."""
@@ -55,7 +61,7 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files. No stored file is touched."""
-        self._writer(rows).mode("append").save(self.folder.root)
+        self._write(rows, "append")
 
     def replace(self, rows: DataFrame, partitions: Iterable[Partition] = ()) -> None:
         """Make the rows the new content of their partitions, leaving all others untouched.
@@ -63,8 +69,7 @@ class PartitionedTable:
         Those of ``partitions`` in which no row falls are rewritten as empty.
         """
         before = {partition: self.files_of(partition) for partition in partitions}
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.save(self.folder.root)
+        self._write(rows, "overwrite")
         for partition, files in before.items():
             if files and files == self.files_of(partition):
                 nothing = self.read([]).drop(*self.partition_by[: len(partition)])
@@ -79,9 +84,10 @@ class PartitionedTable:
         """The partition's data files. Spark never uses a file name twice."""
         return self.folder.glob(f"{self.folder_of(partition)}/*.parquet")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.select(*self.columns).write.format("parquet")
-        return writer.option("compression", "snappy").partitionBy(*self.partition_by)
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        writer = rows.select(*self.columns).write.option("partitionOverwriteMode", "dynamic")
+        with default_setting(rows.sparkSession, _OPEN_FILES_SETTING, _OPEN_FILES):
+            writer.parquet(self.folder.root, mode, self.partition_by, compression="snappy")
 
 
 class DayTable(PartitionedTable):

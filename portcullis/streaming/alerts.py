@@ -7,23 +7,31 @@ from pyspark.sql import functions as F
 
 from portcullis import settings
 from portcullis.analyses.rules import captcha_outcomes, deny_history, deny_list_leaks
-from portcullis.analyses.scrapers import SESSION_DAY
-from portcullis.analyses.sessions import session_requests
-from portcullis.functions.conditions import allowed, challenged, filled, poses_as_browser
+from portcullis.analyses.scrapers import SESSION_DAY, scraper_candidates
+from portcullis.functions.conditions import allowed, challenged, filled
 from portcullis.functions.times import event_date
 from portcullis.operators.lineage import checkpoint
 from portcullis.operators.ranking import ascending, first_in_order
-from portcullis.sources.scopes import SCOPE, scopes_of
+from portcullis.sources.scopes import SCOPE
 from portcullis.sources.tables import Partition
-from portcullis.streaming.live import LedgerTable, LiveTable, with_neighbours, write_batch
+from portcullis.streaming.live import (
+    LedgerTable,
+    LiveTable,
+    not_yet_stored,
+    with_neighbours,
+    write_batch,
+)
 
 
 class ScraperSessionAlerts(LedgerTable):
     """An alert for every scraper session, with the time at which it showed one agent too many."""
 
-    schema = "site string, day string, c_session string, user_agents bigint, flagged_unixtime bigint"
+    schema = """
+        site string, day string, c_session string, user_agents bigint, flagged_unixtime bigint
+    """
     fact_schema = "site string, day string, c_session string, user_agent string, unixtime bigint"
     partition_by = SCOPE
+    key = SESSION_DAY
 
     def __init__(
         self, stream: DataFrame, root: str, min_agents: int = settings.SCRAPER_SESSION_AGENTS
@@ -31,10 +39,13 @@ class ScraperSessionAlerts(LedgerTable):
         super().__init__(stream, root)
         self._min_agents = min_agents
 
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        """The session, agent and time of each request that counts towards detection."""
+        return scraper_candidates(stream, *SCOPE, "user_agent", "unixtime")
+
     def summarise(self, batch: DataFrame) -> DataFrame:
         """The first sighting of each agent in each session."""
-        as_browser = batch.where(poses_as_browser())
-        return _first_sightings(session_requests(as_browser, *SCOPE, "user_agent", "unixtime"))
+        return _first_sightings(batch)
 
     def conclude(self, facts: DataFrame) -> DataFrame:
         """The sessions with too many agents. The time is null while too few sightings have one."""
@@ -73,10 +84,10 @@ class CaptchaOutcomes(LedgerTable):
     """
     partition_by = ("date",)
 
-    def summarise(self, batch: DataFrame) -> DataFrame:
+    def narrow(self, stream: DataFrame) -> DataFrame:
         """Who was challenged or let in, and when. Only challenges keep their id."""
         return (
-            batch.withColumn("date", event_date("unixtime"))
+            stream.withColumn("date", event_date("unixtime"))
             .where((challenged() | allowed()) & filled("client_ip", "date"))
             .select(
                 "client_ip",
@@ -116,9 +127,12 @@ class DenyListLeaks(LiveTable):
         super().__init__(stream, root)
         self._history = checkpoint(deny_history(entries))
 
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        """The requests that were let in."""
+        columns = (*SCOPE, "request_id", "client_ip", "unixtime", "action")
+        return stream.where(allowed()).select(*columns)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Store the batch's leaks that no earlier batch has stored."""
-        leaks = checkpoint(deny_list_leaks(batch, self._history))
-        stored = self.table.read(scope.key for scope in scopes_of(leaks))
-        earlier = stored.where(F.col("batch") < batch_id)
-        write_batch(self.table, leaks.join(earlier, [*SCOPE, "request_id"], "left_anti"), batch_id)
+        leaks = deny_list_leaks(batch, self._history)
+        write_batch(self.table, not_yet_stored(leaks, self.table, batch_id), batch_id)

@@ -18,6 +18,7 @@ from portcullis.sources.deliveries import (
     rejected_lines,
 )
 from portcullis.sources.scopes import SCOPE
+from portcullis.sources.tables import Partition
 from portcullis.streaming.live import LedgerTable, LiveTable, write_batch
 
 
@@ -34,24 +35,24 @@ class DeliveryLag(LedgerTable):
         super().__init__(stream, root)
         self._late_after_ms = late_after_ms
 
-    def summarise(self, batch: DataFrame) -> DataFrame:
-        """The same measures for this batch alone."""
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        """The hour and the lag of each good line."""
         delivered = F.unix_millis("delivered_at")
         lines = select_once(
-            parse_lines(batch),
+            parse_lines(stream),
             *SCOPE,
             "reason",
             time_bucket(delivered, HOUR_MS).alias("delivery_hour"),
             F.try_subtract(delivered, F.col("record.timestamp")).alias("lag"),
         )
-        return (
-            lines.where(F.isnull("reason"))
-            .groupBy(*SCOPE, "delivery_hour")
-            .agg(
-                F.count("*").alias("num_lines"),
-                F.count_if(F.col("lag") > self._late_after_ms).alias("late_lines"),
-                F.max("lag").alias("max_lag_ms"),
-            )
+        return lines.where(F.isnull("reason"))
+
+    def summarise(self, batch: DataFrame) -> DataFrame:
+        """The same measures for this batch alone."""
+        return batch.groupBy(*SCOPE, "delivery_hour").agg(
+            F.count("*").alias("num_lines"),
+            F.count_if(F.col("lag") > self._late_after_ms).alias("late_lines"),
+            F.max("lag").alias("max_lag_ms"),
         )
 
     def conclude(self, facts: DataFrame) -> DataFrame:
@@ -81,22 +82,34 @@ class EnrichedLog(LiveTable):
             "ledger", f"{self.schema}, {ORIGIN_SCHEMA}", self.partition_by
         )
 
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        """Every line, parsed and judged."""
+        return parse_lines(stream)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Record the batch's lines, then write its folders and any that lose a row to it."""
-        parsed = checkpoint(parse_lines(batch))
+        parsed = checkpoint(batch)
         write_batch(self.quarantine, rejected_lines(parsed), batch_id)
         lines = enrich_requests(first_lines(accepted_records(parsed)), *DELIVERY_ORDER)
         folders = {(*day, str(batch_id)) for day in write_batch(self._ledger, lines, batch_id)}
 
-        rows, displaced = self._firsts_among(self._ledger.read(folders), batch_id)
+        rows, displaced = self._ledger.read(folders), set()
+        if batch_id > 0:
+            rows, displaced = self._firsts_among(rows, batch_id)
         if displaced:
             rows, _ = self._firsts_among(self._ledger.read(folders | displaced), batch_id)
         self.table.replace(self.table.clustered(rows), displaced)
 
-    def _firsts_among(self, lines: DataFrame, batch_id: int) -> tuple[DataFrame, set[tuple]]:
-        """The lines that no recorded line precedes, and the folders of lines this batch precedes."""
+    def _firsts_among(self, lines: DataFrame, batch_id: int) -> tuple[DataFrame, set[Partition]]:
+        """The lines that no recorded one precedes, and the folders of those this batch precedes."""
         requests = Lookup(lines.select(*REQUEST_KEY).distinct(), REQUEST_KEY)
-        recorded = self._ledger.read().select(*REQUEST_KEY, "day", "batch", *DELIVERY_ORDER)
+        # Where ids grow with time, their range lets the scan skip the ledger's older files.
+        id_range = requests.rows.agg(F.min("request_id"), F.max("request_id")).first()
+        recorded = (
+            self._ledger.read()
+            .where(F.col("request_id").between(*id_range))
+            .select(*REQUEST_KEY, "day", "batch", *DELIVERY_ORDER)
+        )
         # A request has at most one recorded line per batch.
         first_batch = F.first("batch").over(
             Window.partitionBy(*REQUEST_KEY).orderBy(*DELIVERY_ORDER, "batch")

@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from portcullis.operators.lineage import checkpoint
+from portcullis.operators.lookups import Lookup, absent_from
+from portcullis.sources.folders import Folder
+from portcullis.sources.scopes import SCOPE, scopes_of
 from portcullis.sources.tables import Partition, PartitionedTable
 
 
@@ -23,19 +27,27 @@ class LiveTable(ABC):
 
     def __init__(self, stream: DataFrame, root: str) -> None:
         self._stream = stream
-        self._root = root
+        self._folder = Folder(stream.sparkSession, root)
         self.table = self.side_table("table", self.schema, self.partition_by)
 
+    @abstractmethod
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        """The rows and columns that the job needs.
+
+        Spark plans a micro-batch before it knows what ``apply`` does with it, so only what is
+        dropped here goes unread and unparsed.
+        """
+
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the table up to date with one micro-batch."""
+        """Bring the table up to date with one micro-batch of the narrowed stream."""
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Follow the stream from where the last run stopped, e.g. ``processingTime="1 minute"``."""
-        writer = self._stream.writeStream.foreachBatch(self.apply)
+        writer = self.narrow(self._stream).writeStream.foreachBatch(self.apply)
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.start(checkpointLocation=f"{self._root}/progress")
+        return writer.start(checkpointLocation=self._folder.path("progress"))
 
     def catch_up(self) -> DataFrame:
         """Take in everything that has arrived, stop, and return the table."""
@@ -49,18 +61,22 @@ class LiveTable(ABC):
     def side_table(self, name: str, schema: str, partition_by: Sequence[str]) -> PartitionedTable:
         """A table in this job's folder."""
         spark = self._stream.sparkSession
-        return PartitionedTable(spark, f"{self._root}/{name}", schema, partition_by)
+        return PartitionedTable(spark, self._folder.path(name), schema, partition_by)
 
 
 class LedgerTable(LiveTable):
     """A live table that is derived from a ledger of facts.
 
     Each micro-batch is reduced to facts that can be merged in any order, such as counts and
-    earliest times, and those are added to the ledger. The partitions that gained facts are then
-    derived again. The table is never its own input, so repeating a batch repairs a stopped write.
+    earliest times, and those are added to the ledger. The table's partitions that gained facts
+    are then rewritten.
+
+    A job with many facts names a ``key``, the columns that a row shares with all facts behind it.
+    Only the keys that a batch mentions are then derived again, and the other rows are kept.
     """
 
     fact_schema: str
+    key: Sequence[str] = ()
 
     def __init__(self, stream: DataFrame, root: str) -> None:
         super().__init__(stream, root)
@@ -68,24 +84,53 @@ class LedgerTable(LiveTable):
             "ledger", f"{self.fact_schema}, batch bigint", [*self.partition_by, "batch"]
         )
 
-    @abstractmethod
     def summarise(self, batch: DataFrame) -> DataFrame:
-        """The facts of one micro-batch."""
+        """The facts of one micro-batch; by default its rows as they are."""
+        return batch
 
     @abstractmethod
     def conclude(self, facts: DataFrame) -> DataFrame:
-        """The table's rows, from all facts of some partitions."""
+        """The table's rows, from all facts of some partitions or keys."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Record the batch's facts and refresh the partitions that they fall in."""
-        if touched := write_batch(self.ledger, self.summarise(batch), batch_id):
+        touched = write_batch(self.ledger, self.summarise(batch), batch_id)
+        if not touched:
+            return
+        # A stopped attempt may have left the table half written, so a repeat keeps none of it.
+        if self.key and batch_id > 0 and self._begin_first_attempt(batch_id):
+            self._upsert(touched, batch_id)
+        else:
             self.refresh(touched)
 
     def refresh(self, touched: Sequence[Partition]) -> None:
-        """Derive the partitions again."""
+        """Derive the partitions from the ledger alone."""
         rows = self.conclude(self.ledger.read(touched))
         self.table.replace(self.table.clustered(rows), touched)
 
+    def _upsert(self, touched: Sequence[Partition], batch_id: int) -> None:
+        # Hashes match where keys are null, and a collision only derives one more key again.
+        facts, stored = (
+            table.read(touched).withColumn("key", F.xxhash64(*self.key))
+            for table in (self.ledger, self.table)
+        )
+        changed = Lookup(facts.where(F.col("batch") == batch_id).select("key").distinct(), ["key"])
+        if not changed.is_small():
+            # Picking so many keys out would shuffle all the facts anyway.
+            self.refresh(touched)
+            return
+        derived = self.conclude(changed.matching(facts)).select(*self.table.columns)
+        rows = derived.unionByName(changed.missing(stored).drop("key"))
+        self.table.replace(self.table.clustered(rows), touched)
+
+    def _begin_first_attempt(self, batch_id: int) -> bool:
+        """Note that the batch is about to write the table, and say if it has not before."""
+        marker = f"attempts/{batch_id}"
+        if self._folder.exists(marker):
+            return False
+        self._folder.write_text(marker)
+        return True
+
 
 def write_batch(table: PartitionedTable, rows: DataFrame, batch_id: int) -> list[Partition]:
     """Write one micro-batch's rows to a table whose last partition column is ``batch``.
@@ -103,6 +148,15 @@ def write_batch(table: PartitionedTable, rows: DataFrame, batch_id: int) -> list
     return sorted(map(tuple, written.get["partitions"]))
 
 
+def not_yet_stored(requests: DataFrame, table: PartitionedTable, batch_id: int) -> DataFrame:
+    """The requests that no earlier batch has put into a table by site, day and batch."""
+    if batch_id == 0:
+        return requests
+    requests = checkpoint(requests)
+    stored = table.read(scope.key for scope in scopes_of(requests))
+    return absent_from(requests, stored.where(F.col("batch") < batch_id), [*SCOPE, "request_id"])
+
+
 def with_neighbours(dates: Sequence[Partition], offset_days: int) -> list[Partition]:
     """Date partitions, together with those that lie ``offset_days`` after them."""
     shift = dt.timedelta(days=offset_days)

@@ -20,16 +20,17 @@ from portcullis.operators.intervals import span_bounds, with_episode_start
 from portcullis.operators.lineage import checkpoint_measuring
 from portcullis.sources.scopes import SCOPE
 from portcullis.sources.tables import Partition
-from portcullis.streaming.live import LedgerTable, with_neighbours
+from portcullis.streaming.live import LedgerTable, not_yet_stored, with_neighbours
 
 
 class FastAddressAlerts(LedgerTable):
     """An alert for every five-minute bucket in which an unlisted address is too fast."""
 
-    schema = fact_schema = (
-        "client_ip string, country string, time_window timestamp, num_requests bigint, date date"
-    )
+    schema = fact_schema = """
+        client_ip string, country string, time_window timestamp, num_requests bigint, date date
+    """
     partition_by = ("date",)
+    key = (*ADDRESS_IDENTITY, "time_window")
 
     def __init__(
         self, stream: DataFrame, root: str, min_rate: int = settings.FAST_ADDRESS_RATE
@@ -37,19 +38,22 @@ class FastAddressAlerts(LedgerTable):
         super().__init__(stream, root)
         self._ranking = fast_address_ranking(min_rate)
 
-    def summarise(self, batch: DataFrame) -> DataFrame:
-        """Counts per address and bucket, filed under the bucket's date."""
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        """The address, bucket and date of each request that the rate limit applies to."""
         return (
-            with_time_window(batch)
+            with_time_window(stream)
             .where(self._ranking.condition & filled("time_window"))
-            .groupBy(event_date("unixtime").alias("date"), *self._ranking.keys)
-            .agg(num_requests())
+            .select(*self.key, event_date("unixtime").alias("date"))
         )
 
+    def summarise(self, batch: DataFrame) -> DataFrame:
+        """Counts per address and bucket."""
+        return batch.groupBy("date", *self.key).agg(num_requests())
+
     def conclude(self, facts: DataFrame) -> DataFrame:
         """The buckets whose counts add up to more than the rate."""
         return (
-            facts.groupBy("date", *self._ranking.keys)
+            facts.groupBy("date", *self.key)
             .agg(total("num_requests"))
             .where(F.col("num_requests") > self._ranking.min_requests)
         )
@@ -67,14 +71,20 @@ class BotPeaks(LedgerTable):
     """
     partition_by = SCOPE
 
-    def __init__(self, stream: DataFrame, root: str, min_rate: int = settings.FAST_BOT_RATE) -> None:
+    def __init__(
+        self, stream: DataFrame, root: str, min_rate: int = settings.FAST_BOT_RATE
+    ) -> None:
         super().__init__(stream, root)
         self._ranking = fast_bot_ranking(min_rate)
 
-    def summarise(self, batch: DataFrame) -> DataFrame:
-        """Counts per bot and bucket. Other requests share a null bucket, so their day has a row."""
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        """Each bot's bucket. Other requests share a null one, so that their day has a row."""
         bucket = F.when(self._ranking.condition, F.struct(*self._ranking.keys))
-        return with_time_window(batch).groupBy(*SCOPE, bucket.alias("bucket")).agg(num_requests())
+        return with_time_window(stream).select(*SCOPE, bucket.alias("bucket"))
+
+    def summarise(self, batch: DataFrame) -> DataFrame:
+        """Counts per bot and bucket."""
+        return batch.groupBy(*SCOPE, "bucket").agg(num_requests())
 
     def conclude(self, facts: DataFrame) -> DataFrame:
         """The largest of a day's counts above the rate, or 0."""
@@ -91,20 +101,29 @@ class BotPeaks(LedgerTable):
 class BlockedTotals(LedgerTable):
     """Blocked requests per site, day, address and rule. A redelivered record counts once."""
 
-    _KEYS = (*SCOPE, *ADDRESS_IDENTITY, "terminating_rule")
-    _KEY_SCHEMA = ", ".join(f"{name} string" for name in _KEYS)
-    schema = f"{_KEY_SCHEMA}, num_requests bigint, first_unixtime bigint, last_unixtime bigint"
-    fact_schema = f"{_KEY_SCHEMA}, request_id bigint, unixtime bigint"
+    schema = """
+        site string, day string, client_ip string, country string, terminating_rule string,
+        num_requests bigint, first_unixtime bigint, last_unixtime bigint
+    """
+    fact_schema = """
+        site string, day string, client_ip string, country string, terminating_rule string,
+        request_id bigint, unixtime bigint
+    """
     partition_by = SCOPE
+    key = (*SCOPE, *ADDRESS_IDENTITY, "terminating_rule")
 
-    def summarise(self, batch: DataFrame) -> DataFrame:
+    def narrow(self, stream: DataFrame) -> DataFrame:
         """The blocked requests with their ids, by which later copies are recognised."""
-        return batch.where(blocked()).select(*self._KEYS, "request_id", "unixtime")
+        return stream.where(blocked()).select(*self.key, "request_id", "unixtime")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Record each request once, so that the totals are plain counts."""
+        super().apply(not_yet_stored(batch.distinct(), self.ledger, batch_id), batch_id)
 
     def conclude(self, facts: DataFrame) -> DataFrame:
-        """The distinct requests and their time span."""
-        return facts.groupBy(*self._KEYS).agg(
-            F.count_distinct("request_id").alias("num_requests"),
+        """The number of requests and their time span."""
+        return facts.groupBy(*self.key).agg(
+            num_requests(),
             F.min("unixtime").alias("first_unixtime"),
             F.max("unixtime").alias("last_unixtime"),
         )
@@ -117,9 +136,9 @@ class BlockEpisodes(LedgerTable):
     are stored as well, and only those near midnight are compared across dates.
     """
 
-    schema = fact_schema = (
-        "client_ip string, start_unixtime bigint, end_unixtime bigint, num_blocked bigint, date date"
-    )
+    schema = fact_schema = """
+        client_ip string, start_unixtime bigint, end_unixtime bigint, num_blocked bigint, date date
+    """
     partition_by = ("date",)
 
     def __init__(self, stream: DataFrame, root: str, gap_ms: int = settings.RATE_WINDOW_MS) -> None:
@@ -127,14 +146,19 @@ class BlockEpisodes(LedgerTable):
         self._gap_ms = gap_ms
         self._daily = self.side_table("daily", f"{self.schema}, near_midnight boolean", ["date"])
 
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        """The address, time and date of each block by the rate limit."""
+        return (
+            stream.where(blocked_by())
+            .select("client_ip", "unixtime", event_date("unixtime").alias("date"))
+            .where(filled("client_ip", "date"))
+        )
+
     def summarise(self, batch: DataFrame) -> DataFrame:
         """One span per address and time bucket as wide as the gap."""
         bucket = bucket_number("unixtime", self._gap_ms).alias("bucket")
-        return (
-            batch.withColumn("date", event_date("unixtime"))
-            .where(blocked_by() & filled("client_ip", "date"))
-            .groupBy("client_ip", "date", bucket)
-            .agg(*span_bounds("unixtime", "unixtime"), F.count("*").alias("num_blocked"))
+        return batch.groupBy("client_ip", "date", bucket).agg(
+            *span_bounds("unixtime", "unixtime"), F.count("*").alias("num_blocked")
         )
 
     def conclude(self, facts: DataFrame) -> DataFrame:
@@ -148,8 +172,8 @@ class BlockEpisodes(LedgerTable):
     def refresh(self, touched: Sequence[Partition]) -> None:
         """Rewrite the dates on which an incident that the new rows changed starts, or did start."""
         self._daily.replace(self._daily.clustered(self.conclude(self.ledger.read(touched))))
-        first_touched, last_touched = (dt.date.fromisoformat(pick(touched)[0]) for pick in (min, max))
-        changed = (F.col("date") <= last_touched) & (event_date("end_unixtime") >= first_touched)
+        first, last = (dt.date.fromisoformat(date) for (date,) in (min(touched), max(touched)))
+        changed = (F.col("date") <= last) & (event_date("end_unixtime") >= first)
         overnight, start_dates = checkpoint_measuring(
             self._merged(self._daily.read().where("near_midnight"), ["client_ip"]),
             F.collect_set(F.when(changed, F.col("date").cast("string"))),

@@ -25,17 +25,26 @@ ADDRESSES = [
     *("10.1.2.3", "10.1.2.4", "10.1.9.9", "10.200.0.1", "255.255.255.255", "0.0.0.0"),
     *("010.1.2.3", "10.1.2.256", "10.1.2.3\n", " 10.1.2.3", "2001:db8::1", "", None),
 ]
-AGENTS = ["Browser/1", "Bot/1", 'a "b", c\\', " padded ", "two\r\nlines", "null", "🕷", "￿", "", None]
+AGENTS = [
+    *("Browser/1", "Bot/1", 'a "b", c\\', " padded ", "two\r\nlines", "null"),
+    *("\N{SPIDER}", "\uffff", "", None),
+]
 COOKIES = [
-    *("session=a", "x=1;\tSESSION_id=b ; y=2", "session=c==", "session= d =e", " session=é　"),
-    *("session=ring-0", "session=", "session; session=a", "session=a; sessions", " session=a"),
-    *("mysession=a", "", None),
+    *("session=a", "x=1;\tSESSION_id=b ; y=2", "session=c==", "session= d =e"),
+    *("\u2003session=é\u3000", "session=ring-0", "session=", "session; session=a"),
+    *("session=a; sessions", "\u00a0session=a", "mysession=a", "", None),
+]
+URIS = [
+    *("/", "/artikeldetails", "/ersatzteile-verschleissteile/a\nb"),
+    *("/ersatzteile-verschleissteile", "", None),
+]
+QUERIES = [
+    *("search=1", "search=2&search=", "research=a\nb", "Search=1"),
+    *("rm=show_2", "x&rm=a", "", None),
 ]
-URIS = ["/", "/artikeldetails", "/ersatzteile-verschleissteile/a\nb", "/ersatzteile-verschleissteile", "", None]
-QUERIES = ["search=1", "search=2&search=", "research=a\nb", "Search=1", "rm=show_2", "x&rm=a", "", None]
 REFERERS = [
-    *("https://shop.example/", "https://shop.example/artikeldetails?x#y", "https://shop.example/z#?"),
-    *("https://shop.example", "https://shopxexample/", None),
+    *("https://shop.example/", "https://shop.example/artikeldetails?x#y"),
+    *("https://shop.example/z#?", "https://shop.example", "https://shopxexample/", None),
 ]
 LABELS = [
     *((), (), (), None, (NON_BROWSER,), ("signal:known_bot_data_center", "bot:verified:no")),
@@ -144,6 +153,7 @@ def _redeliveries(chance: random.Random, log: list[dict]) -> list[dict]:
 
 def _floods() -> list[dict]:
     bot = {"labels": [NON_BROWSER, "bot:name:fast"], "ip": "198.51.100.9"}
+    login = {"uri": "/account/login", "method": "POST"}
     return [
         *requests(400, HOUR, ip="198.51.100.1", **RATE_LIMITED),
         *requests(401, DAY + HOUR, ip="198.51.100.2"),
@@ -162,6 +172,9 @@ def _floods() -> list[dict]:
         *requests(60, None, agent="Bot/1", **bot),
         *requests(99, 3 * HOUR, agent="ios-de-1.0.0", **bot),
         *requests(99, 3 * HOUR, agent=None, **bot),
+        *(request(6 * HOUR + n * 3 * MINUTE, ip="198.51.100.5", **login) for n in range(21)),
+        *(request(6 * HOUR + n * 2 * MINUTE, ip="198.51.100.6", **login) for n in range(21)),
+        *requests(3, 6 * HOUR, ip="198.51.100.6", action="CAPTCHA", **login),
     ]
 
 
@@ -225,7 +238,7 @@ def _lines(chance: random.Random, stored: list[dict]) -> list[dict]:
 
 
 def _list_entries(chance: random.Random) -> list[tuple]:
-    entries = [(0, "deny", "203.0.113.1", instant(0), None), (1, "deny", "unused", instant(0), None)]
+    entries = [(0, "deny", "203.0.113.1", instant(0)), (1, "deny", "unused", instant(0))]
     for entry_id in chance.sample(range(2, 500), 60):
         start = chance.randrange(9) * DAY + chance.choice(MOMENTS) + chance.choice([0, 0, 0.5])
         end = start + chance.choice([-1, 0, 1, BUCKET, DAY, 3 * DAY])

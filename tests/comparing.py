@@ -27,19 +27,22 @@ def stated(name: str, data_dir: str) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in a fixed order, with timestamps as naive UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    rows = zip(*([_plain(value) for value in column.to_pylist()] for column in table.columns))
+    columns = _collected(result).columns
+    rows = zip(*([_plain(value) for value in column.to_pylist()] for column in columns))
     return sorted(rows, key=lambda row: repr([v for v in row if not isinstance(v, float)]))
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns and the same rows, in any order."""
-    tables = [side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)]
-    assert tables[0].column_names == tables[1].column_names
-    actual_rows, expected_rows = map(rows_of, tables)
-    for got, wanted in zip(actual_rows, expected_rows):
+    actual, expected = _collected(actual), _collected(expected)
+    assert actual.column_names == expected.column_names
+    for got, wanted in zip(rows_of(actual), rows_of(expected)):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} is not {wanted}"
-    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} rows, not {len(expected_rows)}"
+    assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
+
+
+def _collected(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
 
 
 def _plain(value):

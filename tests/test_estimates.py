@@ -5,8 +5,7 @@ from collections import Counter
 
 import pytest
 
-from portcullis.analyses import sessions as session_analyses
-from portcullis.analyses import sketches
+from portcullis.analyses import sketches, verdicts
 from portcullis.analyses.limits import RATE_QUANTILES
 from portcullis.queries import rates, scrapers, sessions, traffic
 from tests.builders import log_of, request, requests
@@ -48,12 +47,14 @@ def test_summaries_stay_small_and_accurate_when_values_far_outnumber_their_entri
     log = spark.range(size).selectExpr(
         "'BC' AS site",
         "string(id % 2) AS day",
-        "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 301 = 1 THEN 'warm' ELSE string(id) END AS client_ip",
+        "if(id % 3 = 0, 'hot', if(id % 301 = 1, 'warm', string(id))) AS client_ip",
         "string(id DIV 2) AS c_session",
         "string(NULL) AS user_agent",
     )
     clients = sketches.client_summaries(log)
-    assert all(len(row.sessions) < 20_000 for row in clients.collect())
+    # A full sketch has a header and one byte per register, however many values it has seen.
+    with_fewer_values = sketches.client_summaries(log.limit(size // 10))
+    assert {len(row.sessions) for row in clients.union(with_fewer_values).collect()} == {40 + 2**15}
     all_days = sketches.distinct_clients(clients).where("day IS NULL").first()
     assert (all_days.sessions, all_days.user_agents) == (pytest.approx(size / 2, rel=0.05), 0)
 
@@ -102,7 +103,7 @@ def test_the_sample_takes_twenty_from_each_stratum(spark, data_dir):
 
 def test_the_sample_depends_on_neither_row_order_nor_traffic(spark):
     def drawn(records, seed=0):
-        sample = session_analyses.review_sample(log_of(spark, records), seed=seed)
+        sample = verdicts.review_sample(log_of(spark, records), seed=seed)
         return {row.c_session for row in sample.collect()}
 
     records = [request(session=f"s{n:03}") for n in range(200)]

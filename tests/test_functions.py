@@ -120,6 +120,15 @@ def test_labels(spark):
     assert suffixes == ["x:1", None, None, None]
 
 
+def test_a_label_suffix_is_never_confused_by_the_text_of_other_labels(spark):
+    cases = [
+        ([("an:x",), ("n",), (None,), ("n:",), ("n:y",)], ""),
+        ([("a\x00n:x",), ("a\nn:x",), ("\xffn:x",), ("\ufffdn:x",)], None),
+        ([("n:\xff\ufffd\x00,n:",), ("other",)], "\xff\ufffd\x00,n:"),
+    ]
+    check(spark, lambda column: labels.label_suffix(column, "n:"), LABELS, cases)
+
+
 @pytest.mark.parametrize(
     ("function", "expected"),
     [(times.time_bucket, ["00:00:00", "00:05:00"]), (times.event_time, ["00:04:59", "00:05:00"])],
@@ -141,3 +150,17 @@ def test_only_well_formed_ipv4_addresses_have_a_number(spark):
     cases = {"0.0.1.2": 258, "255.255.255.255": 2**32 - 1, **dict.fromkeys(wrong)}
     check(spark, addresses.ipv4_number, "string", cases.items())
     check(spark, addresses.subnet, "string", [("10.1.2.3", "10.1.2.0/24"), ("10.1.2.", None)])
+
+
+def test_the_narrowest_range_that_covers_two_addresses(spark):
+    cases = [
+        (["10.1.2.3", "10.1.2.3"], "10.1.2.3/32"),
+        (["10.1.2.65", "10.1.2.127"], "10.1.2.64/26"),
+        (["255.1.2.127", "255.1.2.128"], "255.1.2.0/24"),
+        (["127.0.0.0", "128.0.0.0"], "0.0.0.0/0"),
+    ]
+
+    def covering(pair):
+        return addresses.covering_range(*(addresses.ipv4_number(pair[side]) for side in (0, 1)))
+
+    check(spark, covering, "array<string>", cases)

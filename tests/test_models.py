@@ -14,7 +14,17 @@ from portcullis.queries.inputs import main_log
 from portcullis.sources.frames import literal_frame
 from portcullis.sources.logs import read_table
 from portcullis.sources.snapshots import Snapshots
-from tests.builders import DAY, HOUR, MINUTE, RATE_LIMITED, frame, instant, log_of, request, requests
+from tests.builders import (
+    DAY,
+    HOUR,
+    MINUTE,
+    RATE_LIMITED,
+    frame,
+    instant,
+    log_of,
+    request,
+    requests,
+)
 from tests.comparing import assert_same, stated
 
 
@@ -35,31 +45,36 @@ def test_fixed_columns_are_exact_and_learned_ones_filled(spark, awkward_dir, job
 
 
 def test_session_scores_separate_held_out_verdicts_without_seeing_them(spark, shop_dir, out_dir):
-    def classified(verdicts):
-        rows = classify_sessions(main_log(spark, shop_dir), verdicts, Snapshots(spark, out_dir))
-        return rows.orderBy("c_session").collect()
-
-    verdicts = read_table(spark, shop_dir, "session_verdicts")
-    rows = classified(verdicts)
+    stored = Snapshots(spark, out_dir)
+    log, verdicts = main_log(spark, shop_dir), read_table(spark, shop_dir, "session_verdicts")
+    rows = classify_sessions(log, verdicts, stored).collect()
     held_out = [row for row in rows if row.split == "test"]
     programs = [row.score for row in held_out if row.label]
     people = [row.score for row in held_out if not row.label]
-    assert mean((a > b) + (a == b) / 2 for a in programs for b in people) >= 0.8
+    area = mean((a > b) + (a == b) / 2 for a in programs for b in people)
+    assert area >= 0.8
+    assert stored.notes()[0].endswith(f"{len(held_out)} test sessions: {area:.3f}")
     assert all(0 <= row.score <= 1 for row in rows)
 
+    # Neither flipping the test labels nor respelling the sessions may move a score.
     flipped = verdicts.withColumn("automated", F.col("automated") != (F.col("verdict_id") % 5 == 0))
-    assert [row.score for row in classified(flipped)] == pytest.approx([row.score for row in rows])
+    respelled = (side.withColumn("c_session", F.reverse("c_session")) for side in (log, flipped))
+    again = classify_sessions(*respelled, stored).collect()
+    scores = {row.c_session: row.score for row in rows}
+    assert {row.c_session[::-1]: row.score for row in again} == pytest.approx(scores)
 
 
 @pytest.mark.parametrize(("verdicts", "score"), [([], 0.5), ([(1, "a", False, instant(0))], 0)])
 def test_sessions_are_scored_with_little_or_nothing_to_learn_from(spark, out_dir, verdicts, score):
     log = log_of(spark, [request(session="a"), request(None, session="b")])
-    scored = classify_sessions(log, frame(spark, "session_verdicts", verdicts), Snapshots(spark, out_dir))
+    judged = frame(spark, "session_verdicts", verdicts)
+    scored = classify_sessions(log, judged, Snapshots(spark, out_dir))
     assert [row.score for row in scored.collect()] == [score, score]
 
 
 def test_agent_categories_are_right_for_held_out_agents(spark, shop_dir, out_dir):
-    held_out = models.agent_category_classifier(spark, shop_dir, out_dir).where("split = 'test'").collect()
+    agents = models.agent_category_classifier(spark, shop_dir, out_dir)
+    held_out = agents.where("split = 'test'").collect()
     for is_bot in (False, True):
         hits = [row.predicted == row.label for row in held_out if (row.label != "none") == is_bot]
         assert len(hits) >= 30 and mean(hits) >= 0.8
@@ -73,7 +88,8 @@ def test_clusters_are_tight_and_their_centres_are_stored(spark, shop_dir, out_di
     rows = models.address_behaviour_clusters(spark, shop_dir, out_dir).collect()
     points = np.array([[*np.log1p(row[1:4]), *row[4:6]] for row in rows])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
-    names, assigned, sizes = np.unique([row.cluster for row in rows], return_inverse=True, return_counts=True)
+    clusters = [row.cluster for row in rows]
+    names, assigned, sizes = np.unique(clusters, return_inverse=True, return_counts=True)
     centres = np.array([points[assigned == n].mean(axis=0) for n in range(len(names))])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     own = distances[np.arange(len(points)), assigned]
@@ -81,7 +97,7 @@ def test_clusters_are_tight_and_their_centres_are_stored(spark, shop_dir, out_di
     assert (own <= distances.min(axis=1)).mean() >= 0.95
     assert own.sum() <= 0.4 * (points**2).sum()
 
-    stored = Snapshots(spark, f"{out_dir}/models/address-clusters").read().orderBy("cluster").collect()
+    stored = sorted(Snapshots(spark, f"{out_dir}/models/address-clusters").read().collect())
     assert [row.size for row in stored] == list(sizes)
     assert np.array([row.centre for row in stored]) == pytest.approx(centres)
 
@@ -108,7 +124,9 @@ def test_the_forecast_never_sees_the_hours_that_it_predicts(spark):
 def test_abuse_that_no_rule_describes_stands_out(spark):
     chance = random.Random(5)
     shoppers = [
-        request(chance.randrange(HOUR), ip=f"ip{n}", session=f"s{n}", uri=f"/{view % 4}", referer="/")
+        request(
+            chance.randrange(HOUR), ip=f"ip{n}", session=f"s{n}", uri=f"/{view % 4}", referer="/"
+        )
         for n in range(400)
         for view in range(chance.randint(1, 12))
     ]
@@ -117,7 +135,8 @@ def test_abuse_that_no_rule_describes_stands_out(spark):
         for n in range(12)
     ]
     odd_rows = [request(None, ip="blocked", agent=None, uri=None, **RATE_LIMITED), request(ip=None)]
-    scores = anomalies.address_anomaly_scores(log_of(spark, shoppers + guesser + odd_rows)).collect()
+    log = log_of(spark, shoppers + guesser + odd_rows)
+    scores = anomalies.address_anomaly_scores(log).collect()
     worst = max(scores, key=lambda row: row.score)
     assert (worst.client_ip, worst.reason, worst.anomalous) == ("guesser", "posts", True)
     assert len(scores) == 402
@@ -126,12 +145,13 @@ def test_abuse_that_no_rule_describes_stands_out(spark):
 
 
 def test_templates_keep_fixed_segments_and_generalise_the_rest(spark):
-    paths = [f"/guide/{n}/topic-{n}x" for n in range(20)] + [f"/static/f{n}x.css" for n in range(20)]
-    paths += ["/api/v1/stock", "/api/v1/offers", "/order/00c0ffee42", "/", "", "no-slash", None]
-    learned = uri_templates.learned_uri_templates(log_of(spark, [request(uri=p) for p in paths * 2]))
+    fixed = ["/api/v1/stock", "/api/v1/offers", "/", "", "no-slash"]
+    varied = [path for n in range(20) for path in (f"/guide/{n}/topic-{n}x", f"/static/f{n}x.css")]
+    records = [request(uri=path) for path in [*fixed, *varied, "/order/00c0ffee42", None] * 2]
+    learned = uri_templates.learned_uri_templates(log_of(spark, records))
     assert {row.template: (row.num_paths, row.num_requests) for row in learned.collect()} == {
         **dict.fromkeys(["/guide/{number}/{name}", "/static/{name}.css"], (20, 40)),
-        **dict.fromkeys(["/api/v1/stock", "/api/v1/offers", "/order/{id}", "/", "", "no-slash"], (1, 2)),
+        **dict.fromkeys([*fixed, "/order/{id}"], (1, 2)),
     }
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from portcullis.operators import graphs
 from portcullis.operators.intervals import least_in_force
 from portcullis.operators.lineage import shared_folder
-from portcullis.operators.lookups import Lookup
+from portcullis.operators.lookups import Lookup, absent_from
 from portcullis.operators.ranking import ascending, first_in_order
 from portcullis.operators.sequences import SLICE, Sequences, as_of_join
 from portcullis.operators.similarity import similar_sets
@@ -68,22 +68,31 @@ def test_lookup_is_broadcast_only_after_it_was_measured_as_small(spark):
 def test_large_lookup_spreads_identical_facts_over_tasks(spark, as_if_large):
     facts = spark.range(0, 3200, numPartitions=32).select(F.lit(1).alias("key"))
     lookup = Lookup(spark.range(5).toDF("key"), ["key"])
-    sizes = [row["count"] for row in lookup.join(facts).groupBy(F.spark_partition_id()).count().collect()]
+    tasks = lookup.join(facts).groupBy(F.spark_partition_id()).count()
+    sizes = [row["count"] for row in tasks.collect()]
     assert sum(sizes) == 3200
     assert max(sizes) < 3200 / 3
 
 
+def test_absent_from_is_an_anti_join(spark, either_size):
+    offered = literal_frame(spark, [(1,), (1,), (2,), (2,), (None,)], "key int")
+    stored = literal_frame(spark, [(1,)] * 100 + [(3,), (None,)], "key int")
+    assert counted(absent_from(offered, stored, ["key"])) == {(2,): 2, (None,): 1}
+
+
 @pytest.mark.parametrize("limit", [3, 1500])
 def test_first_in_order_puts_nulls_last(spark, limit):
     rows = [("big", n) for n in [None, *range(3000)]] + [("small", None), ("small", 1)]
-    kept = first_in_order(literal_frame(spark, rows, "g string, n int"), ["g"], ascending(["n"]), limit)
-    assert set(counted(kept)) == {*(("big", n) for n in range(limit)), ("small", None), ("small", 1)}
+    numbers = literal_frame(spark, rows, "g string, n int")
+    expected = {*(("big", n) for n in range(limit)), ("small", None), ("small", 1)}
+    assert set(counted(first_in_order(numbers, ["g"], ascending(["n"]), limit))) == expected
 
 
 def test_sequences_continue_across_slices(spark, as_if_large, chance):
     keys = ["hot"] * 6 + [None] * 3 + ["a", "z"]
     rows = [(chance.choice(keys), time, chance.choice([1, 5, None])) for time in range(400)]
-    sequences = Sequences(literal_frame(spark, rows, "key string, time int, n int"), ["key"], ["time"])
+    events = literal_frame(spark, rows, "key string, time int, n int")
+    sequences = Sequences(events, ["key"], ["time"])
 
     history, previous, totals = defaultdict(list), {}, {}
     for key, time, n in rows:
@@ -115,8 +124,9 @@ def test_as_of_join_takes_the_greatest_of_the_latest_changes(spark, either_size,
 
 
 def test_least_in_force(spark, chance):
+    lengths = [-1, 0, 1, 5, 70]
     spans = [
-        (chance.choice("aab"), start, start + chance.choice([-1, 0, 1, 5, 70]), chance.randrange(999))
+        (chance.choice("aab"), start, start + chance.choice(lengths), chance.randrange(999))
         for start in chance.choices(range(300), k=120)
     ]
     schema = "key string, start_unixtime bigint, end_unixtime bigint, n bigint"
@@ -161,7 +171,7 @@ def test_connected_components_of_a_long_chain(spark, chance):
 
 
 def test_nearest_sources(spark, chance):
-    pairs, sources = memberships(chance, chain_length=14), ["c0", "c6", "m1", "m2", "unlinked"]
+    pairs, sources = memberships(chance, chain_length=22), ["c0", "c6", "m1", "m2", "unlinked"]
     offers = defaultdict(list)
     for source in sources:
         for member, hops in distances_from(source, pairs).items():
@@ -189,7 +199,8 @@ def test_spread_values(spark, either_size, chance):
 
 def test_similar_sets(spark, either_size, chance):
     bases = [chance.sample(range(60), 20) for _ in range(6)]
-    sets = {f"s{n:02}": set(chance.choice(bases)[: chance.choice([4, 15, 18, 20])]) for n in range(50)}
+    sizes = [4, 15, 18, 20]
+    sets = {f"s{n:02}": set(chance.choice(bases)[: chance.choice(sizes)]) for n in range(50)}
     rows = [(owner, str(item)) for owner, items in sets.items() for item in items] * 2
     found = similar_sets(literal_frame(spark, rows, "owner string, item string"), 5, 0.8)
     measured = (

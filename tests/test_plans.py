@@ -5,11 +5,13 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from portcullis import cli
 from portcullis.plans import ingestion, profiles, reports
 from portcullis.plans.backfill import backfill_report
-from portcullis.plans.dispatch import load_report
+from portcullis.plans.deduplication import store_deduplicated
+from portcullis.plans.dispatch import dispatch_calls, load_report
 from portcullis.plans.enriched import enriched_table, materialize_days, read_enriched
 from portcullis.sources.folders import Folder
 from portcullis.sources.logs import sources_in
@@ -20,6 +22,7 @@ from tests.builders import (
     DAY,
     NON_BROWSER,
     RATE_LIMITED,
+    as_json,
     delivered,
     files_under,
     frame,
@@ -31,6 +34,7 @@ from tests.builders import (
     scope,
     write_tables,
 )
+from tests.comparing import assert_same
 
 STORED = [
     request(0, request_id=-1, **RATE_LIMITED),
@@ -150,6 +154,17 @@ def test_a_call_is_skipped_when_finished_and_replaces_when_forced(spark, data, s
     assert "/new&" in csv_files(out_dir)["BC/scraper-report/2024-01-02/scraped-urls.csv"]
 
 
+def test_a_queue_forces_only_the_days_that_ask_for_it(spark, table, data, sources, out_dir):
+    write_tables(data, requests_bc=[request(0), request(DAY)])
+    calls = [
+        (1, instant(0), "scraper-report", "BC", "2024-01-01", True),
+        (2, instant(0), "scraper-report", "BC", "2024-01-02", None),
+    ]
+    served = dispatch_calls(frame(spark, "load_calls", calls), sources, out_dir)
+    assert [row.outcome for row in served.collect()] == ["computed"] * 2
+    assert [read_enriched(table, [day]).count() for day in DAYS] == [2, 70]
+
+
 @pytest.mark.parametrize(
     ("arguments", "culprit"),
     [(("trend",), "report"), (("r", "Bc"), "site"), (("r", "BC", "2024-02-30"), "day")],
@@ -195,10 +210,25 @@ def test_only_stale_days_are_refreshed(spark, table, lines, tmp_path, out_dir):
     assert files_under(f"{out_dir}/BC/rate-limit-report/2024-01-02") == untouched
     assert ingestion.refresh_reports(table, store).isEmpty()
 
-    ingestion.report_from_table(table, ResultStore(spark, str(tmp_path / "fresh")), [*DAYS, scope(3)])
+    fresh = ResultStore(spark, str(tmp_path / "fresh"))
+    ingestion.report_from_table(table, fresh, [*DAYS, scope(3)])
     assert csv_files(out_dir) == csv_files(tmp_path / "fresh")
 
 
+def test_deduplicating_its_own_output_removes_nothing(spark, tmp_path):
+    def deduplicated(raw, folder):
+        return store_deduplicated(raw.withColumn("site", F.lit("BC")), str(tmp_path / folder))
+
+    late_copy = request(DAY, request_id=1, labels=["b", "a"])
+    once = deduplicated(frame(spark, "requests_bc", [late_copy] * 3), "once")
+    assert once.select("day", "copies").collect() == [("2024/01/02", 3)]
+
+    original = {**late_copy, "day": "2024/01/01"}
+    once = deduplicated(frame(spark, "requests_bc", [late_copy, original]), "once").drop("copies")
+    assert_same(once.drop("site"), frame(spark, "requests_bc", [original]))
+    assert_same(deduplicated(once, "twice"), once.withColumn("copies", F.lit(1)))
+
+
 def test_profiles_take_each_day_once_and_keep_the_newest_country(spark, out_dir):
     table = Snapshots(spark, out_dir)
     first = log_of(spark, [request(10, country="DE"), request(20, country=None)])
@@ -225,10 +255,25 @@ def test_the_command_line_loads_reports_and_charts_their_trend(data, out_dir, ca
     assert run("load", "r", *log, "--day", "2024-01-02") == (0, "stored 1 rows\n")
     backfilled = run("backfill", "2024-01-01", "2024-01-02", *log)
     assert backfilled == (0, "computed: 4 results\nkept: 4 results\n")
-    assert run("trend", "--site", "bc") == (0, f"2024-01-01        0\n2024-01-02       60 {'#' * 20}\n")
+    chart = f"2024-01-01        0\n2024-01-02       60 {'#' * 20}\n"
+    assert run("trend", "--site", "bc") == (0, chart)
     assert "|        s|" in run("run", "scraper_sessions", "--data-dir", str(data))[1]
 
     earliest = dt.datetime.now(dt.UTC).date() - dt.timedelta(days=1)
     assert run("load", "r", *log) == (0, "stored 0 rows\n")
     default_day = max(path.name for path in Path(out_dir, "BC/rate-limit-report").iterdir())
     assert earliest <= dt.date.fromisoformat(default_day) < dt.datetime.now(dt.UTC).date()
+
+
+def test_the_command_line_reports_on_files_that_it_has_ingested(spark, tmp_path, out_dir, capsys):
+    folder = tmp_path / "inbox" / "BC/2024/01/01"
+    folder.mkdir(parents=True)
+    # The second line is deliberately cut, made up for the test.
+    (folder / "a.json").write_text(as_json(request(**RATE_LIMITED)) + '\n{"requestId"\n')
+
+    assert cli.main(["ingest", str(tmp_path / "inbox"), "--out-dir", out_dir]) == 0
+    log = ("--log", "BC", "parquet", f"{out_dir}/raw/site=BC")
+    assert cli.main(["load", "r", *log, "--day", "2024-01-01", "--out-dir", out_dir]) == 0
+    assert capsys.readouterr().out.endswith("stored 2 rows\n")
+    quarantine = spark.read.parquet(f"{out_dir}/quarantine").select("file_path", "line_no")
+    assert quarantine.collect() == [("BC/2024/01/01/a.json", 2)]

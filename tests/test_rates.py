@@ -41,16 +41,18 @@ def test_a_bot_must_exceed_50_and_declare_itself(spark):
     records = requests(51, agent="browser")
     for agent, count in sent.items():
         records += requests(count, agent=agent, labels=[NON_BROWSER])
-    assert counts(rates.fastest_bot_agents(log_of(spark, records)), "user_agent") == [("over it", 51)]
+    fastest = rates.fastest_bot_agents(log_of(spark, records))
+    assert counts(fastest, "user_agent") == [("over it", 51)]
 
 
 def test_the_limit_holds_per_day_and_ties_go_by_code_point_with_null_last(spark):
-    agents = [None, "\U0001f577", "￿", "a", "Z"]
+    agents = [None, "\U0001f577", "\uffff", "a", "Z"]
     records = [request(at, agent=agent) for at in (0, DAY) for agent in agents]
     records += [request(DAY, agent=None), request(DAY, agent="posted", method="POST")]
-    ranked = rates.fastest_identities(log_of(spark, records), ["user_agent"], 0, "method = 'GET'", 3)
+    log = log_of(spark, records)
+    ranked = rates.fastest_identities(log, ["user_agent"], 0, where="method = 'GET'", limit=3)
     assert {(row.day[-1], row.user_agent) for row in ranked.collect()} == {
-        *(("1", agent) for agent in ("Z", "a", "￿")),
+        *(("1", agent) for agent in ("Z", "a", "\uffff")),
         *(("2", agent) for agent in (None, "Z", "a")),
     }
 
@@ -73,3 +75,8 @@ def test_a_ranking_reads_and_shuffles_no_more_than_it_needs(spark, shop_dir, cap
 def test_the_four_rankings_share_one_scan(spark, shop_dir, capsys):
     rate_limit_results(main_log(spark, shop_dir)).explain()
     assert capsys.readouterr().out.count("FileScan") == 1
+
+
+def test_the_whole_enrichment_runs_as_generated_code(spark, shop_dir, capsys):
+    main_log(spark, shop_dir).explain()
+    assert "*(1) Project" in capsys.readouterr().out

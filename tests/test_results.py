@@ -14,7 +14,8 @@ from tests.builders import instant, scope
 # Text that a careless CSV writer or reader would damage, made up for the test.
 AWKWARD_TEXT = [
     *("a,b", '"', '""', 'say "hi"', "back\\", '\\"', "two\nlines", "\r", "a\r\nb", "\n"),
-    *(" padded ", "\t", "#comment", "null", "NULL", "\\N", "Über 蜘蛛 🕷", "﻿mark", "x" * 20_000),
+    *(" padded ", "\t", "#comment", "null", "NULL", "\\N", "Über 蜘蛛 🕷", "\ufeffmark"),
+    "x" * 20_000,
 ]
 
 
@@ -69,13 +70,14 @@ def test_a_null_product_is_a_row_of_its_own_at_the_end(store):
 def test_a_list_of_days_comes_back_as_a_list(store):
     profile = ("/&", 3, ["2024/01/01"], 1, 1, 1, None, None)
     write(store, reports.SCRAPED_URLS, {scope(1): [profile]})
-    assert store.read(reports.SCRAPED_URLS, [scope(1)]).collect() == [("BC", "2024-01-01", *profile)]
+    stored = store.read(reports.SCRAPED_URLS, [scope(1)])
+    assert stored.collect() == [("BC", "2024-01-01", *profile)]
 
 
 def test_the_trend_follows_the_stored_files(store):
     write(store, FASTEST_BOTS, {scope(1): [burst(9999)]})
-    days = {scope(3): [burst(400), burst(60)], scope(1): [burst(100)], scope(2): [], scope(1, "ECP"): []}
-    write(store, FASTEST_BOTS, days)
+    days = {scope(3): [burst(400), burst(60)], scope(1): [burst(100)], scope(2): []}
+    write(store, FASTEST_BOTS, {**days, scope(1, "ECP"): []})
     assert bot_peak_trend(store, ["BC", "ECP"]).collect() == [
         ("BC", "2024-01-01", 100, 5.0),
         ("BC", "2024-01-02", 0, 0.0),
@@ -99,3 +101,22 @@ def test_the_trend_fails_on_a_row_without_a_whole_count(store, ending):
     store.folder.write_text(ResultFile(scope(1), FASTEST_BOTS).path, damaged)
     with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE|lacks its count"):
         bot_peak_trend(store, ["BC"]).collect()
+
+
+def test_files_of_another_tool_count_once_they_are_adopted(store):
+    def put(day, rows):
+        header = ",".join(FASTEST_BOTS.types)
+        store.folder.write_text(ResultFile(scope(day), FASTEST_BOTS).path, f"{header}\n{rows}")
+
+    put(1, ',,"two\nlines",2024-01-01 00:05:00.000,70\n')
+    # A deliberately cut row, made up for the test.
+    put(2, ",,cut,2024-01-02 00:05:00.000,\n")
+    with pytest.raises(Exception, match="lacks its count"):
+        store.adopt(FASTEST_BOTS, ["BC"])
+    with pytest.raises(FileNotFoundError, match="2024-01-01"):
+        bot_peak_trend(store, ["BC"])
+
+    put(2, "")
+    assert [receipt.num_rows for receipt in store.adopt(FASTEST_BOTS, ["BC"]).values()] == [1, 0]
+    assert [row.peak for row in bot_peak_trend(store, ["BC"]).collect()] == [70, 0]
+    assert store.adopt(FASTEST_BOTS, ["BC"]) == {}

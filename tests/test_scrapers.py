@@ -69,9 +69,11 @@ def test_an_agents_span_covers_all_its_requests_and_wraps_at_a_day(detection):
 
 
 def test_url_profiles_include_the_allow_listed_requests_of_a_scraper(log, detection):
-    profiles = {row.uri_c: row[3:] for row in scrapers.scraped_urls(log, detection.sessions).collect()}
+    urls = scrapers.scraped_urls(log, detection.sessions).collect()
+    profiles = {row.uri_c: row[3:] for row in urls}
     assert profiles["/start&"] == (11, ["2024/01/01"], 11, 1, 1, 0, 24)
-    assert [row.uri_c for row in scrapers.scraped_urls(log, detection.sessions, 1).collect()] == ["/&"]
+    busiest = scrapers.scraped_urls(log, detection.sessions, limit=1).collect()
+    assert [row.uri_c for row in busiest] == ["/&"]
 
 
 @pytest.mark.parametrize(("limit", "expected"), [(200_000, {"a", "b", None}), (2, {"a", "b"})])

@@ -5,7 +5,8 @@ import gzip
 import pytest
 from pyspark.sql import functions as F
 
-from portcullis.sources.deliveries import parse_lines
+from portcullis.session import default_setting
+from portcullis.sources.deliveries import parse_lines, read_delivered_files
 from portcullis.sources.frames import literal_frame
 from portcullis.sources.logs import LogSource, read_raw_log, read_site, sources_in
 from portcullis.sources.snapshots import Snapshots
@@ -60,6 +61,29 @@ def test_unknown_sites_and_formats_are_errors(spark):
         LogSource("nowhere", "xml")
 
 
+def test_delivered_files_keep_their_line_numbers_when_read_in_pieces(spark, tmp_path):
+    root = tmp_path / "in box+1"
+    bodies = [f"line {n}" if n % 7 else "" for n in range(1, 501)]
+    openers = {"BC/2024/01/01/a b+c%20.json": open, "ECP/2024/01/02/packed.json.gz": gzip.open}
+    for name, opener in openers.items():
+        (root / name).parent.mkdir(parents=True)
+        with opener(root / name, "wt") as file:
+            file.write("\n".join(bodies))
+
+    with default_setting(spark, "spark.sql.files.maxPartitionBytes", "500"):
+        lines = read_delivered_files(spark, str(root))
+    assert sorted(lines.drop("delivered_at").collect()) == [
+        (name, number, body) for name in openers for number, body in enumerate(bodies, start=1)
+    ]
+
+
+def test_a_default_setting_yields_to_the_session_and_leaves_no_trace(spark):
+    unset, chosen = "spark.sql.files.maxRecordsPerFile", "spark.sql.shuffle.partitions"
+    with default_setting(spark, unset, "5"), default_setting(spark, chosen, "5"):
+        assert (spark.conf.get(unset), spark.conf.get(chosen)) == ("5", "8")
+    assert (spark.conf.get(unset, None), spark.conf.get(chosen)) == (None, "8")
+
+
 def test_each_line_gets_the_first_reason_that_applies(spark):
     # Deliberately damaged lines, made up for the test.
     good = '{"requestId": 1, "timestamp": 2}'
@@ -81,7 +105,8 @@ def test_each_line_gets_the_first_reason_that_applies(spark):
             good.replace("1", "9223372036854775808"),
         ],
     }
-    paths = ["bc/2024/01/01/a", "BC/2023/02/29/a", "BC/2024/1/01/a", "BC/2024/01/01/", "BC/2024/01/01/a/b"]
+    paths = ["bc/2024/01/01/a", "BC/2023/02/29/a", "BC/2024/1/01/a"]
+    paths += ["BC/2024/01/01/", "BC/2024/01/01/a/b"]
     cases = [("BC/2024/02/29/a", body, reason) for reason in bodies for body in bodies[reason]]
     cases += [(path, body, "bad_path") for path in paths for body in (good, None)]
     lines = [(path, number, instant(0), body) for number, (path, body, _) in enumerate(cases)]

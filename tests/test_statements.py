@@ -12,6 +12,7 @@ STATED_JOBS = [name for name in JOBS if name in statement_names()]
 # Jobs whose own logic has to cope with rows that are cut into slices or salted.
 SPLITTING_JOBS = [
     "catalog_walks",
+    "deduplicated_requests",
     "forged_referers",
     "ip_list_audit",
     "page_transitions",

@@ -14,6 +14,7 @@ from portcullis.queries.registry import jobs_by_name
 from portcullis.sources.logs import sources_in
 from portcullis.sources.tables import PartitionedTable
 from portcullis.streaming.alerts import ScraperSessionAlerts
+from portcullis.streaming.rates import FastAddressAlerts
 from portcullis.streaming.streams import stream_sites
 from tests.builders import (
     BUCKET,
@@ -23,6 +24,7 @@ from tests.builders import (
     delivered,
     instant,
     request,
+    requests,
     rotation,
     write_tables,
 )
@@ -32,6 +34,10 @@ STREAMS = {name: job for name, job in jobs_by_name().items() if name.startswith(
 ARRIVING = ("requests_bc", "requests_ecp", "delivered_lines")
 
 
+def log_stream(spark, data_dir):
+    return enrich_requests(stream_sites(spark, sources_in(data_dir), ["BC"]))
+
+
 def stop_after_writing_part_of_the_table():
     replace = PartitionedTable.replace
 
@@ -54,24 +60,56 @@ def test_shuffled_batches_and_a_stop_change_nothing(spark, awkward_dir, tmp_path
         random.Random(3).shuffle(rows[table])
     data = write_tables(tmp_path / "data", ip_list_entries=stored("ip_list_entries"))
 
-    write_tables(Path(data), **{table: rows[table][0::2] for table in ARRIVING})
-    STREAMS[name](spark, data, out_dir)
-    write_tables(Path(data), **{table: rows[table][1::2] for table in ARRIVING})
-    with stop_after_writing_part_of_the_table():
-        with pytest.raises(StreamingQueryException, match="stopped for the test"):
-            STREAMS[name](spark, data, out_dir)
-    assert_same(STREAMS[name](spark, data, out_dir), stated(name, awkward_dir))
+    def catch_up_with_third(number):
+        write_tables(Path(data), **{table: rows[table][number::3] for table in ARRIVING})
+        return STREAMS[name](spark, data, out_dir)
+
+    catch_up_with_third(0)
+    stopped = pytest.raises(StreamingQueryException, match="stopped for the test")
+    with stop_after_writing_part_of_the_table(), stopped:
+        catch_up_with_third(1)
+    assert_same(catch_up_with_third(2), stated(name, awkward_dir))
+
+
+def test_a_batch_derives_only_its_own_keys_and_keeps_the_other_alerts(spark, tmp_path, out_dir):
+    derived_for = []
+
+    class Watched(FastAddressAlerts):
+        def conclude(self, facts):
+            derived_for.append({row.client_ip for row in facts.collect()})
+            return super().conclude(facts)
+
+    def after(*records):
+        data = write_tables(tmp_path / "data", requests_bc=records)
+        alerts = Watched(log_stream(spark, data), out_dir, min_rate=2).catch_up()
+        return {row.client_ip: row.num_requests for row in alerts.collect()}
+
+    assert after(*requests(3, ip="quiet now"), *requests(2, ip=None)) == {"quiet now": 3}
+    assert after(request(ip=None)) == {"quiet now": 3, None: 3}
+    assert after(request(ip=None)) == {"quiet now": 3, None: 4}
+    assert derived_for == [{"quiet now", None}, {None}, {None}]
+
+
+def test_a_stream_reads_only_the_fields_that_its_job_needs(spark, tmp_path, out_dir, capsys):
+    data = write_tables(tmp_path / "data", requests_bc=[request()])
+    query = FastAddressAlerts(log_stream(spark, data), out_dir).start(availableNow=True)
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "clientip" in plan
+    assert "headers" not in plan and "labels" not in plan
 
 
 def test_a_running_stream_alerts_at_the_tenth_agent_and_corrects_itself(spark, tmp_path, out_dir):
     data = write_tables(tmp_path / "data")
-    alerts = ScraperSessionAlerts(enrich_requests(stream_sites(spark, sources_in(data), ["BC"])), out_dir)
+    alerts = ScraperSessionAlerts(log_stream(spark, data), out_dir)
     query = alerts.start()
 
     def after(records):
         write_tables(Path(data), requests_bc=records)
         query.processAllAvailable()
-        return [(row.user_agents, row.flagged_unixtime - START_MS) for row in alerts.read().collect()]
+        rows = alerts.read().collect()
+        return [(row.user_agents, row.flagged_unixtime - START_MS) for row in rows]
 
     try:
         assert after(rotation("s", 9, at=10)) == []
@@ -83,7 +121,8 @@ def test_a_running_stream_alerts_at_the_tenth_agent_and_corrects_itself(spark, t
 
 def test_late_blocks_join_and_extend_incidents_across_dates(spark, tmp_path, out_dir):
     def after(*times):
-        data = write_tables(tmp_path / "data", requests_bc=[request(at, **RATE_LIMITED) for at in times])
+        blocks = [request(at, **RATE_LIMITED) for at in times]
+        data = write_tables(tmp_path / "data", requests_bc=blocks)
         rows = streams.stream_block_episodes(spark, data, out_dir).collect()
         return sorted((r.start_unixtime - START_MS, r.end_unixtime - START_MS) for r in rows)
 
