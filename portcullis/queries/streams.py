@@ -14,15 +14,18 @@ from portcullis.sources.logs import read_table, sources_in, table_path
 from portcullis.streaming import alerts, deliveries, rates
 from portcullis.streaming.streams import stream_lines, stream_sites
 
+# A long backlog is taken in batches of this size, so that a stop loses little work.
+_PACE = {"maxBytesPerTrigger": str(256 * 2**30)}
+
 
 def _log(
     spark: SparkSession, data_dir: str, sites: Sequence[str] = (settings.DEFAULT_SITE,)
 ) -> DataFrame:
-    return enrich_requests(stream_sites(spark, sources_in(data_dir), sites))
+    return enrich_requests(stream_sites(spark, sources_in(data_dir), sites, **_PACE))
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_lines(spark, table_path(data_dir, "delivered_lines"))
+    return stream_lines(spark, table_path(data_dir, "delivered_lines"), **_PACE)
 
 
 def stream_enriched_log(

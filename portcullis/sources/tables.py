@@ -1,13 +1,13 @@
 """Parquet tables that jobs write and read back. Any Spark reader can read them too."""
 
 import hashlib
+import uuid
 from collections.abc import Iterable, Sequence
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from portcullis.session import default_setting
 from portcullis.sources.folders import Folder, for_each_file
 from portcullis.sources.frames import literal_frame
 from portcullis.sources.scopes import SCOPE, Scope, parse_day
@@ -16,11 +16,6 @@ FINISHED_MARKER = "_SUCCESS"
 
 Partition = tuple[str, ...]
 
-# Unless a task may keep several files open, Spark sorts all its rows by partition first. Logs come
-# roughly in order, so a task meets few days and that sort of the whole log can be saved.
-_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
-_OPEN_FILES = "16"
-
 
 class PartitionedTable:
     """A table with one folder per partition. A partition is named by its values as text."""
@@ -85,9 +80,14 @@ class PartitionedTable:
         return self.folder.glob(f"{self.folder_of(partition)}/*.parquet")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        writer = rows.select(*self.columns).write.option("partitionOverwriteMode", "dynamic")
-        with default_setting(rows.sparkSession, _OPEN_FILES_SETTING, _OPEN_FILES):
-            writer.parquet(self.folder.root, mode, self.partition_by, compression="snappy")
+        options = {
+            "partitionOverwriteMode": "dynamic",
+            # Hadoop commits all finished tasks that it finds under this number. With the default,
+            # an append would also commit those of an earlier job that was killed.
+            "mapreduce.job.application.attempt.id": str(uuid.uuid4().int % 2**31),
+        }
+        writer = rows.select(*self.columns).write.options(**options)
+        writer.parquet(self.folder.root, mode, self.partition_by, compression="snappy")
 
 
 class DayTable(PartitionedTable):

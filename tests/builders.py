@@ -4,6 +4,8 @@ import datetime as dt
 import itertools
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -155,3 +157,15 @@ def files_under(folder: str) -> dict[str, tuple[int, int]]:
         for path in Path(folder).rglob("*")
         if path.is_file() and path.suffix != ".crc"
     }
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings that the session does not otherwise have, for the length of the block."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)

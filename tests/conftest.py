@@ -7,7 +7,7 @@ import pytest
 from portcullis.operators.lookups import BROADCAST_BYTES_SETTING, ROWS_PER_TASK_SETTING
 from portcullis.session import build_session
 from tests.awkward import awkward_tables
-from tests.builders import write_tables
+from tests.builders import configured, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -37,11 +37,8 @@ def as_if_large(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with configured(spark, settings):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -5,13 +5,12 @@ import gzip
 import pytest
 from pyspark.sql import functions as F
 
-from portcullis.session import default_setting
 from portcullis.sources.deliveries import parse_lines, read_delivered_files
 from portcullis.sources.frames import literal_frame
 from portcullis.sources.logs import LogSource, read_raw_log, read_site, sources_in
 from portcullis.sources.snapshots import Snapshots
 from portcullis.sources.tables import PartitionedTable
-from tests.builders import DAY, as_json, frame, instant, request, scope
+from tests.builders import DAY, as_json, configured, frame, instant, request, scope
 from tests.comparing import assert_same
 
 RECORDS = [request(0, labels=["a", "b"], session="s"), request(1, agent=None), request(DAY)]
@@ -70,20 +69,13 @@ def test_delivered_files_keep_their_line_numbers_when_read_in_pieces(spark, tmp_
         with opener(root / name, "wt") as file:
             file.write("\n".join(bodies))
 
-    with default_setting(spark, "spark.sql.files.maxPartitionBytes", "500"):
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         lines = read_delivered_files(spark, str(root))
     assert sorted(lines.drop("delivered_at").collect()) == [
         (name, number, body) for name in openers for number, body in enumerate(bodies, start=1)
     ]
 
 
-def test_a_default_setting_yields_to_the_session_and_leaves_no_trace(spark):
-    unset, chosen = "spark.sql.files.maxRecordsPerFile", "spark.sql.shuffle.partitions"
-    with default_setting(spark, unset, "5"), default_setting(spark, chosen, "5"):
-        assert (spark.conf.get(unset), spark.conf.get(chosen)) == ("5", "8")
-    assert (spark.conf.get(unset, None), spark.conf.get(chosen)) == (None, "8")
-
-
 def test_each_line_gets_the_first_reason_that_applies(spark):
     # Deliberately damaged lines, made up for the test.
     good = '{"requestId": 1, "timestamp": 2}'
@@ -124,6 +116,16 @@ def test_replacing_partitions_leaves_the_others_alone(spark, out_dir):
     assert table.read([("a/3",), ("a/4",)]).collect() == [("a/3", 3)]
 
 
+def test_an_append_ignores_the_finished_tasks_of_a_job_that_was_killed(spark, out_dir):
+    schema = "day string, n int"
+    rows = literal_frame(spark, [("a", 1)], schema)
+    rows.write.partitionBy("day").parquet(f"{out_dir}/_temporary/0/task_202401010000_0001_m_000000")
+    table = PartitionedTable(spark, out_dir, schema, ["day"])
+    assert table.read().isEmpty()
+    table.append(rows)
+    assert table.read().collect() == [("a", 1)]
+
+
 def test_a_failed_snapshot_leaves_the_previous_one_in_force(spark, out_dir):
     snapshots = Snapshots(spark, out_dir)
     with pytest.raises(FileNotFoundError):
