@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 from portcullis.operators.lineage import checkpoint
 from portcullis.operators.lookups import Lookup
+from portcullis.operators.sequences import Sequences
+
+# The sets of a bucket with more than this many are paired by their rare items instead.
+_CROWDED_BUCKET = 64
 
 
 def similar_sets(
@@ -21,7 +25,8 @@ def similar_sets(
     Equal sets are folded into one first, so copies cost no comparisons and are never missed. Among
     the distinct sets, MinHash bands propose candidates, and each candidate is verified exactly. A
     pair of similarity s goes unproposed with probability (1 - s ** band_width) ** bands, which for
-    the defaults is 1 in 1,500 at 0.8.
+    the defaults is 1 in 1,500 at 0.8. Popular items can crowd many sets into one bucket of a band;
+    those sets are paired by their rare items instead, which loses no pair.
     """
     holdings = checkpoint(holdings.select("owner", "item").distinct())
     digests = (F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "item"))) for seed in ("left", "right"))
@@ -36,7 +41,7 @@ def similar_sets(
     )
     items = sets.join(holdings).select("set", "size", "item")
 
-    candidates = _candidates(items, min_similarity, bands, band_width)
+    candidates = _candidates(_band_buckets(items, bands, band_width), items, min_similarity)
     union_size = F.col("size_a") + F.col("size_b") - F.col("shared")
     near = (
         _with_shared_items(candidates, items)
@@ -47,33 +52,75 @@ def similar_sets(
     return _owner_pairs(near.union(equal), owners)
 
 
-def _candidates(items: DataFrame, min_similarity: float, bands: int, band_width: int) -> DataFrame:
-    """The pairs of sets that agree in a whole band, and whose sizes permit the similarity."""
+def _band_buckets(items: DataFrame, bands: int, band_width: int) -> Lookup:
+    """Each set's ``bucket`` in each band, which it shares with the sets that agree in that band."""
     minima = (F.min(F.xxhash64("item", "band", F.lit(row))) for row in range(band_width))
     buckets = (
         items.withColumn("item", F.xxhash64("item"))
         .withColumn("band", F.explode(F.lit(list(range(bands)))))
         .groupBy("set", "size", "band")
         .agg(F.xxhash64(*minima).alias("bucket"))
-        .drop("band")
     )
-    partners = Lookup(buckets.toDF("set_b", "size_b", "bucket"), ["bucket"])
-    size_ratio = F.least("size_a", "size_b") / F.greatest("size_a", "size_b")
-    plausible = (F.col("set_a") < F.col("set_b")) & (size_ratio >= min_similarity)
-    proposed = partners.join(partners.rows.toDF("set_a", "size_a", "bucket"), "inner", plausible)
-    return proposed.drop("bucket").distinct()
+    return Lookup(buckets.drop("band"), ["bucket"])
+
+
+def _candidates(buckets: Lookup, items: DataFrame, min_similarity: float) -> DataFrame:
+    """The distinct pairs of sets that are worth verifying."""
+    sizes = buckets.rows.groupBy("bucket").count()
+    crowded = Lookup(sizes.where(F.col("count") > _CROWDED_BUCKET), ["bucket"])
+    pairs = _with_larger_sets(crowded.missing(buckets.rows), buckets, min_similarity)
+    if crowded.is_empty():
+        return pairs
+    crowd = Lookup(crowded.matching(buckets.rows).select("set").distinct(), ["set"])
+    marked = pairs
+    for side in "ab":
+        marked = crowd.mark(marked.withColumn("set", F.col(f"set_{side}")), f"{side}_in_crowd")
+    outside_crowd = marked.where(~F.col("a_in_crowd") | ~F.col("b_in_crowd"))
+    within_crowd = _sharing_a_rare_item(checkpoint(crowd.matching(items)), min_similarity)
+    return outside_crowd.select(*pairs.columns).union(within_crowd)
+
+
+def _sharing_a_rare_item(items: DataFrame, min_similarity: float) -> DataFrame:
+    """Pairs of sets among which are all similar ones, by prefix filtering (Xiao et al., 2008).
+
+    With every set's items ordered from rare to popular, the first item that two similar sets share
+    must leave enough items from there on in both, and more so in the smaller one.
+    """
+    holders = Lookup(items.groupBy("item").agg(F.count("*").alias("holders")), ["item"])
+    unranked = holders.join(items).withColumn("rank", F.lit(1))
+    ranked = Sequences(unranked, ["set"], ["holders", "item"]).accumulate(rank=F.sum)
+    size = F.col("size")
+    remaining = size - F.col("rank") + 1
+    as_larger = Lookup(ranked.where(remaining / size >= min_similarity), ["item"])
+    as_smaller = as_larger.rows.where(remaining / (2 * size - remaining) >= min_similarity)
+    return _with_larger_sets(as_smaller, as_larger, min_similarity)
+
+
+def _with_larger_sets(seekers: DataFrame, partners: Lookup, min_similarity: float) -> DataFrame:
+    """Each set with the larger ones under the same key, if their sizes permit the similarity."""
+    smaller = seekers.select("set", "size", *partners.keys).toDF("set_a", "size_a", *partners.keys)
+    size_a, size_b = F.col("size_a"), F.col("size")
+    is_larger = (size_a < size_b) | ((size_a == size_b) & (F.col("set_a") < F.col("set")))
+    return (
+        partners.join(smaller, "inner", is_larger & (size_a / size_b >= min_similarity))
+        .select("set_a", "size_a", F.col("set").alias("set_b"), size_b.alias("size_b"))
+        .distinct()
+    )
 
 
 def _with_shared_items(candidates: DataFrame, items: DataFrame) -> DataFrame:
     """Deal the items of both sets to each candidate pair, and count those that arrive twice."""
-    sides = Lookup(candidates.withColumn("set", F.explode(F.array("set_a", "set_b"))), ["set"])
-    return (
-        sides.join(items)
-        .groupBy(*candidates.columns, "item")
+    pairs = checkpoint(candidates.withColumn("pair", F.monotonically_increasing_id()))
+    sides = pairs.select("pair", F.explode(F.array("set_a", "set_b")).alias("set"))
+    shared = (
+        Lookup(sides, ["set"])
+        .join(items)
+        .groupBy("pair", "item")
         .count()
-        .groupBy(*candidates.columns)
+        .groupBy("pair")
         .agg(F.count_if(F.col("count") == 2).alias("shared"))
     )
+    return pairs.join(shared, "pair")
 
 
 def _owner_pairs(set_pairs: DataFrame, owners: DataFrame) -> DataFrame:

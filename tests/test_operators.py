@@ -9,7 +9,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from portcullis.operators import graphs
+from portcullis.operators import graphs, similarity
 from portcullis.operators.intervals import least_in_force
 from portcullis.operators.lineage import shared_folder
 from portcullis.operators.lookups import Lookup, absent_from
@@ -197,7 +197,9 @@ def test_spread_values(spark, either_size, chance):
     assert {row.hub: row.value for row in spread.collect()} == pytest.approx(hubs)
 
 
-def test_similar_sets(spark, either_size, chance):
+@pytest.mark.parametrize("crowded_above", [64, 1])
+def test_similar_sets(spark, either_size, chance, monkeypatch, crowded_above):
+    monkeypatch.setattr(similarity, "_CROWDED_BUCKET", crowded_above)
     bases = [chance.sample(range(60), 20) for _ in range(6)]
     sizes = [4, 15, 18, 20]
     sets = {f"s{n:02}": set(chance.choice(bases)[: chance.choice(sizes)]) for n in range(50)}
@@ -208,3 +210,17 @@ def test_similar_sets(spark, either_size, chance):
         for a, b in itertools.combinations(sorted(o for o in sets if len(sets[o]) >= 5), 2)
     )
     assert counted(found) == Counter(pair for pair in measured if pair[3] >= 0.8)
+
+
+def test_sets_that_share_only_popular_items_are_not_compared_pair_by_pair(spark):
+    popular = [f"popular {n}" for n in range(40)]
+    sets = {f"s{n:03}": [*popular, *(f"own {n}.{m}" for m in range(6))] for n in range(300)}
+    # Its 37 items are just enough of the other set's 46, and only one of them is rare.
+    sets["subset"] = [*popular[4:], "own 7.5"]
+    rows = [(owner, item) for owner, items in sets.items() for item in items]
+    holdings = literal_frame(spark, rows, "owner string, item string")
+    verify = similarity._with_shared_items
+    with mock.patch.object(similarity, "_with_shared_items", side_effect=verify) as verified:
+        found = similar_sets(holdings, 5, 0.8)
+    assert counted(found) == {("s007", "subset", 37, 37 / 46): 1}
+    assert verified.call_args.args[0].count() < len(sets)
