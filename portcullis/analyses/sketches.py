@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from portcullis.analyses.scrapers import detect_scrapers
@@ -31,6 +31,12 @@ _LOG2_ENTRIES = 15
 # With this many items a frequency is off by at most about 0.02 percent of all requests.
 _TRACKED_ITEMS = 10_000
 
+# Every task makes its own sketches. They are merged this many at a time first, so that no single
+# task has to take in all those of a day.
+_SKETCHES_PER_MERGE = 256
+
+_CLIENT_SKETCHES = ("addresses", "sessions", "user_agents")
+
 
 def client_summaries(log: DataFrame) -> DataFrame:
     """Per site and day, the requests and HyperLogLog sketches of addresses, sessions and agents."""
@@ -45,17 +51,19 @@ def client_summaries(log: DataFrame) -> DataFrame:
         for name, (field, present) in counted.items()
     )
     requests = select_once(log, *SCOPE, "client_ip", "c_session", "user_agent")
-    return requests.groupBy(*SCOPE).agg(num_requests(), *sketches)
+    return (
+        _by_day_and_shard(requests)
+        .agg(num_requests(), *sketches)
+        .groupBy(*SCOPE)
+        .agg(total("num_requests"), *(F.hll_union_agg(n).alias(n) for n in _CLIENT_SKETCHES))
+    )
 
 
 def distinct_clients(summaries: DataFrame) -> DataFrame:
     """Estimates per site and day, and over all of a site's days in a row whose day is null."""
     return summaries.groupingSets([SCOPE, ["site"]], *SCOPE).agg(
         total("num_requests"),
-        *(
-            F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name)
-            for name in ("addresses", "sessions", "user_agents")
-        ),
+        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _CLIENT_SKETCHES),
     )
 
 
@@ -67,16 +75,16 @@ def frequency_summaries(
         F.struct(
             F.lit(name).alias("dimension"),
             F.count(name).alias("total_requests"),
-            F.call_function("approx_top_k_accumulate", F.col(name), F.lit(_TRACKED_ITEMS)).alias(
-                "frequent_items"
-            ),
+            _frequent_items("approx_top_k_accumulate", name),
         )
         for name in dimensions
     )
     return (
-        log.groupBy(*SCOPE)
+        _by_day_and_shard(log.select(*SCOPE, *dimensions))
         .agg(F.array(*summaries).alias("summaries"))
         .select(*SCOPE, F.inline("summaries"))
+        .groupBy(*SCOPE, "dimension")
+        .agg(total("total_requests"), _frequent_items("approx_top_k_combine"))
     )
 
 
@@ -85,16 +93,13 @@ def heavy_hitters(summaries: DataFrame, min_share: float = 0.0015) -> DataFrame:
 
     With the default, every item above 0.2 percent is found and none below 0.1 percent.
     """
-    combined = F.call_function(
-        "approx_top_k_combine", F.col("frequent_items"), F.lit(_TRACKED_ITEMS)
-    )
     # No more items can pass than this, and the sketch may list the missing value as one more.
     most_items = F.lit(int(1 / min_share) + 1)
-    top = F.call_function("approx_top_k_estimate", combined, most_items)
+    top = F.call_function("approx_top_k_estimate", F.col("frequent_items"), most_items)
     return (
         summaries.groupBy("dimension")
-        .agg(top.alias("top"), total("total_requests"))
-        .select("dimension", F.inline("top"), "total_requests")
+        .agg(total("total_requests"), _frequent_items("approx_top_k_combine"))
+        .select("dimension", F.inline(top), "total_requests")
         .where(filled("item") & (F.col("count") > min_share * F.col("total_requests")))
         .withColumnRenamed("count", "estimated_requests")
     )
@@ -113,7 +118,7 @@ def proxy_reuse(log: DataFrame) -> DataFrame:
     )
     with_later_dates = (
         pools.toDF("date_a", "pool_a")
-        .withColumn("dates", F.sequence("date_a", pools.agg(F.max("date")).scalar()))
+        .withColumn("dates", pools.agg(F.collect_list("date")).scalar())
         .select("date_a", "pool_a", F.explode("dates").alias("date_b"))
         .where(F.col("date_a") < F.col("date_b"))
     )
@@ -125,3 +130,12 @@ def proxy_reuse(log: DataFrame) -> DataFrame:
         F.least(both, either).alias("shared_addresses"),
         either.alias("all_addresses"),
     )
+
+
+def _by_day_and_shard(requests: DataFrame) -> GroupedData:
+    shard = F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)
+    return requests.withColumn("shard", shard).groupBy(*SCOPE, "shard")
+
+
+def _frequent_items(aggregate: str, column: str = "frequent_items") -> Column:
+    return F.call_function(aggregate, F.col(column), F.lit(_TRACKED_ITEMS)).alias("frequent_items")

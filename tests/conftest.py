@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Chatham",
