@@ -192,6 +192,8 @@ class ResultStore:
             multiLine=True,
             lineSep="\n",
             mode="FAILFAST",
+            # By default this is NUL, which the reader would then drop from text beside a quote.
+            charToEscapeQuoteEscaping='"',
         )
         folders = F.split("_metadata.file_path", "/")
         return stored.select(

@@ -1,6 +1,7 @@
 """The stored CSV results and the trend that is read from them."""
 
 import csv
+import itertools
 from pathlib import Path
 
 import pytest
@@ -60,6 +61,18 @@ def test_awkward_text_survives_for_spark_and_for_other_readers(store):
         assert [record["user_agent"] for record in csv.DictReader(file)] == AWKWARD_TEXT
 
 
+def test_any_mix_of_special_characters_survives(store):
+    symbols = ['"', ",", "\\", "\n", "\r", " ", "#", "\x00", "\u2028", "a"]
+    texts = ["".join(mix) for size in (1, 2, 3) for mix in itertools.product(symbols, repeat=size)]
+    write(store, FASTEST_BOTS, {scope(1): [burst(-n, text) for n, text in enumerate(texts)]})
+    rows = store.read(FASTEST_BOTS, [scope(1)]).collect()
+    assert [(row.bot_name, row.user_agent) for row in rows] == list(zip(texts, texts))
+
+    write(store, SCRAPED_PRODUCTS, {scope(1): [(text,) for text in texts]})
+    products = store.read(SCRAPED_PRODUCTS, [scope(1)]).collect()
+    assert [row.product for row in products] == sorted(texts)
+
+
 def test_a_null_product_is_a_row_of_its_own_at_the_end(store):
     write(store, SCRAPED_PRODUCTS, {scope(1): [(None,), ("b",), (" ",), ("a",)]})
     assert text_of(store, SCRAPED_PRODUCTS, 1) == 'product\n" "\na\nb\n""\n'
