@@ -42,7 +42,8 @@ def connected_components(memberships: DataFrame) -> DataFrame:
         leader = F.min(F.struct("lot", "leader"))["leader"]
         merge = Lookup(linked.groupBy("member").agg(leader.alias("component")), ["member"])
         merges.append(merge.rows)
-        merged = merge.join(linked).select(F.col("component").alias("member"), "hub")
+        # Hubs with the same leader are connected through it, so they merge as well.
+        merged = merge.join(linked).select("component", "leader").toDF("member", "hub")
         memberships = spill(merged.distinct())
 
     if not merges:

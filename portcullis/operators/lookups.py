@@ -14,6 +14,13 @@ ROWS_PER_TASK_SETTING = "spark.portcullis.rowsPerTask"
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _DEFAULT_ROWS_PER_TASK = 1_000_000
 
+# With all of these on, Spark itself spreads an oversized partition of a join over several tasks.
+_SKEW_JOIN_SETTINGS = (
+    "spark.sql.adaptive.enabled",
+    "spark.sql.adaptive.skewJoin.enabled",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin",
+)
+
 # A key outside this many heaviest holds too small a share of the rows to need splitting.
 _MAX_HOT_KEYS = 100_000
 
@@ -24,8 +31,9 @@ class Lookup:
     """The smaller side of a join, computed once and measured.
 
     Up to ``spark.portcullis.broadcastBytes`` it is broadcast, and the facts are not shuffled.
-    Beyond that both sides are shuffled, and each key with more facts than
-    ``spark.portcullis.rowsPerTask`` is salted over as many tasks as it needs.
+    Beyond that both sides are shuffled, and hot keys are split. In the recommended session Spark
+    does that from the sizes of the shuffle. In any other, an extra pass counts the facts, and each
+    key with more than ``spark.portcullis.rowsPerTask`` is salted over as many tasks as it needs.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -66,6 +74,8 @@ class Lookup:
     ) -> DataFrame:
         if self.is_small():
             return _join_on(facts, F.broadcast(rows), self.keys, how, condition)
+        if all(facts.sparkSession.conf.get(name) == "true" for name in _SKEW_JOIN_SETTINGS):
+            return _join_on(facts, rows.hint("merge"), self.keys, how, condition)
         facts, copies = _salted(facts, rows, self.keys)
         return _join_on(facts, copies, [*self.keys, "_salt"], how, condition).drop("_salt")
 

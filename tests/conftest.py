@@ -32,12 +32,13 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small inputs take the paths of large ones: no broadcasts, hot keys and many slices."""
+    """Make small inputs take the paths of large ones: no broadcasts, salt and many slices."""
     settings = {
         BROADCAST_BYTES_SETTING: "0",
         ROWS_PER_TASK_SETTING: "20",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.enabled": "false",
     }
     with configured(spark, settings):
         yield

@@ -17,6 +17,7 @@ from portcullis.operators.ranking import ascending, first_in_order
 from portcullis.operators.sequences import SLICE, Sequences, as_of_join
 from portcullis.operators.similarity import similar_sets
 from portcullis.sources.frames import literal_frame
+from tests.builders import configured
 
 
 def counted(rows) -> Counter:
@@ -65,11 +66,20 @@ def test_lookup_is_broadcast_only_after_it_was_measured_as_small(spark):
     assert "BroadcastHashJoin" in plan_of(lookup.join(spark.range(10**12)))
 
 
-def test_large_lookup_spreads_identical_facts_over_tasks(spark, as_if_large):
-    facts = spark.range(0, 3200, numPartitions=32).select(F.lit(1).alias("key"))
-    lookup = Lookup(spark.range(5).toDF("key"), ["key"])
-    tasks = lookup.join(facts).groupBy(F.spark_partition_id()).count()
-    sizes = [row["count"] for row in tasks.collect()]
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+@pytest.mark.parametrize("split_by_spark", [False, True])
+def test_large_lookup_spreads_identical_facts_over_tasks(spark, as_if_large, split_by_spark, how):
+    settings = {
+        "spark.sql.adaptive.skewJoin.enabled": str(split_by_spark).lower(),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
+    }
+    facts = spark.range(0, 3200, numPartitions=32).select((F.col("id") % 1).alias("key"))
+    lookup = Lookup(spark.range(50).groupBy((F.col("id") % 5).alias("key")).count(), ["key"])
+    with configured(spark, settings):
+        joined = lookup.join(facts, how)
+        sizes = counted(joined.select(F.spark_partition_id())).values()
+        assert ("_salt" in plan_of(joined)) != split_by_spark
     assert sum(sizes) == 3200
     assert max(sizes) < 3200 / 3
 
