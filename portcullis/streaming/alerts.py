@@ -11,6 +11,7 @@ from portcullis.analyses.scrapers import SESSION_DAY, scraper_candidates
 from portcullis.functions.conditions import allowed, challenged, filled
 from portcullis.functions.times import event_date
 from portcullis.operators.lineage import checkpoint
+from portcullis.operators.lookups import Lookup
 from portcullis.operators.ranking import ascending, first_in_order
 from portcullis.sources.scopes import SCOPE
 from portcullis.sources.tables import Partition
@@ -134,5 +135,7 @@ class DenyListLeaks(LiveTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Store the batch's leaks that no earlier batch has stored."""
-        leaks = deny_list_leaks(batch, self._history)
+        # The lists can be far longer than a batch, which needs only its own addresses' part.
+        addresses = Lookup(batch.select("client_ip").distinct(), ["client_ip"])
+        leaks = deny_list_leaks(batch, addresses.matching(self._history))
         write_batch(self.table, not_yet_stored(leaks, self.table, batch_id), batch_id)

@@ -1,6 +1,6 @@
 """Live jobs that follow a stream of delivered log lines."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portcullis.analyses.enrichment import REQUEST_KEY, enrich_requests
@@ -17,7 +17,7 @@ from portcullis.sources.deliveries import (
     parse_lines,
     rejected_lines,
 )
-from portcullis.sources.scopes import SCOPE
+from portcullis.sources.scopes import SCOPE, scopes_of
 from portcullis.sources.tables import Partition
 from portcullis.streaming.live import LedgerTable, LiveTable, write_batch
 
@@ -68,6 +68,9 @@ class EnrichedLog(LiveTable):
     Bad lines go to ``quarantine``. The table has a folder per site, day and batch, and normally a
     batch only adds its own. If a line turns up after one that was delivered later, the folder with
     the displaced row is written again from the ledger of good lines.
+
+    Each day's range of ids is kept too. Where ids grow with time, a batch is therefore compared
+    with the last few days only.
     """
 
     schema = f"{schemas.ENRICHED_LOG}, batch bigint"
@@ -81,6 +84,9 @@ class EnrichedLog(LiveTable):
         self._ledger = self.side_table(
             "ledger", f"{self.schema}, {ORIGIN_SCHEMA}", self.partition_by
         )
+        self._id_ranges = self.side_table(
+            "id-ranges", "site string, day string, first_id bigint, last_id bigint", SCOPE
+        )
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         """Every line, parsed and judged."""
@@ -91,8 +97,10 @@ class EnrichedLog(LiveTable):
         parsed = checkpoint(batch)
         write_batch(self.quarantine, rejected_lines(parsed), batch_id)
         lines = enrich_requests(first_lines(accepted_records(parsed)), *DELIVERY_ORDER)
-        folders = {(*day, str(batch_id)) for day in write_batch(self._ledger, lines, batch_id)}
+        days = write_batch(self._ledger, lines, batch_id)
+        self._id_ranges.replace(self._ledger.read(days).groupBy(*SCOPE).agg(*_id_range()))
 
+        folders = {(*day, str(batch_id)) for day in days}
         rows, displaced = self._ledger.read(folders), set()
         if batch_id > 0:
             rows, displaced = self._firsts_among(rows, batch_id)
@@ -103,12 +111,8 @@ class EnrichedLog(LiveTable):
     def _firsts_among(self, lines: DataFrame, batch_id: int) -> tuple[DataFrame, set[Partition]]:
         """The lines that no recorded one precedes, and the folders of those this batch precedes."""
         requests = Lookup(lines.select(*REQUEST_KEY).distinct(), REQUEST_KEY)
-        # Where ids grow with time, their range lets the scan skip the ledger's older files.
-        id_range = requests.rows.agg(F.min("request_id"), F.max("request_id")).first()
-        recorded = (
-            self._ledger.read()
-            .where(F.col("request_id").between(*id_range))
-            .select(*REQUEST_KEY, "day", "batch", *DELIVERY_ORDER)
+        recorded = self._ledger.read(self._days_that_may_hold(requests.rows)).select(
+            *REQUEST_KEY, "day", "batch", *DELIVERY_ORDER
         )
         # A request has at most one recorded line per batch.
         first_batch = F.first("batch").over(
@@ -123,3 +127,13 @@ class EnrichedLog(LiveTable):
         )
         key = [*REQUEST_KEY, "batch"]
         return Lookup(beaten.select(*key), key).missing(lines), set(map(tuple, displaced))
+
+    def _days_that_may_hold(self, requests: DataFrame) -> list[Partition]:
+        wanted = requests.groupBy("site").agg(*_id_range()).toDF("site", "least", "greatest")
+        overlaps = (F.col("first_id") <= F.col("greatest")) & (F.col("last_id") >= F.col("least"))
+        days = self._id_ranges.read().join(wanted, "site").where(overlaps)
+        return [scope.key for scope in scopes_of(days)]
+
+
+def _id_range() -> tuple[Column, Column]:
+    return F.min("request_id").alias("first_id"), F.max("request_id").alias("last_id")

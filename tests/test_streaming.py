@@ -156,3 +156,15 @@ def test_an_earlier_line_that_is_read_later_moves_its_request(spark, tmp_path, o
     assert after(delivered(request(0, request_id=1, uri="/c"), 15)) == [("2024/01/01", "/a")]
     quarantine = spark.read.parquet(f"{out_dir}/live/enriched/quarantine")
     assert quarantine.select("body", "reason").collect() == [("{", "bad_json")]
+
+
+def test_new_lines_are_not_compared_with_days_of_other_ids(spark, tmp_path, out_dir):
+    def after(*lines):
+        data = write_tables(tmp_path / "data", delivered_lines=lines)
+        return streams.stream_enriched_log(spark, data, out_dir).count()
+
+    assert after(delivered(request(0, request_id=1), 10)) == 1
+    (old_folder,) = Path(out_dir, "live/enriched/ledger").glob("*/*/batch=0")
+    # A deliberately corrupt file, made up for the test.
+    (old_folder / "corrupt.parquet").write_text("not Parquet")
+    assert after(delivered(request(DAY, request_id=2), 20)) == 2
