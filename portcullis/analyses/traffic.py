@@ -9,7 +9,14 @@ from portcullis import settings
 from portcullis.analyses.scrapers import detect_scrapers
 from portcullis.functions.aggregates import num_requests, total, total_if
 from portcullis.functions.conditions import allowed, blocked, filled
-from portcullis.functions.times import DAY_MS, HOUR_MS, bucket_number, hour_of_day, time_bucket
+from portcullis.functions.times import (
+    DAY_MS,
+    HOUR_MS,
+    bucket_number,
+    hour_of_day,
+    on_calendar,
+    time_bucket,
+)
 from portcullis.operators.lineage import checkpoint, checkpoint_measuring
 
 ROLLUP_LEVELS = ("site", "day", "action", "terminating_rule")
@@ -38,7 +45,7 @@ def traffic_timeline(log: DataFrame, sites: Sequence[str] = settings.SITES) -> D
     width = settings.RATE_WINDOW_MS
     per_day, per_hour = DAY_MS // width, HOUR_MS // width
     counts = checkpoint(
-        log.where(filled("unixtime"))
+        log.where(on_calendar("unixtime"))
         .groupBy("site", bucket_number("unixtime").alias("bucket"))
         .agg(num_requests(), F.count_if(blocked()).alias("num_blocked"))
     )
@@ -71,7 +78,7 @@ def country_traffic_spikes(log: DataFrame, min_requests: int = 50, factor: int =
     """
     week = 7
     hourly, first_date = checkpoint_measuring(
-        log.where(filled("unixtime"))
+        log.where(on_calendar("unixtime"))
         .groupBy(
             "country",
             bucket_number("unixtime", DAY_MS).alias("date"),

@@ -24,6 +24,11 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def on_calendar(millis: Column | str) -> Column:
+    """Whether the instant lies in the years 1 to 9999, and so has a date."""
+    return _column(millis).between(*_CALENDAR_MS)
+
+
 def bucket_number(millis: Column | str, width_ms: int = settings.RATE_WINDOW_MS) -> Column:
     """How many whole buckets of that width lie between the epoch and the instant."""
     return F.floor(_column(millis) / width_ms)
@@ -35,7 +40,7 @@ def time_bucket(millis: Column | str, width_ms: int = settings.RATE_WINDOW_MS) -
     A number that no calendar reaches gives null, so one absurd record cannot fail a job.
     """
     start = F.timestamp_millis(bucket_number(millis, width_ms) * width_ms)
-    return F.when(_column(millis).between(*_CALENDAR_MS), start)
+    return F.when(on_calendar(millis), start)
 
 
 def event_time(millis: Column | str) -> Column:
@@ -46,7 +51,7 @@ def event_time(millis: Column | str) -> Column:
 def event_date(millis: Column | str) -> Column:
     """The UTC date of the instant."""
     date = F.date_from_unix_date(bucket_number(millis, DAY_MS).cast("int"))
-    return F.when(_column(millis).between(*_CALENDAR_MS), date)
+    return F.when(on_calendar(millis), date)
 
 
 def hour_of_day(millis: Column | str) -> Column:

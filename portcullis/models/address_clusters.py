@@ -41,7 +41,8 @@ def cluster_addresses(behaviour: DataFrame, clusters: int = 8) -> DataFrame:
     if not size:
         return points.withColumn("cluster", F.lit(0).cast("long"))
     vectors = points.withColumn("features", array_to_vector(F.col("point")))
-    model = KMeans(k=clusters, maxIter=50, tol=1e-2, seed=0).fit(vectors)
+    # The other solver fails when there are fewer distinct points than clusters.
+    model = KMeans(k=clusters, maxIter=50, tol=1e-2, seed=0, solver="row").fit(vectors)
     cluster = F.col("prediction").cast("long").alias("cluster")
     return model.transform(vectors).select(*points.columns, cluster)
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from portcullis.models import agent_classifier, anomalies, forecast, uri_templates
+from portcullis.models import address_clusters, agent_classifier, anomalies, forecast, uri_templates
 from portcullis.models.session_classifier import classify_sessions
 from portcullis.queries import models
 from portcullis.queries.inputs import main_log
@@ -102,6 +102,15 @@ def test_clusters_are_tight_and_their_centres_are_stored(spark, shop_dir, out_di
     assert np.array([row.centre for row in stored]) == pytest.approx(centres)
 
 
+@pytest.mark.parametrize("volumes", [[1], [1, 1, 30]])
+def test_few_addresses_form_as_many_clusters_as_they_have_behaviours(spark, volumes):
+    records = [record for n, count in enumerate(volumes) for record in requests(count, ip=f"ip{n}")]
+    behaviour = address_clusters.address_behaviour(log_of(spark, records))
+    rows = address_clusters.cluster_addresses(behaviour).collect()
+    assert len(rows) == len(volumes)
+    assert len({row.cluster for row in rows}) == len(set(volumes))
+
+
 def test_the_forecast_is_no_worse_than_the_baseline(spark, shop_dir):
     rows = models.hourly_traffic_forecast(spark, shop_dir).collect()
     assert min(row.forecast for row in rows) >= 0
