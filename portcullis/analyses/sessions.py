@@ -16,6 +16,7 @@ from portcullis.operators.lineage import checkpoint
 from portcullis.operators.lookups import Lookup
 from portcullis.operators.projections import one_row_per_field
 from portcullis.operators.sequences import Sequences
+from portcullis.sources.scopes import SCOPE
 
 REQUEST_ORDER = ("unixtime", "request_id")
 
@@ -98,8 +99,9 @@ def session_country_hops(log: DataFrame, within_ms: int = 10 * MINUTE_MS) -> Dat
 
 def page_transitions(log: DataFrame, sessions: Lookup) -> DataFrame:
     """How often, and how probably, scrapers and others go from one page to the next in a day."""
+    views = _timed_requests(log, "uri_c").where(filled("uri_c"))
     moves = (
-        Sequences(_timed_requests(log, "uri_c").where(filled("uri_c")), SESSION_DAY, REQUEST_ORDER)
+        Sequences(views, ["c_session", *SCOPE], REQUEST_ORDER)
         .with_previous("uri_c")
         .where(filled("previous"))
         .select(*SESSION_DAY, "previous.uri_c", "uri_c")

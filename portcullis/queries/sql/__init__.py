@@ -1,18 +1,19 @@
 """What the ready-made jobs return, stated a second time in plain DuckDB SQL.
 
 The statements are written for clarity rather than scale, and the tests compare the jobs with them.
-Each file is named for what it computes. It may read the input tables, and other files by name.
+There is a folder for each module of jobs, and one for what several share. Each file is named for
+what it computes. It may read the input tables, and other files by name.
 """
 
 import re
-from importlib import resources
+from pathlib import Path
 
-_FILES = resources.files(__package__)
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 
 
 def statement_names() -> list[str]:
     """The names of all statements."""
-    return sorted(f.name.removesuffix(".sql") for f in _FILES.iterdir() if f.name.endswith(".sql"))
+    return sorted(_FILES)
 
 
 def statement(name: str) -> str:
@@ -27,12 +28,11 @@ def with_dependencies(sql: str) -> str:
 
 
 def _text(name: str) -> str:
-    return _FILES.joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return _FILES[name].read_text(encoding="utf-8")
 
 
 def _dependencies(sql: str) -> list[str]:
     """The statements that the SQL reads, directly or not, each after those that it reads itself."""
-    known = statement_names()
-    direct = [name for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", sql) if name in known]
+    direct = [name for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", sql) if name in _FILES]
     in_order = (found for name in direct for found in (*_dependencies(_text(name)), name))
     return list(dict.fromkeys(in_order))
