@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from portcullis.analyses.enrichment import REQUEST_KEY, enrich_requests
 from portcullis.functions.times import date_to_day
-from portcullis.operators.lineage import checkpoint
-from portcullis.operators.lookups import absent_from
+from portcullis.operators.lineage import checkpoint, checkpoint_measuring
+from portcullis.operators.lookups import Lookup, absent_from
 from portcullis.operators.ranking import ascending, first_in_order
 from portcullis.plans.enriched import read_enriched
 from portcullis.plans.reports import RATE_LIMIT_RESULTS, rate_limit_results, stored_totals
@@ -61,7 +61,11 @@ def ingest_lines(lines: DataFrame, out_dir: str) -> DataFrame:
     table = PartitionedTable(lines.sparkSession, f"{out_dir}/raw", schema, SCOPE)
     records = screen_lines(lines, out_dir)
     days = [scope.key for scope in scopes_of(records)]
-    table.append(table.clustered(records.join(table.read(days), list(LINE_KEY), "left_anti")))
+    if stored_days := set(days) & set(table.partitions()):
+        files = Lookup(records.select("file_path").distinct(), ["file_path"])
+        loaded = files.matching(table.read(stored_days).select(*LINE_KEY))
+        records = Lookup(loaded, LINE_KEY).missing(records)
+    table.append(table.clustered(records))
     return table.read(days)
 
 
@@ -79,8 +83,12 @@ def insert_new_requests(records: DataFrame, table: DayTable) -> DataFrame:
     if unfinished := table.unfinished():
         site, date = min(unfinished)
         raise RuntimeError(f"rebuild the unfinished enriched log of {site} on {date} first")
-    offered = checkpoint(enrich_requests(first_lines(records)))
-    new_rows = absent_from(offered, table.read(), REQUEST_KEY)
+    offered, id_range = checkpoint_measuring(
+        enrich_requests(first_lines(records)), F.array(F.min("request_id"), F.max("request_id"))
+    )
+    # Where ids grow with time, their range lets the scan skip the files of all older days.
+    stored = table.read().where(F.col("request_id").between(*id_range))
+    new_rows = absent_from(offered, stored, REQUEST_KEY)
     # A new day starts out as finished and empty, so that no stop can leave it looking unfinished.
     table.mark_finished(set(scopes_of(new_rows)) - table.finished())
     table.append(table.clustered(new_rows))
