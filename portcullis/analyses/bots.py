@@ -85,6 +85,7 @@ def agent_label_history(log: DataFrame) -> DataFrame:
         .groupBy("user_agent", "day", *LABEL_STATE)
         .agg(num_requests())
     )
+    # An agent's window holds one row per day, however many requests it has.
     by_day = Window.partitionBy("user_agent").orderBy("day")
     state = F.struct(*LABEL_STATE)
     return (

@@ -43,6 +43,7 @@ def product_rescrape_intervals(log: DataFrame, sessions: Lookup) -> DataFrame:
         .select("product", "date")
         .distinct()
     )
+    # A product's window holds one row per date, however often it was fetched.
     previous = F.lag("date").over(Window.partitionBy("product").orderBy("date"))
     return (
         visits.withColumn("gap", F.date_diff("date", previous).cast("long"))

@@ -99,6 +99,7 @@ def deny_list_backtest(log: DataFrame, lifetimes: Sequence[int] = CANDIDATE_LIFE
         .withColumn("num_other", F.col("num_requests") - F.col("num_scraped"))
     )
     date = day_to_date("day")
+    # An address's window holds one row per day, however many requests it has.
     by_day = Window.partitionBy("client_ip").orderBy("day")
     earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
     last_scraped = F.max(F.when(F.col("num_scraped") > 0, date)).over(earlier_days)

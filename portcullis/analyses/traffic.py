@@ -56,6 +56,7 @@ def traffic_timeline(log: DataFrame, sites: Sequence[str] = settings.SITES) -> D
         .select(F.explode(F.sequence(midnight, midnight + per_day - 1)).alias("bucket"))
         .withColumn("site", F.explode(F.lit(list(sites))))
     )
+    # A site's window holds 288 rows per date, however many requests it has.
     last_hour = Window.partitionBy("site").orderBy("bucket").rangeBetween(1 - per_hour, 0)
     return (
         grid.join(counts, ["site", "bucket"], "left")

@@ -43,6 +43,22 @@ def path_templates(
     )
 
 
+def with_template(log: DataFrame, templates: DataFrame) -> DataFrame:
+    """Add each request's ``template`` from ``path_templates``; an unknown path is its own."""
+    known = Lookup(templates.select("site", "uri", "template"), ["site", "uri"])
+    return known.join(log, "left").withColumn("template", F.coalesce("template", "uri"))
+
+
+def learned_uri_templates(log: DataFrame, max_names: int = 12) -> DataFrame:
+    """Each site's templates, with the paths and requests that they cover and the busiest path."""
+    busiest = F.min_by("uri", F.struct(-F.col("num_requests"), "uri"))
+    return (
+        path_templates(log, max_names)
+        .groupBy("site", "template")
+        .agg(F.count("*").alias("num_paths"), total("num_requests"), busiest.alias("example_path"))
+    )
+
+
 def _path_segments(log: DataFrame, min_section_share: float) -> DataFrame:
     """One row per distinct path and position, with its segment and the path's section and depth."""
     paths = checkpoint(
@@ -69,16 +85,6 @@ def _path_segments(log: DataFrame, min_section_share: float) -> DataFrame:
     )
 
 
-def learned_uri_templates(log: DataFrame, max_names: int = 12) -> DataFrame:
-    """Each site's templates, with the paths and requests that they cover and the busiest path."""
-    busiest = F.min_by("uri", F.struct(-F.col("num_requests"), "uri"))
-    return (
-        path_templates(log, max_names)
-        .groupBy("site", "template")
-        .agg(F.count("*").alias("num_paths"), total("num_requests"), busiest.alias("example_path"))
-    )
-
-
 def _typed(segment: Column) -> Column:
     return (
         F.when(segment.rlike(_NUMBER), "{number}")

@@ -61,8 +61,11 @@ def _follow_merges(later: DataFrame, earlier: DataFrame) -> DataFrame:
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``member`` that the sources reach, with its ``hops`` and least ``source`` that near.
 
-    This is a breadth-first search from all sources at once, run until nothing new is reached.
+    This is a breadth-first search from all sources at once, run until nothing new is reached. It
+    reads the memberships at every hop, so those of hubs that link nobody are dropped first.
     """
+    shared_hubs = Lookup(memberships.groupBy("hub").count().where(F.col("count") > 1), ["hub"])
+    memberships = checkpoint(shared_hubs.matching(memberships))
     frontier = Lookup(sources.select("member", F.col("member").alias("source")), ["member"])
     levels = []
     for hops in itertools.count():

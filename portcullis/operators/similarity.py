@@ -72,6 +72,7 @@ def _candidates(buckets: Lookup, items: DataFrame, min_similarity: float) -> Dat
     if crowded.is_empty():
         return pairs
     crowd = Lookup(crowded.matching(buckets.rows).select("set").distinct(), ["set"])
+    # Pairs within the crowd are left to the rare items, also where they share a smaller bucket.
     marked = pairs
     for side in "ab":
         marked = crowd.mark(marked.withColumn("set", F.col(f"set_{side}")), f"{side}_in_crowd")

@@ -84,6 +84,7 @@ class CaptchaOutcomes(LedgerTable):
         request_id bigint, day string, date date
     """
     partition_by = ("date",)
+    facts_in_log_order = True
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         """Who was challenged or let in, and when. Only challenges keep their id."""

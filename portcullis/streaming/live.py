@@ -77,6 +77,8 @@ class LedgerTable(LiveTable):
 
     fact_schema: str
     key: Sequence[str] = ()
+    # Facts that no shuffle has scattered can be written from where they are.
+    facts_in_log_order = False
 
     def __init__(self, stream: DataFrame, root: str) -> None:
         super().__init__(stream, root)
@@ -94,7 +96,8 @@ class LedgerTable(LiveTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Record the batch's facts and refresh the partitions that they fall in."""
-        touched = write_batch(self.ledger, self.summarise(batch), batch_id)
+        facts = self.summarise(batch)
+        touched = write_batch(self.ledger, facts, batch_id, gather=not self.facts_in_log_order)
         if not touched:
             return
         # A stopped attempt may have left the table half written, so a repeat keeps none of it.
@@ -132,19 +135,20 @@ class LedgerTable(LiveTable):
         return True
 
 
-def write_batch(table: PartitionedTable, rows: DataFrame, batch_id: int) -> list[Partition]:
+def write_batch(
+    table: PartitionedTable, rows: DataFrame, batch_id: int, gather: bool = True
+) -> list[Partition]:
     """Write one micro-batch's rows to a table whose last partition column is ``batch``.
 
-    A repeated batch overwrites its own folders. Returns the partitions above those folders.
+    ``gather`` first shuffles scattered rows into few files. A repeated batch overwrites its own
+    folders. Returns the partitions above those folders.
     """
-    above = table.partition_by[:-1]
+    rows = rows.withColumn("batch", F.lit(batch_id))
+    if gather:
+        rows = table.clustered(rows)
     written = Observation()
-    partition = F.array(*(F.col(name).cast("string") for name in above))
-    table.replace(
-        rows.hint("rebalance", *above)
-        .observe(written, F.collect_set(partition).alias("partitions"))
-        .withColumn("batch", F.lit(batch_id))
-    )
+    partition = F.array(*(F.col(name).cast("string") for name in table.partition_by[:-1]))
+    table.replace(rows.observe(written, F.collect_set(partition).alias("partitions")))
     return sorted(map(tuple, written.get["partitions"]))
 
 

@@ -164,6 +164,13 @@ def test_templates_keep_fixed_segments_and_generalise_the_rest(spark):
     }
 
 
+def test_learned_templates_label_the_requests_of_another_log(spark):
+    templates = uri_templates.path_templates(log_of(spark, [request(uri="/order/17")]))
+    later = log_of(spark, [request(uri=path) for path in ("/order/17", "/new", None)])
+    labelled = uri_templates.with_template(later, templates).collect()
+    assert [row.template for row in labelled] == ["/order/{number}", "/new", None]
+
+
 def test_templates_rediscover_the_hand_written_catalogue_rule(spark, shop_dir):
     rows = models.learned_uri_templates(spark, shop_dir).where("site = 'BC'").collect()
     expected = {"/ersatzteile-verschleissteile/{name}/{name}", "/artikeldetails", "/account/login"}
