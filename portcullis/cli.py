@@ -79,6 +79,9 @@ def _run(options: argparse.Namespace) -> None:
     job, spark = jobs_by_name()[options.job], build_session()
     stores = "out_dir" in inspect.signature(job).parameters
     rows = job(spark, options.data_dir, options.out_dir) if stores else job(spark, options.data_dir)
+    if options.preview_only:
+        rows.show(_PREVIEW_ROWS)
+        return
     answers = Snapshots(spark, f"{options.out_dir}/answers/{options.job}")
     answers.store(rows).show(_PREVIEW_ROWS)
     print(f"all rows are in {answers.latest_path()}")
@@ -143,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[output], help="run a ready-made job")
     run.add_argument("job", choices=jobs_by_name(), metavar="JOB")
     run.add_argument("--data-dir", required=True, help="the folder of input tables")
+    run.add_argument("--preview-only", action="store_true", help="keep no copy of the answer")
     run.set_defaults(command=_run)
 
     commands.add_parser("list", help="list the ready-made jobs").set_defaults(command=_list)

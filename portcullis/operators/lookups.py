@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from portcullis.operators.lineage import checkpoint, checkpoint_measuring
 
@@ -28,7 +29,7 @@ _FIELD_OVERHEAD_BYTES = 16
 
 
 class Lookup:
-    """The smaller side of a join, computed once and measured.
+    """The smaller side of a join, of flat columns, computed once and measured.
 
     Up to ``spark.portcullis.broadcastBytes`` it is broadcast, and the facts are not shuffled.
     Beyond that both sides are shuffled, and hot keys are split. In the recommended session Spark
@@ -94,13 +95,14 @@ def _setting(rows: DataFrame, name: str, default: int) -> int:
 
 
 def _row_bytes(rows: DataFrame) -> Column:
-    """An upper estimate of the size in memory of a row of flat columns."""
-    lengths = (
-        F.coalesce(F.octet_length(name), F.lit(0))
-        for name, kind in rows.dtypes
-        if kind in ("string", "binary")
-    )
-    return sum(lengths, F.lit(_FIELD_OVERHEAD_BYTES * (len(rows.columns) + 1)).cast("long"))
+    """An upper estimate of a row's size in memory."""
+    size = F.lit(_FIELD_OVERHEAD_BYTES * (len(rows.columns) + 1)).cast("long")
+    for field in rows.schema:
+        if isinstance(field.dataType, ArrayType | MapType | StructType):
+            raise TypeError(f"a lookup cannot measure the nested column {field.name!r}")
+        if isinstance(field.dataType, StringType | BinaryType):
+            size += F.zeroifnull(F.octet_length(field.name))
+    return size
 
 
 def _join_on(

@@ -12,7 +12,7 @@ from tests.builders import configured, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone far from UTC, so that any dependence on the zone shows."""
+    """A session that refuses cross joins, in a zone far from UTC so that relying on it shows."""
     session = build_session(
         {
             "spark.master": "local[*]",
@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

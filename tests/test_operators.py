@@ -66,6 +66,11 @@ def test_lookup_is_broadcast_only_after_it_was_measured_as_small(spark):
     assert "BroadcastHashJoin" in plan_of(lookup.join(spark.range(10**12)))
 
 
+def test_lookup_refuses_rows_whose_size_it_cannot_measure(spark):
+    with pytest.raises(TypeError, match="nested column 'items'"):
+        Lookup(spark.range(1).withColumn("items", F.array("id")), ["id"])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 @pytest.mark.parametrize("split_by_spark", [False, True])
 def test_large_lookup_spreads_identical_facts_over_tasks(spark, as_if_large, split_by_spark, how):

@@ -257,7 +257,13 @@ def test_the_command_line_loads_reports_and_charts_their_trend(data, out_dir, ca
     assert backfilled == (0, "computed: 4 results\nkept: 4 results\n")
     chart = f"2024-01-01        0\n2024-01-02       60 {'#' * 20}\n"
     assert run("trend", "--site", "bc") == (0, chart)
-    assert "|        s|" in run("run", "scraper_sessions", "--data-dir", str(data))[1]
+    assert run("adopt")[1].count("adopted 0 files") == 4
+
+    job = ("run", "scraper_sessions", "--data-dir", str(data))
+    assert "|        s|" in run(*job, "--preview-only")[1]
+    assert not Path(out_dir, "answers").exists()
+    assert "|        s|" in run(*job)[1]
+    assert Path(out_dir, "answers/scraper_sessions").exists()
 
     earliest = dt.datetime.now(dt.UTC).date() - dt.timedelta(days=1)
     assert run("load", "r", *log) == (0, "stored 0 rows\n")
