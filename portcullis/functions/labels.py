@@ -16,7 +16,7 @@ def label_suffix(labels: Column, prefix: str) -> Column:
     """The rest of the first label that starts with ``prefix``, or null.
 
     The labels are searched as one joined text. Filtering the list with a lambda would take the
-    whole projection out of Spark's generated code, and nearly double the time of a scan.
+    whole projection out of Spark's generated code, and slow down the scan around it.
     """
     separator = F.lit(_SEPARATOR).cast("string")
     opening = F.concat(separator, F.lit(prefix))
