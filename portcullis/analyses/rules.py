@@ -7,7 +7,7 @@ from portcullis import settings
 from portcullis.analyses.enrichment import REQUEST_KEY
 from portcullis.functions.aggregates import num_requests, total
 from portcullis.functions.conditions import allowed, blocked, challenged, filled
-from portcullis.functions.times import FOREVER_MS, bucket_number, first_millisecond
+from portcullis.functions.times import DAY_MS, FOREVER_MS, bucket_number, first_millisecond
 from portcullis.operators.intervals import least_in_force
 from portcullis.operators.lookups import Lookup
 from portcullis.operators.sequences import Sequences, as_of_join
@@ -34,9 +34,7 @@ def rule_version_hits(log: DataFrame, rule_versions: DataFrame) -> DataFrame:
         start.alias("start_unixtime"),
         F.lead(start, default=FOREVER_MS).over(succession).alias("end_unixtime"),
     )
-    requests = log.where(filled("terminating_rule", "unixtime")).select(
-        F.col("terminating_rule").alias("rule_id"), "unixtime", "action"
-    )
+    requests = _decided_requests(log, "action")
     time = F.col("unixtime")
     in_force = (time >= F.col("start_unixtime")) & (time < F.col("end_unixtime"))
     return (
@@ -52,6 +50,42 @@ def rule_version_hits(log: DataFrame, rule_versions: DataFrame) -> DataFrame:
     )
 
 
+def rule_change_impact(
+    log: DataFrame, rule_versions: DataFrame, span_ms: int = DAY_MS
+) -> DataFrame:
+    """What each version's rule decided in the ``span_ms`` before and after the version began.
+
+    ``new_addresses`` met the rule only afterwards, and ``lost_addresses`` only before. A version
+    whose rule decided nothing in either span has no row.
+    """
+    began, time, address = F.col("began"), F.col("unixtime"), F.col("client_ip")
+    changes = rule_versions.select(
+        "rule_id", "version_id", first_millisecond("valid_from").alias("began")
+    )
+    nearby = (time >= began - span_ms) & (time < began + span_ms)
+    return (
+        Lookup(changes, ["rule_id"])
+        .join(_decided_requests(log, "client_ip"), "inner", nearby)
+        .groupBy("rule_id", "version_id", "client_ip")
+        .agg(
+            F.count_if(time < began).alias("requests_before"),
+            F.count_if(time >= began).alias("requests_after"),
+        )
+        .groupBy("rule_id", "version_id")
+        .agg(
+            total("requests_before"),
+            total("requests_after"),
+            F.count(F.when(F.col("requests_before") == 0, address)).alias("new_addresses"),
+            F.count(F.when(F.col("requests_after") == 0, address)).alias("lost_addresses"),
+        )
+    )
+
+
+def _decided_requests(log: DataFrame, *columns: str) -> DataFrame:
+    decided = log.where(filled("terminating_rule", "unixtime"))
+    return decided.select(F.col("terminating_rule").alias("rule_id"), "unixtime", *columns)
+
+
 def entry_spans(entries: DataFrame) -> DataFrame:
     """List entries with the half-open span of request times that each covers."""
     start = first_millisecond("added_at")

@@ -68,6 +68,12 @@ def rule_version_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.rule_version_hits(all_logs(spark, data_dir), versions)
 
 
+def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the traffic that a rule decided in the day before and after each new version."""
+    versions = read_table(spark, data_dir, "rule_versions")
+    return rules.rule_change_impact(all_logs(spark, data_dir), versions)
+
+
 def ip_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether each allow and deny list entry is used, and whether it is enforced."""
     entries = read_table(spark, data_dir, "ip_list_entries")
