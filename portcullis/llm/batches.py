@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Slices of this size keep the working arrays in the processor's cache.
@@ -65,6 +65,20 @@ def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Colum
     return streamed(partial(map_slices, compute), result_type, F.col("text").cast("string"))
 
 
+def with_fields(
+    documents: DataFrame, compute: Callable[[pa.Array], pa.Array], fields: dict[str, str]
+) -> DataFrame:
+    """Add a column for each field, by name and type, of the structs that ``compute`` derives."""
+    result = per_text(compute, ", ".join(f"{name} {kind}" for name, kind in fields.items()))
+    return with_unpacked(documents, result, list(fields))
+
+
+def with_unpacked(rows: DataFrame, result: Column, names: list[str]) -> DataFrame:
+    """Add the named fields of a struct, evaluating it once and taking no other column's name."""
+    packed = rows.withColumn(names[0], result)
+    return packed.withColumns({name: F.col(names[0])[name] for name in names})
+
+
 def map_slices(
     compute: Callable[[pa.Array], pa.Array],
     batches: Iterator[pa.Array],
@@ -88,6 +102,12 @@ def owners_of(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions of several ranges, one range after the other."""
+    bounds = bounds_of(lengths)
+    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
+
+
 def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Columns of equal length as one column of structs."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

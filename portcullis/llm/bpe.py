@@ -31,6 +31,7 @@ from portcullis.llm.batches import (
     streamed,
     struct_of,
     text_slices,
+    with_unpacked,
 )
 from portcullis.llm.words import buffers_of
 
@@ -126,9 +127,7 @@ def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame
         return struct_of(token_ids=token_ids, decoded=codec.decode(token_ids))
 
     result = _on_texts(vocabulary, both, "token_ids array<int>, decoded binary")
-    return documents.withColumn("token_ids", result).withColumns(
-        {name: F.col("token_ids")[name] for name in ("token_ids", "decoded")}
-    )
+    return with_unpacked(documents, result, ["token_ids", "decoded"])
 
 
 def _on_texts(

@@ -5,7 +5,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portcullis.llm import bpe, decontamination, jaccard, quality_rules, sharding
+from portcullis.llm import (
+    bpe,
+    cotraining,
+    decontamination,
+    jaccard,
+    language,
+    licenses,
+    quality_rules,
+    sharding,
+    token_files,
+    toxicity,
+)
+from portcullis.operators.lineage import fresh_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,6 +78,65 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.flag_contaminated(documents, leaks)
 
 
+def range_coded_tokens(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Store all token ids in range-coded files, and describe each document as read from them."""
+    folder = out_dir or fresh_folder(spark)
+    tokenizer = _tokenizer_file(tokenizer_dir, "byte_bpe_50k.json")
+    token_files.write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer)
+    return token_files.read_token_files(spark, folder).select(
+        "doc_id", "start", "n_tokens", F.crc32("token_bytes").alias("ids_crc32")
+    )
+
+
+def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from three quarters of the documents, and predict them for all."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = _in_fold(4, 2)
+    model = language.fit_languages(documents.where(~held_out))
+    return language.identify_languages(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous"
+    )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's licence notices, and locate the one that demands the most."""
+    scanned = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+    return scanned.select(
+        "doc_id",
+        F.size("licenses").alias("n_notices"),
+        licenses.strictest(F.col("licenses")).alias("match"),
+    ).select("doc_id", "n_notices", "match.*")
+
+
+def nearest_example_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from four fifths of the labels, and score every document."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = _in_fold(5, 0)
+    model = toxicity.fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        F.to_json("evidence").alias("evidence"),
+    )
+
+
+def cotrained_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Co-train a quality classifier from four fifths of the labels, and score every document."""
+    held_out = _in_fold(5, 0)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    scores = cotraining.cotrained_scores(read_table(spark, data_dir, "documents"), labels)
+    return scores.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        *cotraining.SCORES,
+        (F.col("score") >= 0.5).alias("kept"),
+    )
+
+
 def _tokenizer_file(folder: str | None, name: str) -> str:
     folder = folder or os.environ.get("TOKENIZER_DIR")
     if not folder:

@@ -45,9 +45,9 @@ class Spans:
     ends: np.ndarray
     bounds: np.ndarray
 
-    def hashes(self, codes: np.ndarray, max_length: int | None = None) -> np.ndarray:
-        """A hash of each span's characters, or of its first ``max_length``."""
-        lengths = np.minimum(self.ends - self.starts, max_length or len(codes)) * codes.itemsize
+    def hashes(self, codes: np.ndarray) -> np.ndarray:
+        """A hash of each span's characters, which are read eight bytes at a time."""
+        starts, lengths = self.starts * codes.itemsize, (self.ends - self.starts) * codes.itemsize
         padded = np.concatenate([codes.view(np.uint8), np.zeros(8, np.uint8)])
         eight_bytes_from = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
 
@@ -55,7 +55,7 @@ class Spans:
         span = owners_of(bounds)
         offsets = (np.arange(len(span)) - bounds[span]) << 3
         left = lengths[span] - offsets
-        chunks = eight_bytes_from[self.starts[span] + offsets]
+        chunks = eight_bytes_from[starts[span] + offsets]
         chunks <<= (np.maximum(8 - left, 0) << 3).view(np.uint64)
         sums = np.zeros(len(span) + 1, np.uint64)
         np.cumsum(mix(mix(chunks) + left.view(np.uint64)), out=sums[1:])
@@ -79,6 +79,30 @@ class Characters:
         return np.array([np.count_nonzero(part) for part in np.split(marked, self.bounds[1:-1])])
 
 
+class HashList:
+    """A sorted list of distinct hashes, quick to search for hashes that it mostly lacks."""
+
+    _FILTER_BITS = 18
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        self.hashes = np.unique(hashes)
+        self._may_hold = np.zeros(2**self._FILTER_BITS, bool)
+        self._may_hold[self._filter_slots(self.hashes)] = True
+
+    def __len__(self) -> int:
+        return len(self.hashes)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the given hashes are listed, and at which places of the list."""
+        possible = np.flatnonzero(self._may_hold[self._filter_slots(hashes)])
+        places = np.searchsorted(self.hashes[:-1], hashes[possible])
+        listed = self.hashes[places] == hashes[possible]
+        return possible[listed], places[listed]
+
+    def _filter_slots(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> (64 - self._FILTER_BITS)).view(np.int64)
+
+
 def utf8_bytes(texts: pa.Array) -> Characters:
     """The texts as UTF-8 bytes."""
     return Characters(*buffers_of(_terminated(texts)))
