@@ -20,13 +20,17 @@ class SparseRows:
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
-    def unit_vectors(self, term_weights: np.ndarray) -> "SparseRows":
-        """The rows with each term scaled, or dropped where its weight is 0, at length 1."""
+    def unit_vectors(self, term_weights: np.ndarray) -> tuple["SparseRows", np.ndarray]:
+        """The rows with weighted terms at length 1, and the squared lengths that they had.
+
+        Terms of weight 0 are dropped.
+        """
         kept = np.flatnonzero(term_weights[self.terms] > 0)
         terms, rows = self.terms[kept], owners_of(self.bounds)[kept]
         weights = self.weights[kept] * term_weights[terms]
-        lengths = np.sqrt(np.bincount(rows, weights**2))
-        return SparseRows(terms, weights / lengths[rows], np.searchsorted(kept, self.bounds))
+        squares = np.bincount(rows, weights**2, len(self))
+        bounds = np.searchsorted(kept, self.bounds)
+        return SparseRows(terms, weights / np.sqrt(squares[rows]), bounds), squares
 
     def take(self, rows: np.ndarray) -> "SparseRows":
         """The rows with these numbers."""

@@ -5,18 +5,22 @@ few words in a long text, so over all words the nearest examples would merely sh
 usual for this classifier (Yang and Pedersen, 1997), the vectors are therefore built from the terms
 that the labels single out. Terms are words and word stems; no list of insults is built in.
 
-The share of toxic votes is calibrated by cross-validation, in which each fold also selects its own
-terms, so that chance terms do not look better than they are.
+A cosine cannot tell one stray term in a long text from a text full of them, so the toxic share of
+the votes is weighed by how much of the text those terms make up. The outcome is calibrated by
+cross-validation, in which each fold also selects its own terms, so that chance terms do not look
+better than they are.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from portcullis.functions.aggregates import total_if
 from portcullis.llm import words
 from portcullis.llm.batches import (
     flattened,
@@ -35,9 +39,11 @@ from portcullis.operators.ranking import first_in_order
 
 THRESHOLD = 0.5
 
-_STEM_LETTERS = 5
-_FOLDS = 5
+_STEM_LETTERS = (3, 5, 7)
+_FOLDS = _NO_FOLD = 5
 _EVIDENCE = 3
+_MASS_UNITS = 1000
+_COUNTING_SLICE_BYTES = 2**20
 
 # A term must be this many times as common in toxic examples, at a significance of 0.001.
 _MIN_LIFT = 4
@@ -46,42 +52,52 @@ _MIN_G_STATISTIC = 10.83
 # Each vote starts with this much for "clean", so that a few distant neighbours decide nothing.
 _PRESUMPTION = 0.5
 
+# Each text counts as this many words longer, so that one term does not fill a short one.
+_EXTRA_WORDS = 30
+
 _FIELDS = {
     "score": "double",
     "evidence": "array<struct<doc_id long, toxic boolean, similarity double>>",
 }
 
 
+class Vote(NamedTuple):
+    """Per text, its nearest examples, their cosines padded with 0, and the outcome from 0 to 1."""
+
+    examples: np.ndarray
+    cosines: np.ndarray
+    outcome: np.ndarray
+
+
 class Neighbours:
     """Labelled examples, indexed under the terms whose ``idf`` is not 0."""
 
     def __init__(
         self, frequencies: SparseRows, idf: np.ndarray, doc_ids: np.ndarray, toxic: np.ndarray
     ) -> None:
-        vectors = frequencies.unit_vectors(idf)
+        vectors, densities = frequencies.unit_vectors(idf)
         # Examples with the same heaviest term share blocks, which keeps the maxima tight.
-        filled = np.flatnonzero(np.diff(vectors.bounds))
+        filled = np.flatnonzero(densities)
         by_weight = np.lexsort((-vectors.weights, owners_of(vectors.bounds)))
         heaviest = by_weight[vectors.bounds[filled]]
         order = filled[np.lexsort((-vectors.weights[heaviest], vectors.terms[heaviest]))]
+        self.doc_ids, self.toxic = doc_ids[order], toxic[order]
+        self._idf = idf
         self._index = BlockMaxIndex(vectors.take(order), len(idf))
-        self.idf, self.doc_ids, self.toxic = idf, doc_ids[order], toxic[order]
+        self._usual_density = np.median(densities[order][self.toxic]) if self.toxic.any() else 1.0
 
-    def search(self, frequencies: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's k nearest examples and their cosines, padded with cosines of 0."""
-        vectors = frequencies.unit_vectors(self.idf)
+    def vote(self, frequencies: SparseRows, k: int) -> Vote:
+        """Let each text's k nearest examples vote, with weights of (1 - cosine distance) ** 2."""
+        vectors, densities = frequencies.unit_vectors(self._idf)
         examples, cosines = np.zeros((len(vectors), k), np.int64), np.zeros((len(vectors), k))
-        for row in np.flatnonzero(np.diff(vectors.bounds)):
+        for row in np.flatnonzero(densities):
             own = slice(*vectors.bounds[row : row + 2])
             found, scores = self._index.nearest(vectors.terms[own], vectors.weights[own], k)
             examples[row, : len(found)], cosines[row, : len(found)] = found, scores
-        return examples, cosines
-
-    def toxic_share(self, examples: np.ndarray, cosines: np.ndarray) -> np.ndarray:
-        """The toxic share of votes that fall quadratically with the cosine distance."""
         votes = cosines**2
         toxic_votes = votes * np.append(self.toxic, False)[examples]
-        return (toxic_votes.sum(axis=1) / (votes.sum(axis=1) + _PRESUMPTION))[:, None]
+        share = toxic_votes.sum(axis=1) / (votes.sum(axis=1) + _PRESUMPTION)
+        return Vote(examples, cosines, share * densities / (densities + self._usual_density))
 
 
 @dataclass(frozen=True)
@@ -95,9 +111,9 @@ class ToxicityModel:
 
     def judge(self, texts: pa.Array) -> pa.Array:
         """The ``score`` and ``evidence`` of each text."""
-        examples, cosines = self.neighbours.search(term_frequencies(texts, self.terms), self.k)
-        share = self.neighbours.toxic_share(examples, cosines)
-        scores = self.calibration.probabilities(share) if self.calibration else np.zeros(len(texts))
+        examples, cosines, scores = self.neighbours.vote(term_frequencies(texts, self.terms), self.k)
+        if self.calibration:
+            scores = self.calibration.probabilities(scores[:, None])
         shown = np.nonzero(cosines[:, :_EVIDENCE])
         evidence = struct_of(
             doc_id=self.neighbours.doc_ids[examples[shown]],
@@ -136,11 +152,12 @@ def fit_toxicity(
         rows = np.flatnonzero(folds != fold)
         return Neighbours(frequencies.take(rows), idf_without[fold], doc_ids[rows], toxic[rows])
 
-    shares = np.zeros((len(table), 1))
+    outcomes = np.zeros((len(table), 1))
     for fold in range(_FOLDS):
-        others, rows = without(fold), np.flatnonzero(folds == fold)
-        shares[rows] = others.toxic_share(*others.search(frequencies.take(rows), k))
-    return ToxicityModel(terms, without(_FOLDS), k, calibrate(shares, toxic) if toxic.any() else None)
+        rows = np.flatnonzero(folds == fold)
+        outcomes[rows, 0] = without(fold).vote(frequencies.take(rows), k).outcome
+    calibration = calibrate(outcomes, toxic) if toxic.any() else None
+    return ToxicityModel(terms, without(_NO_FOLD), k, calibration)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -159,24 +176,34 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
 
 
 def term_frequencies(texts: pa.Array, terms: words.HashList) -> SparseRows:
-    """For each text, 1 + ln(count) of each listed term that it holds."""
-    hashes, owners = _terms(texts)
+    """For each text, 1 + ln(count) of each listed term in it, over the root of its length."""
+    hashes, owners, n_words = _terms(texts)
     at, numbers = terms.find(hashes)
     keys, counts = np.unique(owners[at] * len(terms) + numbers, return_counts=True)
     rows, numbers = np.divmod(keys, max(1, len(terms)))
-    return SparseRows(numbers, 1 + np.log(counts), np.searchsorted(rows, np.arange(len(texts) + 1)))
+    weights = (1 + np.log(counts)) / np.sqrt(n_words[rows] + _EXTRA_WORDS)
+    return SparseRows(numbers, weights, np.searchsorted(rows, np.arange(len(texts) + 1)))
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash and the text of each word, and of the stem of each longer word."""
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of all words and their stems, the text of each, and each text's word count."""
     text = words.code_points(texts)
     letters = words.folded(text.codes)
     spans = text.runs(letters != 0)
-    long = np.flatnonzero(spans.ends - spans.starts > _STEM_LETTERS)
-    starts = spans.starts[long]
-    stems = words.Spans(starts, starts + _STEM_LETTERS, np.searchsorted(long, spans.bounds))
-    hashes = np.concatenate([spans.hashes(letters), ~stems.hashes(letters)])
-    return hashes, np.concatenate([owners_of(spans.bounds), owners_of(stems.bounds)])
+    owners = owners_of(spans.bounds)
+    hashes, hash_owners = [spans.hashes(letters)], [owners]
+
+    longer = np.arange(len(owners))
+    stems, n_read = np.zeros(len(owners), np.uint64), 0
+    for n_letters in _STEM_LETTERS:
+        goes_on = spans.ends[longer] - spans.starts[longer] > n_letters
+        longer, stems = longer[goes_on], stems[goes_on]
+        for position in range(n_read, n_letters):
+            stems = words.mix(stems + letters[spans.starts[longer] + position])
+        n_read = n_letters
+        hashes.append(stems)
+        hash_owners.append(owners[longer])
+    return np.concatenate(hashes), np.concatenate(hash_owners), np.diff(spans.bounds)
 
 
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -198,47 +225,64 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     )
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each example and distinct term."""
+def _term_masses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per slice of examples, ``term`` and ``cell``: its ``holders`` and their 1 + ln(count)."""
     for batch in batches:
-        for rows in text_slices(batch["text"]):
-            hashes, owners = _terms(batch["text"][rows])
-            _, first = np.unique(hashes + owners.view(np.uint64), return_index=True)
-            postings = batch[rows].select(["label", "fold"]).take(owners[first])
-            yield postings.append_column("term", pa.array(hashes[first].view(np.int64)))
+        batch = batch.sort_by("cell")
+        for rows in text_slices(batch["text"], _COUNTING_SLICE_BYTES):
+            hashes, owners, _ = _terms(batch["text"][rows])
+            postings = hashes + owners.view(np.uint64)
+            _, first, counts = np.unique(postings, return_index=True, return_counts=True)
+            columns = {
+                "term": hashes[first].view(np.int64),
+                "cell": batch["cell"][rows].take(owners[first]),
+                "mass": ((1 + np.log(counts)) * _MASS_UNITS).astype(np.int64),
+            }
+            grouped = pa.table(columns).group_by(["term", "cell"], use_threads=False)
+            sums = grouped.aggregate([("mass", "sum"), ("mass", "count")])
+            yield from sums.rename_columns(["term", "cell", "mass", "holders"]).to_batches()
 
 
 def _select_terms(examples: DataFrame, max_terms: int) -> DataFrame:
-    """The most telling terms for each fold that is ``left_out``, and with none left out."""
-
-    def count(toxic: bool, fold: int) -> Column:
-        return F.count_if((F.col("label") == toxic) & (F.col("fold") != fold))
+    """The most telling terms for each fold that is ``left_out``, and with none left out.
 
-    folds = range(_FOLDS + 1)
-    counts = [F.array(*(count(toxic, fold) for fold in folds)) for toxic in (True, False)]
-    all_toxic, all_clean = (F.lit(totals)[F.col("left_out")] for totals in examples.agg(*counts).first())
-    toxic, clean = F.col("toxic"), F.col("clean")[F.col("left_out")]
+    They are ranked by the log-likelihood ratio of their rates per toxic and per clean example
+    (Dunning, 1993). Masses are summed as integers, so that the order of the sums cannot matter.
+    """
+    cells = examples.select("text", (2 * F.col("fold") + F.col("label").cast("int")).alias("cell"))
+
+    def by_left_out_fold(value: str, label: int) -> Column:
+        cell = F.col("cell")
+        counted = ((cell % 2 == label) & (cell != 2 * fold + label) for fold in range(_FOLDS + 1))
+        return F.array(*(total_if(condition, value) for condition in counted))
+
+    sizes = cells.groupBy("cell").count().agg(*(by_left_out_fold("count", label) for label in (0, 1)))
+    n_clean, n_toxic = (F.lit(counts)[F.col("left_out")] for counts in sizes.first())
+    clean, toxic = (F.col(name)[F.col("left_out")] / _MASS_UNITS for name in ("clean", "toxic"))
+    g_statistic = 2 * (
+        _log_likelihood(toxic, n_toxic)
+        + _log_likelihood(clean, n_clean)
+        - _log_likelihood(toxic + clean, n_toxic + n_clean)
+    )
     terms = (
-        examples.mapInArrow(_count_terms, "label boolean, fold long, term long")
+        cells.mapInArrow(_term_masses, "term long, cell long, mass long, holders long")
+        .repartition("term")
         .groupBy("term")
-        .agg(counts[0].alias("toxic"), counts[1].alias("clean"))
-        .where(F.col("toxic")[_FOLDS] > 1)
-        .select("term", "clean", F.posexplode("toxic").alias("left_out", "toxic"))
-        .where(toxic * all_clean > _MIN_LIFT * clean * all_toxic)
-        .withColumn("g", _g_statistic(toxic, clean, all_toxic - toxic, all_clean - clean))
+        .agg(
+            by_left_out_fold("mass", 0).alias("clean"),
+            by_left_out_fold("mass", 1).alias("toxic"),
+            by_left_out_fold("holders", 1).alias("holders"),
+        )
+        .select("term", "clean", "toxic", F.posexplode("holders").alias("left_out", "holders"))
+        .where((F.col("holders") > 1) & (toxic * n_clean > _MIN_LIFT * clean * n_toxic))
+        .select("left_out", "term", g_statistic.alias("g"))
         .where(F.col("g") >= _MIN_G_STATISTIC)
-        .select("left_out", "term", "g")
     )
     return first_in_order(terms, ["left_out"], [F.desc("g"), F.asc("term")], max_terms)
 
 
-def _g_statistic(a: Column, b: Column, c: Column, d: Column) -> Column:
-    """The log-likelihood ratio test of a table of two rows, (a, b) and (c, d) (Dunning, 1993)."""
-
-    def total(*counts: Column) -> Column:
-        return sum(count * F.log(F.greatest(count, F.lit(1))) for count in counts)
-
-    return 2 * (total(a, b, c, d, a + b + c + d) - total(a + b, c + d, a + c, b + d))
+def _log_likelihood(mass: Column, n_examples: Column) -> Column:
+    return F.zeroifnull(mass * F.log(F.try_divide(mass, n_examples)))
 
 
 def _inverse_document_frequencies(documents: DataFrame, terms: words.HashList) -> np.ndarray:
