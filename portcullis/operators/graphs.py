@@ -6,12 +6,13 @@ step is linear in the memberships.
 """
 
 import itertools
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portcullis.operators.lineage import checkpoint, spill
+from portcullis.operators.lineage import checkpoint, checkpoint_measuring, spill_measuring
 from portcullis.operators.lookups import Lookup
 
 # A search along a long chain folds its older levels into one table, to keep its plan small.
@@ -21,70 +22,85 @@ _MAX_UNION_BRANCHES = 12
 def connected_components(memberships: DataFrame) -> DataFrame:
     """Each linked ``member`` with a ``component`` that exactly its connected members share.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every member
-    merges into whichever of its neighbours, or itself, draws the lowest lot. The graph shrinks by
-    a constant factor per pass, so even a long chain takes a logarithmic number of passes.
+    Each member is first tied to the least member of each of its hubs. Then comes randomised
+    contraction (Bögeholz, Brand and Todor, 2020): in each pass every member merges into whichever
+    of its neighbours, or itself, draws the lowest lot. The graph shrinks by a constant factor per
+    pass, so even a long chain takes a logarithmic number of passes.
     """
+    leaders = Lookup(memberships.groupBy("hub").agg(F.min("member").alias("other")), ["hub"])
+    ties = leaders.join(memberships)
     merges = []
     for seed in itertools.count():
-        lot = F.struct(F.xxhash64(F.lit(seed), "member"), "member")
-        shared_hubs = Lookup(
-            memberships.groupBy("hub")
-            .agg(F.min(lot).alias("lowest"), F.count("*").alias("members"))
-            .where(F.col("members") > 1)
-            .select("hub", "lowest.*")
-            .toDF("hub", "lot", "leader"),
-            ["hub"],
+        ends = (F.least("member", "other"), F.greatest("member", "other"))
+        ties, n_ties = spill_measuring(
+            ties.where("member != other").select(*ends).toDF("member", "other").distinct(),
+            F.count("*"),
         )
-        if shared_hubs.is_empty():
-            break
-        linked = shared_hubs.join(memberships)
-        leader = F.min(F.struct("lot", "leader"))["leader"]
-        merge = Lookup(linked.groupBy("member").agg(leader.alias("component")), ["member"])
-        merges.append(merge.rows)
-        # Hubs with the same leader are connected through it, so they merge as well.
-        merged = merge.join(linked).select("component", "leader").toDF("member", "hub")
-        memberships = spill(merged.distinct())
-
-    if not merges:
-        return memberships.select("member", F.col("member").alias("component")).limit(0)
-    return reduce(_follow_merges, reversed(merges))
-
-
-def _follow_merges(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    onward = Lookup(later.toDF("component", "final"), ["component"])
-    return onward.join(earlier, "left").select(
-        "member", F.coalesce("final", "component").alias("component")
-    )
+        if not n_ties:
+            return _follow_merges(merges) if merges else ties.toDF("member", "component")
+        lots = (F.expr(f"(xxhash64({seed}, {end}) AS lot, {end} AS drawn_by)") for end in ties.columns)
+        merge = Lookup(
+            ties.withColumn("lowest", F.least(*lots))
+            .select(F.explode(F.array(*ties.columns)).alias("member"), "lowest")
+            .groupBy("member")
+            .agg(F.min("lowest")["drawn_by"].alias("component")),
+            ["member"],
+        )
+        merges.append(merge)
+        for _ in ends:
+            ties = merge.join(ties).select("other", "component").toDF("member", "other")
+
+
+def _follow_merges(merges: Sequence[Lookup]) -> DataFrame:
+    """Where the members of the first merge end up. Large later merges are composed beforehand."""
+    first, *later = merges
+    if len(later) > 1 and not later[0].is_small():
+        later = [Lookup(_follow_merges(later), ["member"])]
+    placed = first.rows.toDF("origin", "member")
+    for merge in later:
+        onward = F.coalesce("component", "member").alias("member")
+        placed = merge.join(placed, "left").select("origin", onward)
+    return placed.toDF("member", "component")
 
 
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``member`` that the sources reach, with its ``hops`` and least ``source`` that near.
 
-    This is a breadth-first search from all sources at once, run until nothing new is reached. It
-    reads the memberships at every hop, so those of hubs that link nobody are dropped first.
+    This is a breadth-first search from all sources at once, run until nothing new is reached. The
+    memberships of hubs that link nobody are dropped first. Those of finished members are dropped
+    whenever they make up half, so a hop never reads more than twice what is still open.
     """
     shared_hubs = Lookup(memberships.groupBy("hub").count().where(F.col("count") > 1), ["hub"])
-    memberships = checkpoint(shared_hubs.matching(memberships))
+    memberships, n_stored = checkpoint_measuring(shared_hubs.matching(memberships), F.count("*"))
     frontier = Lookup(sources.select("member", F.col("member").alias("source")), ["member"])
-    levels = []
+    levels, n_finished = [], 0
     for hops in itertools.count():
         levels.append(frontier.rows.withColumn("hops", F.lit(hops).cast("long")))
         if frontier.is_empty():
             return reduce(DataFrame.unionByName, levels)
         if len(levels) > _MAX_UNION_BRANCHES:
             levels[:-2] = [checkpoint(reduce(DataFrame.unionByName, levels[:-2]).hint("rebalance"))]
+        reached = frontier.join(memberships).groupBy("hub")
+        offers = reached.agg(F.min("source").alias("source"), F.count("*").alias("used"))
+        hubs = Lookup(offers, ["hub"], weight=F.col("used"))
         # Links run both ways, so a neighbour that is known already lies in the last two levels.
-        known = reduce(DataFrame.unionByName, levels[-2:]).select("member")
-        frontier = Lookup(_new_neighbours(memberships, frontier, known), ["member"])
+        frontier = Lookup(_new_members(hubs.join(memberships), _members(levels[-2:])), ["member"])
+        n_finished += hubs.total
+        if 2 * n_finished >= n_stored and not frontier.is_empty():
+            still_open = Lookup(_members(levels), ["member"]).missing(memberships)
+            memberships, n_stored = checkpoint_measuring(still_open, F.count("*"))
+            n_finished = 0
+
+
+def _members(levels: Sequence[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, levels).select("member")
 
 
-def _new_neighbours(memberships: DataFrame, frontier: Lookup, known: DataFrame) -> DataFrame:
-    """The frontier's neighbours that are not known, each with the least source that reaches it."""
-    hubs = frontier.join(memberships).groupBy("hub").agg(F.min("source").alias("source"))
-    neighbours = Lookup(hubs, ["hub"]).join(memberships).select("member", "source")
+def _new_members(offers: DataFrame, known: DataFrame) -> DataFrame:
+    """The members that are not known, each with the least source that is offered to it."""
     return (
-        neighbours.unionByName(known, allowMissingColumns=True)
+        offers.select("member", "source")
+        .unionByName(known, allowMissingColumns=True)
         .groupBy("member")
         .agg(F.min("source").alias("source"), F.every(F.col("source").isNotNull()).alias("new"))
         .where("new")

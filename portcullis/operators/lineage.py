@@ -50,9 +50,17 @@ def spill(rows: DataFrame) -> DataFrame:
     """Cut lineage by way of a written table.
 
     A checkpoint inherits the size estimate of its plan, which a loop of self-joins squares in
-    every pass until planning stalls. A written table has its true size.
+    every pass until planning stalls. A written table has its true size, is compressed, and lets
+    each reader skip the columns that it does not need.
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def spill_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Spill the rows and evaluate an aggregate over them in the same pass."""
+    observation = Observation()
+    kept = spill(rows.observe(observation, measure.alias("value")))
+    return kept, observation.get["value"]

@@ -22,8 +22,9 @@ _SKEW_JOIN_SETTINGS = (
     "spark.sql.adaptive.forceOptimizeSkewedJoin",
 )
 
-# A key outside this many heaviest holds too small a share of the rows to need splitting.
-_MAX_HOT_KEYS = 100_000
+# No task needs less than this share of the rows. Only so many keys can hold more than that, which
+# bounds the list of hot keys.
+_LEAST_SHARE_PER_TASK = 1e-5
 
 _FIELD_OVERHEAD_BYTES = 16
 
@@ -35,12 +36,14 @@ class Lookup:
     Beyond that both sides are shuffled, and hot keys are split. In the recommended session Spark
     does that from the sizes of the shuffle. In any other, an extra pass counts the facts, and each
     key with more than ``spark.portcullis.rowsPerTask`` is salted over as many tasks as it needs.
+
+    ``total`` is the sum of ``weight`` over the rows, by default their number.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, keys: Sequence[str], weight: Column | int = 1) -> None:
         self.keys = list(keys)
-        self.rows, size = checkpoint_measuring(rows, F.sum(_row_bytes(rows)))
-        self.size_bytes = size or 0
+        sums = (F.zeroifnull(F.sum(value)) for value in (_row_bytes(rows), F.lit(weight)))
+        self.rows, (self.size_bytes, self.total) = checkpoint_measuring(rows, F.array(*sums))
 
     def is_empty(self) -> bool:
         """Whether there are no rows. Asking runs no job."""
@@ -90,6 +93,11 @@ def absent_from(offered: DataFrame, stored: DataFrame, keys: Sequence[str]) -> D
     return Lookup(known, keys).missing(offered)
 
 
+def rows_per_task(rows: DataFrame) -> int:
+    """How many rows of one key the session allows a task."""
+    return _setting(rows, ROWS_PER_TASK_SETTING, _DEFAULT_ROWS_PER_TASK)
+
+
 def _setting(rows: DataFrame, name: str, default: int) -> int:
     return int(rows.sparkSession.conf.get(name, str(default)))
 
@@ -118,15 +126,12 @@ def _join_on(
 
 def _salted(facts: DataFrame, lookup: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     """Deal the facts of each hot key out over several salts, and copy its lookup rows to all."""
-    rows_per_task = _setting(facts, ROWS_PER_TASK_SETTING, _DEFAULT_ROWS_PER_TASK)
     key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
-    hot_keys = checkpoint(
-        facts.groupBy(key_hash.alias("_hash"))
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("_ways"))
-        .where(F.col("_ways") > 1)
-        .orderBy(F.desc("_ways"))
-        .limit(_MAX_HOT_KEYS)
-    )
+    counts = facts.groupBy(key_hash.alias("_hash")).count()
+    least_share = counts.agg(F.sum("count") * _LEAST_SHARE_PER_TASK).scalar()
+    per_task = F.greatest(least_share, F.lit(rows_per_task(facts)))
+    ways_of = counts.select("_hash", F.ceil(F.col("count") / per_task).alias("_ways"))
+    hot_keys = checkpoint(ways_of.where(F.col("_ways") > 1))
     ways = F.coalesce("_ways", F.lit(1))
 
     def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
