@@ -1,6 +1,8 @@
 """The Spark session and the data folders that the tests share."""
 
+import json
 import os
+from pathlib import Path
 
 import pytest
 
@@ -17,7 +19,14 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Tiny inputs never repay the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": "SparkListenerTaskStart,SparkListenerTaskEnd",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.crossJoin.enabled": "false",
@@ -31,6 +40,42 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def events(spark):
+    """Gives the events of a kind that Spark has written to its log since the test began."""
+    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+
+    def size_when_written() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return log.stat().st_size
+
+    def logged(kind: str) -> list[dict]:
+        with log.open("rb") as stream:
+            stream.seek(start)
+            lines = stream.read(size_when_written() - start).splitlines()
+        return [json.loads(line) for line in lines if kind.encode() in line[:100]]
+
+    start = size_when_written()
+    return logged
+
+
+@pytest.fixture
+def plans_run(events):
+    """Gives the physical plans of everything that the test has executed so far."""
+    return lambda: "\n".join(run["physicalPlanDescription"] for run in events("SQLExecutionStart"))
+
+
+@pytest.fixture
+def rows_scanned(events):
+    """Gives the number of rows that the test has read from files so far."""
+    return lambda: sum(
+        counter["Value"]
+        for stage in events("StageCompleted")
+        for counter in stage["Stage Info"]["Accumulables"]
+        if counter["Name"] == "internal.metrics.input.recordsRead"
+    )
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make small inputs take the paths of large ones: no broadcasts, salt and many slices."""
@@ -48,6 +93,8 @@ def as_if_large(spark):
 @pytest.fixture(scope="session")
 def shop_dir():
     """Two weeks of a shop's logs."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
