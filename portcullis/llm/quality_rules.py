@@ -136,11 +136,13 @@ def _judged(documents: DataFrame, limits: DataFrame | None) -> DataFrame:
         limits = learn_limits(sketch_signals(documents))
     fields = limits.drop("key").columns
     rows = _measured(documents).withColumn("limits", F.lit(None))
-    for scope in _SCOPES:
+    for scope in ("source", "language"):
         lookup = Lookup(limits.where(F.col("scope") == scope), ["key"])
         found = F.when(F.col("scope").isNotNull(), F.struct(*fields))
         rows = lookup.join(rows.withColumn("key", _key(scope)), "left")
         rows = rows.withColumn("limits", F.coalesce("limits", found)).drop(*fields)
+    of_corpus = limits.where(F.col("scope") == "corpus").select(F.struct(*fields)).scalar()
+    rows = rows.withColumn("limits", F.coalesce("limits", of_corpus))
 
     beyond = (
         F.when(~_value(signal).between(F.col(f"limits.{name}_min"), F.col(f"limits.{name}_max")), name)
