@@ -8,36 +8,40 @@ from portcullis.functions.conditions import filled
 from portcullis.operators.lineage import checkpoint
 from portcullis.operators.lookups import Lookup
 
+MIN_NAME_SHARE = 0.08
+
 _NUMBER = r"\A[0-9]+\z"
 _HEX_ID = r"\A(?=.*[0-9])[0-9a-fA-F-]{8,}\z"
 _EXTENSION = r"\.[A-Za-z][A-Za-z0-9]{0,4}\z"
 
 
 def path_templates(
-    log: DataFrame, max_names: int = 12, min_section_share: float = 1e-4
+    log: DataFrame, min_name_share: float = MIN_NAME_SHARE, min_section_share: float = 1e-4
 ) -> DataFrame:
     """Each site's distinct paths with their ``template`` and number of requests.
 
     As in the log parser Drain (He et al., 2017), paths are compared if they have the same first
     segment, their section, and the same depth. Numbers and hexadecimal ids are always variables. A
-    later position becomes one if it shows more than ``max_names`` different names. A section stays
-    literal unless, like a scanner's guess, it has less than ``min_section_share`` of the requests.
+    name stays literal if it has at least ``min_name_share`` of the requests at its position, and
+    only the rarer names there become a variable, so stray paths cannot erase a busy page. A section
+    stands alone unless, like a scanner's guess, it has less than ``min_section_share`` of all.
     """
     segments = _path_segments(log, min_section_share)
     slot = ["site", "section", "depth", "position"]
-    crowded_slots = (
-        segments.groupBy(*slot)
-        .agg(F.count_distinct("segment").alias("names"))
-        .where(F.col("names") > max_names)
+    names = segments.groupBy(*slot, "segment").agg(total("num_requests"))
+    literal_names = (
+        Lookup(segments.groupBy(*slot).agg(F.sum("num_requests").alias("slot_requests")), slot)
+        .join(names)
+        .where(F.col("num_requests") >= min_name_share * F.col("slot_requests"))
     )
     segment = F.col("segment")
-    is_variable = F.col("is_crowded") & ~segment.isin("{number}", "{id}")
+    is_variable = ~F.col("is_literal") & ~segment.isin("{number}", "{id}")
     variable = F.concat(F.lit("{name}"), F.regexp_extract(segment, _EXTENSION, 0))
     token = F.when(is_variable, variable).otherwise(segment).alias("token")
     tokens = F.array_sort(F.collect_list(F.struct("position", token)))["token"]
     return (
-        Lookup(crowded_slots, slot)
-        .mark(segments, "is_crowded")
+        Lookup(literal_names, [*slot, "segment"])
+        .mark(segments, "is_literal")
         .groupBy("site", "uri", "num_requests")
         .agg(F.array_join(tokens, "/").alias("template"))
     )
@@ -49,11 +53,11 @@ def with_template(log: DataFrame, templates: DataFrame) -> DataFrame:
     return known.join(log, "left").withColumn("template", F.coalesce("template", "uri"))
 
 
-def learned_uri_templates(log: DataFrame, max_names: int = 12) -> DataFrame:
+def learned_uri_templates(log: DataFrame, min_name_share: float = MIN_NAME_SHARE) -> DataFrame:
     """Each site's templates, with the paths and requests that they cover and the busiest path."""
     busiest = F.min_by("uri", F.struct(-F.col("num_requests"), "uri"))
     return (
-        path_templates(log, max_names)
+        path_templates(log, min_name_share)
         .groupBy("site", "template")
         .agg(F.count("*").alias("num_paths"), total("num_requests"), busiest.alias("example_path"))
     )

@@ -164,6 +164,16 @@ def test_templates_keep_fixed_segments_and_generalise_the_rest(spark):
     }
 
 
+def test_stray_paths_leave_busy_pages_literal(spark):
+    pages = ["/account/login", "/account/orders"]
+    paths = [*pages * 500, *(f"/account/probe-{n}x" for n in range(1000))]
+    learned = uri_templates.learned_uri_templates(log_of(spark, [request(uri=p) for p in paths]))
+    assert {row.template: row.num_paths for row in learned.collect()} == {
+        **dict.fromkeys(pages, 1),
+        "/account/{name}": 1000,
+    }
+
+
 def test_learned_templates_label_the_requests_of_another_log(spark):
     templates = uri_templates.path_templates(log_of(spark, [request(uri="/order/17")]))
     later = log_of(spark, [request(uri=path) for path in ("/order/17", "/new", None)])
