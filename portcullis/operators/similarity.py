@@ -7,26 +7,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portcullis.operators.lineage import checkpoint
-from portcullis.operators.lookups import Lookup
+from portcullis.operators.lookups import Lookup, rows_per_task
 from portcullis.operators.sequences import Sequences
 
-# The sets of a bucket with more than this many are paired by their rare items instead.
-_CROWDED_BUCKET = 64
+# Several blocks to a task even out the luck of hashing.
+_BLOCKS_PER_TASK = 8
 
 
-def similar_sets(
-    holdings: DataFrame, min_size: int, min_similarity: float, bands: int = 40, band_width: int = 8
-) -> DataFrame:
-    """Owners whose sets have at least the given Jaccard similarity, with exact values.
+def similar_sets(holdings: DataFrame, min_size: int, min_similarity: float) -> DataFrame:
+    """All pairs of owners whose sets have at least the given Jaccard similarity, with exact values.
 
     ``holdings`` has the columns ``owner`` and ``item``. The result has ``owner_a``, a greater
     ``owner_b``, the number of ``shared`` items and the ``similarity``.
 
-    Equal sets are folded into one first, so copies cost no comparisons and are never missed. Among
-    the distinct sets, MinHash bands propose candidates, and each candidate is verified exactly. A
-    pair of similarity s goes unproposed with probability (1 - s ** band_width) ** bands, which for
-    the defaults is 1 in 1,500 at 0.8. Popular items can crowd many sets into one bucket of a band;
-    those sets are paired by their rare items instead, which loses no pair.
+    Equal sets are folded into one first, so copies cost no comparisons. Distinct sets are compared
+    only if they share a rare item, which loses no pair and keeps popular items from making any.
     """
     holdings = checkpoint(holdings.select("owner", "item").distinct())
     digests = (F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "item"))) for seed in ("left", "right"))
@@ -39,9 +34,9 @@ def similar_sets(
         owners.groupBy("set", "size").agg(F.min("owner").alias("owner"), F.count("*").alias("n")),
         ["owner"],
     )
-    items = sets.join(holdings).select("set", "size", "item")
+    items = checkpoint(sets.join(holdings).select("set", "size", "item"))
 
-    candidates = _candidates(_band_buckets(items, bands, band_width), items, min_similarity)
+    candidates = _sharing_a_rare_item(items, min_similarity)
     union_size = F.col("size_a") + F.col("size_b") - F.col("shared")
     near = (
         _with_shared_items(candidates, items)
@@ -49,36 +44,7 @@ def similar_sets(
         .where(F.col("similarity") >= min_similarity)
     )
     equal = sets.rows.where(F.col("n") > 1).select("set", "set", "size", F.lit(1.0))
-    return _owner_pairs(near.union(equal), owners)
-
-
-def _band_buckets(items: DataFrame, bands: int, band_width: int) -> Lookup:
-    """Each set's ``bucket`` in each band, which it shares with the sets that agree in that band."""
-    minima = (F.min(F.xxhash64("item", "band", F.lit(row))) for row in range(band_width))
-    buckets = (
-        items.withColumn("item", F.xxhash64("item"))
-        .withColumn("band", F.explode(F.lit(list(range(bands)))))
-        .groupBy("set", "size", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
-    )
-    return Lookup(buckets.drop("band"), ["bucket"])
-
-
-def _candidates(buckets: Lookup, items: DataFrame, min_similarity: float) -> DataFrame:
-    """The distinct pairs of sets that are worth verifying."""
-    sizes = buckets.rows.groupBy("bucket").count()
-    crowded = Lookup(sizes.where(F.col("count") > _CROWDED_BUCKET), ["bucket"])
-    pairs = _with_larger_sets(crowded.missing(buckets.rows), buckets, min_similarity)
-    if crowded.is_empty():
-        return pairs
-    crowd = Lookup(crowded.matching(buckets.rows).select("set").distinct(), ["set"])
-    # Pairs within the crowd are left to the rare items, also where they share a smaller bucket.
-    marked = pairs
-    for side in "ab":
-        marked = crowd.mark(marked.withColumn("set", F.col(f"set_{side}")), f"{side}_in_crowd")
-    outside_crowd = marked.where(~F.col("a_in_crowd") | ~F.col("b_in_crowd"))
-    within_crowd = _sharing_a_rare_item(checkpoint(crowd.matching(items)), min_similarity)
-    return outside_crowd.select(*pairs.columns).union(within_crowd)
+    return _owner_pairs(near.union(equal), owners, sets.rows.select("set", "n"))
 
 
 def _sharing_a_rare_item(items: DataFrame, min_similarity: float) -> DataFrame:
@@ -124,12 +90,31 @@ def _with_shared_items(candidates: DataFrame, items: DataFrame) -> DataFrame:
     return pairs.join(shared, "pair")
 
 
-def _owner_pairs(set_pairs: DataFrame, owners: DataFrame) -> DataFrame:
-    """Turn pairs of sets into the pairs of their owners, which are the rows of the result."""
-    pairs = set_pairs
+def _owner_pairs(set_pairs: DataFrame, owners: DataFrame, owner_counts: DataFrame) -> DataFrame:
+    """Turn pairs of sets into the pairs of their owners, which are the rows of the result.
+
+    Few owners can make very many pairs, which Spark cannot see from the size of its input. So the
+    owners of one set are dealt into blocks of bounded output, and each block meets all the others.
+    """
+    spark = owners.sparkSession
+    counts = Lookup(owner_counts, ["set"])
     for side in "ab":
-        named = owners.select("owner", "set").toDF(f"owner_{side}", f"set_{side}")
-        pairs = Lookup(pairs, [f"set_{side}"]).join(named)
+        counted = counts.join(set_pairs.withColumn("set", F.col(f"set_{side}")))
+        set_pairs = counted.withColumnRenamed("n", f"n_{side}").drop("set")
+    n_pairs, per_task = F.col("n_a") * F.col("n_b"), rows_per_task(owners)
+    n_blocks = F.least("n_a", F.ceil(_BLOCKS_PER_TASK * n_pairs / per_task))
+    by_first = Lookup(set_pairs.withColumn("n_blocks", n_blocks), ["set_a"], weight=n_pairs)
+    by_second = Lookup(by_first.rows.select("set_a", "set_b", "n_blocks"), ["set_b"])
+
+    firsts, seconds = (
+        lookup.join(owners.select("owner", "set").toDF(f"owner_{side}", f"set_{side}"))
+        for lookup, side in ((by_first, "a"), (by_second, "b"))
+    )
+    firsts = firsts.withColumn("block", F.pmod(F.xxhash64("owner_a"), "n_blocks"))
+    seconds = seconds.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    block = ["set_a", "set_b", "block"]
+    n_tasks = max(spark.sparkContext.defaultParallelism, by_first.total // per_task)
+    pairs = firsts.repartition(n_tasks, *block).join(seconds.repartition(n_tasks, *block), block)
     once = (F.col("set_a") != F.col("set_b")) | (F.col("owner_a") < F.col("owner_b"))
     return pairs.where(once).select(
         F.least("owner_a", "owner_b").alias("owner_a"),

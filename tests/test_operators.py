@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from portcullis.operators import graphs, similarity
 from portcullis.operators.intervals import least_in_force
-from portcullis.operators.lineage import shared_folder
+from portcullis.operators.lineage import checkpoint_measuring, shared_folder
 from portcullis.operators.lookups import Lookup, absent_from
 from portcullis.operators.ranking import ascending, first_in_order
 from portcullis.operators.sequences import SLICE, Sequences, as_of_join
@@ -191,10 +191,19 @@ def test_nearest_sources(spark, chance):
     for source in sources:
         for member, hops in distances_from(source, pairs).items():
             offers[member].append((hops, source))
-    found = graphs.nearest_sources(
-        literal_frame(spark, pairs, "member string, hub string"),
-        literal_frame(spark, [(source,) for source in sources], "member string"),
-    )
+    stored_sizes = []
+
+    def store_memberships(rows, measure):
+        stored, size = checkpoint_measuring(rows, measure)
+        stored_sizes.append(size)
+        return stored, size
+
+    with mock.patch.object(graphs, "checkpoint_measuring", store_memberships):
+        found = graphs.nearest_sources(
+            literal_frame(spark, pairs, "member string, hub string"),
+            literal_frame(spark, [(source,) for source in sources], "member string"),
+        )
+    assert stored_sizes[-1] < stored_sizes[0] / 10
     expected = Counter((member, *min(found_by)) for member, found_by in offers.items())
     assert counted(found.select("member", "hops", "source")) == expected
 
@@ -212,9 +221,7 @@ def test_spread_values(spark, either_size, chance):
     assert {row.hub: row.value for row in spread.collect()} == pytest.approx(hubs)
 
 
-@pytest.mark.parametrize("crowded_above", [64, 1])
-def test_similar_sets(spark, either_size, chance, monkeypatch, crowded_above):
-    monkeypatch.setattr(similarity, "_CROWDED_BUCKET", crowded_above)
+def test_similar_sets(spark, either_size, chance):
     bases = [chance.sample(range(60), 20) for _ in range(6)]
     sizes = [4, 15, 18, 20]
     sets = {f"s{n:02}": set(chance.choice(bases)[: chance.choice(sizes)]) for n in range(50)}
@@ -239,3 +246,11 @@ def test_sets_that_share_only_popular_items_are_not_compared_pair_by_pair(spark)
         found = similar_sets(holdings, 5, 0.8)
     assert counted(found) == {("s007", "subset", 37, 37 / 46): 1}
     assert verified.call_args.args[0].count() < len(sets)
+
+
+def test_the_pairs_of_many_equal_sets_come_from_many_tasks(spark):
+    holdings = spark.range(3000 * 10).selectExpr("string(id div 10) AS owner", "id % 10 AS item")
+    pairs = similar_sets(holdings, 10, 0.8).groupBy(F.spark_partition_id()).count()
+    per_task = [count for _, count in pairs.collect()]
+    assert sum(per_task) == 3000 * 2999 // 2
+    assert max(per_task) < sum(per_task) / 4
