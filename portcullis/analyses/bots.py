@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from portcullis.functions.aggregates import num_requests, total
 from portcullis.functions.conditions import allowed, filled
-from portcullis.functions.times import DAY_MS, bucket_number, event_date
+from portcullis.functions.times import as_date, date_number
 from portcullis.operators.lineage import checkpoint
 from portcullis.operators.lookups import Lookup
 from portcullis.operators.projections import select_once
@@ -20,7 +20,7 @@ def bot_day_over_day(log: DataFrame) -> DataFrame:
     A bot that falls silent gets one more row, with the status ``vanished``.
     """
     daily = checkpoint(
-        select_once(log, "bot_name", bucket_number("unixtime", DAY_MS).alias("date"))
+        select_once(log, "bot_name", date_number("unixtime").alias("date"))
         .where(filled("bot_name", "date"))
         .groupBy("bot_name", "date")
         .count()
@@ -37,7 +37,7 @@ def bot_day_over_day(log: DataFrame) -> DataFrame:
         .where((F.col("judged") > first_date) & (F.col("judged") <= last_date))
         .select(
             "bot_name",
-            event_date(F.col("judged") * DAY_MS).alias("event_date"),
+            as_date("judged").alias("event_date"),
             now,
             before,
             F.when(before == 0, "appeared")

@@ -9,7 +9,7 @@ from portcullis.analyses.scrapers import product_fetches
 from portcullis.functions.aggregates import total, total_if
 from portcullis.functions.conditions import allowed, endpoint_requests, filled, has_session
 from portcullis.functions.http import search_term
-from portcullis.functions.times import event_date
+from portcullis.functions.times import as_date, date_number
 from portcullis.operators.lookups import Lookup
 from portcullis.operators.sequences import SLICE, Sequences
 
@@ -38,7 +38,7 @@ def scraped_catalog_coverage(log: DataFrame, sessions: Lookup, articles: DataFra
 def product_rescrape_intervals(log: DataFrame, sessions: Lookup) -> DataFrame:
     """Per product, the UTC dates on which scrapers fetched it and the gaps between those."""
     visits = (
-        product_fetches(log, sessions, event_date("unixtime").alias("date"))
+        product_fetches(log, sessions, date_number("unixtime").alias("date"))
         .where(filled("product", "date"))
         .select("product", "date")
         .distinct()
@@ -46,12 +46,12 @@ def product_rescrape_intervals(log: DataFrame, sessions: Lookup) -> DataFrame:
     # A product's window holds one row per date, however often it was fetched.
     previous = F.lag("date").over(Window.partitionBy("product").orderBy("date"))
     return (
-        visits.withColumn("gap", F.date_diff("date", previous).cast("long"))
+        visits.withColumn("gap", F.col("date") - previous)
         .groupBy("product")
         .agg(
             F.count("*").alias("dates_scraped"),
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
+            as_date(F.min("date")).alias("first_date"),
+            as_date(F.max("date")).alias("last_date"),
             F.min("gap").alias("shortest_gap_days"),
             F.max("gap").alias("longest_gap_days"),
         )

@@ -18,17 +18,17 @@ def address_usage(log: DataFrame) -> DataFrame:
     """Each address's scraper requests and sessions, and its other ones.
 
     An address is ``safe_to_block`` if it has scraped, and all its sessions are scraper sessions on
-    some day.
+    some day. The same cookie on two sites names two sessions.
     """
     detection = detect_scrapers(log, "client_ip")
     sessions = (
         detection.activity.where(filled("client_ip"))
-        .groupBy("client_ip", "c_session")
+        .groupBy("client_ip", "site", "c_session")
         .agg(*scraped_share())
     )
     has_scraped = F.col("num_scraped") > 0
     return (
-        ever_flagged(detection.sessions)
+        ever_flagged(detection.sessions, "site")
         .mark(sessions, "ever_flagged")
         .groupBy("client_ip")
         .agg(
@@ -53,7 +53,7 @@ def deny_list_ranges(log: DataFrame, entries: DataFrame, widest: int = 24) -> Da
 
     A firewall's lists have a limited length, and proxies come in neighbourhoods. A range spares
     every other address in the log and every one on the allow list. It is no wider than a prefix of
-    ``widest`` bits, nor than its addresses need.
+    ``widest`` bits, nor than its addresses need. Pass the logs of all sites that share the list.
     """
     usage = address_usage(log).select("client_ip", "num_scraped", "safe_to_block")
     allow_listed = entries.where((F.col("list_name") == "allow") & F.isnull("removed_at"))
@@ -90,6 +90,7 @@ def deny_list_backtest(log: DataFrame, lifetimes: Sequence[int] = CANDIDATE_LIFE
 
     An address is listed once the report of a day on which it scraped is out, and stays listed for
     ``lifetime_days``. Longer lifetimes stop more scraper requests, and more ``other_stopped`` too.
+    Pass the logs of all sites that share the list.
     """
     daily = (
         detect_scrapers(log, "client_ip")

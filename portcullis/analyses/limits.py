@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portcullis import settings
+from portcullis.analyses.rates import with_bucket, with_time_window
 from portcullis.functions.addresses import subnet
 from portcullis.functions.aggregates import num_requests, total
 from portcullis.functions.conditions import (
@@ -16,7 +17,14 @@ from portcullis.functions.conditions import (
     filled,
     unlisted_traffic,
 )
-from portcullis.functions.times import HOUR_MS, bucket_number, event_date, time_bucket
+from portcullis.functions.times import (
+    HOUR_MS,
+    as_date,
+    bucket_number,
+    bucket_start,
+    date_number,
+    first_millisecond,
+)
 from portcullis.operators.lookups import Lookup
 from portcullis.operators.sequences import as_of_join
 
@@ -31,8 +39,8 @@ def metered_requests(log: DataFrame) -> DataFrame:
 
 def address_rates(log: DataFrame, by: Sequence[str] = (), also: Sequence[Column] = ()) -> DataFrame:
     """Metered requests per address, five-minute bucket and ``by``, with the aggregates ``also``."""
-    window = time_bucket("unixtime").alias("time_window")
-    return metered_requests(log).groupBy(*by, "client_ip", window).agg(num_requests(), *also)
+    requests = with_bucket(metered_requests(log))
+    return requests.groupBy(*by, "client_ip", "bucket").agg(num_requests(), *also)
 
 
 def rate_threshold_sweep(log: DataFrame, limits: Sequence[int] = CANDIDATE_LIMITS) -> DataFrame:
@@ -90,7 +98,7 @@ def sliding_peak_rates(log: DataFrame, min_rate: int = settings.FAST_ADDRESS_RAT
     own, with at most two rows per millisecond.
     """
     requests = metered_requests(log).select(
-        "client_ip", "unixtime", event_date("unixtime").alias("event_date")
+        "client_ip", "unixtime", date_number("unixtime").alias("event_date")
     )
     moments = (
         _dates_with_bursts(log, min_rate)
@@ -100,7 +108,7 @@ def sliding_peak_rates(log: DataFrame, min_rate: int = settings.FAST_ADDRESS_RAT
     )
     arrival = F.struct("unixtime", "change")
     expiry = F.struct(
-        (F.col("unixtime") + settings.RATE_WINDOW_MS).alias("unixtime"),
+        F.try_add("unixtime", F.lit(settings.RATE_WINDOW_MS)).alias("unixtime"),
         (-F.col("change")).alias("change"),
     )
     bucket = Window.partitionBy("client_ip", "bucket").orderBy("unixtime")
@@ -116,20 +124,21 @@ def sliding_peak_rates(log: DataFrame, min_rate: int = settings.FAST_ADDRESS_RAT
             }
         )
         .where(F.col("change") > 0)
-        .groupBy("client_ip", event_date("unixtime").alias("event_date"))
+        .groupBy("client_ip", date_number("unixtime").alias("event_date"))
         .agg(
             F.max("rate").alias("peak_rate"),
             F.min_by("unixtime", F.struct(-F.col("rate"), "unixtime")).alias("peak_unixtime"),
             F.max("bucket_rate").alias("bucket_peak"),
         )
         .where(F.col("peak_rate") > min_rate)
+        .withColumn("event_date", as_date("event_date"))
     )
 
 
 def _dates_with_bursts(log: DataFrame, min_rate: int) -> Lookup:
     """Five minutes overlap two fixed buckets, so one of them holds over half of any burst."""
-    start, width = F.unix_millis("time_window"), settings.RATE_WINDOW_MS
-    nearby = F.array(*(event_date(start + offset) for offset in (-width, width)))
+    per_day = 24 * HOUR_MS // settings.RATE_WINDOW_MS
+    nearby = F.array(*(bucket_number(F.col("bucket") + offset, per_day) for offset in (-1, 1)))
     dates = (
         address_rates(log)
         .where(2 * F.col("num_requests") > min_rate)
@@ -143,8 +152,9 @@ def rate_limit_leakage(
     log: DataFrame, rule_versions: DataFrame, rule: str = settings.RATE_LIMIT_RULE
 ) -> DataFrame:
     """The buckets above the limit then in force: what got through, and how long blocking took."""
+    first_bucket = bucket_number(first_millisecond("valid_from") - 1) + 1
     limits = rule_versions.where(F.col("rule_id") == rule).select(
-        "rule_id", F.col("valid_from").alias("time_window"), "version_id", "rate_limit"
+        "rule_id", first_bucket.alias("bucket"), "valid_from", "version_id", "rate_limit"
     )
     reaction = F.min(F.when(blocked(), F.col("unixtime"))) - F.min("unixtime")
     measures = [
@@ -159,11 +169,11 @@ def rate_limit_leakage(
     )
     limit = F.col("latest.rate_limit")
     return (
-        as_of_join(bursts, limits, ["rule_id"], "time_window", ["client_ip"])
+        as_of_join(bursts, limits, ["rule_id"], "bucket", ["client_ip"])
         .where(F.col("num_requests") > limit)
         .select(
             "client_ip",
-            "time_window",
+            bucket_start("bucket").alias("time_window"),
             limit.alias("rate_limit"),
             "num_requests",
             "num_blocked",
@@ -177,20 +187,20 @@ def repeat_offenders(log: DataFrame, min_dates: int = 2) -> DataFrame:
     """The addresses that the rate limit blocked on several UTC dates, with their longest streak."""
     daily = (
         log.where(blocked_by() & filled("client_ip", "unixtime"))
-        .groupBy("client_ip", event_date("unixtime").alias("date"))
+        .groupBy("client_ip", date_number("unixtime").alias("date"))
         .agg(F.count("*").alias("num_blocked"))
     )
     # Along a streak the date and its position grow together, so their difference names the streak.
     position = F.row_number().over(Window.partitionBy("client_ip").orderBy("date"))
     return (
-        daily.withColumn("streak", F.date_sub("date", position))
+        daily.withColumn("streak", F.col("date") - position)
         .withColumn("length", F.count("*").over(Window.partitionBy("client_ip", "streak")))
         .groupBy("client_ip")
         .agg(
             total("num_blocked"),
             F.count("*").alias("dates_blocked"),
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
+            as_date(F.min("date")).alias("first_date"),
+            as_date(F.max("date")).alias("last_date"),
             F.max("length").alias("longest_streak"),
         )
         .where(F.col("dates_blocked") >= min_dates)
@@ -199,9 +209,9 @@ def repeat_offenders(log: DataFrame, min_dates: int = 2) -> DataFrame:
 
 def subnet_bursts(log: DataFrame, min_rate: int = settings.FAST_ADDRESS_RATE) -> DataFrame:
     """The buckets in which a /24 subnet exceeds the rate, ``spread_out`` if no one address does."""
-    return (
+    return with_time_window(
         address_rates(log)
-        .groupBy(subnet(F.col("client_ip")).alias("subnet"), "time_window")
+        .groupBy(subnet(F.col("client_ip")).alias("subnet"), "bucket")
         .agg(
             total("num_requests"),
             F.count("*").alias("addresses"),
@@ -222,11 +232,13 @@ def login_attacks(
     """
     sends_form = endpoint_requests(login_page) & (F.col("method") == "POST")
     attempts = log.where(sends_form & filled("client_ip", "unixtime"))
-    hour_start = time_bucket("unixtime", HOUR_MS).alias("hour_start")
+    hour = bucket_number("unixtime", HOUR_MS).alias("hour")
     return (
-        attempts.groupBy("site", "client_ip", hour_start, bucket_number("unixtime"))
+        attempts.groupBy("site", "client_ip", hour, bucket_number("unixtime"))
         .agg(F.count("*").alias("num_attempts"), F.count_if(allowed()).alias("num_allowed"))
-        .groupBy("site", "client_ip", "hour_start")
+        .groupBy("site", "client_ip", "hour")
         .agg(total("num_attempts"), total("num_allowed"), F.max("num_attempts").alias("peak_rate"))
         .where(F.col("num_attempts") > min_attempts)
+        .withColumn("hour", bucket_start("hour", HOUR_MS))
+        .withColumnRenamed("hour", "hour_start")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from portcullis import settings
 from portcullis.functions.aggregates import num_requests
 from portcullis.functions.conditions import blocked_by, declared_bots, unlisted_traffic
-from portcullis.functions.times import time_bucket
+from portcullis.functions.times import bucket_number, bucket_start
 from portcullis.operators.ranking import top_by_requests
 from portcullis.sources.scopes import SCOPE
 
@@ -20,44 +20,59 @@ AGENT_IDENTITY = ("bot_name", "bot_category", "user_agent")
 
 @dataclass(frozen=True)
 class Ranking:
-    """Which requests to count, by which keys, and the count that a row must exceed."""
+    """Which requests to count, by which keys, and the count that a row must exceed.
+
+    If the condition admits only requests of certain ``rules``, naming them lets a scan skip others.
+    """
 
     condition: Column
     keys: tuple[str, ...]
     min_requests: int = 0
+    rules: Sequence[str] | None = None
 
 
 def block_ranking(
     identity: Sequence[str], rules: Sequence[str] = (settings.RATE_LIMIT_RULE,)
 ) -> Ranking:
     """The requests that the rules blocked, per identity and rule."""
-    return Ranking(blocked_by(rules), (*identity, "terminating_rule"))
+    return Ranking(blocked_by(rules), (*identity, "terminating_rule"), rules=rules)
 
 
-def burst_ranking(identity: Sequence[str], condition: Column, min_rate: int) -> Ranking:
+def burst_ranking(
+    identity: Sequence[str], condition: Column, min_rate: int, rules: Sequence[str] | None = None
+) -> Ranking:
     """The five-minute buckets in which an identity sent more than ``min_rate`` such requests."""
-    return Ranking(condition, (*identity, "time_window"), min_rate)
+    return Ranking(condition, (*identity, "bucket"), min_rate, rules)
 
 
 def fast_address_ranking(min_rate: int = settings.FAST_ADDRESS_RATE) -> Ranking:
     """The bursts of addresses that are on no allow or deny list."""
-    return burst_ranking(ADDRESS_IDENTITY, unlisted_traffic(), min_rate)
+    return burst_ranking(ADDRESS_IDENTITY, unlisted_traffic(), min_rate, settings.UNLISTED_RULES)
 
 
 def fast_bot_ranking(min_rate: int = settings.FAST_BOT_RATE) -> Ranking:
     """The bursts of self-declared bots that are on no allow or deny list."""
-    return burst_ranking(AGENT_IDENTITY, unlisted_traffic() & declared_bots(), min_rate)
+    condition = unlisted_traffic() & declared_bots()
+    return burst_ranking(AGENT_IDENTITY, condition, min_rate, settings.UNLISTED_RULES)
+
+
+def with_bucket(log: DataFrame) -> DataFrame:
+    """Add the number of the five-minute bucket. Requests without a time share a null bucket."""
+    return log.withColumn("bucket", bucket_number("unixtime"))
 
 
-def with_time_window(log: DataFrame) -> DataFrame:
-    """Add the start of the five-minute bucket. Requests without a time share a null bucket."""
-    return log.withColumn("time_window", time_bucket("unixtime"))
+def with_time_window(counts: DataFrame) -> DataFrame:
+    """Put each bucket's start in the place of its number, if the counts go by bucket."""
+    if "bucket" not in counts.columns:
+        return counts
+    starts = counts.withColumn("bucket", bucket_start("bucket"))
+    return starts.withColumnRenamed("bucket", "time_window")
 
 
 def request_counts(log: DataFrame, ranking: Ranking) -> DataFrame:
     """All rows that qualify for a ranking, per site and day. Null keys form groups of their own."""
     return (
-        with_time_window(log)
+        with_bucket(log)
         .where(ranking.condition)
         .groupBy(*SCOPE, *ranking.keys)
         .agg(num_requests())
@@ -67,7 +82,8 @@ def request_counts(log: DataFrame, ranking: Ranking) -> DataFrame:
 
 def rank(log: DataFrame, ranking: Ranking, limit: int = settings.RANKING_LIMIT) -> DataFrame:
     """A ranking's largest counts per site and day. Ties go by its keys."""
-    return top_by_requests(request_counts(log, ranking), SCOPE, ranking.keys, limit)
+    counts = request_counts(log, ranking)
+    return with_time_window(top_by_requests(counts, SCOPE, ranking.keys, limit))
 
 
 def rank_together(
@@ -92,8 +108,11 @@ def rank_together(
         )
         for name, ranking in rankings.items()
     )
+    if all(ranking.rules is not None for ranking in rankings.values()):
+        rules = {rule for ranking in rankings.values() for rule in ranking.rules}
+        log = log.where(F.col("terminating_rule").isin(sorted(rules)))
     counts = (
-        with_time_window(log)
+        with_bucket(log)
         .select(*SCOPE, F.array(*entries).alias("entries"))
         .select(*SCOPE, F.inline_outer("entries"))
         .where(F.col("result").isNotNull())
@@ -102,7 +121,7 @@ def rank_together(
         .where(F.col("num_requests") > F.col("min_requests"))
         .drop("min_requests")
     )
-    return top_by_requests(counts, (*SCOPE, "result"), keys, limit)
+    return with_time_window(top_by_requests(counts, (*SCOPE, "result"), keys, limit))
 
 
 def blocked_requests(

@@ -25,20 +25,11 @@ def rule_version_hits(log: DataFrame, rule_versions: DataFrame) -> DataFrame:
     Unused versions have a row too. Requests of a rule that had no version then share a row whose
     ``version_id`` is null.
     """
-    succession = Window.partitionBy("rule_id").orderBy("valid_from", "version_id")
-    start = first_millisecond("valid_from")
-    periods = rule_versions.select(
-        "rule_id",
-        "version_id",
-        "rule_action",
-        start.alias("start_unixtime"),
-        F.lead(start, default=FOREVER_MS).over(succession).alias("end_unixtime"),
-    )
     requests = _decided_requests(log, "action")
     time = F.col("unixtime")
     in_force = (time >= F.col("start_unixtime")) & (time < F.col("end_unixtime"))
     return (
-        Lookup(periods, ["rule_id"])
+        Lookup(_version_periods(rule_versions), ["rule_id"])
         .join(requests, "left", in_force)
         .unionByName(rule_versions.select("rule_id", "version_id"), allowMissingColumns=True)
         .groupBy("rule_id", "version_id")
@@ -55,23 +46,30 @@ def rule_change_impact(
 ) -> DataFrame:
     """What each version's rule decided in the ``span_ms`` before and after the version began.
 
-    ``new_addresses`` met the rule only afterwards, and ``lost_addresses`` only before. A version
-    whose rule decided nothing in either span has no row.
+    Both spans stop at the neighbouring versions, so that they compare this version with the one
+    before; ``ms_before`` and ``ms_after`` are their lengths. ``new_addresses`` met the rule only
+    afterwards, and ``lost_addresses`` only before. A version has no row if it was replaced at the
+    instant it began, or if its rule decided nothing in either span.
     """
-    began, time, address = F.col("began"), F.col("unixtime"), F.col("client_ip")
-    changes = rule_versions.select(
-        "rule_id", "version_id", first_millisecond("valid_from").alias("began")
-    )
-    nearby = (time >= began - span_ms) & (time < began + span_ms)
+    began, time, address = F.col("start_unixtime"), F.col("unixtime"), F.col("client_ip")
+    previous = F.lag(began).over(Window.partitionBy("rule_id").orderBy(began))
+    changes = (
+        _version_periods(rule_versions)
+        .where(began < F.col("end_unixtime"))
+        .withColumn("ms_before", F.least(began - previous, F.lit(span_ms)))
+        .withColumn("ms_after", F.least("end_unixtime", began + span_ms) - began)
+    )
+    nearby = (time >= began - F.col("ms_before")) & (time < began + F.col("ms_after"))
+    version = ("rule_id", "version_id", "ms_before", "ms_after")
     return (
         Lookup(changes, ["rule_id"])
         .join(_decided_requests(log, "client_ip"), "inner", nearby)
-        .groupBy("rule_id", "version_id", "client_ip")
+        .groupBy(*version, "client_ip")
         .agg(
             F.count_if(time < began).alias("requests_before"),
             F.count_if(time >= began).alias("requests_after"),
         )
-        .groupBy("rule_id", "version_id")
+        .groupBy(*version)
         .agg(
             total("requests_before"),
             total("requests_after"),
@@ -81,6 +79,19 @@ def rule_change_impact(
     )
 
 
+def _version_periods(rule_versions: DataFrame) -> DataFrame:
+    """Each version with the half-open, possibly empty span of request times in which it held."""
+    succession = Window.partitionBy("rule_id").orderBy("valid_from", "version_id")
+    start = first_millisecond("valid_from")
+    return rule_versions.select(
+        "rule_id",
+        "version_id",
+        "rule_action",
+        start.alias("start_unixtime"),
+        F.lead(start, default=FOREVER_MS).over(succession).alias("end_unixtime"),
+    )
+
+
 def _decided_requests(log: DataFrame, *columns: str) -> DataFrame:
     decided = log.where(filled("terminating_rule", "unixtime"))
     return decided.select(F.col("terminating_rule").alias("rule_id"), "unixtime", *columns)
@@ -196,15 +207,15 @@ def captcha_outcomes(log: DataFrame, patience_ms: int = settings.RATE_WINDOW_MS)
         requests.where(allowed()).select(*client, "unixtime", bucket.alias("bucket"))
     )
     # With time reversed, the next later answer is the latest one so far.
-    time = F.col("unixtime")
+    time, countdown = F.col("unixtime"), F.bitwise_not("unixtime")
     paired = as_of_join(
-        challenges.withColumn("countdown", -time - 1),
-        answers.select(*client, (-time).alias("countdown"), time.alias("answered")).distinct(),
+        challenges.withColumn("countdown", F.try_subtract(countdown, F.lit(1))),
+        answers.select(*client, countdown.alias("countdown"), time.alias("answered")).distinct(),
         client,
         "countdown",
         ["request_id", "day"],
     )
-    wait = F.col("latest.answered") - time
+    wait = F.try_subtract("latest.answered", time)
     passed = F.coalesce(wait <= patience_ms, F.lit(False))
     return paired.select(
         *challenges.columns, passed.alias("passed"), F.when(passed, wait).alias("wait_ms")

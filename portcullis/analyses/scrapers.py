@@ -33,6 +33,9 @@ from portcullis.sources.scopes import SCOPE
 SESSION_DAY = (*SCOPE, "c_session")
 AGENT_DAY = (*SCOPE, "user_agent")
 
+# All that detection reads of a request.
+DETECTION_FIELDS = (*SESSION_DAY, "user_agent", "terminating_rule", "signal_nobrowser", "unixtime")
+
 
 @dataclass(frozen=True)
 class Detection:
@@ -109,9 +112,10 @@ def tag_scraper_traffic(rows: DataFrame, sessions: Lookup) -> DataFrame:
     return sessions.mark(rows, "scraper")
 
 
-def ever_flagged(sessions: Lookup) -> Lookup:
-    """The sessions that are scraper sessions on at least one day."""
-    return Lookup(sessions.rows.select("c_session").distinct(), ["c_session"])
+def ever_flagged(sessions: Lookup, *by: str) -> Lookup:
+    """The sessions that are scraper sessions on at least one day, told apart by ``by`` as well."""
+    keys = [*by, "c_session"]
+    return Lookup(sessions.rows.select(*keys).distinct(), keys)
 
 
 def heavy_scraper_agents(
@@ -138,25 +142,37 @@ def heavy_agent_traffic(requests: DataFrame, agents: Lookup) -> DataFrame:
 
 def product_fetches(log: DataFrame, sessions: Lookup, *columns: Column | str) -> DataFrame:
     """The scraper requests for the product page, with the ``product`` that each asks for."""
-    product = search_term(F.col("params")).alias("product")
-    return scraper_traffic(log.where(endpoint_requests()), sessions, product, *columns)
+    return scraper_traffic(log.where(endpoint_requests()), sessions, fetched_product(), *columns)
+
+
+def fetched_product() -> Column:
+    """The ``product`` that a request for the product page asks for; null for other pages."""
+    return F.when(endpoint_requests(), search_term(F.col("params"))).alias("product")
+
+
+def scraper_hits(log: DataFrame, sessions: Lookup, *by: Column | str) -> DataFrame:
+    """The scraper requests and their time span per site, day, session, agent and ``by``."""
+    requests = scraper_traffic(log, sessions, "user_agent", *by, "unixtime")
+    keys = requests.drop("unixtime").columns
+    return requests.groupBy(*keys).agg(num_requests(), *span_bounds("unixtime", "unixtime"))
 
 
 def scraped_urls(
     log: DataFrame, sessions: Lookup, limit: int = settings.SCRAPED_URL_LIMIT
 ) -> DataFrame:
     """A profile of the canonical URLs that scrapers hit most, per site and day."""
-    profiles = (
-        scraper_traffic(log, sessions, "uri_c", "uri", "user_agent", "unixtime")
-        .groupBy(*SCOPE, "uri_c")
-        .agg(
-            num_requests(),
-            F.array("day").alias("days"),
-            distinct_count("user_agent").alias("user_agents"),
-            distinct_count("uri").alias("full_uris"),
-            F.count_distinct("c_session").alias("sessions"),
-            *active_hours(),
-        )
+    return url_profiles(scraper_hits(log, sessions, "uri_c", "uri"), limit)
+
+
+def url_profiles(hits: DataFrame, limit: int = settings.SCRAPED_URL_LIMIT) -> DataFrame:
+    """The result of ``scraped_urls``, from ``scraper_hits`` by ``uri_c`` and ``uri``."""
+    profiles = hits.groupBy(*SCOPE, "uri_c").agg(
+        total("num_requests"),
+        F.array("day").alias("days"),
+        distinct_count("user_agent").alias("user_agents"),
+        distinct_count("uri").alias("full_uris"),
+        F.count_distinct("c_session").alias("sessions"),
+        *active_hours(),
     )
     return top_by_requests(profiles, SCOPE, ["uri_c"], limit)
 
@@ -167,7 +183,14 @@ def scraper_user_agents(
     limit: int = settings.RANKING_LIMIT,
 ) -> DataFrame:
     """For each heavy agent, its scraper requests and the others (``diff``) a block would hit."""
-    agents = (
+    return busiest_agents(heavy_agent_profiles(activity, min_requests), limit)
+
+
+def heavy_agent_profiles(
+    activity: DataFrame, min_requests: int = settings.HEAVY_AGENT_REQUESTS
+) -> DataFrame:
+    """The rows of ``scraper_user_agents`` for every heavy agent but the missing one."""
+    return (
         activity.where(F.col("user_agent").isNotNull())
         .groupBy(*AGENT_DAY)
         .agg(*scraped_share(), activity_span().alias("window_in_hours"))
@@ -175,15 +198,25 @@ def scraper_user_agents(
         .withColumn("diff", F.col("num_requests") - F.col("num_scraped"))
         .select(*AGENT_DAY, "num_requests", "num_scraped", "diff", "window_in_hours")
     )
-    return top_by_requests(agents, SCOPE, ["user_agent"], limit)
+
+
+def busiest_agents(profiles: DataFrame, limit: int = settings.RANKING_LIMIT) -> DataFrame:
+    """The agents' profiles with the most requests, per site and day."""
+    return top_by_requests(profiles, SCOPE, ["user_agent"], limit)
 
 
 def scraped_products(
     log: DataFrame, sessions: Lookup, agents: Lookup, limit: int = settings.SCRAPED_PRODUCT_LIMIT
 ) -> DataFrame:
     """The distinct products that heavy agents fetched in scraper sessions, per site and day."""
-    fetches = heavy_agent_traffic(product_fetches(log, sessions, "user_agent"), agents)
-    products = fetches.select(*SCOPE, "product").distinct()
+    return heavy_agent_products(product_fetches(log, sessions, "user_agent"), agents, limit)
+
+
+def heavy_agent_products(
+    fetches: DataFrame, agents: Lookup, limit: int = settings.SCRAPED_PRODUCT_LIMIT
+) -> DataFrame:
+    """The result of ``scraped_products``, from scraper requests with agent and ``product``."""
+    products = heavy_agent_traffic(fetches, agents).select(*SCOPE, "product").distinct()
     return first_in_order(products, SCOPE, ascending(["product"]), limit)
 
 

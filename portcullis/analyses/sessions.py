@@ -1,6 +1,6 @@
 """How sessions and cookieless clients behave."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portcullis import settings
@@ -171,38 +171,32 @@ def forged_referers(log: DataFrame, origin: str = settings.SHOP_ORIGIN) -> DataF
 def client_visits(log: DataFrame, gap_ms: int = 30 * MINUTE_MS) -> DataFrame:
     """Each address and agent's traffic, cut into visits by silences longer than ``gap_ms``.
 
-    A session is new to a visit if the bucket in which it was last seen lies before the visit.
-    That lets sessions be counted off before the window, however many a client goes through.
+    A client's window holds one row per time bucket. Its sessions, of which it may go through any
+    number, are then given their visits by a join and counted by aggregation.
     """
-    client = ["client_ip", "user_agent"]
-    sightings = (
+    # The hash makes the agent a key that a join can match even where it is null.
+    client = ["client_ip", "agent_hash"]
+    bucket = bucket_number("unixtime", gap_ms).alias("bucket")
+    sightings = checkpoint(
         log.where(filled("client_ip", "unixtime"))
-        .groupBy(*client, "c_session", bucket_number("unixtime", gap_ms).alias("bucket"))
+        .groupBy("client_ip", "user_agent", "c_session", bucket)
         .agg(
             *span_bounds("unixtime", "unixtime"),
             num_requests(),
             F.min(F.struct(*REQUEST_ORDER, "day", "uri_c")).alias("entry"),
         )
+        .withColumn("agent_hash", F.coalesce(F.unhex(F.sha2("user_agent", 224)), F.lit(b"")))
     )
-    last_seen = F.lag("bucket").over(Window.partitionBy(*client, "c_session").orderBy("bucket"))
-    spans = (
-        sightings.withColumn("last_seen", last_seen)
-        .groupBy(*client, "bucket", "last_seen")
-        .agg(
-            *span_bounds(),
-            total("num_requests"),
-            F.count_if(has_session()).alias("sessions"),
-            F.min("entry").alias("entry"),
-        )
-    )
-    is_new = F.isnull("last_seen") | (F.col("last_seen") < bucket_number("episode_start", gap_ms))
+    spans = sightings.groupBy(*client, "bucket").agg(*span_bounds())
+    visits = with_episode_start(spans, client, gap_ms).select(*client, "bucket", "episode_start")
     return (
-        with_episode_start(spans, client, gap_ms)
-        .groupBy(*client, "episode_start")
+        Lookup(visits, [*client, "bucket"])
+        .join(sightings)
+        .groupBy("client_ip", "user_agent", "episode_start")
         .agg(
             *span_bounds(),
             total("num_requests"),
-            total_if(is_new, "sessions").alias("sessions"),
+            F.count_distinct(F.when(has_session(), F.col("c_session"))).alias("sessions"),
             F.min("entry")["uri_c"].alias("entry_uri"),
         )
         .drop("episode_start")

@@ -13,9 +13,9 @@ from portcullis.functions.times import (
     DAY_MS,
     HOUR_MS,
     bucket_number,
+    bucket_start,
+    date_number,
     hour_of_day,
-    on_calendar,
-    time_bucket,
 )
 from portcullis.operators.lineage import checkpoint, checkpoint_measuring
 
@@ -45,13 +45,13 @@ def traffic_timeline(log: DataFrame, sites: Sequence[str] = settings.SITES) -> D
     width = settings.RATE_WINDOW_MS
     per_day, per_hour = DAY_MS // width, HOUR_MS // width
     counts = checkpoint(
-        log.where(on_calendar("unixtime"))
+        log.where(filled("unixtime"))
         .groupBy("site", bucket_number("unixtime").alias("bucket"))
         .agg(num_requests(), F.count_if(blocked()).alias("num_blocked"))
     )
     midnight = F.col("midnight")
     grid = (
-        counts.select((F.floor(F.col("bucket") / per_day) * per_day).alias("midnight"))
+        counts.select((bucket_number("bucket", per_day) * per_day).alias("midnight"))
         .distinct()
         .select(F.explode(F.sequence(midnight, midnight + per_day - 1)).alias("bucket"))
         .withColumn("site", F.explode(F.lit(list(sites))))
@@ -63,7 +63,7 @@ def traffic_timeline(log: DataFrame, sites: Sequence[str] = settings.SITES) -> D
         .fillna(0, ["num_requests", "num_blocked"])
         .select(
             "site",
-            time_bucket(F.col("bucket") * width).alias("time_window"),
+            bucket_start("bucket").alias("time_window"),
             "num_requests",
             "num_blocked",
             (F.sum("num_requests").over(last_hour) / per_hour).alias("trailing_mean"),
@@ -79,10 +79,10 @@ def country_traffic_spikes(log: DataFrame, min_requests: int = 50, factor: int =
     """
     week = 7
     hourly, first_date = checkpoint_measuring(
-        log.where(on_calendar("unixtime"))
+        log.where(filled("unixtime"))
         .groupBy(
             "country",
-            bucket_number("unixtime", DAY_MS).alias("date"),
+            date_number("unixtime").alias("date"),
             hour_of_day("unixtime").alias("hour"),
         )
         .agg(num_requests()),
@@ -91,7 +91,7 @@ def country_traffic_spikes(log: DataFrame, min_requests: int = 50, factor: int =
     week_before = Window.partitionBy("country", "hour").orderBy("date").rangeBetween(-week, -1)
     # Silent hours have no row. Counted from the top, they are the zeros past the end of the list.
     descending = F.sort_array(F.collect_list("num_requests").over(week_before), asc=False)
-    hour_start = time_bucket(F.col("date") * DAY_MS + F.col("hour") * HOUR_MS, HOUR_MS)
+    hour_start = bucket_start(F.col("date") * 24 + F.col("hour"), HOUR_MS)
     return (
         hourly.withColumn("baseline", F.zeroifnull(F.get(descending, week // 2)))
         .where(F.col("date") - week >= F.lit(first_date))
@@ -107,14 +107,16 @@ def hourly_traffic_mix(log: DataFrame) -> DataFrame:
         .when(F.col("signal_nobrowser"), "declared_bot")
         .otherwise("other")
     )
-    hour_start = time_bucket("unixtime", HOUR_MS).alias("hour_start")
-    activity = detect_scrapers(log, hour_start, by_label.alias("by_label"), "action").activity
+    hour = bucket_number("unixtime", HOUR_MS).alias("hour")
+    activity = detect_scrapers(log, hour, by_label.alias("by_label"), "action").activity
     traffic_class = F.when(F.col("scraper"), "scraper").otherwise(F.col("by_label"))
-    whole_hour = F.sum("num_requests").over(Window.partitionBy("hour_start"))
+    whole_hour = F.sum("num_requests").over(Window.partitionBy("hour"))
     return (
-        activity.groupBy("hour_start", traffic_class.alias("traffic_class"))
+        activity.groupBy("hour", traffic_class.alias("traffic_class"))
         .agg(total("num_requests"), total_if(blocked()).alias("num_blocked"))
         .withColumn("share", F.col("num_requests") / whole_hour)
+        .withColumn("hour", bucket_start("hour", HOUR_MS))
+        .withColumnRenamed("hour", "hour_start")
     )
 
 

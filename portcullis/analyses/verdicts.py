@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portcullis.analyses.scrapers import detect_scrapers, scraper_sessions
+from portcullis.analyses.enrichment import session_requests
+from portcullis.analyses.scrapers import AGENT_DAY, SESSION_DAY, detect_scrapers
 from portcullis.functions.aggregates import total, total_if
-from portcullis.functions.conditions import filled, has_session
+from portcullis.functions.conditions import filled, has_session, poses_as_browser
 from portcullis.operators.ranking import first_in_order
 
 CANDIDATE_AGENT_THRESHOLDS = (1, 2, 3, 5, 9, 15, 25)
@@ -49,13 +50,17 @@ def review_sample(log: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
 def agent_threshold_sweep(
     log: DataFrame, verdicts: DataFrame, thresholds: Sequence[int] = CANDIDATE_AGENT_THRESHOLDS
 ) -> DataFrame:
-    """For each threshold of daily agents, the browser-like sessions that it flags on some day.
+    """For each threshold of daily agents, the sessions that it flags on some day.
 
-    Of those with a verdict, a program is ``caught`` or ``missed``, and a flagged person is one of
-    the ``false_alarms``. Precision and recall describe the judged sessions only.
+    Of all the log's sessions with a verdict, a program is ``caught`` or ``missed``, and a flagged
+    person is one of the ``false_alarms``. A program that never poses as a browser is missed at
+    every threshold. Precision and recall describe the judged sessions only.
     """
     peaks = (
-        scraper_sessions(log, min_agents=0)
+        session_requests(log, *AGENT_DAY, poses_as_browser().alias("as_browser"))
+        .distinct()
+        .groupBy(*SESSION_DAY)
+        .agg(F.count_if("as_browser").alias("user_agents"))
         .groupBy("c_session")
         .agg(F.max("user_agents").alias("peak"))
         .join(latest_verdicts(verdicts), "c_session", "left")

@@ -7,8 +7,10 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from portcullis import settings
-from portcullis.plans.backfill import backfill_report
+from portcullis.plans.backfill import backfill_report, rebuild_range
 from portcullis.plans.dispatch import REPORT_NAMES, load_report
 from portcullis.plans.ingestion import ingest_lines
 from portcullis.plans.reports import RATE_LIMIT_RESULTS, bot_peak_trend
@@ -49,9 +51,16 @@ def _load(options: argparse.Namespace) -> None:
 
 
 def _backfill(options: argparse.Namespace) -> None:
-    outcomes = backfill_report(
-        build_session(), _sources(options), options.out_dir, options.first, options.last
-    )
+    arguments = (_sources(options), options.out_dir, options.first, options.last, options.force)
+    _print_outcomes(backfill_report(build_session(), *arguments))
+
+
+def _rebuild(options: argparse.Namespace) -> None:
+    arguments = (_sources(options), options.out_dir, options.first, options.last)
+    _print_outcomes(rebuild_range(build_session(), *arguments))
+
+
+def _print_outcomes(outcomes: DataFrame) -> None:
     for outcome, count in sorted(outcomes.groupBy("outcome").count().collect()):
         print(f"{outcome}: {count} results")
 
@@ -76,9 +85,13 @@ def _ingest(options: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    job, spark = jobs_by_name()[options.job], build_session()
-    stores = "out_dir" in inspect.signature(job).parameters
-    rows = job(spark, options.data_dir, options.out_dir) if stores else job(spark, options.data_dir)
+    job = jobs_by_name()[options.job]
+    accepted = inspect.signature(job).parameters
+    if options.force and "force" not in accepted:
+        raise ValueError(f"{options.job} does not take --force")
+    given = {name: getattr(options, name) for name in ("out_dir", "force") if name in accepted}
+    spark = build_session()
+    rows = job(spark, options.data_dir, **given)
     if options.preview_only:
         rows.show(_PREVIEW_ROWS)
         return
@@ -113,23 +126,36 @@ def _parser() -> argparse.ArgumentParser:
         help=f"one site's log; the format is one of {', '.join(LOG_FORMATS)}",
     )
 
+    force = argparse.ArgumentParser(add_help=False)
+    force.add_argument("--force", action="store_true", help="recompute finished results")
+
+    days = argparse.ArgumentParser(add_help=False)
+    days.add_argument("first", type=dt.date.fromisoformat)
+    days.add_argument("last", type=dt.date.fromisoformat)
+
     parser = argparse.ArgumentParser(prog="portcullis", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    load = commands.add_parser("load", parents=[logs, output], help="store one day's report")
+    load = commands.add_parser("load", parents=[logs, output, force], help="store one day's report")
     load.add_argument("report", choices=REPORT_NAMES)
     load.add_argument("--site", help=f"default: {settings.DEFAULT_SITE}")
     load.add_argument("--day", help="yyyy-MM-dd; default: yesterday in UTC")
-    load.add_argument("--force", action="store_true", help="recompute finished results")
     load.set_defaults(command=_load)
 
     backfill = commands.add_parser(
-        "backfill", parents=[logs, output], help="store the missing rate-limit results of many days"
+        "backfill",
+        parents=[days, logs, output, force],
+        help="store the missing rate-limit results of many days",
     )
-    backfill.add_argument("first", type=dt.date.fromisoformat)
-    backfill.add_argument("last", type=dt.date.fromisoformat)
     backfill.set_defaults(command=_backfill)
 
+    rebuild = commands.add_parser(
+        "rebuild",
+        parents=[days, logs, output],
+        help="redo the enriched log and both reports of many days",
+    )
+    rebuild.set_defaults(command=_rebuild)
+
     trend = commands.add_parser("trend", parents=[output], help="chart the fastest bot's peaks")
     trend.add_argument("--site", default=settings.DEFAULT_SITE, type=str.upper)
     trend.set_defaults(command=_trend)
@@ -143,7 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("folder", help="holds the files, at site/yyyy/MM/dd/name")
     ingest.set_defaults(command=_ingest)
 
-    run = commands.add_parser("run", parents=[output], help="run a ready-made job")
+    run = commands.add_parser("run", parents=[output, force], help="run a ready-made job")
     run.add_argument("job", choices=jobs_by_name(), metavar="JOB")
     run.add_argument("--data-dir", required=True, help="the folder of input tables")
     run.add_argument("--preview-only", action="store_true", help="keep no copy of the answer")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from portcullis.functions.times import SECOND_MS, bucket_number, hour_of_day
+from portcullis.functions.times import DAY_MS, SECOND_MS, bucket_number, hour_of_day
 
 
 def num_requests() -> Column:
@@ -36,18 +36,18 @@ def active_days(day: Column) -> Column:
     return F.array_sort(F.collect_set(day))
 
 
-def active_hours(time: str = "unixtime") -> tuple[Column, Column]:
+def active_hours(start: str = "start_unixtime", end: str = "end_unixtime") -> tuple[Column, Column]:
     """The UTC hour of the earliest request (0 to 23), and the hour after the latest (1 to 24)."""
     return (
-        hour_of_day(F.min(time)).alias("first_hour"),
-        (hour_of_day(F.max(time)) + 1).alias("last_hour"),
+        hour_of_day(F.min(start)).alias("first_hour"),
+        (hour_of_day(F.max(end)) + 1).alias("last_hour"),
     )
 
 
 def activity_span(start: str = "start_unixtime", end: str = "end_unixtime") -> Column:
     """The hour field of the time from the first second to the last: 26 hours read as 2."""
     seconds = bucket_number(F.max(end), SECOND_MS) - bucket_number(F.min(start), SECOND_MS)
-    return hour_of_day(seconds * float(SECOND_MS))
+    return hour_of_day(seconds % (DAY_MS // SECOND_MS) * SECOND_MS)
 
 
 def scraped_share() -> tuple[Column, Column]:

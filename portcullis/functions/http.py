@@ -62,6 +62,25 @@ def search_term(params: Column, key: str = settings.PRODUCT_PARAMETER) -> Column
     return _captured(params, rf"(?s)\A.*{re.escape(key)}=([^&]+)")
 
 
+def query_parameters(params: Column) -> Column:
+    """The decoded ``name`` and ``value`` of each non-empty piece of a query string, in order."""
+
+    def decoded_piece(piece: Column) -> Column:
+        halves = F.split(piece, "=", 2)
+        value = F.coalesce(F.get(halves, 1), F.lit(""))
+        return F.struct(url_decoded(halves[0]).alias("name"), url_decoded(value).alias("value"))
+
+    return F.transform(F.array_remove(F.split(params, "&"), ""), decoded_piece)
+
+
+def url_decoded(text: Column) -> Column:
+    """Decode plus signs and percent escapes once. With a broken escape, all stays as written."""
+    # The decoder marks bytes that are no UTF-8 with U+FFFD, which a text may also hold by itself.
+    trial = F.try_url_decode(F.regexp_replace(text, "(?i)%EF%BF%BD|\ufffd", "?"))
+    is_sound = ~text.rlike("%(?![0-9A-Fa-f]{2})") & ~trial.contains("\ufffd")
+    return F.when(text.rlike("[%+]") & is_sound, F.try_url_decode(text)).otherwise(text)
+
+
 def referred_path(referer: Column, origin: str = settings.SHOP_ORIGIN) -> Column:
     """The path of the page that a referer names, or null if that page is not on ``origin``."""
     return _captured(referer, rf"\A{re.escape(origin)}(/[^?#]*)")

@@ -1,6 +1,9 @@
 """Time arithmetic on epoch milliseconds.
 
 Everything here is UTC by construction, so no result depends on the session's time zone.
+
+Jobs group and filter by the number of a bucket or date, which every instant has, even one that was
+logged in the wrong unit. They turn the number into a timestamp or date only for their result.
 """
 
 from pyspark.sql import Column
@@ -16,31 +19,40 @@ DAY_MS = 24 * HOUR_MS
 # The end of a period that has not ended.
 FOREVER_MS = 2**63 - 1
 
-# The first millisecond of the year 1 and the last of the year 9999.
-_CALENDAR_MS = (-62_135_596_800_000, 253_402_300_799_999)
+# How far from the epoch Spark's timestamps reach.
+_TIMESTAMP_RANGE_MS = FOREVER_MS // 1000
 
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def on_calendar(millis: Column | str) -> Column:
-    """Whether the instant lies in the years 1 to 9999, and so has a date."""
-    return _column(millis).between(*_CALENDAR_MS)
-
-
 def bucket_number(millis: Column | str, width_ms: int = settings.RATE_WINDOW_MS) -> Column:
     """How many whole buckets of that width lie between the epoch and the instant."""
-    return F.floor(_column(millis) / width_ms)
+    towards_zero = F.call_function("div", _column(millis), F.lit(width_ms).cast("long"))
+    return towards_zero - (_column(millis) % width_ms < 0).cast("long")
 
 
-def time_bucket(millis: Column | str, width_ms: int = settings.RATE_WINDOW_MS) -> Column:
-    """The start of the epoch-aligned bucket that holds the instant.
+def date_number(millis: Column | str) -> Column:
+    """The UTC date of the instant, as days since the epoch."""
+    return bucket_number(millis, DAY_MS)
+
+
+def bucket_start(number: Column | str, width_ms: int = settings.RATE_WINDOW_MS) -> Column:
+    """When the numbered bucket starts; null only beyond the 292,000 years of a timestamp."""
+    farthest = _TIMESTAMP_RANGE_MS // width_ms
+    in_range = F.when(_column(number).between(-farthest, farthest), _column(number))
+    return F.timestamp_millis(in_range * width_ms)
 
-    A number that no calendar reaches gives null, so one absurd record cannot fail a job.
-    """
-    start = F.timestamp_millis(bucket_number(millis, width_ms) * width_ms)
-    return F.when(on_calendar(millis), start)
+
+def as_date(number: Column | str) -> Column:
+    """The numbered date; null only beyond the five million years that a date holds."""
+    return F.date_from_unix_date(_column(number).try_cast("int"))
+
+
+def time_bucket(millis: Column | str, width_ms: int = settings.RATE_WINDOW_MS) -> Column:
+    """The start of the epoch-aligned bucket that holds the instant."""
+    return bucket_start(bucket_number(millis, width_ms), width_ms)
 
 
 def event_time(millis: Column | str) -> Column:
@@ -48,12 +60,6 @@ def event_time(millis: Column | str) -> Column:
     return time_bucket(millis, SECOND_MS)
 
 
-def event_date(millis: Column | str) -> Column:
-    """The UTC date of the instant."""
-    date = F.date_from_unix_date(bucket_number(millis, DAY_MS).cast("int"))
-    return F.when(on_calendar(millis), date)
-
-
 def hour_of_day(millis: Column | str) -> Column:
     """The hour field, 0 to 23, of an instant or a duration."""
     return F.pmod(bucket_number(millis, HOUR_MS), F.lit(24))

@@ -38,12 +38,12 @@ def connected_components(memberships: DataFrame) -> DataFrame:
         )
         if not n_ties:
             return _follow_merges(merges) if merges else ties.toDF("member", "component")
-        lots = (F.expr(f"(xxhash64({seed}, {end}) AS lot, {end} AS drawn_by)") for end in ties.columns)
+        lots = (F.expr(f"(xxhash64({seed}, {end}) AS lot, {end} AS owner)") for end in ties.columns)
         merge = Lookup(
             ties.withColumn("lowest", F.least(*lots))
             .select(F.explode(F.array(*ties.columns)).alias("member"), "lowest")
             .groupBy("member")
-            .agg(F.min("lowest")["drawn_by"].alias("component")),
+            .agg(F.min("lowest")["owner"].alias("component")),
             ["member"],
         )
         merges.append(merge)

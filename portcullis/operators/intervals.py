@@ -26,7 +26,7 @@ def with_episode_start(spans: DataFrame, keys: Sequence[str], gap_ms: int) -> Da
     """
     in_order = Window.partitionBy(*keys).orderBy("start_unixtime")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    silence = F.col("start_unixtime") - F.max("end_unixtime").over(earlier)
+    silence = F.try_subtract("start_unixtime", F.max("end_unixtime").over(earlier))
     opening = F.when(silence.isNull() | (silence > gap_ms), F.col("start_unixtime"))
     return spans.withColumn("episode_start", opening).withColumn(
         "episode_start", F.max("episode_start").over(in_order)

@@ -1,29 +1,72 @@
-"""Filling in the rate-limit report over a range of days, from wherever an earlier run stopped."""
+"""Filling in or redoing the reports over a range of days."""
 
 import datetime as dt
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from portcullis.plans.reports import RATE_LIMIT_RESULTS, rate_limit_report, stored_totals
+from portcullis.functions.times import date_to_day
+from portcullis.plans import reports
+from portcullis.plans.enriched import enriched_table
 from portcullis.sources.frames import literal_frame
-from portcullis.sources.logs import Sources
-from portcullis.sources.results import RESULT_KEY, ResultStore, result_files
-from portcullis.sources.scopes import scopes_between
+from portcullis.sources.logs import Sources, read_sites
+from portcullis.sources.results import RESULT_KEY, ResultFile, ResultStore, result_files
+from portcullis.sources.scopes import SCOPE, scopes_between, scopes_of
 
 
 def backfill_report(
-    spark: SparkSession, sources: Sources, out_dir: str, first: dt.date, last: dt.date
+    spark: SparkSession,
+    sources: Sources,
+    out_dir: str,
+    first: dt.date,
+    last: dt.date,
+    force: bool = False,
 ) -> DataFrame:
-    """Store the results that are missing or unfinished for any site from ``first`` to ``last``.
+    """Store every site's rate-limit results from ``first`` to ``last``, where unfinished or forced.
 
     Returns one row per result: whether it was ``kept`` or ``computed``, and what its file holds.
     """
     scopes = scopes_between(sources, first, last)
-    written = rate_limit_report(spark, sources, out_dir, scopes).receipts
-    files = result_files(scopes, RATE_LIMIT_RESULTS)
+    written = reports.rate_limit_report(spark, sources, out_dir, scopes, force).receipts
+    files = result_files(scopes, reports.RATE_LIMIT_RESULTS)
+    return _outcomes(ResultStore(spark, out_dir), files, written)
+
+
+def rebuild_range(
+    spark: SparkSession, sources: Sources, out_dir: str, first: dt.date, last: dt.date
+) -> DataFrame:
+    """Redo the enriched table and both reports for each day of the range that has requests.
+
+    Returns one row for every stored result, also outside the range: whether it was ``kept`` or
+    ``computed``, what its file holds, and its day's ``enriched_rows``.
+    """
+    table, store = enriched_table(spark, out_dir), ResultStore(spark, out_dir)
+    in_range = scopes_between(sources, first, last)
+    logged = scopes_of(read_sites(spark, sources, in_range))
+    scopes = sorted({*logged, *table.merged.with_files().intersection(in_range)})
+
+    files, written = [], set()
+    for name, (run, results) in reports.REPORTS.items():
+        written.update(run(spark, sources, out_dir, scopes, force=True).receipts)
+        files += store.receipts(result_files(store.stored_scopes(name, sources), results))
+    enriched_rows = table.read().groupBy(*SCOPE).agg(F.count("*").alias("enriched_rows"))
+    has_counts = F.col("result") != reports.SCRAPED_PRODUCTS.name
+    return (
+        _outcomes(store, files, written)
+        .withColumn("day", date_to_day("day"))
+        .withColumn("num_requests", F.when(has_counts, F.col("num_requests")))
+        .join(enriched_rows, list(SCOPE), "left")
+        .fillna(0, "enriched_rows")
+    )
+
+
+def _outcomes(
+    store: ResultStore, files: Sequence[ResultFile], written: Collection[ResultFile]
+) -> DataFrame:
     outcomes = literal_frame(
-        spark,
+        store.spark,
         [(*f.scope, f.result.name, "computed" if f in written else "kept") for f in files],
         "site string, day date, result string, outcome string",
     )
-    return outcomes.join(stored_totals(ResultStore(spark, out_dir), files), list(RESULT_KEY))
+    return outcomes.join(reports.stored_totals(store, files), list(RESULT_KEY))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from portcullis import settings
 from portcullis.functions.conditions import filled
-from portcullis.functions.times import DAY_MS, event_date, strict_date
+from portcullis.functions.times import as_date, date_number, strict_date
 from portcullis.plans import reports
 from portcullis.sources import schemas
 from portcullis.sources.frames import literal_frame
@@ -23,10 +23,6 @@ REPORT_NAMES = {
     "r": reports.RATE_LIMIT_REPORT,
     reports.SCRAPER_REPORT: reports.SCRAPER_REPORT,
 }
-_REPORTS = {
-    reports.RATE_LIMIT_REPORT: (reports.rate_limit_report, reports.RATE_LIMIT_RESULTS),
-    reports.SCRAPER_REPORT: (reports.scraper_report, reports.SCRAPER_RESULTS),
-}
 _TARGET = ["report", "site", "day"]
 
 
@@ -60,7 +56,7 @@ def resolve_calls(calls: DataFrame, sources: Sources) -> DataFrame:
         return F.coalesce(*(F.when(argument == typed, name) for typed, name in spellings.items()))
 
     site_names = {typed: site for site in sources for typed in (site, site.lower())}
-    day_before = event_date(F.unix_millis("called_at") - DAY_MS)
+    day_before = as_date(date_number(F.unix_millis("called_at")) - 1)
     return calls.withColumns(
         {
             "report": translated(F.col("report_arg"), REPORT_NAMES),
@@ -91,7 +87,7 @@ def dispatch_calls(calls: DataFrame, sources: Sources, out_dir: str) -> DataFram
         .collect()
     )
     num_rows = {}
-    for report in _REPORTS:
+    for report in reports.REPORTS:
         asked = {Scope(t.site, t.day): t.forced for t in targets if t.report == report}
         for scope, count in _serve(ResultStore(spark, out_dir), sources, report, asked).items():
             num_rows[report, *scope] = count
@@ -115,7 +111,7 @@ def _serve(
     store: ResultStore, sources: Sources, report: str, is_forced: Mapping[Scope, bool]
 ) -> Counter[Scope]:
     """Run a report once for the days that are forced or unfinished, and count each one's rows."""
-    run, results = _REPORTS[report]
+    run, results = reports.REPORTS[report]
     forced = {scope for scope in is_forced if is_forced[scope]}
     unfinished = {file.scope for file in store.pending(result_files(is_forced, results))}
     num_rows = Counter()

@@ -1,11 +1,19 @@
-"""The stored enriched table: parsed once, then read by everything else."""
+"""The stored enriched table: parsed once, then read by everything else.
+
+A day's requests are those of its raw log, and those that were merged in from deliveries. The two
+are stored apart, so that building a day again cannot lose merged requests, and a merge cannot make
+a day look built. Once the log holds a merged request too, only the log's rows count.
+"""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from portcullis.analyses.enrichment import enrich_requests
+from portcullis.analyses.enrichment import REQUEST_KEY, enrich_requests
+from portcullis.operators.lookups import absent_from
 from portcullis.sources import schemas
 from portcullis.sources.logs import Sources, check_site, read_sites
 from portcullis.sources.scopes import Force, Scope, forced_scopes
@@ -14,30 +22,76 @@ from portcullis.sources.tables import DayTable
 logger = logging.getLogger(__name__)
 
 
-def enriched_table(spark: SparkSession, out_dir: str) -> DayTable:
+@dataclass(frozen=True)
+class EnrichedTable:
+    """The rows ``built`` from the raw logs, and the ``merged`` ones, which are only ever added."""
+
+    built: DayTable
+    merged: DayTable
+
+    def read(self, scopes: Sequence[Scope] | None = None) -> DataFrame:
+        """The stored requests of the given days, or of all."""
+        logged = self.built.read(None if scopes is None else [scope.key for scope in scopes])
+        return self._with_merged(logged, scopes, lambda _: self.built.read())
+
+    def read_current(self, sources: Sources, scopes: Sequence[Scope] | None = None) -> DataFrame:
+        """The requests of the given days, or of all, as the raw logs have them now."""
+        spark = self.built.spark
+
+        def whole_logs(sites: set[str]) -> DataFrame:
+            return read_sites(spark, {site: sources[site] for site in sources if site in sites})
+
+        logged = enrich_requests(read_sites(spark, sources, scopes))
+        return self._with_merged(logged, scopes, whole_logs)
+
+    def _with_merged(
+        self,
+        logged: DataFrame,
+        scopes: Sequence[Scope] | None,
+        whole_logs: Callable[[set[str]], DataFrame],
+    ) -> DataFrame:
+        days = [day for day in self.merged.with_files() if scopes is None or day in scopes]
+        if not days:
+            return logged
+        merged = self.merged.read(day.key for day in days)
+        return logged.unionByName(unknown_requests(merged, whole_logs({day.site for day in days})))
+
+
+def enriched_table(spark: SparkSession, out_dir: str) -> EnrichedTable:
     """The enriched table of an output folder."""
-    return DayTable(spark, f"{out_dir}/enriched", schemas.ENRICHED_LOG)
+    parts = (f"{out_dir}/enriched", f"{out_dir}/merged")
+    return EnrichedTable(*(DayTable(spark, root, schemas.ENRICHED_LOG) for root in parts))
+
+
+def unknown_requests(offered: DataFrame, known: DataFrame) -> DataFrame:
+    """The offered rows, which are read several times, whose request is known on no day."""
+    # Where ids grow with time, their range lets the scan skip the files of all other days.
+    id_range = offered.agg(F.min("request_id"), F.max("request_id")).first()
+    return absent_from(offered, known.where(F.col("request_id").between(*id_range)), REQUEST_KEY)
 
 
 def materialize_days(
-    table: DayTable, sources: Sources, scopes: Sequence[Scope], force: Force = False
+    table: EnrichedTable, sources: Sources, scopes: Sequence[Scope], force: Force = False
 ) -> list[Scope]:
     """Enrich and store the days that are unfinished or forced, and return those.
 
-    All days go through one job without a shuffle.
+    A day whose log had not arrived when it was last asked for is looked at again. All days go
+    through one job without a shuffle.
     """
     for scope in scopes:
         check_site(scope.site, sources)
-    pending = sorted((set(scopes) - table.finished()) | forced_scopes(scopes, force))
+    built = table.built
+    pending = set(scopes) - (built.finished() & built.with_files())
+    pending = sorted(pending | forced_scopes(scopes, force))
     if pending:
-        table.rebuild(enrich_requests(read_sites(table.spark, sources, pending)), pending)
+        built.rebuild(enrich_requests(read_sites(built.spark, sources, pending)), pending)
     logger.info("enriched %d of %d days", len(pending), len(scopes))
     return pending
 
 
-def read_enriched(table: DayTable, scopes: Sequence[Scope]) -> DataFrame:
-    """The stored rows of the given days. A day that is not finished is an error."""
-    if missing := set(scopes) - table.finished():
+def read_enriched(table: EnrichedTable, scopes: Sequence[Scope]) -> DataFrame:
+    """The stored rows of the given days. A day that is not built to the end is an error."""
+    if missing := set(scopes) - table.built.finished():
         site, date = min(missing)
         raise FileNotFoundError(f"the enriched log of {site} on {date} is missing or unfinished")
-    return table.read(scope.key for scope in scopes)
+    return table.read(scopes)

@@ -1,7 +1,6 @@
 """Taking in delivered log files: loading, quarantining, merging, and refreshing what went stale."""
 
 import logging
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,11 +8,16 @@ from pyspark.sql import functions as F
 
 from portcullis.analyses.enrichment import REQUEST_KEY, enrich_requests
 from portcullis.functions.times import date_to_day
-from portcullis.operators.lineage import checkpoint, checkpoint_measuring
-from portcullis.operators.lookups import Lookup, absent_from
+from portcullis.operators.lineage import checkpoint
+from portcullis.operators.lookups import Lookup
 from portcullis.operators.ranking import ascending, first_in_order
-from portcullis.plans.enriched import read_enriched
-from portcullis.plans.reports import RATE_LIMIT_RESULTS, rate_limit_results, stored_totals
+from portcullis.plans.enriched import EnrichedTable, unknown_requests
+from portcullis.plans.reports import (
+    RATE_LIMIT_RESULTS,
+    rate_limit_report,
+    stale_days,
+    stored_totals,
+)
 from portcullis.sources import schemas
 from portcullis.sources.deliveries import (
     DELIVERY_ORDER,
@@ -22,9 +26,10 @@ from portcullis.sources.deliveries import (
     parse_lines,
     rejected_lines,
 )
+from portcullis.sources.logs import Sources
 from portcullis.sources.results import RESULT_KEY, ResultStore, result_files
-from portcullis.sources.scopes import SCOPE, Scope, scopes_of
-from portcullis.sources.tables import DayTable, PartitionedTable
+from portcullis.sources.scopes import SCOPE, scopes_of
+from portcullis.sources.tables import PartitionedTable
 
 logger = logging.getLogger(__name__)
 
@@ -74,28 +79,22 @@ def first_lines(records: DataFrame) -> DataFrame:
     return first_in_order(records, REQUEST_KEY, ascending(DELIVERY_ORDER), 1)
 
 
-def insert_new_requests(records: DataFrame, table: DayTable) -> DataFrame:
+def insert_new_requests(records: DataFrame, table: EnrichedTable) -> DataFrame:
     """Append the delivered requests that the enriched table holds on no day, and return them.
 
     Stored files are never rewritten, and only their ids are read. After a stop, the next run finds
     whatever was appended already and adds the rest.
     """
-    if unfinished := table.unfinished():
+    if unfinished := table.built.unfinished():
         site, date = min(unfinished)
         raise RuntimeError(f"rebuild the unfinished enriched log of {site} on {date} first")
-    offered, id_range = checkpoint_measuring(
-        enrich_requests(first_lines(records)), F.array(F.min("request_id"), F.max("request_id"))
-    )
-    # Where ids grow with time, their range lets the scan skip the files of all older days.
-    stored = table.read().where(F.col("request_id").between(*id_range))
-    new_rows = absent_from(offered, stored, REQUEST_KEY)
-    # A new day starts out as finished and empty, so that no stop can leave it looking unfinished.
-    table.mark_finished(set(scopes_of(new_rows)) - table.finished())
-    table.append(table.clustered(new_rows))
+    stored = table.built.read().union(table.merged.read())
+    new_rows = unknown_requests(checkpoint(enrich_requests(first_lines(records))), stored)
+    table.merged.append(table.merged.clustered(new_rows))
     return new_rows
 
 
-def merge_deliveries(lines: DataFrame, table: DayTable, out_dir: str) -> DataFrame:
+def merge_deliveries(lines: DataFrame, table: EnrichedTable, out_dir: str) -> DataFrame:
     """Merge delivered lines into the enriched table, and account for its rows per site and day."""
     records = screen_lines(lines, out_dir)
     # A frame keeps the list of files from when it was made, and the merge only adds files.
@@ -116,33 +115,14 @@ def merge_deliveries(lines: DataFrame, table: DayTable, out_dir: str) -> DataFra
     )
 
 
-def stale_days(table: DayTable, store: ResultStore) -> list[Scope]:
-    """The enriched days whose rate-limit results are missing, or older than their rows.
-
-    This is read from storage alone, so it holds even if a run stopped right after a merge.
-    """
-    revisions = table.revisions(sorted(table.finished()))
-    files = result_files(revisions, RATE_LIMIT_RESULTS)
-    receipts = store.receipts(files)
-    current = {file for file in receipts if receipts[file].revision == revisions[file.scope]}
-    return sorted({file.scope for file in files if file not in current})
-
-
-def report_from_table(table: DayTable, store: ResultStore, scopes: Sequence[Scope]) -> None:
-    """Replace the days' rate-limit results, noting which revision of the table they reflect."""
-    revisions = table.revisions(scopes)
-    rows = checkpoint(rate_limit_results(read_enriched(table, scopes)))
-    store.write(rows, result_files(scopes, RATE_LIMIT_RESULTS), revisions)
-
-
-def refresh_reports(table: DayTable, store: ResultStore) -> DataFrame:
+def refresh_reports(store: ResultStore, sources: Sources) -> DataFrame:
     """Recompute the rate-limit results of the stale days, and compare each before and after."""
-    scopes = stale_days(table, store)
+    scopes = stale_days(store)
     files = result_files(scopes, RATE_LIMIT_RESULTS)
     before = checkpoint(stored_totals(store, files)).toDF(
         *RESULT_KEY, "rows_before", "requests_before"
     )
-    report_from_table(table, store, scopes)
+    rate_limit_report(store.spark, sources, store.folder.root, scopes, force=True)
     after = stored_totals(store, files).toDF(*RESULT_KEY, "rows_after", "requests_after")
     return (
         before.join(after, list(RESULT_KEY))

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portcullis.analyses import rates, scrapers, trends
-from portcullis.analyses.enrichment import enrich_requests
+from portcullis.functions.conditions import endpoint_requests
 from portcullis.operators.lineage import checkpoint
+from portcullis.operators.lookups import Lookup
 from portcullis.plans.enriched import enriched_table, materialize_days, read_enriched
 from portcullis.sources.frames import literal_frame
-from portcullis.sources.logs import Sources, read_sites
+from portcullis.sources.logs import Sources
 from portcullis.sources.results import (
-    RESULT_KEY,
     Receipt,
     Result,
     ResultFile,
@@ -60,10 +60,18 @@ SCRAPED_PRODUCTS = Result(SCRAPER_REPORT, "scraped-products", "product string")
 RATE_LIMIT_RESULTS = (BLOCKED_IPS, BLOCKED_AGENTS, FASTEST_IPS, FASTEST_BOTS)
 SCRAPER_RESULTS = (SCRAPED_URLS, SCRAPER_AGENTS, SCRAPED_PRODUCTS)
 
+# The columns of each report's stacked results, after site, day and result.
+_RATE_LIMIT_COLUMNS = f"{_ADDRESS}, {_AGENT}, terminating_rule string, {_BURSTS}"
+_SCRAPER_COLUMNS = """
+    uri_c string, user_agent string, product string, num_requests bigint, days array<string>,
+    user_agents bigint, full_uris bigint, sessions bigint, first_hour bigint, last_hour bigint,
+    num_scraped bigint, diff bigint, window_in_hours bigint
+"""
+
 
 @dataclass(frozen=True)
 class ReportRun:
-    """The rows that a run computed, stacked, and a receipt for each file that it stored."""
+    """The stacked rows of all its days, new or kept, and a receipt for each file it stored."""
 
     rows: DataFrame
     receipts: Mapping[ResultFile, Receipt]
@@ -83,23 +91,27 @@ def rate_limit_results(log: DataFrame) -> DataFrame:
         FASTEST_IPS.name: rates.fast_address_ranking(),
         FASTEST_BOTS.name: rates.fast_bot_ranking(),
     }
-    keys = (*rates.ADDRESS_IDENTITY, *rates.AGENT_IDENTITY, "terminating_rule", "time_window")
+    keys = (*rates.ADDRESS_IDENTITY, *rates.AGENT_IDENTITY, "terminating_rule", "bucket")
     return rates.rank_together(log, rankings, keys)
 
 
 def scraper_results(log: DataFrame) -> DataFrame:
-    """The three results of the scraper report, stacked. Scrapers are detected once for all."""
+    """The three results of the scraper report, stacked, from two scans.
+
+    The first finds the scrapers and sums up each agent. The second counts the scrapers' requests.
+    """
     detection = scrapers.detect_scrapers(log)
-    agents = scrapers.heavy_agents(detection)
-    stacked = stack_results(
+    agents = Lookup(scrapers.heavy_agent_profiles(detection.activity), scrapers.AGENT_DAY)
+    pages = ("uri_c", "uri", scrapers.fetched_product())
+    hits = checkpoint(scrapers.scraper_hits(log, detection.sessions, *pages))
+    fetches = hits.where(endpoint_requests())
+    return stack_results(
         {
-            SCRAPED_URLS: scrapers.scraped_urls(log, detection.sessions),
-            SCRAPER_AGENTS: scrapers.scraper_user_agents(detection.activity),
-            SCRAPED_PRODUCTS: scrapers.scraped_products(log, detection.sessions, agents),
+            SCRAPED_URLS: scrapers.url_profiles(hits),
+            SCRAPER_AGENTS: scrapers.busiest_agents(agents.rows),
+            SCRAPED_PRODUCTS: scrapers.heavy_agent_products(fetches, agents),
         }
     )
-    keys = (*RESULT_KEY, "uri_c", "user_agent", "product")
-    return stacked.select(*keys, *(name for name in stacked.columns if name not in keys))
 
 
 def rate_limit_report(
@@ -109,13 +121,16 @@ def rate_limit_report(
     scopes: Sequence[Scope],
     force: Force = False,
 ) -> ReportRun:
-    """Store the rate-limit results of the given days that are unfinished or forced."""
+    """Store the rate-limit results of the given days that are unfinished or forced.
+
+    They count the raw log's requests and those that were merged into the output folder.
+    """
 
     def compute(days: Sequence[Scope]) -> DataFrame:
-        return rate_limit_results(enrich_requests(read_sites(spark, sources, days)))
+        return rate_limit_results(enriched_table(spark, out_dir).read_current(sources, days))
 
     files = result_files(scopes, RATE_LIMIT_RESULTS)
-    return _store_pending(ResultStore(spark, out_dir), files, compute, force)
+    return _store_pending(ResultStore(spark, out_dir), files, compute, force, _RATE_LIMIT_COLUMNS)
 
 
 def scraper_report(
@@ -133,7 +148,14 @@ def scraper_report(
         return scraper_results(read_enriched(table, days))
 
     files = result_files(scopes, SCRAPER_RESULTS)
-    return _store_pending(ResultStore(spark, out_dir), files, compute, force)
+    return _store_pending(ResultStore(spark, out_dir), files, compute, force, _SCRAPER_COLUMNS)
+
+
+# Each report by name, with the function that runs it and the results that it stores.
+REPORTS = {
+    RATE_LIMIT_REPORT: (rate_limit_report, RATE_LIMIT_RESULTS),
+    SCRAPER_REPORT: (scraper_report, SCRAPER_RESULTS),
+}
 
 
 def _store_pending(
@@ -141,29 +163,51 @@ def _store_pending(
     files: Sequence[ResultFile],
     compute: Callable[[Sequence[Scope]], DataFrame],
     force: Force,
+    columns: str,
 ) -> ReportRun:
     forced = forced_scopes((file.scope for file in files), force)
-    unfinished = set(store.pending(files))
-    pending = [file for file in files if file in unfinished or file.scope in forced]
-    rows = checkpoint(compute(sorted({file.scope for file in pending})))
-    return ReportRun(rows, store.write(rows, pending))
+    kept = store.receipts([file for file in files if file.scope not in forced])
+    stored = {}
+    if pending := [file for file in files if file not in kept]:
+        revisions = _merged_revisions(store)
+        stored = store.write(compute(sorted({file.scope for file in pending})), pending, revisions)
+    return ReportRun(store.exact_rows(kept | stored, columns), stored)
+
+
+def _merged_revisions(store: ResultStore) -> dict[Scope, str]:
+    return enriched_table(store.spark, store.folder.root).merged.revisions()
 
 
 def write_result(
     store: ResultStore, result: Result, rows: DataFrame, scopes: Sequence[Scope]
 ) -> DataFrame:
-    """Store a single result for the given days, replacing any old one, and return its rows."""
-    rows = checkpoint(rows)
-    store.write(stack_results({result: rows}), result_files(scopes, [result]))
-    return rows
+    """Store a single result for the given days, replacing any old one, and return its rows.
+
+    The rows must take in the requests that were merged into the store's folder, if there are any.
+    """
+    files = result_files(scopes, [result])
+    receipts = store.write(stack_results({result: rows}), files, _merged_revisions(store))
+    return store.exact_rows(receipts, result.schema).drop("result")
+
+
+def stale_days(store: ResultStore) -> list[Scope]:
+    """The days that have merged requests which their rate-limit results do not reflect.
+
+    This is read from storage alone, so it holds even if a run stopped right after a merge.
+    """
+    revisions = _merged_revisions(store)
+    files = result_files(revisions, RATE_LIMIT_RESULTS)
+    receipts = store.receipts(files)
+    current = {file for file in receipts if receipts[file].revision == revisions[file.scope]}
+    return sorted({file.scope for file in files if file not in current})
 
 
 def stored_totals(store: ResultStore, files: Sequence[ResultFile]) -> DataFrame:
-    """For each rate-limit file, the ``num_rows`` and ``num_requests`` read from it; 0 if absent."""
+    """For each file, the ``num_rows`` and the sum of ``num_requests`` read from it; 0 if absent."""
     finished = set(files) - set(store.pending(files))
     stored = {
         result: store.read(result, sorted(file.scope for file in finished if file.result == result))
-        for result in RATE_LIMIT_RESULTS
+        for result in dict.fromkeys([BLOCKED_IPS, *(file.result for file in files)])
     }
     wanted = literal_frame(
         store.spark,
@@ -175,7 +219,7 @@ def stored_totals(store: ResultStore, files: Sequence[ResultFile]) -> DataFrame:
         .unionByName(wanted, allowMissingColumns=True)
         .groupBy("site", F.col("day").cast("date").alias("day"), "result")
         .agg(
-            F.count("num_requests").alias("num_rows"),
+            (F.count("*") - 1).alias("num_rows"),
             F.zeroifnull(F.sum("num_requests")).alias("num_requests"),
         )
     )

@@ -1,5 +1,6 @@
 """Ready-made jobs over a data folder.
 
 Each takes ``(spark, data_dir)`` and returns a DataFrame. Those that store something also take
-``out_dir``; without it they use a new folder inside ``spark.checkpoint.dir``.
+``out_dir``; without it they use a new folder inside ``spark.checkpoint.dir``. Those that skip
+finished days take ``force``: true to redo all of them, or a list of the days to redo.
 """

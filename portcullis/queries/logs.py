@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portcullis.analyses import fields, quality
+from portcullis.analyses import fields, probes, quality
 from portcullis.analyses.enrichment import REQUEST_KEY, enrich_requests
 from portcullis.operators.lineage import checkpoint
 from portcullis.plans import ingestion, profiles
@@ -19,15 +19,17 @@ from portcullis.queries.inputs import (
 )
 from portcullis.sources.deliveries import LINE_KEY, parse_lines
 from portcullis.sources.logs import read_table, sources_in
-from portcullis.sources.scopes import SCOPE, scopes_of
+from portcullis.sources.scopes import SCOPE, Force, scopes_of
 from portcullis.sources.snapshots import Snapshots
 
 
-def enriched_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def enriched_log(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, force: Force = False
+) -> DataFrame:
     """Store the flat table of request fields per site and day, and read it back."""
     table = enriched_table(spark, output_folder(spark, out_dir))
     scopes = logged_days(spark, data_dir)
-    materialize_days(table, sources_in(data_dir), scopes)
+    materialize_days(table, sources_in(data_dir), scopes, force)
     return read_enriched(table, scopes)
 
 
@@ -109,6 +111,11 @@ def search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.search_terms(main_log(spark, data_dir))
 
 
+def query_parameter_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile the decoded query parameters of each page, as a basis for rules on them."""
+    return probes.query_parameter_profile(all_logs(spark, data_dir))
+
+
 def address_profile_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, recent_days: int = 2
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from portcullis import settings
-from portcullis.analyses import limits, rates, rules
+from portcullis.analyses import limits, probes, rates, rules
 from portcullis.functions.conditions import endpoint_requests, has_session
 from portcullis.queries.inputs import all_logs, main_log
 from portcullis.sources.logs import read_table
@@ -78,3 +78,8 @@ def ip_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether each allow and deny list entry is used, and whether it is enforced."""
     entries = read_table(spark, data_dir, "ip_list_entries")
     return rules.ip_list_audit(all_logs(spark, data_dir), entries)
+
+
+def missed_probes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the paths that mostly scanners ask for and that the firewall still lets through."""
+    return probes.missed_probes(all_logs(spark, data_dir))

@@ -1,83 +1,112 @@
 """The daily reports, their single results and the jobs that keep them in order."""
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from portcullis import settings
 from portcullis.analyses import rates, scrapers
-from portcullis.plans import dispatch, ingestion, reports
+from portcullis.plans import backfill, dispatch, ingestion, reports
 from portcullis.plans.enriched import enriched_table, materialize_days
-from portcullis.queries.inputs import all_logs, logged_days, output_folder
+from portcullis.queries.inputs import logged_days, output_folder
 from portcullis.sources import results
 from portcullis.sources.logs import read_table, sources_in
 from portcullis.sources.results import Result, ResultStore
+from portcullis.sources.scopes import Force, scopes_of, spill_with_scopes
+
+
+def _stored(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    result: Result,
+    analyse: Callable[[DataFrame], DataFrame],
+    *parsed_once: Column | str,
+) -> DataFrame:
+    """Analyse the logs and store the result. An analysis that scans twice names its fields."""
+    out_dir = output_folder(spark, out_dir)
+    log = enriched_table(spark, out_dir).read_current(sources_in(data_dir))
+    if parsed_once:
+        log, scopes = spill_with_scopes(log.select(*parsed_once))
+    else:
+        scopes = scopes_of(log)
+    return reports.write_result(ResultStore(spark, out_dir), result, analyse(log), scopes)
 
 
-def _stored(rows: DataFrame, result: Result, data_dir: str, out_dir: str | None) -> DataFrame:
-    spark = rows.sparkSession
-    store = ResultStore(spark, output_folder(spark, out_dir))
-    return reports.write_result(store, result, rows, logged_days(spark, data_dir))
+def _merge_deliveries(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    records = ingestion.screen_lines(read_table(spark, data_dir, "delivered_lines"), out_dir)
+    ingestion.insert_new_requests(records, enriched_table(spark, out_dir))
 
 
-def rate_limit_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the four rate-limit results of every site and day, and return the new ones stacked."""
+def rate_limit_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, force: Force = False
+) -> DataFrame:
+    """Store the four rate-limit results of every site and day, and return them stacked."""
     out_dir, scopes = output_folder(spark, out_dir), logged_days(spark, data_dir)
-    return reports.rate_limit_report(spark, sources_in(data_dir), out_dir, scopes).rows
+    return reports.rate_limit_report(spark, sources_in(data_dir), out_dir, scopes, force).rows
 
 
-def scraper_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the three scraper results of every site and day, and return the new ones stacked."""
+def scraper_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, force: Force = False
+) -> DataFrame:
+    """Store the three scraper results of every site and day, and return them stacked."""
     out_dir, scopes = output_folder(spark, out_dir), logged_days(spark, data_dir)
-    return reports.scraper_report(spark, sources_in(data_dir), out_dir, scopes).rows
+    return reports.scraper_report(spark, sources_in(data_dir), out_dir, scopes, force).rows
 
 
 def blocked_ips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rank and store the addresses that the rate limit blocked most."""
-    rows = rates.blocked_ips(all_logs(spark, data_dir))
-    return _stored(rows, reports.BLOCKED_IPS, data_dir, out_dir)
+    return _stored(spark, data_dir, out_dir, reports.BLOCKED_IPS, rates.blocked_ips)
 
 
 def blocked_user_agents(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Rank and store the agents and named bots that the rate limit blocked most."""
-    rows = rates.blocked_user_agents(all_logs(spark, data_dir))
-    return _stored(rows, reports.BLOCKED_AGENTS, data_dir, out_dir)
+    return _stored(spark, data_dir, out_dir, reports.BLOCKED_AGENTS, rates.blocked_user_agents)
 
 
 def fastest_ips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rank and store the five-minute bursts of unlisted addresses."""
-    rows = rates.fastest_ips(all_logs(spark, data_dir))
-    return _stored(rows, reports.FASTEST_IPS, data_dir, out_dir)
+    return _stored(spark, data_dir, out_dir, reports.FASTEST_IPS, rates.fastest_ips)
 
 
 def fastest_bot_agents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rank and store the five-minute bursts of unlisted, self-declared bots."""
-    rows = rates.fastest_bot_agents(all_logs(spark, data_dir))
-    return _stored(rows, reports.FASTEST_BOTS, data_dir, out_dir)
+    return _stored(spark, data_dir, out_dir, reports.FASTEST_BOTS, rates.fastest_bot_agents)
 
 
 def scraped_urls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Profile and store the canonical URLs that scraper sessions hit most."""
-    log = all_logs(spark, data_dir)
-    rows = scrapers.scraped_urls(log, scrapers.flagged_sessions(log))
-    return _stored(rows, reports.SCRAPED_URLS, data_dir, out_dir)
+
+    def analyse(log: DataFrame) -> DataFrame:
+        return scrapers.scraped_urls(log, scrapers.flagged_sessions(log))
+
+    fields = (*scrapers.DETECTION_FIELDS, "uri_c", "uri")
+    return _stored(spark, data_dir, out_dir, reports.SCRAPED_URLS, analyse, *fields)
 
 
 def scraper_user_agents(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store how much of each heavy agent's traffic is scraping, and how much is not."""
-    detection = scrapers.detect_scrapers(all_logs(spark, data_dir))
-    rows = scrapers.scraper_user_agents(detection.activity)
-    return _stored(rows, reports.SCRAPER_AGENTS, data_dir, out_dir)
+
+    def analyse(log: DataFrame) -> DataFrame:
+        return scrapers.scraper_user_agents(scrapers.detect_scrapers(log).activity)
+
+    return _stored(spark, data_dir, out_dir, reports.SCRAPER_AGENTS, analyse)
 
 
 def scraped_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List and store the products that heavy agents fetched in scraper sessions."""
-    log = all_logs(spark, data_dir)
-    detection = scrapers.detect_scrapers(log)
-    rows = scrapers.scraped_products(log, detection.sessions, scrapers.heavy_agents(detection))
-    return _stored(rows, reports.SCRAPED_PRODUCTS, data_dir, out_dir)
+
+    def analyse(log: DataFrame) -> DataFrame:
+        detection = scrapers.detect_scrapers(log)
+        return scrapers.scraped_products(log, detection.sessions, scrapers.heavy_agents(detection))
+
+    fields = (*scrapers.DETECTION_FIELDS, "uri", "params")
+    return _stored(spark, data_dir, out_dir, reports.SCRAPED_PRODUCTS, analyse, *fields)
 
 
 def read_result_history(
@@ -111,10 +140,25 @@ def refresh_stale_reports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Report on the logs, merge the delivered lines, and recompute just the days that changed."""
-    out_dir = output_folder(spark, out_dir)
-    table, store = enriched_table(spark, out_dir), ResultStore(spark, out_dir)
-    new_days = materialize_days(table, sources_in(data_dir), logged_days(spark, data_dir))
-    ingestion.report_from_table(table, store, new_days)
-    records = ingestion.screen_lines(read_table(spark, data_dir, "delivered_lines"), out_dir)
-    ingestion.insert_new_requests(records, table)
-    return ingestion.refresh_reports(table, store)
+    out_dir, sources = output_folder(spark, out_dir), sources_in(data_dir)
+    scopes = logged_days(spark, data_dir)
+    reports.rate_limit_report(spark, sources, out_dir, scopes)
+    materialize_days(enriched_table(spark, out_dir), sources, scopes)
+    _merge_deliveries(spark, data_dir, out_dir)
+    return ingestion.refresh_reports(ResultStore(spark, out_dir), sources)
+
+
+def rebuild_report_range(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, days: int = 7
+) -> DataFrame:
+    """Store both reports, merge the delivered lines, and redo the week before the newest day."""
+    out_dir, sources = output_folder(spark, out_dir), sources_in(data_dir)
+    scopes = logged_days(spark, data_dir)
+    for run, _ in reports.REPORTS.values():
+        run(spark, sources, out_dir, scopes)
+    _merge_deliveries(spark, data_dir, out_dir)
+    if not scopes:
+        return backfill.rebuild_range(spark, sources, out_dir, dt.date.max, dt.date.min)
+    newest = max(scope.date for scope in scopes)
+    first, last = (newest - dt.timedelta(days=age) for age in (days, 1))
+    return backfill.rebuild_range(spark, sources, out_dir, first, last)

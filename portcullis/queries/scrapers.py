@@ -14,7 +14,7 @@ from portcullis.analyses import (
 from portcullis.operators.lineage import checkpoint
 from portcullis.queries.inputs import all_logs, main_log, main_raw_log, output_folder
 from portcullis.sources.logs import read_table
-from portcullis.sources.scopes import scopes_of
+from portcullis.sources.scopes import log_day, scopes_of
 from portcullis.sources.snapshots import Snapshots
 from portcullis.sources.tables import PartitionedTable
 
@@ -40,7 +40,10 @@ def scraper_traffic(spark: SparkSession, data_dir: str, out_dir: str | None = No
     root = f"{output_folder(spark, out_dir)}/scraper-evidence"
     table = PartitionedTable(spark, root, EVIDENCE_SCHEMA, ["day"])
     fields = ("request_id", "unixtime", "client_ip", "uri", "params", "action")
-    table.replace(table.clustered(scrapers.scraper_evidence(main_log(spark, data_dir), *fields)))
+    log = main_log(spark, data_dir)
+    # On a rerun, a day of the log that is no longer flagged has to lose its stored evidence.
+    days = [(log_day(scope.date),) for scope in scopes_of(log)] if table.partitions() else []
+    table.replace(table.clustered(scrapers.scraper_evidence(log, *fields)), days)
     return table.read()
 
 
@@ -62,12 +65,12 @@ def block_candidates(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def deny_list_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense the addresses that only scrapers use into few ranges that hold no one else."""
     entries = read_table(spark, data_dir, "ip_list_entries")
-    return deny_lists.deny_list_ranges(main_log(spark, data_dir), entries)
+    return deny_lists.deny_list_ranges(all_logs(spark, data_dir), entries)
 
 
 def deny_list_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what denying each day's scraper addresses for some days would have stopped."""
-    return deny_lists.deny_list_backtest(main_log(spark, data_dir))
+    return deny_lists.deny_list_backtest(all_logs(spark, data_dir))
 
 
 def header_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portcullis.analyses import scrapers, sessions, verdicts
-from portcullis.queries.inputs import main_log
+from portcullis.analyses import funnel, scrapers, sessions, verdicts
+from portcullis.queries.inputs import all_logs, main_log
 from portcullis.sources.logs import read_table
 
 
@@ -52,3 +52,8 @@ def agent_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare thresholds for a scraper's daily agents by how well each agrees with the verdicts."""
     judged = read_table(spark, data_dir, "session_verdicts")
     return verdicts.agent_threshold_sweep(main_log(spark, data_dir), judged)
+
+
+def shopper_friction_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare how far shoppers get towards checkout, by the rule that first interrupted them."""
+    return funnel.shopper_friction_funnel(all_logs(spark, data_dir))

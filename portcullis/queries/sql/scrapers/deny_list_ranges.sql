@@ -1,5 +1,5 @@
 WITH known AS (
-    SELECT client_ip, num_scraped, safe_to_block FROM address_usage
+    SELECT client_ip, num_scraped, safe_to_block FROM address_usage WHERE all_sites
     UNION ALL
     SELECT client_ip, 0, false FROM ip_list_entries WHERE list_name = 'allow' AND removed_at IS NULL
 ), parsed AS (

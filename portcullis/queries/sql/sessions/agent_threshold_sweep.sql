@@ -4,11 +4,11 @@ WITH daily AS (
     WHERE site = 'BC'
     GROUP BY c_session, day
 ), tried AS (
-    SELECT *, unnest([1, 2, 3, 5, 9, 15, 25])::BIGINT AS threshold FROM daily
+    SELECT *, unnest([1, 2, 3, 5, 9, 15, 25])::BIGINT AS threshold FROM session_labels
 ), judged AS (
-    SELECT threshold, c_session, label, bool_or(user_agents > threshold) AS flagged
+    SELECT threshold, c_session, label, bool_or(coalesce(user_agents, 0) > threshold) AS flagged
     FROM tried
-    JOIN session_labels USING (c_session)
+    LEFT JOIN daily USING (c_session)
     GROUP BY ALL
 )
 SELECT threshold, count(*) FILTER (flagged) AS flagged_sessions,

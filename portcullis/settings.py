@@ -11,6 +11,7 @@ DEFAULT_SITE = "BC"
 # Rule ids. A request ends at an unlisted rule when no allow or deny list decided it, and at a
 # known-bot rule when the shop lets that bot in on purpose.
 RATE_LIMIT_RULE = "rate-limit"
+ATTACK_RULE = "attack-signatures"
 UNLISTED_RULES = ("Default_Action", RATE_LIMIT_RULE)
 KNOWN_BOT_RULES = (
     "waf-whitelist",
@@ -33,6 +34,8 @@ BOT_DATA_CENTER_LABEL = "signal:known_bot_data_center"
 SHOP_ORIGIN = "https://shop.example"
 PRODUCT_PAGE = "/artikeldetails"
 PRODUCT_PARAMETER = "search"
+BASKET_ADDITION = "/basket&rm=add"
+CHECKOUT_PAGE = "/checkout"
 LOGIN_PAGE = "/account/login"
 CATALOG_PREFIXES = ("/ersatzteile-verschleissteile/",)
 PAGE_MODE_PATTERN = "^rm=[a-zA-Z0-9]+"

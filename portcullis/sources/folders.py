@@ -48,6 +48,10 @@ class Folder:
         """Whether the root is a single file rather than a folder."""
         return self._files.isFile(self._resolve(""))
 
+    def size(self, name: str) -> int:
+        """The bytes of all files below a folder."""
+        return self._files.getContentSummary(self._resolve(name)).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """The relative paths that match a pattern, in order."""
         literal_root = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.root)

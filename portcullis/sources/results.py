@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portcullis.functions.times import date_to_day
 from portcullis.operators.lineage import checkpoint
 from portcullis.operators.ranking import ascending
 from portcullis.sources.folders import Folder, for_each_file
@@ -29,6 +30,7 @@ _CSV_DIALECT = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSS",
     "timeZone": "UTC",
 }
+_COPIES = "result-rows"
 _DAY_FOLDERS = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 
 
@@ -73,10 +75,15 @@ class ResultFile(NamedTuple):
 
 
 class Receipt(NamedTuple):
-    """A finished file's row count, and the revision of the stored log that it was made from."""
+    """What is known of a finished file.
+
+    ``revision`` is that of the day's merged deliveries, if the file took any in. ``copy`` names
+    the folder with its exact rows, which a file of another tool lacks.
+    """
 
     num_rows: int
-    revision: str | None
+    revision: str | None = None
+    copy: str | None = None
 
 
 def result_files(scopes: Iterable[Scope], results: Sequence[Result]) -> list[ResultFile]:
@@ -90,6 +97,8 @@ class ResultStore:
     Every result is a list of limited length, so each is a single file. Executors write the files
     to a staging folder. Each is then renamed into place, and finally its receipt is. Only a file
     with a receipt is finished, so a run can stop at any point.
+
+    CSV cannot tell null from empty text, so each run also leaves one Parquet copy of its rows.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -125,13 +134,17 @@ class ResultStore:
         """Write the files in one Spark job, replacing older ones, and return their receipts.
 
         ``rows`` has the columns ``site``, ``day`` and ``result`` and those of all the results.
-        It is read twice, so it should be checkpointed. A file without rows gets just its header.
+        It is computed once. A file without rows gets just its header.
         """
         if not files:
             return {}
+        copy = uuid.uuid4().hex
+        location = self.folder.path(f"{_COPIES}/{copy}")
+        rows.write.parquet(location)
+        rows = self.spark.read.schema(rows.schema).parquet(location)
         counts = {row[:-1]: row[-1] for row in rows.groupBy(*RESULT_KEY).count().collect()}
         receipts = {
-            file: Receipt(counts.get(file.key, 0), (revisions or {}).get(file.scope))
+            file: Receipt(counts.get(file.key, 0), (revisions or {}).get(file.scope), copy)
             for file in files
         }
         with self.folder.staging() as staging:
@@ -157,6 +170,34 @@ class ResultStore:
             raise FileNotFoundError(f"{self.folder.path(missing[0].path)} is missing or unfinished")
         return self._parsed(result, files)
 
+    def exact_rows(self, receipts: Mapping[ResultFile, Receipt], schema: str) -> DataFrame:
+        """The rows of finished files as they were computed, named by site, day and result.
+
+        ``schema`` lists the other columns; those that a result lacks are null. A file that has no
+        copy is read from its CSV.
+        """
+        schema = f"site string, day string, result string, {schema}"
+        rows = literal_frame(self.spark, [], schema)
+        copied = [(*file.key, receipt.copy) for file, receipt in receipts.items() if receipt.copy]
+        if copied:
+            wanted = literal_frame(
+                self.spark, copied, "site string, day string, result string, copy string"
+            )
+            folders = sorted({self.folder.path(f"{_COPIES}/{copy}") for *_, copy in copied})
+            rows = (
+                self.spark.read.schema(schema)
+                .parquet(*folders)
+                .withColumn("copy", F.element_at(F.split("_metadata.file_path", "/"), -2))
+                .join(F.broadcast(wanted), wanted.columns, "left_semi")
+                .drop("copy")
+            )
+        adopted = [file for file, receipt in receipts.items() if not receipt.copy]
+        for result in dict.fromkeys(file.result for file in adopted):
+            parsed = self._parsed(result, [file for file in adopted if file.result == result])
+            named = parsed.withColumns({"day": date_to_day("day"), "result": F.lit(result.name)})
+            rows = rows.unionByName(named, allowMissingColumns=True)
+        return rows
+
     def adopt(self, result: Result, sites: Iterable[str]) -> dict[ResultFile, Receipt]:
         """Give receipts to a result's files that another tool has stored in the same layout.
 
@@ -167,7 +208,7 @@ class ResultStore:
         rows = checkpoint(self._parsed(result, files))
         counts = {(site, day): n for site, day, n in rows.groupBy(*SCOPE).count().collect()}
         receipts = {
-            file: Receipt(counts.get((file.scope.site, file.scope.date.isoformat()), 0), None)
+            file: Receipt(counts.get((file.scope.site, file.scope.date.isoformat()), 0))
             for file in files
         }
         with self.folder.staging() as staging:

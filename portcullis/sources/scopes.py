@@ -6,6 +6,9 @@ from collections.abc import Collection, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from portcullis.operators.lineage import spill_measuring
 
 SCOPE = ("site", "day")
 
@@ -42,6 +45,12 @@ def scopes_of(rows: DataFrame) -> list[Scope]:
     return sorted(Scope(site, parse_day(day)) for site, day in found)
 
 
+def spill_with_scopes(rows: DataFrame) -> tuple[DataFrame, list[Scope]]:
+    """Spill the rows, and find their scopes in the same pass."""
+    kept, found = spill_measuring(rows, F.collect_set(F.array(*SCOPE)))
+    return kept, sorted(Scope(site, parse_day(day)) for site, day in found)
+
+
 def scopes_between(sites: Iterable[str], first: dt.date, last: dt.date) -> list[Scope]:
     """Every calendar day from ``first`` to ``last`` for each of the sites."""
     dates = [first + dt.timedelta(days=offset) for offset in range((last - first).days + 1)]

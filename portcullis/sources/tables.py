@@ -29,9 +29,10 @@ class PartitionedTable:
         self.columns = StructType.fromDDL(schema).names
         self._schema = schema
 
-    def partitions(self, holding: str | None = None) -> list[Partition]:
-        """The stored partitions, or only those whose folder holds the given name."""
-        levels = [f"{column}=*" for column in self.partition_by]
+    def partitions(self, holding: str | None = None, below: Partition = ()) -> list[Partition]:
+        """The stored partitions with the leading values ``below``, or just those holding a name."""
+        levels = self.folder_of(below).split("/") if below else []
+        levels += [f"{column}=*" for column in self.partition_by[len(below) :]]
         found = self.folder.glob("/".join([*levels, holding] if holding else levels))
         return [
             tuple(unquote(level.partition("=")[2]) for level in path.split("/")[: len(levels)])
@@ -98,15 +99,20 @@ class DayTable(PartitionedTable):
 
     def finished(self) -> set[Scope]:
         """The days that were written to the end."""
-        return {Scope(site, parse_day(day)) for site, day in self.partitions(FINISHED_MARKER)}
+        return self._days(FINISHED_MARKER)
 
     def unfinished(self) -> set[Scope]:
         """The days whose folder is the leftover of a stopped write."""
-        return {Scope(site, parse_day(day)) for site, day in self.partitions()} - self.finished()
+        return self._days() - self.finished()
+
+    def with_files(self) -> set[Scope]:
+        """The days that have a data file."""
+        return self._days("*.parquet")
 
     def mark_finished(self, scopes: Iterable[Scope]) -> None:
         """Declare the days finished, whether or not they have rows."""
-        markers = [f"{self.folder_of(scope.key)}/{FINISHED_MARKER}" for scope in scopes]
+        unmarked = set(scopes) - self.finished()
+        markers = [f"{self.folder_of(scope.key)}/{FINISHED_MARKER}" for scope in unmarked]
         for_each_file(self.folder.write_text, markers)
 
     def rebuild(self, rows: DataFrame, scopes: Sequence[Scope]) -> None:
@@ -114,8 +120,12 @@ class DayTable(PartitionedTable):
         self.replace(rows, [scope.key for scope in scopes])
         self.mark_finished(scopes)
 
-    def revisions(self, scopes: Sequence[Scope]) -> dict[Scope, str]:
-        """For each day a digest of its file names, which changes whenever its rows do."""
+    def revisions(self) -> dict[Scope, str]:
+        """For each day with files a digest of their names, which changes whenever its rows do."""
+        scopes = sorted(self.with_files())
         listings = for_each_file(self.files_of, [scope.key for scope in scopes])
         digests = (hashlib.sha256("\n".join(files).encode()).hexdigest() for files in listings)
         return dict(zip(scopes, digests))
+
+    def _days(self, holding: str | None = None) -> set[Scope]:
+        return {Scope(site, parse_day(day)) for site, day in self.partitions(holding)}

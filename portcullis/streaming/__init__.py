@@ -2,5 +2,6 @@
 
 Records can be days late and must still count, so no job here uses a watermark. Instead of a state
 store that could then never let go of anything, each job keeps what it must remember in Parquet
-folders by date. A micro-batch reads and rewrites only the dates that it touches.
+folders by date. A micro-batch rewrites only the dates that it touches, and reads either the five-
+minute buckets that it touches or a folded summary of those dates.
 """

@@ -1,30 +1,31 @@
 """Live findings about sessions and single requests. Each follows a stream of the enriched log."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portcullis import settings
+from portcullis.analyses.rates import with_bucket
 from portcullis.analyses.rules import captcha_outcomes, deny_history, deny_list_leaks
 from portcullis.analyses.scrapers import SESSION_DAY, scraper_candidates
 from portcullis.functions.conditions import allowed, challenged, filled
-from portcullis.functions.times import event_date
+from portcullis.functions.times import DAY_MS, date_number
 from portcullis.operators.lineage import checkpoint
 from portcullis.operators.lookups import Lookup
 from portcullis.operators.ranking import ascending, first_in_order
 from portcullis.sources.scopes import SCOPE
-from portcullis.sources.tables import Partition
 from portcullis.streaming.live import (
-    LedgerTable,
+    Arrival,
+    FoldingTable,
     LiveTable,
+    TimedTable,
+    date_partitions,
+    in_buckets,
     not_yet_stored,
-    with_neighbours,
     write_batch,
 )
 
 
-class ScraperSessionAlerts(LedgerTable):
+class ScraperSessionAlerts(FoldingTable):
     """An alert for every scraper session, with the time at which it showed one agent too many."""
 
     schema = """
@@ -46,11 +47,15 @@ class ScraperSessionAlerts(LedgerTable):
 
     def summarise(self, batch: DataFrame) -> DataFrame:
         """The first sighting of each agent in each session."""
-        return _first_sightings(batch)
+        return self.fold(batch)
+
+    def fold(self, facts: DataFrame) -> DataFrame:
+        """The earliest of each agent's sightings in each session."""
+        return facts.groupBy(*SESSION_DAY, "user_agent").agg(F.min("unixtime").alias("unixtime"))
 
     def conclude(self, facts: DataFrame) -> DataFrame:
         """The sessions with too many agents. The time is null while too few sightings have one."""
-        sightings = _first_sightings(facts)
+        sightings = self.fold(facts)
         flagged = (
             sightings.groupBy(*SESSION_DAY)
             .agg(F.count("*").alias("user_agents"), F.count("unixtime").alias("timed"))
@@ -66,51 +71,51 @@ class ScraperSessionAlerts(LedgerTable):
         )
 
 
-def _first_sightings(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy(*SESSION_DAY, "user_agent").agg(F.min("unixtime").alias("unixtime"))
-
-
-class CaptchaOutcomes(LedgerTable):
+class CaptchaOutcomes(TimedTable):
     """Every CAPTCHA challenge, and whether its client was let in soon after.
 
     The challenge may arrive after its answer, so the ledger keeps when each client was let in.
     """
 
     schema = """
-        request_id bigint, day string, client_ip string, passed boolean, wait_ms bigint, date date
+        request_id bigint, day string, client_ip string, passed boolean, wait_ms bigint,
+        bucket bigint, date bigint
     """
     fact_schema = """
         client_ip string, user_agent string, unixtime bigint, action string,
-        request_id bigint, day string, date date
+        request_id bigint, day string, bucket bigint, date bigint
     """
     partition_by = ("date",)
     facts_in_log_order = True
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         """Who was challenged or let in, and when. Only challenges keep their id."""
-        return (
-            stream.withColumn("date", event_date("unixtime"))
-            .where((challenged() | allowed()) & filled("client_ip", "date"))
-            .select(
-                "client_ip",
-                "user_agent",
-                "unixtime",
-                "action",
-                *(F.when(challenged(), F.col(name)).alias(name) for name in ("request_id", "day")),
-                "date",
-            )
-        )
+        requests = stream.where((challenged() | allowed()) & filled("client_ip", "unixtime"))
+        ids = (F.when(challenged(), F.col(name)).alias(name) for name in ("request_id", "day"))
+        return _dated(requests.select("client_ip", "user_agent", "unixtime", "action", *ids))
 
     def conclude(self, facts: DataFrame) -> DataFrame:
-        """The outcomes, filed under the date of the challenge."""
-        return captcha_outcomes(facts).withColumn("date", event_date("unixtime"))
+        """The outcomes, filed under the bucket and date of the challenge."""
+        return _dated(captcha_outcomes(facts))
+
+    def update(self, arrival: Arrival) -> None:
+        """Judge the challenges in the new requests' buckets, and in those just before."""
+        per_day = DAY_MS // settings.RATE_WINDOW_MS
+        judged = arrival.buckets | {bucket - 1 for bucket in arrival.buckets}
+        dates = {bucket // per_day for bucket in judged}
+        if self.may_keep_rows(arrival.batch_id):
+            kept = self.table.read(date_partitions(dates)).where(~in_buckets(judged))
+        else:
+            kept = self.table.read([])
+            judged = {date * per_day + bucket for date in dates for bucket in range(per_day)}
+        needed = judged | {bucket + 1 for bucket in judged}
+        facts = self.ledger.read(date_partitions(bucket // per_day for bucket in needed))
+        outcomes = self.conclude(facts.where(in_buckets(needed))).where(in_buckets(judged))
+        self.table.replace(self.table.clustered(kept.union(outcomes.select(*kept.columns))))
+
 
-    def refresh(self, touched: Sequence[Partition]) -> None:
-        """A request just after midnight can answer a challenge of the date before."""
-        dates = with_neighbours(touched, -1)
-        outcomes = self.conclude(self.ledger.read(with_neighbours(dates, 1)))
-        rows = outcomes.where(F.col("date").isin([date for (date,) in dates]))
-        self.table.replace(self.table.clustered(rows))
+def _dated(rows: DataFrame) -> DataFrame:
+    return with_bucket(rows).withColumn("date", date_number("unixtime"))
 
 
 class DenyListLeaks(LiveTable):
@@ -121,7 +126,7 @@ class DenyListLeaks(LiveTable):
 
     schema = """
         site string, request_id bigint, day string, client_ip string, unixtime bigint,
-        entry_id bigint, batch bigint
+        entry_id bigint, bucket bigint, batch bigint
     """
     partition_by = (*SCOPE, "batch")
 
@@ -138,5 +143,5 @@ class DenyListLeaks(LiveTable):
         """Store the batch's leaks that no earlier batch has stored."""
         # The lists can be far longer than a batch, which needs only its own addresses' part.
         addresses = Lookup(batch.select("client_ip").distinct(), ["client_ip"])
-        leaks = deny_list_leaks(batch, addresses.matching(self._history))
+        leaks = with_bucket(deny_list_leaks(batch, addresses.matching(self._history)))
         write_batch(self.table, not_yet_stored(leaks, self.table, batch_id), batch_id)

@@ -19,10 +19,10 @@ from portcullis.sources.deliveries import (
 )
 from portcullis.sources.scopes import SCOPE, scopes_of
 from portcullis.sources.tables import Partition
-from portcullis.streaming.live import LedgerTable, LiveTable, write_batch
+from portcullis.streaming.live import FoldingTable, LiveTable, batch_folders, write_batch
 
 
-class DeliveryLag(LedgerTable):
+class DeliveryLag(FoldingTable):
     """Per site, day and hour of delivery: the good lines, the late ones and the greatest lag."""
 
     schema = fact_schema = """
@@ -55,8 +55,8 @@ class DeliveryLag(LedgerTable):
             F.max("lag").alias("max_lag_ms"),
         )
 
-    def conclude(self, facts: DataFrame) -> DataFrame:
-        """The measures of all batches together."""
+    def fold(self, facts: DataFrame) -> DataFrame:
+        """The measures of several batches together."""
         return facts.groupBy(*SCOPE, "delivery_hour").agg(
             total("num_lines"), total("late_lines"), F.max("max_lag_ms").alias("max_lag_ms")
         )
@@ -100,7 +100,7 @@ class EnrichedLog(LiveTable):
         days = write_batch(self._ledger, lines, batch_id)
         self._id_ranges.replace(self._ledger.read(days).groupBy(*SCOPE).agg(*_id_range()))
 
-        folders = {(*day, str(batch_id)) for day in days}
+        folders = set(batch_folders(days, batch_id))
         rows, displaced = self._ledger.read(folders), set()
         if batch_id > 0:
             rows, displaced = self._firsts_among(rows, batch_id)

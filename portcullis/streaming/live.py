@@ -1,18 +1,34 @@
 """What the streaming jobs have in common."""
 
-import datetime as dt
+import itertools
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from portcullis.operators.lineage import checkpoint
+from portcullis.operators.lineage import checkpoint_measuring
 from portcullis.operators.lookups import Lookup, absent_from
-from portcullis.sources.folders import Folder
-from portcullis.sources.scopes import SCOPE, scopes_of
-from portcullis.sources.tables import Partition, PartitionedTable
+from portcullis.sources.folders import Folder, for_each_file
+from portcullis.sources.scopes import SCOPE
+from portcullis.sources.tables import FINISHED_MARKER, Partition, PartitionedTable
+
+
+class Arrival(NamedTuple):
+    """Where a micro-batch's facts fell: partitions, and five-minute buckets if they have any."""
+
+    batch_id: int
+    partitions: list[Partition]
+    buckets: set[int | None]
+
+
+class _Folders(NamedTuple):
+    """The folders that together hold each fact of a partition once, oldest first."""
+
+    summaries: list[Partition]
+    batches: list[Partition]
 
 
 class LiveTable(ABC):
@@ -56,7 +72,7 @@ class LiveTable(ABC):
 
     def read(self) -> DataFrame:
         """The table as it stands, without the columns that only place its files."""
-        return self.table.read().drop("date", "batch")
+        return self.table.read().drop("date", "bucket", "batch")
 
     def side_table(self, name: str, schema: str, partition_by: Sequence[str]) -> PartitionedTable:
         """A table in this job's folder."""
@@ -73,18 +89,21 @@ class LedgerTable(LiveTable):
 
     A job with many facts names a ``key``, the columns that a row shares with all facts behind it.
     Only the keys that a batch mentions are then derived again, and the other rows are kept.
+
+    Reading a partition's whole ledger for every batch would make a day's cost quadratic in its
+    batches. The two subclasses avoid that, one for facts that have a time and one for the others.
     """
 
     fact_schema: str
     key: Sequence[str] = ()
-    # Facts that no shuffle has scattered can be written from where they are.
-    facts_in_log_order = False
 
     def __init__(self, stream: DataFrame, root: str) -> None:
         super().__init__(stream, root)
-        self.ledger = self.side_table(
-            "ledger", f"{self.fact_schema}, batch bigint", [*self.partition_by, "batch"]
-        )
+        self.ledger = self.batch_table("ledger", self.fact_schema)
+
+    def batch_table(self, name: str, schema: str) -> PartitionedTable:
+        """A side table with a folder for each batch inside each of the table's partitions."""
+        return self.side_table(name, f"{schema}, batch bigint", [*self.partition_by, "batch"])
 
     def summarise(self, batch: DataFrame) -> DataFrame:
         """The facts of one micro-batch; by default its rows as they are."""
@@ -94,47 +113,123 @@ class LedgerTable(LiveTable):
     def conclude(self, facts: DataFrame) -> DataFrame:
         """The table's rows, from all facts of some partitions or keys."""
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Record the batch's facts and refresh the partitions that they fall in."""
-        facts = self.summarise(batch)
-        touched = write_batch(self.ledger, facts, batch_id, gather=not self.facts_in_log_order)
-        if not touched:
-            return
-        # A stopped attempt may have left the table half written, so a repeat keeps none of it.
-        if self.key and batch_id > 0 and self._begin_first_attempt(batch_id):
-            self._upsert(touched, batch_id)
+    def derive(self, facts: DataFrame, arrival: Arrival, affected: Column) -> None:
+        """Rewrite the touched partitions, given all their facts and which rows may have changed."""
+        if not (self.key and self.may_keep_rows(arrival.batch_id)):
+            rows = self.conclude(facts)
         else:
-            self.refresh(touched)
-
-    def refresh(self, touched: Sequence[Partition]) -> None:
-        """Derive the partitions from the ledger alone."""
-        rows = self.conclude(self.ledger.read(touched))
-        self.table.replace(self.table.clustered(rows), touched)
-
-    def _upsert(self, touched: Sequence[Partition], batch_id: int) -> None:
-        # Hashes match where keys are null, and a collision only derives one more key again.
-        facts, stored = (
-            table.read(touched).withColumn("key", F.xxhash64(*self.key))
-            for table in (self.ledger, self.table)
-        )
-        changed = Lookup(facts.where(F.col("batch") == batch_id).select("key").distinct(), ["key"])
-        if not changed.is_small():
-            # Picking so many keys out would shuffle all the facts anyway.
-            self.refresh(touched)
-            return
-        derived = self.conclude(changed.matching(facts)).select(*self.table.columns)
-        rows = derived.unionByName(changed.missing(stored).drop("key"))
-        self.table.replace(self.table.clustered(rows), touched)
-
-    def _begin_first_attempt(self, batch_id: int) -> bool:
-        """Note that the batch is about to write the table, and say if it has not before."""
+            # Hashes match where keys are null, and a collision only derives one more key again.
+            key = F.xxhash64(*self.key).alias("key")
+            arrived = self.ledger.read(batch_folders(arrival.partitions, arrival.batch_id))
+            changed = Lookup(arrived.select(key).distinct(), ["key"])
+            facts, stored = facts.where(affected), self.table.read(arrival.partitions)
+            # Picking very many keys out would shuffle all these facts anyway.
+            if changed.is_small():
+                facts = changed.matching(facts.select("*", key))
+                kept = changed.missing(stored.select("*", key)).drop("key")
+            else:
+                kept = stored.where(~affected)
+            rows = kept.unionByName(self.conclude(facts).select(*self.table.columns))
+        self.table.replace(self.table.clustered(rows), arrival.partitions)
+
+    def may_keep_rows(self, batch_id: int) -> bool:
+        """Note that the batch is about to write the table, and say if the stored rows are sound.
+
+        A stopped attempt may have left the table half written, so a repeat keeps none of it.
+        """
         marker = f"attempts/{batch_id}"
-        if self._folder.exists(marker):
+        if batch_id == 0 or self._folder.exists(marker):
             return False
         self._folder.write_text(marker)
         return True
 
 
+class TimedTable(LedgerTable):
+    """A ledger table whose facts belong to a five-minute ``bucket``.
+
+    A batch asks only for its own buckets, and Parquet's statistics skip the files of all others.
+    """
+
+    # Facts that no shuffle has scattered can be written from where they are.
+    facts_in_log_order = False
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Record the batch's facts and bring their buckets up to date."""
+        seen = Observation()
+        facts = self.summarise(batch).observe(seen, F.collect_set(F.array("bucket")).alias("all"))
+        if partitions := write_batch(self.ledger, facts, batch_id, not self.facts_in_log_order):
+            self.update(Arrival(batch_id, partitions, {bucket for (bucket,) in seen.get["all"]}))
+
+    def update(self, arrival: Arrival) -> None:
+        """Derive the rows of the buckets that gained facts."""
+        self.derive(self.ledger.read(arrival.partitions), arrival, in_buckets(arrival.buckets))
+
+
+class FoldingTable(LedgerTable):
+    """A ledger table whose facts about one key can be folded into one.
+
+    A partition's batches are folded into a summary whenever they outweigh the last summary. So a
+    batch reads about twice the folded size at most, however many batches came before, and all
+    summaries together are no larger than twice the ledger.
+    """
+
+    def __init__(self, stream: DataFrame, root: str) -> None:
+        super().__init__(stream, root)
+        self._summaries = self.batch_table("summaries", self.fact_schema)
+
+    @abstractmethod
+    def fold(self, facts: DataFrame) -> DataFrame:
+        """Fewer facts that say the same."""
+
+    def conclude(self, facts: DataFrame) -> DataFrame:
+        """By default the table holds the folded facts."""
+        return self.fold(facts)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Record the batch's facts, bring their partitions up to date and fold those that grew."""
+        partitions = write_batch(self.ledger, self.summarise(batch), batch_id)
+        if not partitions:
+            return
+        found = for_each_file(lambda partition: self._holding(partition, batch_id), partitions)
+        self.update(self._read(found), Arrival(batch_id, partitions, set()))
+        if due := list(itertools.compress(found, for_each_file(self._is_due, found))):
+            folded = write_batch(self._summaries, self.fold(self._read(due)), batch_id)
+            folders = map(self._summaries.folder_of, batch_folders(folded, batch_id))
+            markers = [f"{folder}/{FINISHED_MARKER}" for folder in folders]
+            for_each_file(self._summaries.folder.write_text, markers)
+
+    def update(self, facts: DataFrame, arrival: Arrival) -> None:
+        """Derive the touched partitions, given all their facts."""
+        self.derive(facts, arrival, F.lit(True))
+
+    def _holding(self, partition: Partition, batch_id: int) -> _Folders:
+        """The partition's last summary from before this batch, and all batches after that."""
+        finished = self._summaries.partitions(FINISHED_MARKER, below=partition)
+        last = max((n for *_, text in finished if (n := int(text)) < batch_id), default=-1)
+        batches = sorted(int(folder[-1]) for folder in self.ledger.partitions(below=partition))
+        return _Folders(
+            summaries=batch_folders([partition], last) if last >= 0 else [],
+            batches=[(*partition, str(number)) for number in batches if number > last],
+        )
+
+    def _is_due(self, folders: _Folders) -> bool:
+        oldest, *newer = (
+            table.folder.size(table.folder_of(folder))
+            for table, listed in zip((self._summaries, self.ledger), folders)
+            for folder in listed
+        )
+        return sum(newer) >= oldest
+
+    def _read(self, found: Sequence[_Folders]) -> DataFrame:
+        summaries, batches = map(itertools.chain.from_iterable, zip(*found))
+        return self.ledger.read(batches).union(self._summaries.read(summaries))
+
+
+def batch_folders(partitions: Iterable[Partition], batch_id: int) -> list[Partition]:
+    """One batch's folder in each of the partitions."""
+    return [(*partition, str(batch_id)) for partition in partitions]
+
+
 def write_batch(
     table: PartitionedTable, rows: DataFrame, batch_id: int, gather: bool = True
 ) -> list[Partition]:
@@ -152,17 +247,30 @@ def write_batch(
     return sorted(map(tuple, written.get["partitions"]))
 
 
+def in_buckets(buckets: Collection[int | None]) -> Column:
+    """Whether a row's ``bucket`` is among these, as ranges that a Parquet scan can use."""
+    conditions = ["bucket IS NULL" if None in buckets else "false"]
+    numbered = enumerate(sorted(bucket for bucket in buckets if bucket is not None))
+    for _, run in itertools.groupby(numbered, key=lambda pair: pair[1] - pair[0]):
+        adjacent = [bucket for _, bucket in run]
+        conditions.append(f"(bucket >= {adjacent[0]}L AND bucket <= {adjacent[-1]}L)")
+    return F.expr(" OR ".join(conditions))
+
+
+def date_partitions(dates: Iterable[int]) -> list[Partition]:
+    """The partitions of the numbered dates."""
+    return [(str(date),) for date in sorted(set(dates))]
+
+
 def not_yet_stored(requests: DataFrame, table: PartitionedTable, batch_id: int) -> DataFrame:
-    """The requests that no earlier batch has put into a table by site, day and batch."""
+    """The requests that no earlier batch has put into a table by site, day and batch.
+
+    Copies of a request have the same time, so only the requests' own buckets are searched.
+    """
     if batch_id == 0:
         return requests
-    requests = checkpoint(requests)
-    stored = table.read(scope.key for scope in scopes_of(requests))
-    return absent_from(requests, stored.where(F.col("batch") < batch_id), [*SCOPE, "request_id"])
-
-
-def with_neighbours(dates: Sequence[Partition], offset_days: int) -> list[Partition]:
-    """Date partitions, together with those that lie ``offset_days`` after them."""
-    shift = dt.timedelta(days=offset_days)
-    neighbours = {((dt.date.fromisoformat(date) + shift).isoformat(),) for (date,) in dates}
-    return sorted({*dates, *neighbours})
+    requests, places = checkpoint_measuring(requests, F.collect_set(F.struct(*SCOPE, "bucket")))
+    stored = table.read((place.site, place.day) for place in places).where(
+        (F.col("batch") < batch_id) & in_buckets({place.bucket for place in places})
+    )
+    return absent_from(requests, stored, [*SCOPE, "request_id"])

@@ -1,6 +1,5 @@
 """Live request rates and block counts. Each job follows a stream of the enriched log."""
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,28 +8,41 @@ from pyspark.sql import functions as F
 from portcullis import settings
 from portcullis.analyses.rates import (
     ADDRESS_IDENTITY,
+    AGENT_IDENTITY,
     fast_address_ranking,
     fast_bot_ranking,
-    with_time_window,
+    with_bucket,
 )
 from portcullis.functions.aggregates import num_requests, total
 from portcullis.functions.conditions import blocked, blocked_by, filled
-from portcullis.functions.times import bucket_number, event_date
+from portcullis.functions.times import DAY_MS, bucket_number, bucket_start, date_number
 from portcullis.operators.intervals import span_bounds, with_episode_start
 from portcullis.operators.lineage import checkpoint_measuring
 from portcullis.sources.scopes import SCOPE
-from portcullis.sources.tables import Partition
-from portcullis.streaming.live import LedgerTable, not_yet_stored, with_neighbours
+from portcullis.streaming.live import (
+    Arrival,
+    FoldingTable,
+    TimedTable,
+    batch_folders,
+    date_partitions,
+    in_buckets,
+    not_yet_stored,
+    write_batch,
+)
 
 
-class FastAddressAlerts(LedgerTable):
+class FastAddressAlerts(TimedTable):
     """An alert for every five-minute bucket in which an unlisted address is too fast."""
 
-    schema = fact_schema = """
-        client_ip string, country string, time_window timestamp, num_requests bigint, date date
+    schema = """
+        client_ip string, country string, time_window timestamp, num_requests bigint,
+        bucket bigint, date bigint
+    """
+    fact_schema = """
+        client_ip string, country string, num_requests bigint, bucket bigint, date bigint
     """
     partition_by = ("date",)
-    key = (*ADDRESS_IDENTITY, "time_window")
+    key = (*ADDRESS_IDENTITY, "bucket")
 
     def __init__(
         self, stream: DataFrame, root: str, min_rate: int = settings.FAST_ADDRESS_RATE
@@ -41,9 +53,9 @@ class FastAddressAlerts(LedgerTable):
     def narrow(self, stream: DataFrame) -> DataFrame:
         """The address, bucket and date of each request that the rate limit applies to."""
         return (
-            with_time_window(stream)
-            .where(self._ranking.condition & filled("time_window"))
-            .select(*self.key, event_date("unixtime").alias("date"))
+            with_bucket(stream)
+            .where(self._ranking.condition & filled("unixtime"))
+            .select(*self.key, date_number("unixtime").alias("date"))
         )
 
     def summarise(self, batch: DataFrame) -> DataFrame:
@@ -56,18 +68,17 @@ class FastAddressAlerts(LedgerTable):
             facts.groupBy("date", *self.key)
             .agg(total("num_requests"))
             .where(F.col("num_requests") > self._ranking.min_requests)
+            .withColumn("time_window", bucket_start("bucket"))
         )
 
 
-class BotPeaks(LedgerTable):
+class BotPeaks(TimedTable):
     """Per site and day, the fastest declared bot's peak and the number of too fast buckets."""
 
     schema = "site string, day string, peak bigint, fast_buckets bigint"
     fact_schema = """
-        site string, day string, num_requests bigint,
-        bucket struct<
-            bot_name: string, bot_category: string, user_agent: string, time_window: timestamp
-        >
+        site string, day string, bucket bigint, num_requests bigint,
+        bot struct<bot_name: string, bot_category: string, user_agent: string>
     """
     partition_by = SCOPE
 
@@ -76,83 +87,109 @@ class BotPeaks(LedgerTable):
     ) -> None:
         super().__init__(stream, root)
         self._ranking = fast_bot_ranking(min_rate)
+        self._readings = self.batch_table("readings", f"{self.schema}, bucket bigint")
 
     def narrow(self, stream: DataFrame) -> DataFrame:
-        """Each bot's bucket. Other requests share a null one, so that their day has a row."""
-        bucket = F.when(self._ranking.condition, F.struct(*self._ranking.keys))
-        return with_time_window(stream).select(*SCOPE, bucket.alias("bucket"))
+        """Each request's bucket and bot. Other requests have a null bot, so their day has a row."""
+        bot = F.when(self._ranking.condition, F.struct(*AGENT_IDENTITY))
+        return with_bucket(stream).select(*SCOPE, "bucket", bot.alias("bot"))
 
     def summarise(self, batch: DataFrame) -> DataFrame:
         """Counts per bot and bucket."""
-        return batch.groupBy(*SCOPE, "bucket").agg(num_requests())
+        return batch.groupBy(*SCOPE, "bucket", "bot").agg(num_requests())
 
     def conclude(self, facts: DataFrame) -> DataFrame:
-        """The largest of a day's counts above the rate, or 0."""
+        """For each bucket, the largest of its counts above the rate, or 0, and their number."""
         rate = F.col("num_requests")
-        fast = F.when(filled("bucket") & (rate > self._ranking.min_requests), rate)
+        fast = F.when(filled("bot") & (rate > self._ranking.min_requests), rate)
         return (
-            facts.groupBy(*SCOPE, "bucket")
+            facts.groupBy(*SCOPE, "bucket", "bot")
             .agg(total("num_requests"))
-            .groupBy(*SCOPE)
+            .groupBy(*SCOPE, "bucket")
             .agg(F.zeroifnull(F.max(fast)).alias("peak"), F.count(fast).alias("fast_buckets"))
         )
 
+    def update(self, arrival: Arrival) -> None:
+        """Take new readings of the touched buckets. Counts only grow, so the highest ones hold."""
+        facts = self.ledger.read(arrival.partitions).where(in_buckets(arrival.buckets))
+        write_batch(self._readings, self.conclude(facts), arrival.batch_id)
+        peak = F.max("peak").alias("peak")
+        self.table.replace(
+            self._readings.read(arrival.partitions)
+            .groupBy(*SCOPE, "bucket")
+            .agg(peak, F.max("fast_buckets").alias("fast_buckets"))
+            .groupBy(*SCOPE)
+            .agg(peak, total("fast_buckets"))
+        )
+
 
-class BlockedTotals(LedgerTable):
+class BlockedTotals(FoldingTable):
     """Blocked requests per site, day, address and rule. A redelivered record counts once."""
 
-    schema = """
+    schema = fact_schema = """
         site string, day string, client_ip string, country string, terminating_rule string,
         num_requests bigint, first_unixtime bigint, last_unixtime bigint
     """
-    fact_schema = """
-        site string, day string, client_ip string, country string, terminating_rule string,
-        request_id bigint, unixtime bigint
-    """
     partition_by = SCOPE
     key = (*SCOPE, *ADDRESS_IDENTITY, "terminating_rule")
 
+    def __init__(self, stream: DataFrame, root: str) -> None:
+        super().__init__(stream, root)
+        keys = ", ".join(f"{name} string" for name in self.key)
+        self._requests = self.batch_table(
+            "requests", f"{keys}, request_id bigint, unixtime bigint, bucket bigint"
+        )
+
     def narrow(self, stream: DataFrame) -> DataFrame:
         """The blocked requests with their ids, by which later copies are recognised."""
-        return stream.where(blocked()).select(*self.key, "request_id", "unixtime")
+        return with_bucket(stream.where(blocked()).select(*self.key, "request_id", "unixtime"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Record each request once, so that the totals are plain counts."""
-        super().apply(not_yet_stored(batch.distinct(), self.ledger, batch_id), batch_id)
+        new_requests = not_yet_stored(batch.distinct(), self._requests, batch_id)
+        if days := write_batch(self._requests, new_requests, batch_id):
+            super().apply(self._requests.read(batch_folders(days, batch_id)), batch_id)
 
-    def conclude(self, facts: DataFrame) -> DataFrame:
-        """The number of requests and their time span."""
+    def summarise(self, batch: DataFrame) -> DataFrame:
+        """The number of new requests and their time span."""
+        times = dict.fromkeys(("first_unixtime", "last_unixtime"), F.col("unixtime"))
+        return self.fold(batch.withColumns({"num_requests": F.lit(1), **times}))
+
+    def fold(self, facts: DataFrame) -> DataFrame:
+        """The sum of the counts, and the span that covers theirs."""
         return facts.groupBy(*self.key).agg(
-            num_requests(),
-            F.min("unixtime").alias("first_unixtime"),
-            F.max("unixtime").alias("last_unixtime"),
+            total("num_requests"),
+            F.min("first_unixtime").alias("first_unixtime"),
+            F.max("last_unixtime").alias("last_unixtime"),
         )
 
 
-class BlockEpisodes(LedgerTable):
+class BlockEpisodes(FoldingTable):
     """Each address's rate-limit blocks, merged into incidents and filed under their first date.
 
     An incident can last for days, and a late row can join two. So the incidents of each date alone
-    are stored as well, and only those near midnight are compared across dates.
+    are stored as well. Only those near midnight are compared across dates, and a further date is
+    read only while such an incident runs on into it.
     """
 
     schema = fact_schema = """
-        client_ip string, start_unixtime bigint, end_unixtime bigint, num_blocked bigint, date date
+        client_ip string, start_unixtime bigint, end_unixtime bigint, num_blocked bigint,
+        date bigint
     """
     partition_by = ("date",)
 
     def __init__(self, stream: DataFrame, root: str, gap_ms: int = settings.RATE_WINDOW_MS) -> None:
         super().__init__(stream, root)
         self._gap_ms = gap_ms
-        self._daily = self.side_table("daily", f"{self.schema}, near_midnight boolean", ["date"])
+        self._daily = self.side_table("daily", self.schema, ["date"])
+        self._starts_early = F.pmod("start_unixtime", DAY_MS) < gap_ms
+        self._ends_late = F.pmod("end_unixtime", DAY_MS) >= DAY_MS - gap_ms
+        self._near_midnight = self._starts_early | self._ends_late
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         """The address, time and date of each block by the rate limit."""
-        return (
-            stream.where(blocked_by())
-            .select("client_ip", "unixtime", event_date("unixtime").alias("date"))
-            .where(filled("client_ip", "date"))
-        )
+        blocks = stream.where(blocked_by() & filled("client_ip", "unixtime"))
+        return blocks.select("client_ip", "unixtime", date_number("unixtime").alias("date"))
 
     def summarise(self, batch: DataFrame) -> DataFrame:
         """One span per address and time bucket as wide as the gap."""
@@ -161,37 +198,49 @@ class BlockEpisodes(LedgerTable):
             *span_bounds("unixtime", "unixtime"), F.count("*").alias("num_blocked")
         )
 
-    def conclude(self, facts: DataFrame) -> DataFrame:
+    def fold(self, facts: DataFrame) -> DataFrame:
         """The incidents of each date on its own."""
-        earliest = event_date(F.col("start_unixtime") - self._gap_ms)
-        latest = event_date(F.col("end_unixtime") + self._gap_ms)
-        return self._merged(facts, ["client_ip", "date"]).withColumn(
-            "near_midnight", ~earliest.eqNullSafe(latest)
-        )
+        return self._merged(facts, ["client_ip", "date"])
 
-    def refresh(self, touched: Sequence[Partition]) -> None:
+    def update(self, facts: DataFrame, arrival: Arrival) -> None:
         """Rewrite the dates on which an incident that the new rows changed starts, or did start."""
-        self._daily.replace(self._daily.clustered(self.conclude(self.ledger.read(touched))))
-        first, last = (dt.date.fromisoformat(date) for (date,) in (min(touched), max(touched)))
-        changed = (F.col("date") <= last) & (event_date("end_unixtime") >= first)
-        overnight, start_dates = checkpoint_measuring(
-            self._merged(self._daily.read().where("near_midnight"), ["client_ip"]),
-            F.collect_set(F.when(changed, F.col("date").cast("string"))),
-        )
-        dates = sorted({*with_neighbours(touched, 1), *((date,) for date in start_dates)})
-        rows = (
-            self._daily.read(dates)
-            .where(~F.col("near_midnight"))
-            .drop("near_midnight")
-            .unionByName(overnight.where(F.col("date").isin([date for (date,) in dates])))
-        )
-        self.table.replace(self.table.clustered(rows), dates)
+        self._daily.replace(self._daily.clustered(self.fold(facts)))
+        overnight, dates = self._across_midnight({int(date) for (date,) in arrival.partitions})
+        within_dates = self._daily.read(date_partitions(dates)).where(~self._near_midnight)
+        rows = within_dates.unionByName(overnight.where(F.col("date").isin(dates)))
+        self.table.replace(self.table.clustered(rows), date_partitions(dates))
+
+    def _across_midnight(self, touched: set[int]) -> tuple[DataFrame, set[int]]:
+        """The dates to rewrite, and in full length the incidents near their midnights."""
+        last_date = date_number("end_unixtime")
+        extent = F.struct("date", last_date, self._starts_early, self._ends_late)
+        loaded = {date + offset for date in touched for offset in (-1, 0, 1)}
+        while True:
+            pieces = self._daily.read(date_partitions(loaded)).where(self._near_midnight)
+            incidents, extents = checkpoint_measuring(
+                self._merged(pieces, ["client_ip"]), F.collect_set(extent)
+            )
+            dates = {date + offset for date in touched for offset in (0, 1)}
+            dates |= {first for first, last, *_ in extents if touched & {*range(first, last + 1)}}
+            # An incident that may go on is followed as far again, so a long one takes few steps.
+            further = set()
+            for first, last, starts_early, ends_late in extents:
+                length = last - first + 1
+                if dates.isdisjoint(range(first, last + 1)):
+                    continue
+                if starts_early and first - 1 not in loaded:
+                    further.update(range(first - length, first))
+                if ends_late and last + 1 not in loaded:
+                    further.update(range(last + 1, last + 1 + length))
+            if not further:
+                return incidents, dates
+            loaded |= further
 
     def _merged(self, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
         return (
             with_episode_start(spans, keys, self._gap_ms)
             .groupBy(*keys, "episode_start")
             .agg(*span_bounds(), total("num_blocked"))
-            .withColumn("date", event_date("episode_start"))
+            .withColumn("date", date_number("episode_start"))
             .drop("episode_start")
         )

@@ -10,6 +10,9 @@ from portcullis.sources import schemas
 from portcullis.sources.folders import Folder
 from portcullis.sources.logs import Sources, check_site
 
+# By default Spark skips files that are dated a week before the newest, as restored ones may be.
+_OPTIONS = {"maxFileAge": "3650000d"}
+
 
 def stream_sites(
     spark: SparkSession, sources: Sources, sites: Iterable[str], **options: str
@@ -38,4 +41,4 @@ def _file_stream(
         # A stream takes a folder or a pattern, so a single file is given as a pattern.
         parent, slash, name = location.rpartition("/")
         location = f"{parent}{slash}{{{name}}}"
-    return spark.readStream.load(location, file_format, schema, **options)
+    return spark.readStream.options(**_OPTIONS).load(location, file_format, schema, **options)

@@ -63,6 +63,7 @@ def awkward_tables() -> dict[str, list]:
     """The rows of every input table."""
     chance = random.Random(7)
     main = [*_noise(chance, 2500), *_floods(), *_scrapers(), *_crawlers(), *_long_block()]
+    main += [*_probes(), *_purchases()]
     second = [*_noise(chance, 150, days=(0, 1, 9)), *requests(3, ip="198.51.100.1"), *rotation("a")]
     for log in (main, second):
         chance.shuffle(log)
@@ -209,6 +210,25 @@ def _crawlers() -> list[dict]:
     ]
 
 
+def _probes() -> list[dict]:
+    queries = ["a=1&a=2&%61=x+y&&=&b", "c=%C3%A9&c=%C3&c=%EF%BF%BD&c=%zz+&c=%+1&c=%&d%3D=a=b%2525"]
+    records = [request(uri="/.env", ip="192.0.2.60", args=query) for query in queries]
+    for address in range(60, 63):
+        caught = {"ip": f"192.0.2.{address}", "action": "BLOCK", "rule": "attack-signatures"}
+        records += [request(uri=path, **caught) for path in ("/.env", "/always-caught")]
+    return records
+
+
+def _purchases() -> list[dict]:
+    """A session for each order in which the steps of a purchase can come, ties included."""
+    steps = [{"uri": "/artikeldetails"}, {"uri": "/basket", "args": "rm=add"}, {"uri": "/checkout"}]
+    return [
+        request(at, session=f"buyer-{times}", ip=None, **step)
+        for times in itertools.product(range(3), repeat=3)
+        for at, step in zip(times, steps)
+    ]
+
+
 def _long_block() -> list[dict]:
     """One incident that runs through two midnights."""
     times = range(2 * DAY - HOUR, 3 * DAY + HOUR, BUCKET)

@@ -4,7 +4,8 @@ import ipaddress
 import random
 
 from portcullis.analyses import deny_lists
-from tests.builders import DAY, frame, instant, log_of, request, requests, rotation
+from portcullis.queries import scrapers
+from tests.builders import DAY, frame, instant, log_of, request, requests, rotation, write_tables
 
 
 def test_ranges_hold_every_safe_address_and_no_other_in_as_few_as_possible(spark):
@@ -49,3 +50,15 @@ def test_an_address_is_listed_from_the_next_day_until_its_lifetime_ends(spark):
         ("2024/01/04", 2, 20, 0, 0, 0.0),
         ("2024/01/04", 3, 20, 10, 2, 0.5),
     ]
+
+
+def test_the_shoppers_of_the_second_site_are_spared_and_counted(spark, tmp_path):
+    data = write_tables(
+        tmp_path,
+        requests_bc=[*rotation("s", ip="198.18.0.1"), request(session="s", ip="198.18.0.3")],
+        requests_ecp=[request(session="s", ip="198.18.0.2"), *requests(5, DAY, ip="198.18.0.1")],
+    )
+    ranges = scrapers.deny_list_ranges(spark, data).collect()
+    assert sorted(row.cidr for row in ranges) == ["198.18.0.1/32", "198.18.0.3/32"]
+    next_day = scrapers.deny_list_backtest(spark, data).where("day = '2024/01/02'").collect()
+    assert [row.other_stopped for row in next_day] == [5] * 4

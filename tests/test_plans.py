@@ -13,6 +13,7 @@ from portcullis.plans.backfill import backfill_report
 from portcullis.plans.deduplication import store_deduplicated
 from portcullis.plans.dispatch import dispatch_calls, load_report
 from portcullis.plans.enriched import enriched_table, materialize_days, read_enriched
+from portcullis.queries.registry import jobs_by_name
 from portcullis.sources.folders import Folder
 from portcullis.sources.logs import sources_in
 from portcullis.sources.results import ResultStore
@@ -188,31 +189,84 @@ def test_a_merge_adds_each_request_once_and_touches_no_stored_file(table, lines,
         rows = ingestion.merge_deliveries(offered, table, out_dir).collect()
         return {int(row.day[-1]): row[2:] for row in rows}
 
-    before = files_under(f"{out_dir}/enriched/site=BC")
+    def stored_files():
+        parts = (f"{out_dir}/{part}/site=BC" for part in ("enriched", "merged"))
+        return {name: state for part in parts for name, state in files_under(part).items()}
+
+    before = stored_files()
     merge(lines.where("file_path = 'BC/2024/01/03/a.json'"))
     assert merge(lines) == {1: (1, 1, 0, 2), 2: (70, 0, 2, 70), 3: (1, 0, 1, 1)}
-    after = files_under(f"{out_dir}/enriched/site=BC")
+    after = stored_files()
     assert before.items() <= after.items()
     assert not any("2F02/" in name for name in after.keys() - before.keys())
     assert merge(lines) == {1: (2, 0, 1, 2), 2: (70, 0, 2, 70), 3: (1, 0, 1, 1)}
-    assert files_under(f"{out_dir}/enriched/site=BC") == after
+    assert stored_files() == after
+
+
+def test_all_jobs_in_one_folder_agree_on_what_a_day_holds(spark, data, out_dir):
+    def run(name, **options):
+        return jobs_by_name()[name](spark, str(data), out_dir, **options)
+
+    def blocked_per_day(**options):
+        report = run("rate_limit_report", **options).where("site = 'BC'")
+        rows = report.where(F.col("result") == reports.BLOCKED_IPS.name).collect()
+        return {int(row.day[-1]): row.num_requests for row in rows}
 
+    def stored_per_day():
+        counts = run("enriched_log").where("site = 'BC'").groupBy("day").count().collect()
+        return {int(day[-1]): count for day, count in counts}
 
-def test_only_stale_days_are_refreshed(spark, table, lines, tmp_path, out_dir):
-    store = ResultStore(spark, out_dir)
-    ingestion.report_from_table(table, store, DAYS)
-    assert ingestion.stale_days(table, store) == []
+    late, new = request(1, **RATE_LIMITED), request(2 * DAY, **RATE_LIMITED)
+    write_tables(data, delivered_lines=[delivered(late, 5), delivered(new, 5)])
+    assert blocked_per_day() == {1: 1}
+    assert stored_per_day() == {1: 1, 2: 70}
     untouched = files_under(f"{out_dir}/BC/rate-limit-report/2024-01-02")
 
-    ingestion.merge_deliveries(lines, table, out_dir)
-    assert ingestion.stale_days(table, store) == [scope(1), scope(3)]
-    assert ingestion.refresh_reports(table, store).count() == 2 * 4
+    refreshed = run("refresh_stale_reports").where("requests_after > 0").drop("site", "result")
+    assert set(refreshed.collect()) == {("2024/01/01", 1, 1, 1, 2), ("2024/01/03", 0, 1, 0, 1)}
     assert files_under(f"{out_dir}/BC/rate-limit-report/2024-01-02") == untouched
-    assert ingestion.refresh_reports(table, store).isEmpty()
+    assert reports.stale_days(ResultStore(spark, out_dir)) == []
+
+    stored = csv_files(out_dir)
+    assert blocked_per_day(force=True) == {1: 2}
+    assert csv_files(out_dir) == stored
+    reports.scraper_report(spark, sources_in(str(data)), out_dir, [scope(1), scope(3)], force=True)
+
+    # The third day's log arrives at last, and holds the merged request too.
+    write_tables(data, requests_bc=[new, *requests(5, 2 * DAY, **RATE_LIMITED)])
+    assert stored_per_day() == {1: 2, 2: 70, 3: 6}
+    assert blocked_per_day(force=[scope(3)]) == {1: 2, 3: 6}
+
+
+@pytest.mark.parametrize("name", ["rate_limit_report", "scraper_report"])
+def test_a_second_report_returns_the_same_rows_and_rewrites_nothing(spark, data, out_dir, name):
+    blank = [request(DAY, session="s", country="", uri=None, **RATE_LIMITED)]
+    write_tables(data, requests_bc=blank)
+    first = jobs_by_name()[name](spark, str(data), out_dir).toArrow()
+    before = files_under(out_dir)
+    assert len(first) > 1
+    assert_same(jobs_by_name()[name](spark, str(data), out_dir), first)
+    assert files_under(out_dir) == before
+
+
+def test_rebuilding_a_range_takes_in_merged_requests_and_leaves_other_days(spark, data, out_dir):
+    late = [request(at, **RATE_LIMITED) for at in (1, DAY, 2 * DAY)]
+    write_tables(data, delivered_lines=[delivered(record, 5) for record in late])
+    rows = jobs_by_name()["rebuild_report_range"](spark, str(data), out_dir).collect()
+    found = {(row.site, int(row.day[-1]), row.result): row[3:] for row in rows}
+    assert len(rows) == len(found) == 3 * 7
+    assert found["BC", 1, reports.BLOCKED_IPS.name] == ("computed", 1, 2, 2)
+    assert found["BC", 1, reports.SCRAPED_PRODUCTS.name] == ("computed", 0, None, 2)
+    assert found["BC", 2, reports.BLOCKED_IPS.name] == ("kept", 0, 0, 71)
+    assert found["BC", 2, reports.SCRAPED_URLS.name] == ("kept", 1, 10, 71)
+
+
+def test_a_day_that_is_no_longer_flagged_leaves_the_evidence(spark, tmp_path, out_dir):
+    def evidence(agents):
+        data = write_tables(tmp_path / str(agents), requests_bc=rotation("s", agents))
+        return jobs_by_name()["scraper_traffic"](spark, data, out_dir).count()
 
-    fresh = ResultStore(spark, str(tmp_path / "fresh"))
-    ingestion.report_from_table(table, fresh, [*DAYS, scope(3)])
-    assert csv_files(out_dir) == csv_files(tmp_path / "fresh")
+    assert [evidence(10), evidence(9)] == [10, 0]
 
 
 def test_deduplicating_its_own_output_removes_nothing(spark, tmp_path):
@@ -255,12 +309,15 @@ def test_the_command_line_loads_reports_and_charts_their_trend(data, out_dir, ca
     assert run("load", "r", *log, "--day", "2024-01-02") == (0, "stored 1 rows\n")
     backfilled = run("backfill", "2024-01-01", "2024-01-02", *log)
     assert backfilled == (0, "computed: 4 results\nkept: 4 results\n")
+    forced = run("backfill", "2024-01-01", "2024-01-02", *log, "--force")
+    assert forced == (0, "computed: 8 results\n")
     chart = f"2024-01-01        0\n2024-01-02       60 {'#' * 20}\n"
     assert run("trend", "--site", "bc") == (0, chart)
     assert run("adopt")[1].count("adopted 0 files") == 4
 
     job = ("run", "scraper_sessions", "--data-dir", str(data))
     assert "|        s|" in run(*job, "--preview-only")[1]
+    assert run(*job, "--force") == (1, "error: scraper_sessions does not take --force\n")
     assert not Path(out_dir, "answers").exists()
     assert "|        s|" in run(*job)[1]
     assert Path(out_dir, "answers/scraper_sessions").exists()

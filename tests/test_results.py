@@ -50,7 +50,7 @@ def test_files_are_standard_csv_with_the_largest_count_first(store, out_dir):
     assert Path(out_dir, "BC/rate-limit-report/2024-01-02", name).read_text() == header
     receipts = store.receipts([ResultFile(scope(day), FASTEST_BOTS) for day in (1, 2, 3)])
     assert {file.scope.date.day: r.num_rows for file, r in receipts.items()} == {1: 2, 2: 0}
-    assert [path.name for path in Path(out_dir).iterdir()] == ["BC"]
+    assert {path.name for path in Path(out_dir).iterdir()} == {"BC", "result-rows"}
 
 
 def test_awkward_text_survives_for_spark_and_for_other_readers(store):
@@ -133,3 +133,6 @@ def test_files_of_another_tool_count_once_they_are_adopted(store):
     assert [receipt.num_rows for receipt in store.adopt(FASTEST_BOTS, ["BC"]).values()] == [1, 0]
     assert [row.peak for row in bot_peak_trend(store, ["BC"]).collect()] == [70, 0]
     assert store.adopt(FASTEST_BOTS, ["BC"]) == {}
+    receipts = store.receipts([ResultFile(scope(1), FASTEST_BOTS)])
+    (row,) = store.exact_rows(receipts, FASTEST_BOTS.schema).collect()
+    assert (row.day, row.user_agent, row.num_requests) == ("2024/01/01", "two\nlines", 70)

@@ -1,5 +1,7 @@
 """The analyses of sessions and visits, on rows few enough to work out by hand."""
 
+from unittest import mock
+
 import pytest
 
 from portcullis.analyses import catalog, sessions
@@ -59,3 +61,16 @@ def test_walks_span_slices_and_share_the_request_at_which_the_step_changes(spark
         (1, 60, 100, 159),
         (-2, 10, 159, 141),
     ]
+
+
+def test_a_clients_window_holds_one_row_per_bucket_however_its_cookies_return(spark):
+    records = [
+        request(bucket * 30 * MINUTE, session=f"every-{period}", agent=None)
+        for period in range(1, 12)
+        for bucket in range(0, 24, period)
+    ]
+    window = sessions.with_episode_start
+    with mock.patch.object(sessions, "with_episode_start", side_effect=window) as windowed:
+        (visit,) = sessions.client_visits(log_of(spark, records)).collect()
+    assert (visit.num_requests, visit.sessions) == (len(records), 11)
+    assert windowed.call_args.args[0].count() == 24

@@ -12,6 +12,7 @@ STATED_JOBS = [name for name in JOBS if name in statement_names()]
 # Jobs whose own logic has to cope with rows that are cut into slices or salted.
 SPLITTING_JOBS = [
     "catalog_walks",
+    "client_visits",
     "deduplicated_requests",
     "forged_referers",
     "ip_list_audit",
@@ -24,13 +25,13 @@ SPLITTING_JOBS = [
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement_on_awkward_rows(spark, awkward_dir, name):
+def test_job_matches_its_statement_on_awkward_rows(spark, awkward_dir, plans_run, name):
     expected = stated(name, awkward_dir)
     assert len(expected) > 0
-    result = JOBS[name](spark, awkward_dir)
-    assert_same(result, expected)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
+    assert_same(JOBS[name](spark, awkward_dir), expected)
+    plans = plans_run()
+    assert "Scan parquet" in plans
+    assert not any(step in plans for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
 
 
 @pytest.mark.parametrize("name", SPLITTING_JOBS)
@@ -41,3 +42,8 @@ def test_job_gives_the_same_result_when_keys_are_split(spark, as_if_large, awkwa
 @pytest.mark.parametrize("name", ["rate_limit_report", "scraper_report", "ingest_log_files"])
 def test_daily_job_matches_its_statement_on_shop_logs(spark, shop_dir, name):
     assert_same(JOBS[name](spark, shop_dir), stated(name, shop_dir))
+
+
+def test_the_rate_limit_report_skips_other_rules_in_the_scan(spark, awkward_dir, plans_run):
+    JOBS["rate_limit_report"](spark, awkward_dir)
+    assert "In(terminatingruleid, [Default_Action,rate-limit])" in plans_run()

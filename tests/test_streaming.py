@@ -1,6 +1,8 @@
 """The streaming jobs give the same table in whatever batches the rows arrive, and after a stop."""
 
+import os
 import random
+import time
 from pathlib import Path
 from unittest import mock
 
@@ -19,6 +21,8 @@ from portcullis.streaming.streams import stream_sites
 from tests.builders import (
     BUCKET,
     DAY,
+    HOUR,
+    NON_BROWSER,
     RATE_LIMITED,
     START_MS,
     delivered,
@@ -31,6 +35,10 @@ from tests.builders import (
 from tests.comparing import assert_same, stated
 
 STREAMS = {name: job for name, job in jobs_by_name().items() if name.startswith("stream_")}
+GROWING_STREAMS = [
+    *("stream_fastest_ips", "stream_bot_peaks", "stream_captcha_outcomes"),
+    *("stream_blocked_totals", "stream_scraper_sessions"),
+]
 ARRIVING = ("requests_bc", "requests_ecp", "delivered_lines")
 
 
@@ -61,7 +69,12 @@ def test_shuffled_batches_and_a_stop_change_nothing(spark, awkward_dir, tmp_path
     data = write_tables(tmp_path / "data", ip_list_entries=stored("ip_list_entries"))
 
     def catch_up_with_third(number):
+        known = set(Path(data).glob("*/*.parquet"))
         write_tables(Path(data), **{table: rows[table][number::3] for table in ARRIVING})
+        # Like restored files, each third is dated a month before the one that came earlier.
+        dated = time.time() - number * 30 * DAY / 1000
+        for path in set(Path(data).glob("*/*.parquet")) - known:
+            os.utime(path, (dated, dated))
         return STREAMS[name](spark, data, out_dir)
 
     catch_up_with_third(0)
@@ -90,6 +103,37 @@ def test_a_batch_derives_only_its_own_keys_and_keeps_the_other_alerts(spark, tmp
     assert derived_for == [{"quiet now", None}, {None}, {None}]
 
 
+@pytest.mark.parametrize("name", GROWING_STREAMS)
+def test_a_late_batch_of_the_day_reads_no_more_than_an_early_one(
+    spark, tmp_path, out_dir, rows_scanned, name
+):
+    def batch(hour):
+        for n in range(40):
+            client = {"ip": f"192.0.2.{n}", "agent": f"Agent/{n}", "session": f"s{n}"}
+            yield request(hour * HOUR, **client)
+            yield request(hour * HOUR, labels=[NON_BROWSER], **client, **RATE_LIMITED)
+        yield request(hour * HOUR, action="CAPTCHA")
+
+    totals = [0]
+    for hour in range(7):
+        STREAMS[name](spark, write_tables(tmp_path / "data", requests_bc=[*batch(hour)]), out_dir)
+        totals.append(rows_scanned())
+    per_batch = [after - before for before, after in zip(totals, totals[1:])]
+    assert 0 < min(per_batch[-2:]) <= 1.1 * per_batch[2]
+
+
+def test_incidents_of_distant_dates_are_not_read(spark, tmp_path, out_dir):
+    def catch_up_with(at):
+        data = write_tables(tmp_path / "data", requests_bc=[request(at, **RATE_LIMITED)])
+        return streams.stream_block_episodes(spark, data, out_dir).count()
+
+    assert catch_up_with(DAY - 1) == 1
+    (old_folder,) = Path(out_dir, "live/block-episodes/daily").glob("date=*")
+    # A deliberately corrupt file, made up for the test.
+    (old_folder / "corrupt.parquet").write_text("not Parquet")
+    assert catch_up_with(5 * DAY) == 2
+
+
 def test_a_stream_reads_only_the_fields_that_its_job_needs(spark, tmp_path, out_dir, capsys):
     data = write_tables(tmp_path / "data", requests_bc=[request()])
     query = FastAddressAlerts(log_stream(spark, data), out_dir).start(availableNow=True)

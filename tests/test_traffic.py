@@ -5,9 +5,8 @@ from tests.builders import BUCKET, DAY, HOUR, RATE_LIMITED, log_of, request, req
 
 
 def test_the_timeline_has_every_bucket_and_its_mean_reaches_across_midnight(spark):
-    without_a_date = [request(None), {**request(), "timestamp": 2**63 - 1}]
-    records = [*requests(24, DAY - BUCKET, **RATE_LIMITED), request(DAY + 5 * HOUR)]
-    timeline = traffic.traffic_timeline(log_of(spark, records + without_a_date), sites=["BC"])
+    records = [*requests(24, DAY - BUCKET, **RATE_LIMITED), request(DAY + 5 * HOUR), request(None)]
+    timeline = traffic.traffic_timeline(log_of(spark, records), sites=["BC"])
     rows = timeline.orderBy("time_window").collect()
     assert len(rows) == 2 * 288
     assert (rows[287].num_requests, rows[287].num_blocked) == (24, 24)
