@@ -85,6 +85,7 @@ class BlockMaxIndex:
     def _score(self, entries: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         lengths = self._lengths[entries]
         postings = ranges(self._starts[entries], lengths)
-        scores = np.bincount(self._rows[postings], factors.repeat(lengths) * self._weights[postings])
+        products = factors.repeat(lengths) * self._weights[postings]
+        scores = np.bincount(self._rows[postings], products)
         rows = np.flatnonzero(scores > 0)
         return rows, scores[rows]

@@ -92,7 +92,9 @@ def with_views(documents: DataFrame) -> DataFrame:
     )
 
 
-def fit_quality(views: DataFrame, labels: DataFrame, plan: CoTraining = CoTraining()) -> QualityModel:
+def fit_quality(
+    views: DataFrame, labels: DataFrame, plan: CoTraining = CoTraining()
+) -> QualityModel:
     """Co-train on the result of ``with_views``, which every round reads, and ``labels.quality``.
 
     Documents outside the sample of labels count as unlabelled, and copies as one document.

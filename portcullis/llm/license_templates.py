@@ -76,8 +76,8 @@ language governing permissions and limitations under the License.
 """
 
 _MOZILLA_HEADER = """
-This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
-MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
+the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
 
 _GNU_HEADER = """
@@ -139,5 +139,7 @@ def standard_templates() -> list[Template]:
 
 
 def _notices(license: str, terms: str, *names: str) -> list[Template]:
-    texts = [who + notice.format(name) for name in names for notice in _NOTICES for who in _SUBJECTS]
-    return [Template(license, terms, text) for text in (*texts, f"SPDX-License-Identifier: {license}")]
+    notices = [notice.format(name) for name in names for notice in _NOTICES]
+    texts = [subject + notice for notice in notices for subject in _SUBJECTS]
+    texts.append(f"SPDX-License-Identifier: {license}")
+    return [Template(license, terms, text) for text in texts]

@@ -28,7 +28,8 @@ _REMEMBERED_PASSAGES = 2**14
 
 _MATCHES = "array<struct<license string, terms string, dice double, start long, end long>>"
 _MATCH_TYPE = pa.struct(
-    dict(license=pa.string(), terms=pa.string(), dice=pa.float64(), start=pa.int64(), end=pa.int64())
+    [("license", pa.string()), ("terms", pa.string()), ("dice", pa.float64())]
+    + [("start", pa.int64()), ("end", pa.int64())]
 )
 
 
@@ -124,7 +125,8 @@ class Scanner:
         for start, end, dice, template in sorted(chosen):
             row = np.searchsorted(text_bounds, start, "right") - 1
             origin = text_bounds[row]
-            matches[row].append((template.license, template.terms, dice, start - origin, end - origin))
+            span = (start - origin, end - origin)
+            matches[row].append((template.license, template.terms, dice, *span))
         return pa.array(matches, pa.list_(_MATCH_TYPE))
 
     def _passages(self, normalised: _Normalised, known_at: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -137,7 +139,8 @@ class Scanner:
         bounds = normalised.clause_bounds()
         touched = np.unique(np.searchsorted(bounds, [known_at, known_at + 1], "right") - 1)
         firsts, lasts = bounds[touched], bounds[touched + 1] - 1
-        text_ends = normalised.words.bounds[np.searchsorted(normalised.words.bounds, firsts, "right")]
+        text_bounds = normalised.words.bounds
+        text_ends = text_bounds[np.searchsorted(text_bounds, firsts, "right")]
         limits = np.minimum(text_ends - 1, firsts + self._sizes[-1] / self._least_ratio)
         known_before = bounds_of(np.bincount(known_at, minlength=len(normalised.bigrams)))
 
@@ -153,7 +156,8 @@ class Scanner:
 
     def _nearest_template(self, known: bytes, size: int) -> tuple[float, int, Template] | None:
         """The best Dice of a passage, if it suffices, with the shared bigrams and the template."""
-        low, high = np.searchsorted(self._sizes, [size * self._least_ratio, size / self._least_ratio])
+        size_bounds = [size * self._least_ratio, size / self._least_ratio]
+        low, high = np.searchsorted(self._sizes, size_bounds)
         if low == high:
             return None
         bigrams, counts = np.unique(np.frombuffer(known, np.int64), return_counts=True)

@@ -144,10 +144,11 @@ def _judged(documents: DataFrame, limits: DataFrame | None) -> DataFrame:
     of_corpus = limits.where(F.col("scope") == "corpus").select(F.struct(*fields)).scalar()
     rows = rows.withColumn("limits", F.coalesce("limits", of_corpus))
 
-    beyond = (
-        F.when(~_value(signal).between(F.col(f"limits.{name}_min"), F.col(f"limits.{name}_max")), name)
-        for name, signal in SIGNALS.items()
-    )
+    def is_within(name: str) -> Column:
+        least, most = (F.col(f"limits.{name}_{end}") for end in ("min", "max"))
+        return _value(SIGNALS[name]).between(least, most)
+
+    beyond = (F.when(~is_within(name), name) for name in SIGNALS)
     return rows.withColumn("outliers", F.array_compact(F.array(*beyond))).select(
         "row",
         *_REPORTED,
@@ -160,7 +161,8 @@ def _judged(documents: DataFrame, limits: DataFrame | None) -> DataFrame:
 
 def _key(scope: str) -> Column:
     """What the documents of a scope share, as text that keeps null apart from any value."""
-    return F.to_json(F.array(F.lit(scope), *(F.col(name).cast("string") for name in _SCOPES[scope])))
+    shared = (F.col(name).cast("string") for name in _SCOPES[scope])
+    return F.to_json(F.array(F.lit(scope), *shared))
 
 
 def _value(signal: Signal) -> Column:

@@ -35,13 +35,17 @@ BASE_QUALITY_COUNTS = r"""
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS body,
            regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-           [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')]
-               AS lines
+           string_split(body, chr(10)) AS all_lines,
+           [line FOR line IN all_lines IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
+), windows AS (
+    SELECT doc_id, unnest(generate_series(1, len(words) - 2)) AS first,
+           unnest(words) AS one, unnest(words[2:]) AS two, unnest(words[3:]) AS three
+    FROM split
 ), repeated AS (
     SELECT doc_id, first
-    FROM (SELECT *, unnest(generate_series(1, len(words) - 2)) AS first FROM split)
-    QUALIFY count(*) OVER (PARTITION BY doc_id, words[first:first + 2]) > 1
+    FROM windows
+    QUALIFY count(first) OVER (PARTITION BY doc_id, one, two, three) > 1
 ), covered AS (
     SELECT DISTINCT doc_id, first + unnest([0, 1, 2]) FROM repeated
 )
@@ -50,5 +54,7 @@ SELECT doc_id, len(words) AS n_words, len(regexp_replace(body, '[\x20\x09-\x0D]'
        len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
        len(lines) - len(list_distinct(lines)) AS n_dup_lines, n_repeat_words,
        n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
-FROM split, LATERAL (SELECT count(*) AS n_repeat_words FROM covered WHERE covered.doc_id = split.doc_id)
+FROM split, LATERAL (
+    SELECT count(*) AS n_repeat_words FROM covered WHERE covered.doc_id = split.doc_id
+)
 """

@@ -111,7 +111,8 @@ class ToxicityModel:
 
     def judge(self, texts: pa.Array) -> pa.Array:
         """The ``score`` and ``evidence`` of each text."""
-        examples, cosines, scores = self.neighbours.vote(term_frequencies(texts, self.terms), self.k)
+        frequencies = term_frequencies(texts, self.terms)
+        examples, cosines, scores = self.neighbours.vote(frequencies, self.k)
         if self.calibration:
             scores = self.calibration.probabilities(scores[:, None])
         shown = np.nonzero(cosines[:, :_EVIDENCE])
@@ -161,7 +162,7 @@ def fit_toxicity(
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, the probability that a text is toxic, and its nearest examples as ``evidence``.
+    """Add ``score``, the probability of being toxic, and the nearest examples as ``evidence``.
 
     Only the text is read. One without any selected term, such as an empty or null one, has no
     evidence and gets the calibrated score of a vote without a toxic voice.
@@ -169,7 +170,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_fields(documents, model.judge, _FIELDS)
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The documents whose score is below the threshold."""
     rows = documents.select("text", F.struct("*").alias("row"))
     return score_toxicity(rows, model).where(F.col("score") < threshold).select("row.*")
@@ -256,7 +259,7 @@ def _select_terms(examples: DataFrame, max_terms: int) -> DataFrame:
         counted = ((cell % 2 == label) & (cell != 2 * fold + label) for fold in range(_FOLDS + 1))
         return F.array(*(total_if(condition, value) for condition in counted))
 
-    sizes = cells.groupBy("cell").count().agg(*(by_left_out_fold("count", label) for label in (0, 1)))
+    sizes = cells.groupBy("cell").count().agg(*(by_left_out_fold("count", n) for n in (0, 1)))
     n_clean, n_toxic = (F.lit(counts)[F.col("left_out")] for counts in sizes.first())
     clean, toxic = (F.col(name)[F.col("left_out")] / _MASS_UNITS for name in ("clean", "toxic"))
     g_statistic = 2 * (

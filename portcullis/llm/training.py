@@ -63,7 +63,8 @@ def fit_logistic(features: np.ndarray, targets: np.ndarray, penalty: float) -> L
     for _ in range(_MAX_STEPS):
         predicted = sigmoid(design @ weights)
         gradient = (predicted - targets) @ design + penalties * weights
-        scaled = np.multiply(design, np.sqrt(predicted * (1 - predicted))[:, None], dtype=np.float32)
+        spreads = np.sqrt(predicted * (1 - predicted))
+        scaled = np.multiply(design, spreads[:, None], dtype=np.float32)
         step = np.linalg.solve(scaled.T @ scaled + np.diag(penalties), gradient)
         if step @ gradient < _TOLERANCE:
             break

@@ -34,7 +34,8 @@ def test_query_and_heap_follow_the_same_rule_for_any_ranks(chance, monkeypatch):
     with bpe.Codec(bpe.Vocabulary(ranks, ".+")) as codec:
         for _ in range(2):
             texts = ["".join(chance.choices("ab", k=chance.randint(1, 30))) for _ in range(200)]
-            assert codec.encode(pa.array(texts)).to_pylist() == encoding.encode_ordinary_batch(texts)
+            expected = encoding.encode_ordinary_batch(texts)
+            assert codec.encode(pa.array(texts)).to_pylist() == expected
     for text in (text for text in texts if len(text) > 5):
         assert bpe.merge_with_heap(text.encode(), ranks) == encoding.encode_ordinary(text)
 

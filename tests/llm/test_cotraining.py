@@ -33,14 +33,16 @@ def test_every_row_gets_a_score_whatever_it_lacks(spark, chance):
     labels += [(0, 1, None), (13, None, None), (None, 1, None), (999, 0, None)]
     given = with_clashing_columns(documents(spark, rows))
     plan = cotraining.CoTraining(rounds=1)
-    scores = cotraining.cotrained_scores(given, literal_frame(spark, labels, LABELS), plan).collect()
+    labels = literal_frame(spark, labels, LABELS)
+    scores = cotraining.cotrained_scores(given, labels, plan).collect()
     assert len(scores) == len(rows)
     assert all(0 <= score <= 1 for row in scores for score in row[1:])
 
 
 def test_without_labels_every_score_is_even_and_without_documents_there_is_none(spark):
     labels = literal_frame(spark, [], LABELS)
-    assert cotraining.cotrained_scores(documents(spark, ["a"]), labels).collect() == [(0, *[0.5] * 3)]
+    scores = cotraining.cotrained_scores(documents(spark, ["a"]), labels)
+    assert scores.collect() == [(0, 0.5, 0.5, 0.5)]
     assert cotraining.cotrained_scores(documents(spark, []), labels).collect() == []
 
 
@@ -48,4 +50,5 @@ def test_the_job_is_accurate_on_held_out_labels(spark, shop_dir):
     labels = queries.read_table(spark, shop_dir, "labels")
     held_out = queries.cotrained_quality(spark, shop_dir).where("held_out").join(labels, "doc_id")
     outcomes = counted(held_out, "quality", "kept")
-    assert outcomes[0, False] >= 9 * outcomes[0, True] and outcomes[1, True] >= 30 * outcomes[1, False]
+    assert outcomes[0, False] >= 9 * outcomes[0, True]
+    assert outcomes[1, True] >= 30 * outcomes[1, False]

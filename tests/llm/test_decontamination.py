@@ -61,7 +61,8 @@ def test_items_are_found_at_every_length_and_offset_and_nothing_else(spark, chan
     planted += [(30, 50_000)]
     shuffled = " ".join(chance.sample(items[26].split(), 26))
     texts += [*ODD_TEXTS, shuffled, *(prose(chance, 300) for _ in range(20))]
-    benchmark = literal_frame(spark, [*items.items(), (30, items[30]), (0, None), (1, "")], BENCHMARK)
+    odd_items = [(30, items[30]), (0, None), (1, "")]
+    benchmark = literal_frame(spark, [*items.items(), *odd_items], BENCHMARK)
 
     leaks = decontamination.find_leaks(documents(spark, texts), with_clashing_columns(benchmark))
     expected = {(doc_id, *place, 1.0): 1 for doc_id, place in enumerate(planted) if place[0] > 4}
@@ -106,7 +107,7 @@ def test_each_row_is_judged_by_its_own_text(spark, as_if_large, chance):
 def test_the_job_flags_the_documents_that_hold_an_item_without_python(spark, shop_dir, plans_run):
     flags = queries.benchmark_contamination(spark, shop_dir).collect()
     assert not any(step in plans_run() for step in ("Python", "Pandas", "Arrow"))
-    items, texts = (queries.read_table(spark, shop_dir, name) for name in ("benchmark", "documents"))
-    items = [row.text for row in items.collect()]
+    texts = queries.read_table(spark, shop_dir, "documents")
+    items = [row.text for row in queries.read_table(spark, shop_dir, "benchmark").collect()]
     holders = {row.doc_id for row in texts.collect() if any(item in row.text for item in items)}
     assert holders and holders == {row.doc_id for row in flags if row.contaminated}

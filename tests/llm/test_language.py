@@ -7,7 +7,7 @@ from portcullis.llm import language, queries
 from tests.llm.corpus import counted, documents, prose, with_clashing_columns
 
 # The letters of nine languages that are made up for the test.
-ALPHABETS = ["etaoin", "enisra", "éèaiou", "kltuäö", "szczyw", "аеинот", "αεινοτ", "的一是不了人", "ñaeol"]
+ALPHABETS = "etaoin enisra éèaiou kltuäö szczyw аеинот αεινοτ 的一是不了人 ñaeol".split()
 
 
 @pytest.mark.parametrize("n_languages", [2, 3, 4, 7, 8, 9, 200])
@@ -61,6 +61,7 @@ def test_learning_from_no_language_or_one(spark, examples, expected):
 
 def test_the_job_is_accurate_on_held_out_documents(spark, shop_dir):
     truth = queries.read_table(spark, shop_dir, "documents")
-    held_out = queries.language_identification(spark, shop_dir).where("held_out").join(truth, "doc_id")
+    predictions = queries.language_identification(spark, shop_dir)
+    held_out = predictions.where("held_out").join(truth, "doc_id")
     right = counted(held_out.selectExpr("lang = lang_pred"))
     assert right[True,] >= 0.98 * right.total() > 200

@@ -57,7 +57,7 @@ def test_a_reworded_licence_is_located_inside_a_long_text(scan, chance):
 
 
 def test_talk_about_licences_and_odd_texts_match_nothing(scan):
-    talk = ["This work is licensed under the Tea License.", "She studied at MIT. All rights", "reserved"]
+    talk = ["This work is licensed under the Tea License.", "Made at MIT. All rights", "reserved"]
     assert not any(scan(*talk, *ODD_TEXTS))
 
 

@@ -26,11 +26,11 @@ def test_each_stage_removes_its_own_cases(spark, chance, tmp_path, expected_ids)
     clean, item = [prose(chance, 150) for _ in range(100)], prose(chance, 12)
     planted = {
         "toxicity": dict(enumerate((abusive(chance) for _ in range(40)), 100)),
-        "quality_rules": dict(enumerate([*ODD_TEXTS, "spam " * 99, prose(chance, 99).upper()], 200)),
+        "quality_rules": dict(enumerate([*ODD_TEXTS, "spam " * 99, clean[2].upper()], 200)),
         "near_duplicates": {300: clean[0], 301: edited(chance, clean[1], 2)},
         "decontamination": {400: f"{prose(chance, 70)} {item} {prose(chance, 70)}"},
     }
-    rows = [*enumerate(clean), (5, clean[5]), (None, prose(chance, 40_000, "abcdefghi"), None, None)]
+    rows = [*enumerate(clean), (5, clean[5]), (None, prose(chance, 40_000), None, None)]
     rows += [row for cases in planted.values() for row in cases.items()]
     labels = [(doc_id, 1, int(doc_id >= 100)) for doc_id in range(20, 130)]
     folder = write_corpus(spark, tmp_path, rows, labels, [(1, item)])

@@ -96,7 +96,8 @@ def test_no_documents_fill_no_shard(spark):
 
 
 def test_the_job_fills_sixteen_shards_evenly(spark, shop_dir):
-    texts = dict(queries.read_table(spark, shop_dir, "documents").select("doc_id", "text").collect())
+    given = queries.read_table(spark, shop_dir, "documents")
+    texts = dict(given.select("doc_id", "text").collect())
     loads = Counter()
     for row in queries.balanced_shards(spark, shop_dir).collect():
         data = texts.pop(row.doc_id).encode()

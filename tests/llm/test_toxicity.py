@@ -85,7 +85,8 @@ def test_evidence_is_the_nearest_examples_by_exact_cosine(spark, chance):
 def test_without_a_toxic_example_nothing_is_toxic(spark, chance):
     given = documents(spark, [abusive(chance), None])
     model = toxicity.fit_toxicity(given, literal_frame(spark, [(0, 1, 0), (1, 1, 0)], LABELS))
-    assert toxicity.score_toxicity(given, model).select("score", "evidence").collect() == [(0, [])] * 2
+    scores = toxicity.score_toxicity(given, model).select("score", "evidence")
+    assert scores.collect() == [(0, [])] * 2
 
 
 def test_the_job_is_accurate_on_held_out_labels(spark, shop_dir):
