@@ -10,7 +10,7 @@ from portcullis.operators.lineage import checkpoint
 from portcullis.operators.lookups import Lookup, rows_per_task
 from portcullis.operators.sequences import Sequences
 
-# Several blocks to a task even out the luck of hashing.
+# Several blocks to a task even out their loads.
 _BLOCKS_PER_TASK = 8
 
 
@@ -112,9 +112,12 @@ def _owner_pairs(set_pairs: DataFrame, owners: DataFrame, owner_counts: DataFram
     )
     firsts = firsts.withColumn("block", F.pmod(F.xxhash64("owner_a"), "n_blocks"))
     seconds = seconds.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-    block = ["set_a", "set_b", "block"]
     n_tasks = max(spark.sparkContext.defaultParallelism, by_first.total // per_task)
-    pairs = firsts.repartition(n_tasks, *block).join(seconds.repartition(n_tasks, *block), block)
+    task = F.pmod(F.col("block") + F.hash("set_a", "set_b"), n_tasks).cast("int")
+    firsts, seconds = (
+        side.withColumn("task", task).repartitionById(n_tasks, "task") for side in (firsts, seconds)
+    )
+    pairs = firsts.join(seconds, ["set_a", "set_b", "block", "task"])
     once = (F.col("set_a") != F.col("set_b")) | (F.col("owner_a") < F.col("owner_b"))
     return pairs.where(once).select(
         F.least("owner_a", "owner_b").alias("owner_a"),

@@ -203,7 +203,8 @@ def test_nearest_sources(spark, chance):
             literal_frame(spark, pairs, "member string, hub string"),
             literal_frame(spark, [(source,) for source in sources], "member string"),
         )
-    assert stored_sizes[-1] < stored_sizes[0] / 10
+    assert len(stored_sizes) > 1
+    assert all(2 * later <= earlier for earlier, later in itertools.pairwise(stored_sizes))
     expected = Counter((member, *min(found_by)) for member, found_by in offers.items())
     assert counted(found.select("member", "hops", "source")) == expected
 
