@@ -36,7 +36,7 @@ from portcullis.llm.batches import (
     text_slices,
 )
 from portcullis.operators.graphs import connected_components
-from portcullis.operators.lineage import spill
+from portcullis.operators.lineage import spill, spill_measuring
 from portcullis.operators.lookups import Lookup
 
 # Step 2 looks at this many times the share of n-grams that a linked document may have to itself.
@@ -45,6 +45,7 @@ _SCREEN_SLICE_BYTES = 2**20
 _NGRAMS_PER_RANGE = 2_000_000
 _MIN_RANGES = 32
 
+_PREFIX_HASH_BITS = 53
 _NGRAMS_PER_BLOCK = 1_000_000
 
 
@@ -87,13 +88,14 @@ def near_duplicate_groups(documents: DataFrame, join: JaccardJoin = JaccardJoin(
         F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("version")
     )
     members = spill(_summarise(texts, join))
-    classes = spill(
+    classes, n_grams = spill_measuring(
         members.where(F.col("size") > 0)
         .groupBy("digest", "size")
         .agg(F.min(F.struct("doc_id", "version", "n_rows")).alias("first"), _count("copies"))
-        .select("digest", "size", "copies", "first.*")
+        .select("digest", "size", "copies", "first.*"),
+        F.zeroifnull(F.sum("size")),
     )
-    sets = spill(_segmented_sets(texts, _linkable(texts, classes, join), join))
+    sets = spill(_segmented_sets(texts, _linkable(texts, classes, n_grams, join), join))
     links = spill(tiles.compare(_tile_members(sets, join).join(sets, "doc_id"), join.ratio))
 
     outcomes = classes.join(_components(links), "doc_id", "left").select(
@@ -166,7 +168,7 @@ def _summarise(texts: DataFrame, join: JaccardJoin) -> DataFrame:
     )
 
 
-def _linkable(texts: DataFrame, classes: DataFrame, join: JaccardJoin) -> DataFrame:
+def _linkable(texts: DataFrame, classes: DataFrame, n_grams: int, join: JaccardJoin) -> DataFrame:
     """The classes that are not proven to have too many n-grams of their own for any link.
 
     For most documents the leading part of the global order holds enough of those, so only that
@@ -175,8 +177,7 @@ def _linkable(texts: DataFrame, classes: DataFrame, join: JaccardJoin) -> DataFr
     share = min(1.0, _SCREEN_MARGIN * (1 - join.threshold))
     if share == 0:
         return classes.limit(0)
-    total = classes.agg(F.sum("size")).first()[0] or 0
-    n_ranges = max(math.ceil(_MIN_RANGES / share), total // _NGRAMS_PER_RANGE)
+    n_ranges = max(math.ceil(_MIN_RANGES / share), n_grams // _NGRAMS_PER_RANGE)
     postings = partial(_leading_postings, n=join.n, n_ranges=n_ranges, share=share)
     lone = (
         texts.select("doc_id", F.col("text").cast("string"))
@@ -258,14 +259,18 @@ def _prefixes(sets: DataFrame, join: JaccardJoin) -> DataFrame:
 
     Its ``anchor`` is its least shared n-gram, which near copies mostly have in common.
     """
+    # One number holds an n-gram's frequency class above most of its hash, and so sorts by rarity.
+    hash_of = F.lit(2**_PREFIX_HASH_BITS - 1).bitwiseAND
+    rarity = F.shiftleft(F.floor(16 * F.log2("count")), _PREFIX_HASH_BITS) + F.col("gram")
     postings = sets.select("doc_id", "size", F.explode(F.flatten("segments")).alias("gram"))
-    frequencies = spill(postings.groupBy("gram").count().where(F.col("count") > 1))
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "gram")))
+    postings = postings.withColumn("gram", hash_of(F.col("gram")))
+    shared = postings.groupBy("gram").count().where("count > 1").select(rarity.alias("rarity"))
     length = (F.size("shared") - join.least_overlap(F.col("size")) + 1).cast("int")
+    # Both sides are shuffled afresh here, so adaptive execution splits a frequent n-gram.
     return (
-        postings.join(frequencies.hint("merge"), "gram")
+        postings.join(shared.hint("merge"), F.col("gram") == hash_of(F.col("rarity")))
         .groupBy("doc_id", "size")
-        .agg(rarest_first["gram"].alias("shared"), F.min("gram").alias("anchor"))
+        .agg(F.sort_array(F.collect_list("rarity")).alias("shared"), F.min("gram").alias("anchor"))
         .where(length > 0)
         .select("doc_id", "size", "anchor", F.slice("shared", 1, length).alias("prefix"))
     )

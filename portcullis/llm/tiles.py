@@ -2,13 +2,15 @@
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portcullis.llm.batches import flattened, lists_of, owners_of
+from portcullis.llm.batches import bounds_of, flattened, lists_of, owners_of
 
 _TILE = ["left_block", "right_block"]
 _MEMBER = ["doc_id", "size", "copies", "on_left", "on_right"]
@@ -29,10 +31,6 @@ def compare(members: DataFrame, threshold: Fraction) -> DataFrame:
     ``size``, ``segments`` and number of ``copies``. Two sets meet in at most one tile, so the
     links of all tiles add up. Members with the same root are connected.
     """
-
-    def link(partials: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _links(*_summed(partials), threshold)
-
     return (
         members.select(
             F.least("block", "other").alias("left_block"),
@@ -44,19 +42,58 @@ def compare(members: DataFrame, threshold: Fraction) -> DataFrame:
             (F.col("block") >= F.col("other")).alias("on_right"),
             F.posexplode("segments").alias("fragment", "segment"),
         )
-        .groupBy(*_TILE, "fragment")
-        .applyInArrow(_partial_overlaps, _PARTIAL_OVERLAPS)
-        .groupBy(*_TILE)
-        .applyInArrow(link, "doc_id long, root long, n_links long")
+        .repartition(*_TILE, "fragment")
+        .sortWithinPartitions(*_TILE, "fragment", "doc_id")
+        .mapInArrow(_count_per_fragment, _PARTIAL_OVERLAPS)
+        .repartition(*_TILE)
+        .sortWithinPartitions(*_TILE)
+        .mapInArrow(partial(_sum_per_pair, threshold), "doc_id long, root long, n_links long")
     )
 
 
-def _partial_overlaps(segments: pa.Table) -> pa.Table:
-    """How many n-grams of one fragment each left member of a tile shares with each right one."""
-    segments = segments.sort_by("doc_id")
-    left, right = segments["on_left"].to_numpy(), segments["on_right"].to_numpy()
-    grams, bounds = flattened(segments["segment"])
-    _, gram_numbers, holders = np.unique(grams, return_inverse=True, return_counts=True)
+def _whole_groups(
+    batches: Iterator[pa.RecordBatch], keys: list[str]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Sorted rows in batches that split no group, each with the bounds of its groups.
+
+    Most tiles are tiny, and handing each to Python on its own would cost more than comparing it.
+    """
+    unfinished = []
+    for batch in batches:
+        batch = pa.concat_batches([*unfinished, batch])
+        changes = np.any([np.diff(batch[key].to_numpy()) for key in keys], axis=0)
+        starts = np.flatnonzero(np.append(True, changes))
+        unfinished = [batch[starts[-1] :]]
+        if len(starts) > 1:
+            yield batch[: starts[-1]], starts
+    for batch in unfinished:
+        yield batch, np.array([0, len(batch)])
+
+
+def _count_per_fragment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per tile and fragment, with the tile's members and their partial overlaps."""
+    for segments, groups in _whole_groups(batches, [*_TILE, "fragment"]):
+        grams, bounds = flattened(segments["segment"])
+        left, right = (segments[side].to_numpy(False) for side in ("on_left", "on_right"))
+        overlaps = [
+            _overlaps(grams, bounds[start : stop + 1], left[start:stop], right[start:stop]).ravel()
+            for start, stop in pairwise(groups)
+        ]
+        yield pa.record_batch(
+            {
+                **{name: segments[name].take(groups[:-1]) for name in _TILE},
+                "members": lists_of(segments.select(_MEMBER).to_struct_array(), groups),
+                "overlaps": lists_of(np.concatenate(overlaps), bounds_of([*map(len, overlaps)])),
+            }
+        )
+
+
+def _overlaps(
+    grams: np.ndarray, bounds: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> np.ndarray:
+    """How many n-grams each left segment shares with each right one."""
+    own = grams[bounds[0] : bounds[-1]]
+    _, gram_numbers, holders = np.unique(own, return_inverse=True, return_counts=True)
     shared = holders > 1
     postings = shared[gram_numbers]
     rows, columns = owners_of(bounds)[postings], (shared.cumsum() - 1)[gram_numbers[postings]]
@@ -66,33 +103,30 @@ def _partial_overlaps(segments: pa.Table) -> pa.Table:
     for first in range(0, n_columns, _COLUMNS_PER_PRODUCT):
         width = min(_COLUMNS_PER_PRODUCT, n_columns - first)
         inside = (columns >= first) & (columns < first + width)
-        holds = np.zeros((len(segments), width), np.float32)
+        holds = np.zeros((len(left), width), np.float32)
         holds[rows[inside], columns[inside] - first] = 1
         overlaps += (holds[left] @ holds[right].T).astype(np.int32)
-
-    members = segments.select(_MEMBER).to_struct_array().combine_chunks()
-    return pa.table(
-        {
-            **{name: segments[name][:1] for name in _TILE},
-            "members": lists_of(members, np.array([0, len(members)])),
-            "overlaps": lists_of(overlaps.ravel(), np.array([0, overlaps.size])),
-        }
-    )
-
-
-def _summed(partials: Iterator[pa.RecordBatch]) -> tuple[pa.StructArray, np.ndarray]:
-    """A tile's members, which every fragment lists alike, and the whole overlap of each pair."""
-    overlaps = 0
-    for batch in partials:
-        members = batch["members"][0].values
-        overlaps += flattened(batch["overlaps"])[0].reshape(len(batch), -1).sum(axis=0)
-    return members, overlaps
-
-
-def _links(members: pa.StructArray, overlaps: np.ndarray, threshold: Fraction) -> pa.RecordBatch:
-    doc_ids, sizes, copies, left, right = (
-        members.field(name).to_numpy(zero_copy_only=False) for name in _MEMBER
-    )
+    return overlaps
+
+
+def _sum_per_pair(
+    threshold: Fraction, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Add up each tile's fragments, which all list its members alike, and find its links."""
+    for partials, tiles in _whole_groups(batches, _TILE):
+        overlaps, bounds = flattened(partials["overlaps"])
+        found = []
+        for start, stop in pairwise(tiles):
+            whole = overlaps[bounds[start] : bounds[stop]].reshape(stop - start, -1).sum(axis=0)
+            found.append(_links(partials["members"][start].values, whole, threshold))
+        yield pa.record_batch([*map(np.concatenate, zip(*found))], ["doc_id", "root", "n_links"])
+
+
+def _links(
+    members: pa.StructArray, overlaps: np.ndarray, threshold: Fraction
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The id, root and number of links of each member that has any."""
+    doc_ids, sizes, copies, left, right = (members.field(name).to_numpy(False) for name in _MEMBER)
     overlaps = overlaps.reshape(left.sum(), right.sum())
     unions = sizes[left, None] + sizes[right] - overlaps
     linked = np.zeros((len(members), len(members)), bool)
@@ -102,10 +136,7 @@ def _links(members: pa.StructArray, overlaps: np.ndarray, threshold: Fraction) -
 
     n_links = linked @ copies
     found = n_links > 0
-    return pa.record_batch(
-        [doc_ids[found], doc_ids[_roots(linked)][found], n_links[found]],
-        ["doc_id", "root", "n_links"],
-    )
+    return doc_ids[found], doc_ids[_roots(linked)][found], n_links[found]
 
 
 def _roots(linked: np.ndarray) -> np.ndarray:
