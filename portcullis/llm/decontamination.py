@@ -27,14 +27,15 @@ class WindowSize(NamedTuple):
     @property
     def shortest_item(self) -> int:
         """An item of this many words covers one of the windows, wherever it starts."""
-        return self.size + self.stride - 1
+        return self.size + self.stride
 
 
 # Each item uses the largest size that it is sure to cover, and is indexed at all of its offsets.
 # Items too short for the first size would match by chance, and are not searched for.
-WINDOW_SIZES = tuple(map(WindowSize, (5, 7, 11, 15, 21, 29, 39), (1, 2, 3, 4, 5, 7, 9)))
+WINDOW_SIZES = tuple(map(WindowSize, (4, 7, 11, 15, 21, 29, 39), (1, 2, 3, 4, 5, 7, 9)))
 
 SHINGLE_WORDS = 3
+_SHORT_WORD_BYTES = 3
 
 # The compared passage extends this many words beyond both ends, to allow for inserted words.
 _MARGIN = 3
@@ -51,7 +52,8 @@ def find_leaks(
     ``benchmark`` has the columns ``item_id`` and ``text``. The similarity is the weight of the
     item's three-word shingles that the passage holds, over the weight of all of them. A shingle
     that k of n items have weighs ln(1 + n / k), so a shared preamble counts for little.
-    ``first_word`` is where the item starts, counted from 0; of equal passages the first wins.
+    ``first_word`` is where the item starts, counted from 0. Of equally similar passages the better
+    aligned one wins, and then the earlier one.
 
     ``row_key`` tells apart different texts under one ``doc_id``. Repeated rows, of either table,
     count once. Items with fewer than five words, or a null text, are found nowhere.
@@ -67,15 +69,21 @@ def find_leaks(
     suspect_words = suspects.matching(texts).select("doc_id", "row_key", _words().alias("words"))
     first = F.greatest(F.col("first_word") - _MARGIN, F.lit(0))
     length = F.col("first_word") + F.col("n_words") + _MARGIN - first
-    passages = suspect_words.join(candidates.hint("merge"), "row_key").select(
-        "doc_id", "row_key", "item", "first_word", F.slice("words", first + 1, length).alias("words")
+    passages = suspect_words.join(candidates.hint("merge"), "row_key").withColumns(
+        {
+            "words": F.slice("words", first + 1, length),
+            "core": F.slice("words", F.col("first_word") + 1, F.col("n_words")),
+        }
     )
 
-    shared = F.array_intersect(F.map_keys("weights"), _shingles(F.col("words")))
-    shared_weight = _total(F.transform(shared, lambda shingle: F.col("weights")[shingle]))
+    def shared(words: str) -> Column:
+        return F.array_intersect(F.map_keys("weights"), _shingles(F.col(words)))
+
+    shared_weight = _total(F.transform(shared("words"), lambda shingle: F.col("weights")[shingle]))
     match = F.struct(
         F.round(shared_weight / _total(F.map_values("weights")), 9).alias("similarity"),
-        (-F.greatest("first_word", F.lit(0))).alias("earliness"),
+        F.size(shared("core")).alias("alignment"),
+        (-F.col("first_word")).alias("earliness"),
         F.array_join("words", " ").alias("passage"),
     )
     return (
@@ -132,8 +140,17 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _hashes(words: Column) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word)).alias("hashes")
+def _hashes() -> Column:
+    """A hash for each of the ``words`` but the last. A short word is hashed with the next one.
+
+    Otherwise all windows in which "the" and "of" abound would get similar fingerprints.
+    """
+
+    def feature(following: Column, position: Column) -> Column:
+        word = F.get("words", position)
+        return F.xxhash64(word, F.when(F.octet_length(word) <= _SHORT_WORD_BYTES, following))
+
+    return F.transform(F.slice("words", 2, F.array_size("words")), feature).alias("hashes")
 
 
 def _shingles(words: Column) -> Column:
@@ -191,7 +208,7 @@ def _candidates(
         "item",
         "size",
         F.size("words").alias("n_words"),
-        _hashes(F.col("words")),
+        _hashes(),
         F.lit(1).alias("stride"),
     )
     entries = _fingerprints(item_rows, sizes[-1].size).select(
@@ -203,13 +220,15 @@ def _candidates(
     )
 
     ladder = (F.struct(F.lit(w.size).alias("size"), F.lit(w.stride).alias("stride")) for w in sizes)
-    text_rows = texts.select("row_key", _hashes(_words())).select("*", F.inline(F.array(*ladder)))
+    hashed = texts.withColumn("words", _words()).select("row_key", _hashes())
+    text_rows = hashed.select("*", F.inline(F.array(*ladder)))
     probes = _fingerprints(text_rows, sizes[-1].size).withColumn(
         "key", F.explode(index.probes(fingerprint, size))
     )
     return (
         Lookup(entries, ["key"])
         .join(probes, condition=index.is_near(fingerprint, F.col("item_fingerprint")))
-        .select("row_key", "item", "n_words", (F.col("start") - F.col("offset")).alias("first_word"))
+        .withColumn("first_word", F.greatest(F.col("start") - F.col("offset"), F.lit(0)))
+        .select("row_key", "item", "n_words", "first_word")
         .distinct()
     )

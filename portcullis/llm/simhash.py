@@ -23,47 +23,45 @@ def with_fingerprint(windows: DataFrame, max_size: int) -> DataFrame:
     carried = windows.drop("window").columns
     top = (max_size // 2).bit_length()
     # With this head start, a count reaches the top digit exactly when it is a majority.
-    head_start = (2**top - 1 - F.shiftright(F.size("window"), 1)).cast("long")
-    digits = {place: [_all_bits(head_start, place)] for place in range(top)}
-    hashes = [F.get("window", position) for position in range(max_size)]
-    digits[0] = [*digits.get(0, []), *hashes]
-    digits = {place: [F.coalesce(term, F.lit(0)) for term in digits[place]] for place in digits}
+    head_start = f"{2**top - 1}L - shiftright(size(window), 1)"
+    digits = defaultdict(list, {place: [_all_bits(head_start, place)] for place in range(top)})
+    digits[0] += (f"coalesce(get(window, {position}), 0L)" for position in range(max_size))
 
     while True:
         names = {place: [f"d{place}_{i}" for i in range(len(digits[place]))] for place in digits}
-        terms = (term.alias(name) for p in digits for term, name in zip(digits[p], names[p]))
-        windows = windows.select(*(_relayed(F.col(name)).alias(name) for name in carried), *terms)
+        layer = (f"{term} AS {name}" for p in digits for term, name in zip(digits[p], names[p]))
+        windows = windows.selectExpr(*(f"{_relayed(name)} AS {name}" for name in carried), *layer)
         if all(len(terms) == 1 for terms in names.values()):
             return windows.select(*carried, F.col(names[top][0]).alias("fingerprint"))
-        digits = _add_once({place: list(map(F.col, names[place])) for place in names}, top)
+        digits = _add_once(names, top)
 
 
-def _all_bits(number: Column, place: int) -> Column:
+def _all_bits(number: str, place: int) -> str:
     """One binary digit of a number, repeated in all 64 bits."""
-    return F.shiftright(F.shiftleft(number, _BITS - 1 - place), _BITS - 1)
+    return f"shiftright(shiftleft(coalesce({number}, 0L), {_BITS - 1 - place}), {_BITS - 1})"
 
 
-def _relayed(value: Column) -> Column:
-    """The value itself, read twice.
+def _relayed(column: str) -> str:
+    """The column itself, read twice.
 
     Spark gives a projection a Java method of its own only if it reads every input more than once.
     All layers in one method would be too large for the JVM to compile to machine code.
     """
-    return value.bitwiseOR(value)
+    return f"{column} | {column}"
 
 
-def _add_once(digits: dict[int, list[Column]], top: int) -> dict[int, list[Column]]:
+def _add_once(digits: dict[int, list[str]], top: int) -> dict[int, list[str]]:
     """One layer of adders, each of which turns up to three terms into a sum and a carry."""
     added = defaultdict(list)
     for place, terms in sorted(digits.items()):
         for first in range(0, len(terms), 3):
             match terms[first : first + 3]:
                 case [a, b, c]:
-                    added[place].append(a.bitwiseXOR(b).bitwiseXOR(c))
-                    added[place + 1].append(a.bitwiseAND(b).bitwiseOR(c.bitwiseAND(a.bitwiseOR(b))))
+                    added[place].append(f"{a} ^ {b} ^ {c}")
+                    added[place + 1].append(f"({a} & {b}) | ({c} & ({a} | {b}))")
                 case [a, b] if len(terms) == 2:
-                    added[place].append(a.bitwiseXOR(b))
-                    added[place + 1].append(a.bitwiseAND(b))
+                    added[place].append(f"{a} ^ {b}")
+                    added[place + 1].append(f"{a} & {b}")
                 case rest:
                     added[place] += map(_relayed, rest)
     return {place: terms for place, terms in added.items() if place <= top}
@@ -97,7 +95,8 @@ class HammingIndex:
             distances = range(self.radius // self.blocks + 1)
             flips = [sum(some) for n in distances for some in itertools.combinations(bits, n)]
             key = self._key(fingerprint, table, block)
-            return F.transform(F.lit(flips), lambda flip: key.bitwiseXOR(flip))
+            listed = F.expr(f"array({', '.join(map(str, flips))})")
+            return F.transform(listed, lambda flip: key.bitwiseXOR(flip))
 
         return F.concat(*map(variants, range(self.blocks)))
 
