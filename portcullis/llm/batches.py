@@ -1,5 +1,6 @@
 """Running array code over texts inside Spark tasks, a bounded number of bytes at a time."""
 
+import ctypes
 import os
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -16,13 +17,22 @@ SLICE_BYTES = 2**18
 
 # Each row is charged this much on top of its text, which also bounds the rows of a slice.
 _ROW_BYTES = 1024
-_KEPT_BYTES = 24 * 2**20
+_KEPT_BYTES = 16 * 2**20
+
+# By default Spark sends up to 64 MB at once, of which the JVM and Python each hold several copies.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2**22
 
 ArrayStream = Callable[[Iterator[pa.Array]], Iterator[pa.Array]]
 
 
-def expose_to_workers(spark: SparkSession) -> None:
-    """Let Python workers import the library when it runs from a checkout, not installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Limit the batches that Python workers get, unless the session has a limit of its own.
+
+    Also let them import the library when it runs from a checkout rather than being installed.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     environment = spark.sparkContext.environment
     known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     root = str(Path(__file__).resolve().parents[2])
@@ -30,6 +40,13 @@ def expose_to_workers(spark: SparkSession) -> None:
         environment["PYTHONPATH"] = os.pathsep.join([*known, root])
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system, since a worker lives on between its tasks."""
+    pa.default_memory_pool().release_unused()
+    if os.name == "posix" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive ranges whose sizes sum to at most the limit. A larger item stands alone."""
     bounds = bounds_of(sizes)
@@ -51,10 +68,11 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice
 
 def streamed(transform: ArrayStream, result_type: str, values: Column | str) -> Column:
     """A column that ``transform`` computes from the stream of one task's values."""
-    expose_to_workers(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return transform(batches)
+        yield from transform(batches)
+        release_memory()
 
     # Spark would otherwise copy the call into every filter that reads its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(values)

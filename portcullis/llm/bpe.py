@@ -11,6 +11,7 @@ import heapq
 import itertools
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -24,7 +25,6 @@ from pyspark.sql import functions as F
 from portcullis.llm.batches import (
     bounded_slices,
     bounds_of,
-    flattened,
     lists_of,
     map_slices,
     owners_of,
@@ -33,6 +33,7 @@ from portcullis.llm.batches import (
     text_slices,
     with_unpacked,
 )
+from portcullis.llm.word_memory import WordMemory
 from portcullis.llm.words import buffers_of
 
 # The split into words that byte-level vocabularies in the style of GPT-2 were trained with.
@@ -77,9 +78,9 @@ GROUP BY sequence
 # words are contracted by the same rule with a heap.
 _LONGEST_QUERIED_WORD = 512
 
-_TEXT_BYTES_PER_STEP = 2**22
-_WORD_BYTES_PER_QUERY = 2**19
-_TOKENS_PER_QUERY = 2**18
+_TEXT_BYTES_PER_STEP = 3 * 2**20
+_WORD_BYTES_PER_QUERY = 2**18
+_TOKENS_PER_QUERY = 2**17
 _REMEMBERED_BYTES = 2**24
 
 
@@ -135,7 +136,7 @@ def _on_texts(
 ) -> Column:
     def transform(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with Codec(vocabulary) as codec:
-            yield from map_slices(lambda texts: compute(codec, texts), batches, _TEXT_BYTES_PER_STEP)
+            yield from map_slices(partial(compute, codec), batches, _TEXT_BYTES_PER_STEP)
 
     return streamed(transform, result_type, F.col("text").cast("string"))
 
@@ -149,7 +150,7 @@ class Codec:
         self._tokens = pa.array(ranks, pa.binary())
         self._token_ids = np.fromiter(ranks.values(), np.int32)
         self._byte_ids = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
-        self._forget()
+        self._memory = WordMemory(self._encode_words, _REMEMBERED_BYTES)
 
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._query(
@@ -178,8 +179,7 @@ class Codec:
             split = [self._split(text or "") for text in texts[rows].to_pylist()]
             parts.append(pa.array(list(itertools.chain.from_iterable(split)), pa.string()))
             n_words += map(len, split)
-        words = pa.concat_arrays(parts).dictionary_encode()
-        token_ids, word_bounds = flattened(self._look_up(words.dictionary).take(words.indices))
+        token_ids, word_bounds = self._memory.ids_of(pa.concat_arrays(parts))
         return lists_of(token_ids, word_bounds[bounds_of(np.array(n_words))])
 
     def decode(self, sequences: pa.ListArray) -> pa.Array:
@@ -204,34 +204,20 @@ class Codec:
             self._database.register(name, pa.table(columns))
         return self._database.execute(sql)
 
-    def _forget(self) -> None:
-        """Remember only the words that are tokens themselves, which are never taken apart."""
-        self._words = self._tokens
-        self._word_ids = lists_of(self._token_ids, np.arange(len(self._token_ids) + 1))
-
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
-        """The token ids of distinct words, merging those that are not remembered."""
-        if self._words.nbytes - self._tokens.nbytes > _REMEMBERED_BYTES:
-            self._forget()
-        asked = pc.index_in(self._words, words.cast(pa.binary())).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The token ids of each word. One that is a token itself is never taken apart."""
+        as_token = pc.index_in(words.cast(pa.binary()), self._tokens).fill_null(-1).to_numpy()
         lengths = pc.binary_length(words).to_numpy()
-        short = np.flatnonzero((places < 0) & (lengths <= _LONGEST_QUERIED_WORD))
-        long = np.flatnonzero((places < 0) & (lengths > _LONGEST_QUERIED_WORD))
-        merged = [
-            self._merge(words.take(short[part]))
-            for part in bounded_slices(lengths[short], _WORD_BYTES_PER_QUERY)
-        ]
-        by_heap = [merge_with_heap(word.encode(), self._ranks) for word in words.take(long).tolist()]
-        merged.append(pa.array(by_heap, self._word_ids.type))
-
-        new = np.concatenate([short, long])
-        places[new] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, words.take(new).cast(pa.binary())])
-        self._word_ids = pa.concat_arrays([self._word_ids, *merged])
-        return self._word_ids.take(places)
+        whole = np.flatnonzero(as_token >= 0)
+        short = np.flatnonzero((as_token < 0) & (lengths <= _LONGEST_QUERIED_WORD))
+        long = np.flatnonzero((as_token < 0) & (lengths > _LONGEST_QUERIED_WORD))
+
+        parts = [lists_of(self._token_ids[as_token[whole]], np.arange(len(whole) + 1))]
+        for some in bounded_slices(lengths[short], _WORD_BYTES_PER_QUERY):
+            parts.append(self._merge(words.take(short[some])))
+        by_heap = [merge_with_heap(word.as_py().encode(), self._ranks) for word in words.take(long)]
+        parts.append(pa.array(by_heap, parts[0].type))
+        return pa.concat_arrays(parts).take(np.argsort(np.concatenate([whole, short, long])))
 
     def _merge(self, words: pa.Array) -> pa.ListArray:
         data, bounds = buffers_of(words)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from portcullis.llm import words
-from portcullis.llm.batches import expose_to_workers, flattened, struct_of, text_slices, with_fields
+from portcullis.llm.batches import flattened, prepare_workers, struct_of, text_slices, with_fields
 from portcullis.sources.frames import literal_frame
 
 UNDETERMINED = "und"
@@ -69,7 +69,7 @@ def fit_languages(examples: DataFrame, max_examples: int = 16_000) -> LanguageMo
     quota for each language. Each task fits every bit by ridge regression on a part of the sample,
     and their weights are averaged (Zhang, Duchi and Wainwright, 2013).
     """
-    expose_to_workers(examples.sparkSession)
+    prepare_workers(examples.sparkSession)
     labelled = examples.select(*(F.col(name).cast("string") for name in ("lang", "text")))
     labelled = labelled.where(F.col("lang").isNotNull())
     counts = dict(sorted(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)))

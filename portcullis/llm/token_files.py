@@ -20,7 +20,7 @@ from portcullis.llm import range_coder
 from portcullis.llm.batches import (
     bounded_slices,
     bounds_of,
-    expose_to_workers,
+    prepare_workers,
     flattened,
     lists_of,
     text_slices,
@@ -56,7 +56,7 @@ def write_token_files(
     added, and their spelling in a text is ordinary text. ``tokenizer_file`` is a definition for
     the tokenizers library; executors need not see it.
     """
-    expose_to_workers(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     (
         documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -75,7 +75,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ``start`` counts the ids of all documents before it. ``token_bytes`` holds its own ids, with
     the end id, as little-endian unsigned 32-bit integers. A damaged block fails the job.
     """
-    expose_to_workers(spark)
+    prepare_workers(spark)
     segments = spark.read.schema(f"{_SEGMENT}, part int").parquet(folder)
     size = F.sum("n_ids")
     ids_before = F.sum(size).over(Window.orderBy("part")) - size
