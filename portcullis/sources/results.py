@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from portcullis.functions.times import date_to_day
@@ -142,14 +142,14 @@ class ResultStore:
         location = self.folder.path(f"{_COPIES}/{copy}")
         rows.write.parquet(location)
         rows = self.spark.read.schema(rows.schema).parquet(location)
-        counts = {row[:-1]: row[-1] for row in rows.groupBy(*RESULT_KEY).count().collect()}
-        receipts = {
-            file: Receipt(counts.get(file.key, 0), (revisions or {}).get(file.scope), copy)
-            for file in files
-        }
         with self.folder.staging() as staging:
-            lines = self._csv_lines(rows, files)
+            written = Observation()
+            lines = self._csv_lines(rows, files, written)
             lines.write.partitionBy("file").text(self.folder.path(f"{staging}/csv"), "none")
+            receipts = {
+                files[number]: Receipt(num_rows, (revisions or {}).get(files[number].scope), copy)
+                for number, num_rows in sorted(written.get["sizes"])
+            }
 
             def publish(number: int) -> None:
                 (staged_rows,) = self.folder.glob(f"{staging}/csv/file={number}/part-*")
@@ -243,8 +243,13 @@ class ResultStore:
             *(_read_field(name, kind).alias(name) for name, kind in result.types.items()),
         )
 
-    def _csv_lines(self, rows: DataFrame, files: Sequence[ResultFile]) -> DataFrame:
-        """Each file's number and lines: its header, then its rows with the largest count first."""
+    def _csv_lines(
+        self, rows: DataFrame, files: Sequence[ResultFile], observation: Observation
+    ) -> DataFrame:
+        """Each file's number and lines: its header, then its rows with the largest count first.
+
+        The observation gets ``sizes``: each file's number with its number of rows.
+        """
         headers = literal_frame(
             self.spark,
             [(*file.key, number, ",".join(file.result.types)) for number, file in enumerate(files)],
@@ -261,9 +266,12 @@ class ResultStore:
         order = ascending([name for name in rows.columns if name not in RESULT_KEY])
         if "num_requests" in rows.columns:
             order.insert(0, F.desc("num_requests"))
+        size = F.when(F.isnotnull("header"), F.struct("file", "num_rows"))
         return (
             records.unionByName(headers, allowMissingColumns=True)
             .repartition(min(len(files), self.spark.sparkContext.defaultParallelism), "file")
+            .withColumn("num_rows", F.count("*").over(Window.partitionBy("file")) - 1)
+            .observe(observation, F.collect_set(size).alias("sizes"))
             .sortWithinPartitions("file", F.col("header").isNull(), *order)
             .select("file", line.alias("line"))
         )
