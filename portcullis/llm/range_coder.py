@@ -1,16 +1,8 @@
 """An adaptive context-mixing range coder for token ids, in independent, checksummed blocks.
 
-The distribution of the next id is a mixture of four predictions:
-
-- order 2: the id that has been following the last two ids;
-- order 1: the id that has been following the last id;
-- order 0: the ids of the block so far, by their frequency;
-- every id of the vocabulary alike, so that a new one can be coded.
-
-The mixing weights are learned while coding, separately for each combination of the two contexts'
-confidence and agreement. The coder's range is divided by those weights, and an id is coded in the
-part of the highest order that predicts it. The model starts afresh in every block, so blocks can
-be read on their own and damage stays local. It also lets many blocks advance in lockstep: each
+``context_model`` mixes predictions of the orders 0 to 2 into an interval for each id, and the coder
+narrows its range to that interval (Martin, 1979). The model starts afresh in every block, so blocks
+can be read on their own and damage stays local. It also lets many blocks advance in lockstep: each
 array below has one entry per block.
 """
 
@@ -21,6 +13,7 @@ from collections.abc import Sequence
 import numpy as np
 
 from portcullis.llm.batches import bounds_of
+from portcullis.llm.context_model import INTERVAL, StepwiseModel, intervals_of
 
 BLOCK_IDS = 8192
 
@@ -29,15 +22,10 @@ BLOCK_IDS = 8192
 _HEADER = struct.Struct("<III")
 _TRAILER = struct.Struct("<I")
 
-_BLOCKS_IN_LOCKSTEP = 1024
-_ORDER_2, _ORDER_1, _ORDER_0, _UNSEEN = range(4)
-_ORDER_2_BITS = 12
-_SITUATIONS = 32
-_FIRST_RECOUNT = 16
+_BLOCKS_IN_LOCKSTEP = 1280
 
-# The four weights are kept as running totals in the 16-bit fields of one integer.
-_EVEN_WEIGHTS = 0x0004_0003_0002_0001
-_ONE_IN_EACH_FIELD = np.int64(0x0001_0001_0001_0001)
+# Tables are transposed in strips that fit the processor's cache.
+_STRIP = 16
 
 # The range has up to 63 bits. Whenever fewer than 32 are left, a 32-bit word is shifted out.
 _WORD_BITS = 32
@@ -82,142 +70,41 @@ def decode_blocks(blocks: Sequence[bytes]) -> np.ndarray:
         decoded = _decode([body[_HEADER.size :] for body in together], lengths, vocabulary_sizes)
         for part, checksum in zip(decoded, checksums, strict=True):
             if zlib.crc32(part) != checksum:
-                raise DamagedBlockError(f"the ids of block {len(parts)} do not match their checksum")
+                raise DamagedBlockError(f"the ids of block {len(parts)} fail their checksum")
             parts.append(part)
     return np.concatenate(parts) if parts else np.empty(0, "<u4")
 
 
-class _Model:
-    """What encoder and decoder both know. A block's ids are numbered from 1 as they first occur."""
-
-    def __init__(self, n_blocks: int, n_steps: int, vocabulary_sizes: np.ndarray | int) -> None:
-        self.symbols = np.zeros((n_steps, n_blocks), np.uint16)
-        self.next_symbol = np.ones(n_blocks, np.uint16)
-        self._vocabulary_sizes = vocabulary_sizes
-        self._blocks = np.arange(n_blocks)
-        self._step = 0
-
-        # A context's entry holds the symbol that it predicts, above two bits of confidence.
-        contexts = 2**_ORDER_2_BITS + n_steps + 1
-        self._entries = np.zeros(n_blocks * contexts, np.uint16)
-        self._first_contexts = self._blocks * contexts + np.array([[0], [2**_ORDER_2_BITS]])
-        self._contexts = self._first_contexts.copy()
-        self._previous = np.zeros(n_blocks, np.uint16)
-
-        self._all_weights = np.full(n_blocks * _SITUATIONS, _EVEN_WEIGHTS)
-        self._first_situation = self._blocks * _SITUATIONS
-        self._recount()
-
-    def predict(self) -> None:
-        """Set the ``guesses`` of orders 2 and 1, and the mixing ``weights``, for the next id."""
-        self._current = self._entries.take(self._contexts)
-        self.guesses = self._current >> 2
-        self._confidence = confidence = self._current & 3
-        agreed = self.guesses[_ORDER_2] == self.guesses[_ORDER_1]
-        situation = (confidence[_ORDER_2] << 3) | (confidence[_ORDER_1] << 1) | agreed
-        self._situation = self._first_situation + situation
-        self.weights = self._all_weights.take(self._situation)
-
-    def choose(self, order: np.ndarray, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where an order's part of the range begins, and how much of it each count takes."""
-        self._field = order << 4
-        self._counted, self._unseen = order == _ORDER_0, order == _UNSEEN
-        lower = (self.weights << 16 >> self._field) & 0xFFFF
-        upper = (self.weights >> self._field) & 0xFFFF
-        n_counts = np.where(self._counted, self._cumulative.take(self._rows + self.next_symbol), 1)
-        n_counts = np.where(self._unseen, self._vocabulary_sizes, n_counts.astype(np.int64))
-        return unit * lower, unit * (upper - lower) // n_counts
-
-    def symbol_at(self, count: np.ndarray) -> np.ndarray:
-        """The symbol that a count of order 0 belongs to, where that order is chosen."""
-        if self._by_count is None:
-            numbers = np.arange(self._counts.shape[1], dtype=np.uint16)
-            self._by_count = np.concatenate([numbers.repeat(counts) for counts in self._counts])
-            self._first_count = bounds_of(self._counts.sum(axis=1))[:-1]
-        return self._by_count.take(self._first_count + count * self._counted)
-
-    def counts_of(self, symbol: np.ndarray, token_id: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The first count and the number of counts that an id has within the chosen order."""
-        at = self._rows + symbol
-        first = self._cumulative.take(at)
-        n_counts = np.where(self._counted, self._cumulative.take(at + 1) - first, 1)
-        return np.where(self._unseen, token_id, first * self._counted), n_counts
-
-    def learn(self, symbol: np.ndarray) -> None:
-        """Adapt the weights and all three orders to the id that came."""
-        self._all_weights[self._situation] = self.weights + (_ONE_IN_EACH_FIELD << self._field)
-        if_wrong = np.where(self._confidence > 1, self._current - 1, (symbol << 2) | 1)
-        if_right = self._current + (self._confidence < 3)
-        self._entries[self._contexts] = np.where(self.guesses == symbol, if_right, if_wrong)
-
-        pair = (self._previous * 0x9E37 + symbol * 0x79B9) >> (16 - _ORDER_2_BITS)
-        np.add(self._first_contexts[_ORDER_2], pair, out=self._contexts[_ORDER_2])
-        np.add(self._first_contexts[_ORDER_1], symbol, out=self._contexts[_ORDER_1])
-        self.symbols[self._step] = self._previous = symbol
-        self.next_symbol += self._unseen
-        self._step += 1
-        if self._step == self._next_recount < len(self.symbols):
-            self._recount()
-
-    def _recount(self) -> None:
-        """Renew order 0 each time the block has doubled. Symbols that come later count once."""
-        self._next_recount = max(_FIRST_RECOUNT, 2 * self._step)
-        width = int(self.next_symbol.max()) + self._next_recount - self._step
-        self._counts = np.empty((len(self._blocks), width), np.uint16)
-        for counts, seen in zip(self._counts, self.symbols[: self._step].T.copy(), strict=True):
-            counts[:] = np.bincount(seen, minlength=width)
-        np.maximum(self._counts[:, 1:], 1, out=self._counts[:, 1:])
-        self._cumulative = np.zeros((len(self._blocks), width + 1), np.uint16)
-        np.cumsum(self._counts, axis=1, out=self._cumulative[:, 1:])
-        self._rows = self._blocks * (width + 1)
-        self._by_count = None
-
-
 def _encode(parts: list[np.ndarray], vocabulary_size: int) -> list[bytes]:
-    """The coded words of each part. Only the last part may be shorter than the first."""
+    """The coded words of each part. None is longer than the first."""
     n_blocks, n_steps = len(parts), len(parts[0])
-    symbols, token_ids = _numbered(parts, vocabulary_size)
-    model = _Model(n_blocks, n_steps, vocabulary_size)
-    low, width = np.zeros(n_blocks, np.uint64), np.full(n_blocks, _FULL_RANGE)
-    words = np.zeros((n_steps, n_blocks), np.uint64)
+    intervals = np.empty((n_blocks, n_steps), INTERVAL)
+    # A block that has ended idles on an interval that spans the whole range.
+    whole = np.array((0, 1, 1, 1, 0, 1), INTERVAL)
+    for row, ids in zip(intervals, parts, strict=True):
+        row[: len(ids)], row[len(ids) :] = intervals_of(ids, vocabulary_size), whole
+
+    low, width = np.zeros(n_blocks, np.uint64), np.full(n_blocks, _FULL_RANGE, np.uint64)
+    words = np.empty((n_steps, n_blocks), np.uint64)
     next_word = np.arange(n_blocks)
-
-    def finished(block: int) -> bytes:
-        return _with_carries(words[: next_word[block] // n_blocks, block], int(low[block]))
-
-    for step, (symbol, token_id) in enumerate(zip(symbols, token_ids, strict=True), start=1):
-        model.predict()
-        wrong = (model.guesses != symbol).view(np.int8)
-        order = wrong[_ORDER_2] * (1 + wrong[_ORDER_1] * (1 + (symbol == model.next_symbol)))
-        begin, per_count = model.choose(order, width // (model.weights >> 48))
-        first, n_counts = model.counts_of(symbol, token_id)
-        model.learn(symbol)
-
-        low += (begin + per_count * first).view(np.uint64)
-        width = per_count * n_counts
-        narrow = (width < 2**_LEAST_RANGE_BITS).nonzero()[0]
-        at, pending = next_word[narrow], low[narrow]
-        words.put(at, pending >> _LEAST_RANGE_BITS)
-        next_word[narrow] = at + n_blocks
-        low[narrow] = (pending & (2**_LEAST_RANGE_BITS - 1)) << _WORD_BITS
-        width[narrow] <<= _WORD_BITS
-        if step == len(parts[-1]):
-            last = finished(n_blocks - 1)
-    return [*map(finished, range(n_blocks - 1)), last]
-
-
-def _numbered(parts: list[np.ndarray], vocabulary_size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols and the ids, by step and block. A short block idles on its first symbol."""
-    symbols = np.ones((len(parts), len(parts[0])), np.uint16)
-    token_ids = np.zeros(symbols.shape, np.uint32)
-    first_position = np.empty(vocabulary_size, np.int64)
-    for block, ids in enumerate(parts):
-        positions = np.arange(len(ids))
-        first_position[ids[::-1]] = positions[::-1]
-        first = first_position[ids]
-        symbols[block, : len(ids)] = np.cumsum(first == positions)[first]
-        token_ids[block, : len(ids)] = ids
-    return symbols.T.copy(), token_ids.T.copy()
+    for start in range(0, n_steps, _STRIP):
+        strip = intervals[:, start : start + _STRIP].copy().T
+        fields = (strip[name].astype(np.uint64, order="C") for name in INTERVAL.names)
+        for lower, upper, weight, length, first, counts in zip(*fields, strict=True):
+            unit = width // weight
+            per_count = unit * (upper - lower) // counts
+            low += unit * lower + per_count * first
+            width = per_count * length
+            narrow = (width < 2**_LEAST_RANGE_BITS).nonzero()[0]
+            at, pending = next_word[narrow], low[narrow]
+            words.ravel()[at] = pending >> _LEAST_RANGE_BITS
+            next_word[narrow] = at + n_blocks
+            low[narrow] = (pending & (2**_LEAST_RANGE_BITS - 1)) << _WORD_BITS
+            width[narrow] <<= _WORD_BITS
+    return [
+        _with_carries(words[: end // n_blocks, block].copy(), int(low[block]))
+        for block, end in enumerate(next_word)
+    ]
 
 
 def _with_carries(words: np.ndarray, low: int) -> bytes:
@@ -232,38 +119,21 @@ def _decode(
     coded: list[bytes], lengths: np.ndarray, vocabulary_sizes: np.ndarray
 ) -> list[np.ndarray]:
     n_blocks, n_steps = len(coded), int(lengths.max())
-    model = _Model(n_blocks, n_steps, vocabulary_sizes)
+    model = StepwiseModel(n_steps, vocabulary_sizes)
     words = np.frombuffer(b"".join(coded), ">u4").astype(np.uint32)
     next_word = bounds_of(np.array([len(data) // 4 for data in coded]))[:-1] + 2
     code = (words[next_word - 2].astype(np.int64) << _WORD_BITS) | words[next_word - 1]
     width = np.full(n_blocks, _FULL_RANGE)
-    id_of_symbol = np.zeros((n_blocks, n_steps + 1), "<u4")
-    rows = np.arange(n_blocks) * (n_steps + 1)
-
     for step in range(n_steps):
         # A block that has ended idles on the start of its range.
-        code *= lengths > step
-        model.predict()
-        unit = width // (model.weights >> 48)
-        passed = (code // unit).astype(np.uint16) >= model.weights.view("<u2").reshape(-1, 4).T[:3]
-        begin, per_count = model.choose(passed.sum(axis=0), unit)
-        code -= begin
-        count = code // per_count
-        symbol = np.where(
-            passed[_ORDER_1],
-            np.where(passed[_ORDER_0], model.next_symbol, model.symbol_at(count)),
-            np.where(passed[_ORDER_2], model.guesses[_ORDER_1], model.guesses[_ORDER_2]),
-        )
-        id_of_symbol.put(rows + model.next_symbol, count)
-        first, n_counts = model.counts_of(symbol, count)
-        model.learn(symbol)
-
-        code -= per_count * first
-        width = per_count * n_counts
+        code[lengths <= step] = 0
+        code, width = model.advance(code, width)
         narrow = (width < 2**_LEAST_RANGE_BITS).nonzero()[0]
         at = next_word[narrow]
         code[narrow] = (code[narrow] << _WORD_BITS) | words.take(at, mode="clip")
         next_word[narrow] = at + 1
         width[narrow] <<= _WORD_BITS
-    by_block = zip(id_of_symbol, model.symbols.T.copy(), lengths, strict=True)
-    return [ids.take(symbols[:length]) for ids, symbols, length in by_block]
+    ids = model.ids()
+    strips = (ids[:, first : first + _STRIP].copy().T for first in range(0, n_blocks, _STRIP))
+    columns = (column for strip in strips for column in strip)
+    return [column[:length].astype("<u4") for column, length in zip(columns, lengths, strict=True)]

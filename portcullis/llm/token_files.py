@@ -7,7 +7,8 @@ them safely on any file system, and a reader can see the lengths without touchin
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,12 +21,13 @@ from portcullis.llm import range_coder
 from portcullis.llm.batches import (
     bounded_slices,
     bounds_of,
-    prepare_workers,
-    flattened,
     lists_of,
+    prepare_workers,
+    release_memory,
     text_slices,
 )
-from portcullis.llm.words import buffers_of
+from portcullis.llm.word_memory import WordMemory
+from portcullis.llm.words import buffers_of, is_space
 from portcullis.operators.lookups import Lookup
 
 _SEGMENT = "offset long, n_ids long, doc_ids array<long>, lengths array<long>, blocks array<binary>"
@@ -39,12 +41,12 @@ _FILE_OPTIONS = {
 }
 
 _TEXT_BYTES_PER_SEGMENT = 20 * 2**20
-_BYTES_PER_CALL = 2**13
 _IDS_PER_BATCH = 2**20
+_REMEMBERED_BYTES = 24 * 2**20
 
-# The bytes with which a character starts that cannot be white space.
-_STARTS_VISIBLE = np.arange(256) > 0x20
-_STARTS_VISIBLE[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+# A byte-level model spells a visible byte as itself, and the others in turn from U+0100 on.
+_IS_INVISIBLE = np.array([chr(byte) == " " or not chr(byte).isprintable() for byte in range(256)])
+_BYTE_SPELLINGS = np.where(_IS_INVISIBLE, 255 + _IS_INVISIBLE.cumsum(), range(256)).astype("<u2")
 
 
 def write_token_files(
@@ -91,8 +93,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 class BulkTokenizer:
     """Encodes many texts at once, passing each distinct word through the tokenizer only once.
 
-    That is exact for a byte-level tokenizer, which always starts afresh at a space before a
-    visible character. Any other kind gets the texts whole.
+    That is exact for a byte-level tokenizer, since texts are cut only where it starts afresh
+    anyway. Any other kind gets the texts whole.
     """
 
     def __init__(self, definition: str) -> None:
@@ -109,39 +111,58 @@ class BulkTokenizer:
             and tokenizer.normalizer is None
             and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
         )
+        self._memory = WordMemory(self._encode_words, _REMEMBERED_BYTES)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text in them."""
         if not self._is_byte_level:
             return self._encode_each(texts.fill_null("").to_pylist())
         data, text_bounds = buffers_of(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & _STARTS_VISIBLE[data[1:]]
+        is_cut = _fresh_starts(data, text_bounds)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = _strings(data, cuts).dictionary_encode()
-        ids, word_bounds = flattened(self._encode_words(words.dictionary).take(words.indices))
+        ids, word_bounds = self._memory.ids_of(_strings(data, cuts))
         return ids, word_bounds[np.searchsorted(cuts, text_bounds)]
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Encode words in long runs, and tell their ids apart by the bytes that each covers."""
+        """Letters after at most one blank need no splitting, and go straight to the model."""
+        tokenize = self._tokenizer.model.tokenize
+        split = self._tokenizer.pre_tokenizer.pre_tokenize_str
         data, bounds = buffers_of(words)
-        starts = bounds[:-1]
-        second = data.take(starts + 1, mode="clip")
-        may_follow = (data[starts] == ord(" ")) & _STARTS_VISIBLE[second] & (np.diff(bounds) > 1)
-        new_run = ~may_follow | (np.diff(starts // _BYTES_PER_CALL, prepend=-1) > 0)
-        runs = _strings(data, np.append(starts[new_run], len(data)))
-        ids, _ = self._encode_each(runs.to_pylist())
-
-        used = np.flatnonzero(np.bincount(ids))
-        widths = np.zeros(self.vocabulary_size, np.int64)
-        widths[used] = [len(self._tokenizer.id_to_token(token_id)) for token_id in used]
-        return lists_of(ids, np.searchsorted(bounds_of(widths[ids]), bounds))
+        spelled = _BYTE_SPELLINGS.take(data).tobytes().decode("utf-16-le")
+        ids, id_bounds = [], [0]
+        for word, (start, stop) in zip(words.tolist(), pairwise(bounds.tolist()), strict=True):
+            if word.removeprefix(" ").isalpha():
+                ids += [token.id for token in tokenize(spelled[start:stop])]
+            else:
+                ids += [token.id for piece, _ in split(word) for token in tokenize(piece)]
+            id_bounds.append(len(ids))
+        return lists_of(pa.array(ids, pa.int32()), id_bounds)
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encode = partial(self._tokenizer.encode, add_special_tokens=False)
         encoded = [np.array(encode(text).ids, np.int32) for text in texts]
-        return np.concatenate([np.empty(0, np.int32), *encoded]), bounds_of([*map(len, encoded)])
+        return np.concatenate(encoded), bounds_of([*map(len, encoded)])
+
+
+def _is_visible(data: np.ndarray) -> np.ndarray:
+    """Which bytes cannot be the first of a white-space character."""
+    return (data > 0x20) & (data != 0xC2) & (data - 0xE1 > 2)
+
+
+def _fresh_starts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """Places that no byte-level word spans, whatever lies further to the left and right.
+
+    They are before the last white space ahead of a visible character, and after it too unless it
+    is a blank; and between an ASCII letter and an ASCII mark or digit.
+    """
+    is_start = np.zeros(len(data) + 1, bool)
+    is_start[:-2] = is_space(data[:-1]) & _is_visible(data[1:])
+    is_start[text_bounds - 1] = False
+    is_start[1:] |= is_start[:-1] & (data != ord(" "))
+    is_letter = (data | 0x20) - ord("a") < 26
+    is_start[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    return is_start
 
 
 def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -162,14 +183,21 @@ def _by_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(waiting)
 
 
+@lru_cache(maxsize=1)
+def _worker_tokenizer(definition: str) -> BulkTokenizer:
+    """One tokenizer for all tasks of a Python worker, which so keeps the words that it has seen."""
+    return BulkTokenizer(definition)
+
+
 def _segments(
     batches: Iterator[pa.RecordBatch], definition: str, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    tokenizer = BulkTokenizer(definition)
+    tokenizer = _worker_tokenizer(definition)
     offset = 0
     for documents in _by_segment(batches):
         ids, bounds = tokenizer.encode(documents["text"])
         ids = np.insert(ids, bounds[1:], end_id)
+        release_memory()
         blocks = range_coder.encode_blocks(ids, max(tokenizer.vocabulary_size, end_id + 1))
         yield pa.record_batch(
             {

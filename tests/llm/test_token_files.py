@@ -68,6 +68,7 @@ def test_damage_to_any_byte_is_noticed():
 def test_encoding_distinct_words_gives_the_ids_of_whole_texts(chance, name):
     alphabet = "at   s'\n\t0éя蜘🕷.  　 \x1f\x85"
     noise = ["".join(chance.choices(alphabet, k=chance.randrange(40))) for _ in range(2000)]
+    noise.append(" ".join(map(chr, range(0x3000))))
     tokenizer = token_files.BulkTokenizer(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
     for texts in ([*ODD_TEXTS, *noise, prose(chance, 20_000)], [None, ""]):
         ids, bounds = tokenizer.encode(pa.array(texts, pa.string()))
@@ -98,5 +99,5 @@ def test_the_job_describes_what_the_files_hold(spark, small_dir):
     texts = sorted(queries.read_table(spark, small_dir, "documents").collect())
     ids = [np.array([*some, 0], "<u4") for some in library_ids(row.text for row in texts)]
     starts = np.cumsum([0, *map(len, ids)])
-    expected = [(row.doc_id, at, len(own), zlib.crc32(own)) for row, at, own in zip(texts, starts, ids)]
+    expected = list(zip((row.doc_id for row in texts), starts, map(len, ids), map(zlib.crc32, ids)))
     assert sorted(queries.range_coded_tokens(spark, small_dir).collect()) == expected
