@@ -33,15 +33,36 @@ _SITUATIONS = 32
 # Order 0 is counted anew each time the block has doubled. Symbols that come later count once.
 _FIRST_RECOUNT = 16
 
+# The constants below are arrays, because NumPy would convert a Python number anew in every call,
+# which costs as much as the arithmetic on a thousand values.
+
 # The four weights are kept as running totals in the 16-bit fields of one integer.
-_EVEN_WEIGHTS = 0x0004_0003_0002_0001
-_ONE_IN_EACH_FIELD = np.int64(0x0001_0001_0001_0001)
-_TOP_OF_THREE_FIELDS = 0x8000_8000_8000
+_EVEN_WEIGHTS = np.array(0x0004_0003_0002_0001, np.uint64)
+_ONE_IN_EACH_FIELD = np.array(0x0001_0001_0001_0001, np.uint64)
+_TOP_OF_THREE_FIELDS = np.array(0x8000_8000_8000, np.uint64)
+_FIELD = np.array(0xFFFF, np.uint64)
+_FIELD_BITS = np.array(16, np.uint64)
+_LAST_FIELD = np.array(48, np.uint64)
+
+# A context's entry holds the symbol that it predicts, above two bits of confidence.
+_CONFIDENCE = np.array(3, np.uint16)
+_CONFIDENCE_BITS = np.array(2, np.uint16)
+_FIRST_CONFIDENCE = np.array(1, np.uint16)
+
+_PAIR_FACTORS = np.array(0x9E37, np.uint16), np.array(0x79B9, np.uint16)
+_PAIR_SHIFT = np.array(16 - _PAIR_BITS, np.uint16)
+
+# Rows whose length is a power of two would all compete for the same lines of the cache.
+_PADDING = 34
+
+# Symbols are filed in their blocks' rows this many steps at a time, to visit each row less often.
+_STEPS_PER_FILING = 128
 
 
-def intervals_of(ids: np.ndarray, vocabulary_size: int) -> np.ndarray:
-    """The ``INTERVAL`` of each id of one block."""
-    positions = np.arange(len(ids))
+def intervals_of(ids: np.ndarray, vocabulary_size: int, intervals: np.ndarray) -> None:
+    """Fill in the ``INTERVAL`` of each id of one block."""
+    ids = ids.astype(np.intp)
+    positions = np.arange(len(ids), dtype=np.uint16)
     first_positions = np.empty(vocabulary_size, np.uint16)
     first_positions[ids[::-1]] = positions[::-1]
     first_position = first_positions.take(ids)
@@ -51,55 +72,66 @@ def intervals_of(ids: np.ndarray, vocabulary_size: int) -> np.ndarray:
 
     earlier = np.concatenate([np.zeros(2, np.uint16), symbols])
     before_last, last = earlier[:-2], earlier[1:-1]
-    entries = [_entries(_pair(before_last, last), symbols), _entries(last, symbols)]
-    wrong = [(entry >> 2 != symbols).view(np.int8) for entry in entries]
-    order = wrong[ORDER_2] * (1 + wrong[ORDER_1] * (1 + is_new.view(np.int8)))
-    field = order * np.int64(16)
-    weights = _EVEN_WEIGHTS + _sums_before(_situation(*entries), _ONE_IN_EACH_FIELD << field)
+    entries = np.array([_entries(_pair(before_last, last), symbols), _entries(last, symbols)])
+    guesses = entries >> _CONFIDENCE_BITS
+    wrong = (guesses != symbols).view(np.uint8)
+    order = wrong[ORDER_2] * (1 + wrong[ORDER_1] * (1 + is_new.view(np.uint8)))
+    field = (order * 16).astype(np.uint64)
+    weights = _weights_before(_situation(guesses, entries & _CONFIDENCE), field)
+
+    first, length, counts = _order_0(symbols, n_seen - is_new)
+    counted = order == ORDER_0
+    intervals["lower"], intervals["upper"] = _part(weights, field)
+    intervals["weight"] = weights >> _LAST_FIELD
+    intervals["length"] = (length - 1) * counted + 1
+    intervals["first"] = first * counted
+    intervals["counts"] = (counts - 1) * counted + 1
+    new = is_new.nonzero()[0]
+    intervals["first"][new], intervals["counts"][new] = ids.take(new), vocabulary_size
 
-    first, length, counts = np.empty((3, len(ids)), np.uint16)
+
+def _order_0(symbols: np.ndarray, n_known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """At each step, the symbol's first count, its number of counts, and that of all symbols."""
+    spans, counts = np.empty(len(symbols), np.uint32), n_known.copy()
+    symbols = symbols.astype(np.intp)
     start, stop = 0, _FIRST_RECOUNT
-    while start < len(ids):
-        coming = symbols[start:stop]
-        frequencies = np.maximum(np.bincount(symbols[:start], minlength=int(coming.max()) + 1), 1)
-        first[start:stop] = (frequencies.cumsum() - frequencies - 1).take(coming)
-        length[start:stop] = frequencies.take(coming)
-        counts[start:stop] = start - (n_seen[start] - is_new[start])
+    while start < len(symbols):
+        n_symbols = int(n_known[:stop][-1]) + 2
+        lengths = np.maximum(np.bincount(symbols[:start], minlength=n_symbols), 1)
+        spans[start:stop] = _spans(lengths).take(symbols[start:stop])
+        counts[start:stop] += start - int(n_known[start])
         start, stop = stop, 2 * stop
-    counts += n_seen - is_new
+    return spans.astype(np.uint16), (spans >> 16).astype(np.uint16), counts
 
-    counted = order == ORDER_0
-    intervals = np.empty(len(ids), INTERVAL)
-    intervals["lower"], intervals["upper"] = _part(weights, field)
-    intervals["weight"] = weights >> 48
-    intervals["length"] = (length - 1) * counted + 1
-    intervals["first"] = first * counted + ids * is_new
-    intervals["counts"] = (counts - 1) * counted + np.uint32(vocabulary_size - 1) * is_new + 1
-    return intervals
+
+def _spans(lengths: np.ndarray) -> np.ndarray:
+    """Each symbol's first count, below its number of counts. Counting starts with symbol 1."""
+    return lengths.cumsum() + lengths * 0xFFFF - 1
 
 
 def _pair(before_last: np.ndarray, last: np.ndarray) -> np.ndarray:
     """The context of order 2: a hash of two symbols."""
-    return (before_last * 0x9E37 + last * 0x79B9) >> (16 - _PAIR_BITS)
+    return (before_last * _PAIR_FACTORS[0] + last * _PAIR_FACTORS[1]) >> _PAIR_SHIFT
 
 
-def _situation(of_pair: np.ndarray, of_last: np.ndarray) -> np.ndarray:
-    """A context's entry holds the symbol that it predicts, above two bits of confidence."""
-    return (of_pair & 3) * 8 + (of_last & 3) * 2 + (of_pair ^ of_last < 4)
+def _situation(guesses: np.ndarray, confidences: np.ndarray) -> np.ndarray:
+    """The confidences of both contexts and whether their guesses agree, as one number."""
+    both = (confidences[ORDER_2] << _CONFIDENCE_BITS) + confidences[ORDER_1]
+    return both + both + (guesses[ORDER_2] == guesses[ORDER_1])
 
 
 def _part(weights: np.ndarray, field: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return (weights << 16 >> field) & 0xFFFF, (weights >> field) & 0xFFFF
+    return (weights << _FIELD_BITS >> field) & _FIELD, (weights >> field) & _FIELD
 
 
 def _entries(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     """At each step, the symbol that last came in its context, and how often in a row, up to 3."""
-    order = np.argsort(contexts, kind="stable")
+    order = contexts.argsort(kind="stable")
     contexts, symbols = contexts.take(order), symbols.take(order)
     is_known = contexts[1:] == contexts[:-1]
     repeats = is_known & (symbols[1:] == symbols[:-1])
-    in_order = np.zeros_like(symbols)
-    in_order[1:] = symbols[:-1] * 4 + 1
+    in_order = np.zeros(len(symbols), np.uint16)
+    in_order[1:] = (symbols[:-1] << _CONFIDENCE_BITS) + _FIRST_CONFIDENCE
     in_order[2:] += repeats[:-1]
     in_order[3:] += repeats[1:-1] & repeats[:-2]
     in_order[1:] *= is_known
@@ -108,110 +140,114 @@ def _entries(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     return entries
 
 
-def _sums_before(situations: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """At each step, the sum of the values of all earlier steps in the same situation."""
-    order = np.argsort(situations.astype(np.uint8), kind="stable")
-    running = np.append(0, values.take(order).cumsum())
-    sizes = np.bincount(situations)
-    sums = np.empty_like(values)
-    sums[order] = running[:-1] - running[sizes.cumsum() - sizes].repeat(sizes)
-    return sums
+def _weights_before(situations: np.ndarray, fields: np.ndarray) -> np.ndarray:
+    """At each step, the weights that all earlier steps in the same situation have left."""
+    order = situations.astype(np.uint8).argsort(kind="stable")
+    running = np.zeros(len(order) + 1, np.uint64)
+    (_ONE_IN_EACH_FIELD << fields.take(order)).cumsum(out=running[1:])
+    bounds = situations.searchsorted(np.arange(_SITUATIONS + 1, dtype=np.uint16), sorter=order)
+    offsets = (_EVEN_WEIGHTS - running.take(bounds[:-1])).repeat(bounds[1:] - bounds[:-1])
+    weights = np.empty_like(fields)
+    weights[order] = running[:-1] + offsets
+    return weights
 
 
-class StepwiseModel:
-    """The same model for many blocks, one step at a time. Arrays have one entry per block.
+def _row_starts(table: np.ndarray) -> np.ndarray:
+    return np.arange(0, table.size, table.shape[1])
 
-    Tables have one row per symbol or situation, so that the frequent ones of all blocks stay
-    cached. Choices are made by multiplying with 0 or 1, which is much faster than ``np.where``.
-    """
+
+class StepwiseModel:
+    """The same model for many blocks, one step at a time. Tables have one row per block."""
 
     def __init__(self, n_steps: int, vocabulary_sizes: np.ndarray) -> None:
-        self._n_blocks = n_blocks = np.int64(len(vocabulary_sizes))
-        self._blocks = np.arange(n_blocks)
-        self._other_ids = vocabulary_sizes - 1
-        self._step = self._last_recount = 0
-        self._symbols = np.zeros((n_steps, n_blocks), np.uint16)
-        self._next_symbol = np.ones(n_blocks, np.uint16)
-        self._id_of_symbol = np.zeros((n_steps + 1) * n_blocks, np.uint32)
-
-        self._entries = np.zeros((n_steps + 1 + 2**_PAIR_BITS) * n_blocks, np.uint16)
-        self._first_pair = self._blocks + (n_steps + 1) * n_blocks
-        self._contexts = np.stack([self._first_pair, self._blocks])
+        n_blocks, n_symbols = len(vocabulary_sizes), n_steps + _PADDING
+        self._step, self._n_steps = 0, n_steps
+        self._symbols = np.zeros((n_blocks, n_symbols), np.uint16)
+        self._unfiled: list[np.ndarray] = []
         self._previous = np.zeros(n_blocks, np.uint16)
-        self._weights = np.full(_SITUATIONS * n_blocks, _EVEN_WEIGHTS)
-        self._frequencies = np.zeros((n_steps + 2, n_blocks), np.uint16)
+        self._id_of_symbol, self._spans = np.zeros((2, n_blocks, n_symbols), np.uint32)
+        self._first_symbol = _row_starts(self._symbols)
+
+        self._entries = np.zeros(n_blocks * (n_symbols + 2**_PAIR_BITS), np.uint16)
+        self._first_pair = self._symbols.size + np.arange(n_blocks) * 2**_PAIR_BITS
+        self._contexts = np.array([self._first_pair, self._first_symbol])
+        self._weights = np.full(n_blocks * _SITUATIONS, _EVEN_WEIGHTS)
+        self._first_situation = np.arange(n_blocks) * _SITUATIONS
+
+        # These two have a row per order: the symbol that it offers, and its number of counts.
+        self._offers = np.ones((4, n_blocks), np.uint16)
+        self._counts = np.ones((4, n_blocks), np.uint64)
+        self._counts[UNSEEN] = vocabulary_sizes
+        self._blocks, self._first_of_order = np.arange(n_blocks), _row_starts(self._offers)
+
+        self._symbol_of_count = np.zeros((n_blocks, n_symbols), np.uint16)
         self._recount()
 
     def advance(self, code: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Learn the id at ``code`` in a range of ``width``, and narrow both to its interval."""
+        offers = self._offers
         entries = self._entries.take(self._contexts)
-        situation = self._cells(_situation(entries[ORDER_2], entries[ORDER_1]))
+        guesses = np.right_shift(entries, _CONFIDENCE_BITS, offers[:ORDER_0])
+        confidences = entries & _CONFIDENCE
+        situation = self._first_situation + _situation(guesses, confidences)
         weights = self._weights.take(situation)
-        unit = width // (weights >> 48)
+        unit = width // (weights >> _LAST_FIELD)
         # A field keeps its top bit exactly if the code lies at or beyond that running total.
-        passed = ((code // unit + 0x8000) * _ONE_IN_EACH_FIELD - weights) & _TOP_OF_THREE_FIELDS
-        order = np.bitwise_count(passed)
-        field, counted, unseen = order * np.int64(16), order == ORDER_0, order == UNSEEN
+        passed = code // unit * _ONE_IN_EACH_FIELD + _TOP_OF_THREE_FIELDS - weights
+        order = np.bitwise_count(passed & _TOP_OF_THREE_FIELDS)
+        field, counted, unseen = (order * 16).astype(np.uint64), order == ORDER_0, order == UNSEEN
+        chosen = self._first_of_order.take(order) + self._blocks
         lower, upper = _part(weights, field)
-        counts = unseen * self._other_ids + (counted * self._last_count + 1)
-        per_count = unit * (upper - lower) // counts
+        per_count = unit * (upper - lower) // self._counts.take(chosen)
         code = code - unit * lower
         count = code // per_count
 
-        guessed = entries[ORDER_2] * (order == ORDER_2) + entries[ORDER_1] * (order == ORDER_1)
-        symbol = self._symbol_of_count.take(self._cells(count * counted)) * counted
-        symbol += (guessed >> 2) + self._next_symbol * unseen
-        symbol_cells = self._cells(symbol)
-        span = self._spans.take(symbol_cells) * counted
-        code -= per_count * ((span & 0xFFFF) + count * unseen)
-
+        # Other orders look up the first cell of each table, which stays in the cache.
+        count_cells = (self._first_symbol + count.view(np.int64)) * counted
+        offers[ORDER_0] = self._symbol_of_count.take(count_cells)
+        symbol = offers.take(chosen)
+        symbol_cells = self._first_symbol + symbol
+        span = self._spans.take(symbol_cells * counted).astype(np.uint64)
+        first = span & _FIELD
+
+        new = unseen.nonzero()[0]
+        first[new] = self._id_of_symbol.ravel()[symbol_cells.take(new)] = count.take(new)
+        offers[UNSEEN] += unseen
+        self._counts[ORDER_0] += unseen
         self._weights[situation] = weights + (_ONE_IN_EACH_FIELD << field)
-        self._id_of_symbol[self._cells(self._next_symbol)] = count
-        self._next_symbol += unseen
-        self._last_count += unseen
-        self._remember(entries, symbol, symbol_cells)
-        return code, per_count * ((span >> 16) + 1)
-
-    def ids(self) -> np.ndarray:
-        """The ids that were learned, by step and block."""
-        ids = np.empty(self._symbols.shape, np.uint32)
-        for row, symbol in zip(ids, self._symbols, strict=True):
-            row[:] = self._id_of_symbol.take(self._cells(symbol))
-        return ids
-
-    def _cells(self, rows: np.ndarray) -> np.ndarray:
-        """Where each block's entry in its given row lies in a table."""
-        return rows * self._n_blocks + self._blocks
-
-    def _remember(self, entries: np.ndarray, symbol: np.ndarray, symbol_cells: np.ndarray) -> None:
-        unproven = symbol * 4
-        # Where the guess was right, only its confidence is left.
-        difference = entries ^ unproven
-        earned = np.minimum(difference, 2) * (difference < 4)
-        self._entries[self._contexts] = unproven + 1 + earned
-        pair_rows = _pair(self._previous, symbol) * self._n_blocks
-        np.add(self._first_pair, pair_rows, out=self._contexts[ORDER_2])
+        self._remember(symbol, symbol_cells, confidences * (guesses == symbol))
+        return code - per_count * first, per_count * (span >> _FIELD_BITS)
+
+    def ids(self, block: int, length: int) -> np.ndarray:
+        """The first ids that were learned for a block."""
+        return self._id_of_symbol[block].take(self._symbols[block, :length])
+
+    def _remember(self, symbol: np.ndarray, symbol_cells: np.ndarray, earned: np.ndarray) -> None:
+        confidences = earned + (earned != _CONFIDENCE)
+        self._entries[self._contexts] = (symbol << _CONFIDENCE_BITS) + confidences
+        np.add(self._first_pair, _pair(self._previous, symbol), self._contexts[ORDER_2])
         self._contexts[ORDER_1] = symbol_cells
-        self._symbols[self._step] = self._previous = symbol
+        self._previous = symbol
+        self._unfiled.append(symbol)
         self._step += 1
-        if self._step == self._next_recount < len(self._symbols):
+        if len(self._unfiled) == _STEPS_PER_FILING or self._step == self._next_recount:
+            steps = slice(self._step - len(self._unfiled), self._step)
+            self._symbols[:, steps], self._unfiled = np.array(self._unfiled).T, []
+        if self._step == self._next_recount < self._n_steps:
             self._recount()
 
     def _recount(self) -> None:
-        for symbol in self._symbols[self._last_recount : self._step]:
-            self._frequencies.ravel()[self._cells(symbol)] += 1
-        self._last_recount, self._next_recount = self._step, max(_FIRST_RECOUNT, 2 * self._step)
-        self._last_count = np.full(self._n_blocks, self._step, np.uint16) - 1
-
-        # A span holds a symbol's first count, below the number of its further ones.
-        n_symbols = int(self._next_symbol.max()) + self._next_recount - self._step
-        self._spans = np.zeros((n_symbols, self._n_blocks), np.uint32)
-        self._symbol_of_count = np.zeros((self._step + n_symbols, self._n_blocks), np.uint16)
-        first = np.zeros(self._n_blocks, np.uint32)
-        for span, frequencies in zip(self._spans[1:], self._frequencies[1:]):
-            length = np.maximum(frequencies, 1, dtype=np.uint32)
-            span[:] = first + ((length - 1) << 16)
-            self._symbol_of_count.ravel()[self._cells(first)] = 1
-            first += length
-        for above, row in zip(self._symbol_of_count, self._symbol_of_count[1:]):
-            row += above
+        step = self._step
+        self._next_recount = stop = min(max(_FIRST_RECOUNT, 2 * step), self._n_steps)
+        self._counts[ORDER_0] = step
+        numbers = np.arange(stop + 1, dtype=np.uint16)
+        later_spans = np.arange(step, stop, dtype=np.uint32) + 2**16
+        rows = zip(self._symbols[:, :step], self._spans, self._symbol_of_count, strict=True)
+        for symbols, spans, symbol_of_count in rows:
+            lengths = np.bincount(symbols, minlength=1)
+            known, later = slice(len(lengths)), slice(len(lengths), len(lengths) + stop - step)
+            symbol_of_count[:step] = numbers[known].repeat(lengths)
+            symbol_of_count[step:stop] = numbers[later]
+            lengths[0] = 1
+            spans[known], spans[later] = _spans(lengths), later_spans
+        self._spans[0, 0] = 2**16

@@ -9,6 +9,7 @@ array below has one entry per block.
 import struct
 import zlib
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 
@@ -22,15 +23,16 @@ BLOCK_IDS = 8192
 _HEADER = struct.Struct("<III")
 _TRAILER = struct.Struct("<I")
 
-_BLOCKS_IN_LOCKSTEP = 1280
+BLOCKS_IN_LOCKSTEP = 1280
 
 # Tables are transposed in strips that fit the processor's cache.
 _STRIP = 16
 
 # The range has up to 63 bits. Whenever fewer than 32 are left, a 32-bit word is shifted out.
-_WORD_BITS = 32
+_WORD_BITS = np.array(32, np.uint64)
 _LEAST_RANGE_BITS = 31
-_FULL_RANGE = 2**63 - 1
+_LEAST_RANGE = np.array(2**_LEAST_RANGE_BITS, np.uint64)
+_FULL_RANGE = np.array(2**63 - 1, np.uint64)
 
 MAX_VOCABULARY_SIZE = 2**_LEAST_RANGE_BITS // (BLOCK_IDS + 4)
 
@@ -48,8 +50,8 @@ def encode_blocks(ids: np.ndarray, vocabulary_size: int) -> list[bytes]:
     ids = ids.astype("<u4", copy=False)
     parts = [ids[start : start + BLOCK_IDS] for start in range(0, len(ids), BLOCK_IDS)]
     blocks = []
-    for first in range(0, len(parts), _BLOCKS_IN_LOCKSTEP):
-        together = parts[first : first + _BLOCKS_IN_LOCKSTEP]
+    for first in range(0, len(parts), BLOCKS_IN_LOCKSTEP):
+        together = parts[first : first + BLOCKS_IN_LOCKSTEP]
         for part, words in zip(together, _encode(together, vocabulary_size), strict=True):
             body = _HEADER.pack(len(part), zlib.crc32(part), vocabulary_size) + words
             blocks.append(body + _TRAILER.pack(zlib.crc32(body)))
@@ -58,51 +60,58 @@ def encode_blocks(ids: np.ndarray, vocabulary_size: int) -> list[bytes]:
 
 def decode_blocks(blocks: Sequence[bytes]) -> np.ndarray:
     """The ids of any blocks, one block after the other. Raises ``DamagedBlockError``."""
+    return np.concatenate([np.empty(0, "<u4"), *decode_each(blocks)])
+
+
+def decode_each(blocks: Sequence[bytes]) -> list[np.ndarray]:
+    """The ids of each of any blocks. Raises ``DamagedBlockError``."""
     bodies = [block[: -_TRAILER.size] for block in blocks]
     for number, (block, body) in enumerate(zip(blocks, bodies, strict=True)):
         if len(body) < _HEADER.size or block[len(body) :] != _TRAILER.pack(zlib.crc32(body)):
             raise DamagedBlockError(f"the bytes of block {number} do not match their checksum")
 
     parts: list[np.ndarray] = []
-    for first in range(0, len(bodies), _BLOCKS_IN_LOCKSTEP):
-        together = bodies[first : first + _BLOCKS_IN_LOCKSTEP]
+    for first in range(0, len(bodies), BLOCKS_IN_LOCKSTEP):
+        together = bodies[first : first + BLOCKS_IN_LOCKSTEP]
         lengths, checksums, vocabulary_sizes = np.array([*map(_HEADER.unpack_from, together)]).T
         decoded = _decode([body[_HEADER.size :] for body in together], lengths, vocabulary_sizes)
         for part, checksum in zip(decoded, checksums, strict=True):
             if zlib.crc32(part) != checksum:
                 raise DamagedBlockError(f"the ids of block {len(parts)} fail their checksum")
             parts.append(part)
-    return np.concatenate(parts) if parts else np.empty(0, "<u4")
+    return parts
 
 
 def _encode(parts: list[np.ndarray], vocabulary_size: int) -> list[bytes]:
     """The coded words of each part. None is longer than the first."""
     n_blocks, n_steps = len(parts), len(parts[0])
     intervals = np.empty((n_blocks, n_steps), INTERVAL)
-    # A block that has ended idles on an interval that spans the whole range.
-    whole = np.array((0, 1, 1, 1, 0, 1), INTERVAL)
     for row, ids in zip(intervals, parts, strict=True):
-        row[: len(ids)], row[len(ids) :] = intervals_of(ids, vocabulary_size), whole
-
-    low, width = np.zeros(n_blocks, np.uint64), np.full(n_blocks, _FULL_RANGE, np.uint64)
-    words = np.empty((n_steps, n_blocks), np.uint64)
-    next_word = np.arange(n_blocks)
+        intervals_of(ids, vocabulary_size, row[: len(ids)])
+        # A block that has ended idles on an interval that spans the whole range.
+        row[len(ids) :] = (0, 1, 1, 1, 0, 1)
+
+    low, width = np.zeros(n_blocks, np.uint64), np.full(n_blocks, _FULL_RANGE)
+    shifted = np.empty(n_steps * n_blocks, np.uint64)
+    next_word, row_length = np.arange(n_blocks), np.array(n_blocks)
+    # Plain bytes are copied at once, records only field by field.
+    records = intervals.view(f"V{INTERVAL.itemsize}")
     for start in range(0, n_steps, _STRIP):
-        strip = intervals[:, start : start + _STRIP].copy().T
+        strip = records[:, start : start + _STRIP].copy().view(INTERVAL).T
         fields = (strip[name].astype(np.uint64, order="C") for name in INTERVAL.names)
         for lower, upper, weight, length, first, counts in zip(*fields, strict=True):
             unit = width // weight
             per_count = unit * (upper - lower) // counts
             low += unit * lower + per_count * first
             width = per_count * length
-            narrow = (width < 2**_LEAST_RANGE_BITS).nonzero()[0]
-            at, pending = next_word[narrow], low[narrow]
-            words.ravel()[at] = pending >> _LEAST_RANGE_BITS
-            next_word[narrow] = at + n_blocks
-            low[narrow] = (pending & (2**_LEAST_RANGE_BITS - 1)) << _WORD_BITS
+            narrow = (width < _LEAST_RANGE).nonzero()[0]
+            at = next_word[narrow]
+            shifted[at] = pending = low[narrow]
+            next_word[narrow] = at + row_length
+            low[narrow] = (pending << _WORD_BITS) & _FULL_RANGE
             width[narrow] <<= _WORD_BITS
     return [
-        _with_carries(words[: end // n_blocks, block].copy(), int(low[block]))
+        _with_carries(shifted[block:end:n_blocks] >> _LEAST_RANGE_BITS, int(low[block]))
         for block, end in enumerate(next_word)
     ]
 
@@ -112,28 +121,26 @@ def _with_carries(words: np.ndarray, low: int) -> bytes:
     digits, carries = (
         int.from_bytes(half.astype(">u4").tobytes()) for half in (words, words >> _WORD_BITS)
     )
-    return (((digits + (carries << _WORD_BITS)) << 63) + low).to_bytes(4 * len(words) + 8)
+    return (((digits + (carries << int(_WORD_BITS))) << 63) + low).to_bytes(4 * len(words) + 8)
 
 
 def _decode(
     coded: list[bytes], lengths: np.ndarray, vocabulary_sizes: np.ndarray
 ) -> list[np.ndarray]:
-    n_blocks, n_steps = len(coded), int(lengths.max())
-    model = StepwiseModel(n_steps, vocabulary_sizes)
+    model = StepwiseModel(int(lengths.max()), vocabulary_sizes)
     words = np.frombuffer(b"".join(coded), ">u4").astype(np.uint32)
     next_word = bounds_of(np.array([len(data) // 4 for data in coded]))[:-1] + 2
-    code = (words[next_word - 2].astype(np.int64) << _WORD_BITS) | words[next_word - 1]
-    width = np.full(n_blocks, _FULL_RANGE)
-    for step in range(n_steps):
-        # A block that has ended idles on the start of its range.
-        code[lengths <= step] = 0
-        code, width = model.advance(code, width)
-        narrow = (width < 2**_LEAST_RANGE_BITS).nonzero()[0]
-        at = next_word[narrow]
-        code[narrow] = (code[narrow] << _WORD_BITS) | words.take(at, mode="clip")
-        next_word[narrow] = at + 1
-        width[narrow] <<= _WORD_BITS
-    ids = model.ids()
-    strips = (ids[:, first : first + _STRIP].copy().T for first in range(0, n_blocks, _STRIP))
-    columns = (column for strip in strips for column in strip)
-    return [column[:length].astype("<u4") for column, length in zip(columns, lengths, strict=True)]
+    code = (words[next_word - 2] << _WORD_BITS) | words[next_word - 1]
+    width = np.full(len(coded), _FULL_RANGE)
+    for start, stop in pairwise([0, *np.unique(lengths)]):
+        ended = np.flatnonzero(lengths <= start)
+        for _ in range(start, stop):
+            # A block that has ended idles on the start of its range.
+            code[ended] = 0
+            code, width = model.advance(code, width)
+            narrow = (width < _LEAST_RANGE).nonzero()[0]
+            at = next_word[narrow]
+            code[narrow] = (code[narrow] << _WORD_BITS) | words.take(at, mode="clip")
+            next_word[narrow] = at + 1
+            width[narrow] <<= _WORD_BITS
+    return [model.ids(*block).astype("<u4", copy=False) for block in enumerate(lengths)]

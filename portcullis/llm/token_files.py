@@ -8,14 +8,14 @@ them safely on any file system, and a reader can see the lengths without touchin
 
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from portcullis.llm import range_coder
 from portcullis.llm.batches import (
@@ -48,6 +48,11 @@ _REMEMBERED_BYTES = 24 * 2**20
 _IS_INVISIBLE = np.array([chr(byte) == " " or not chr(byte).isprintable() for byte in range(256)])
 _BYTE_SPELLINGS = np.where(_IS_INVISIBLE, 255 + _IS_INVISIBLE.cumsum(), range(256)).astype("<u2")
 
+# UTF-8 never uses this byte.
+_SEPARATOR = 0xFF
+_WORDS_PER_CALL = 64
+_ID_LISTS = pa.list_(pa.int32())
+
 
 def write_token_files(
     documents: DataFrame, folder: str, tokenizer_file: str, end_id: int = 0
@@ -103,14 +108,18 @@ class BulkTokenizer:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.vocabulary_size = tokenizer.get_vocab_size()
-        splitter = tokenizer.pre_tokenizer
+        splitter, separator = tokenizer.pre_tokenizer, _spelled(np.array([_SEPARATOR]))
         self._is_byte_level = (
             isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
             and tokenizer.normalizer is None
             and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+            and [token for token in tokenizer.get_vocab() if separator in token] == [separator]
+            and _merges_alone_decide(tokenizer.model)
         )
+        self._bare_model = Tokenizer(tokenizer.model)
+        self._separator_id = tokenizer.token_to_id(separator)
         self._memory = WordMemory(self._encode_words, _REMEMBERED_BYTES)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -126,18 +135,30 @@ class BulkTokenizer:
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Letters after at most one blank need no splitting, and go straight to the model."""
+        strings = words.to_numpy(zero_copy_only=False)
+        is_plain = np.array([word.removeprefix(" ").isalpha() for word in strings])
+        plain = words.filter(is_plain)
         tokenize = self._tokenizer.model.tokenize
         split = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        other_ids = [
+            [token.id for piece, _ in split(word) for token in tokenize(piece)]
+            for word in strings[~is_plain]
+        ]
+        ids = pa.concat_arrays([self._encode_plain(plain), pa.array(other_ids, _ID_LISTS)])
+        places = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum())
+        return ids.take(places - 1)
+
+    def _encode_plain(self, words: pa.Array) -> pa.ListArray:
+        """Give the model many words per call, kept apart by a byte that it never merges."""
         data, bounds = buffers_of(words)
-        spelled = _BYTE_SPELLINGS.take(data).tobytes().decode("utf-16-le")
-        ids, id_bounds = [], [0]
-        for word, (start, stop) in zip(words.tolist(), pairwise(bounds.tolist()), strict=True):
-            if word.removeprefix(" ").isalpha():
-                ids += [token.id for token in tokenize(spelled[start:stop])]
-            else:
-                ids += [token.id for piece, _ in split(word) for token in tokenize(piece)]
-            id_bounds.append(len(ids))
-        return lists_of(pa.array(ids, pa.int32()), id_bounds)
+        spelled = _spelled(np.insert(data, bounds[1:], _SEPARATOR))
+        starts = (bounds + np.arange(len(bounds)))[:-1:_WORDS_PER_CALL]
+        runs = (spelled[start:stop] for start, stop in pairwise([*starts.tolist(), len(spelled)]))
+        encoded = (self._bare_model.encode_batch_fast([run])[0].ids for run in runs)
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+        is_separator = ids == self._separator_id
+        ends = np.flatnonzero(is_separator) - np.arange(len(words))
+        return lists_of(ids[~is_separator], np.append(0, ends))
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encode = partial(self._tokenizer.encode, add_special_tokens=False)
@@ -145,6 +166,17 @@ class BulkTokenizer:
         return np.concatenate(encoded), bounds_of([*map(len, encoded)])
 
 
+def _merges_alone_decide(model: models.Model) -> bool:
+    """Whether the model treats the bytes at a word's ends, and whole words, like any others."""
+    return isinstance(model, models.BPE) and not (
+        model.continuing_subword_prefix or model.end_of_word_suffix or model.ignore_merges
+    )
+
+
+def _spelled(data: np.ndarray) -> str:
+    return _BYTE_SPELLINGS.take(data).tobytes().decode("utf-16-le")
+
+
 def _is_visible(data: np.ndarray) -> np.ndarray:
     """Which bytes cannot be the first of a white-space character."""
     return (data > 0x20) & (data != 0xC2) & (data - 0xE1 > 2)
@@ -211,15 +243,30 @@ def _segments(
         offset += len(ids)
 
 
-def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decoded_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same segments, regrouped so that small ones share the decoder's steps."""
+    waiting, n_blocks = [], 0
     for batch in batches:
-        for start, doc_ids, lengths, blocks in zip(*batch.columns, strict=True):
-            ids = range_coder.decode_blocks(blocks.as_py())
+        for row, blocks in enumerate(batch["blocks"]):
+            if waiting and n_blocks + len(blocks) > range_coder.BLOCKS_IN_LOCKSTEP:
+                yield pa.concat_batches(waiting)
+                waiting, n_blocks = [], 0
+            waiting.append(batch.slice(row, 1))
+            n_blocks += len(blocks)
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for segments in _decoded_together(batches):
+        decoded = range_coder.decode_each(segments["blocks"].flatten().to_pylist())
+        for start, doc_ids, lengths, blocks in zip(*segments.columns, strict=True):
+            parts, decoded = decoded[: len(blocks)], decoded[len(blocks) :]
             lengths = lengths.values.to_numpy()
             bounds = bounds_of(lengths)
-            if bounds[-1] != len(ids):
+            if bounds[-1] != sum(map(len, parts)):
                 raise range_coder.DamagedBlockError("a segment's blocks do not match its lengths")
-            pieces = np.split(ids, bounds[1:-1])
+            pieces = np.split(np.concatenate(parts), bounds[1:-1])
             for rows in bounded_slices(lengths, _IDS_PER_BATCH):
                 yield pa.record_batch(
                     {

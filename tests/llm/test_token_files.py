@@ -53,6 +53,14 @@ def test_each_order_saves_bits_and_blocks_are_read_in_any_company():
     assert np.array_equal(decode_blocks(blocks[::-1]), np.concatenate(parts[::-1]))
 
 
+def test_blocks_that_end_around_a_recount_are_read_alone_and_together():
+    random = np.random.default_rng(2)
+    parts = [random.zipf(1.3, length) % 500 for length in (1, 15, 16, 17, 127, 128, 129, 257, 700)]
+    blocks = [block for part in parts for block in encode_blocks(part, 500)]
+    for part, block, read in zip(parts, blocks, range_coder.decode_each(blocks), strict=True):
+        assert part.tolist() == read.tolist() == decode_blocks([block]).tolist()
+
+
 def test_damage_to_any_byte_is_noticed():
     (block,) = encode_blocks(np.arange(20), 100)
     # Deliberately damaged blocks, made up for the test.
@@ -70,7 +78,7 @@ def test_encoding_distinct_words_gives_the_ids_of_whole_texts(chance, name):
     noise = ["".join(chance.choices(alphabet, k=chance.randrange(40))) for _ in range(2000)]
     noise.append(" ".join(map(chr, range(0x3000))))
     tokenizer = token_files.BulkTokenizer(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
-    for texts in ([*ODD_TEXTS, *noise, prose(chance, 20_000)], [None, ""]):
+    for texts in ([*ODD_TEXTS, *noise, prose(chance, 20_000)], [None, ""], ["ÿÿq"], ["#?#"]):
         ids, bounds = tokenizer.encode(pa.array(texts, pa.string()))
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == library_ids(texts, name)
 
@@ -90,6 +98,17 @@ def test_documents_come_back_in_order_of_id_across_parts(spark, as_if_large, cha
     assert sorted(stored, key=lambda row: row.start) == expected
 
 
+def test_segments_come_back_however_the_reader_groups_them(monkeypatch, chance):
+    monkeypatch.setattr(range_coder, "BLOCKS_IN_LOCKSTEP", 2)
+    monkeypatch.setattr(token_files, "_TEXT_BYTES_PER_SEGMENT", 1)
+    texts = [prose(chance, n_words) for n_words in (3, 5, 7, 9000, 2)]
+    rows = (pa.record_batch({"doc_id": [n], "text": [text]}) for n, text in enumerate(texts))
+    written = token_files._segments(rows, Path(tokenizer_file()).read_text(encoding="utf-8"), 0)
+    read = token_files._documents(segment.drop_columns("n_ids") for segment in written)
+    expected = [np.array([*ids, 0], "<u4").tobytes() for ids in library_ids(texts)]
+    assert pa.Table.from_batches(read)["token_bytes"].to_pylist() == expected
+
+
 def test_no_documents_give_files_without_any(spark, out_dir):
     token_files.write_token_files(documents(spark, []), out_dir, tokenizer_file())
     assert token_files.read_token_files(spark, out_dir).collect() == []
