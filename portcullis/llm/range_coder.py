@@ -8,8 +8,8 @@ array below has one entry per block.
 
 import struct
 import zlib
-from collections.abc import Sequence
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
+from itertools import islice, pairwise
 
 import numpy as np
 
@@ -23,7 +23,7 @@ BLOCK_IDS = 8192
 _HEADER = struct.Struct("<III")
 _TRAILER = struct.Struct("<I")
 
-BLOCKS_IN_LOCKSTEP = 1280
+_BLOCKS_IN_LOCKSTEP = 1280
 
 # Tables are transposed in strips that fit the processor's cache.
 _STRIP = 16
@@ -50,36 +50,39 @@ def encode_blocks(ids: np.ndarray, vocabulary_size: int) -> list[bytes]:
     ids = ids.astype("<u4", copy=False)
     parts = [ids[start : start + BLOCK_IDS] for start in range(0, len(ids), BLOCK_IDS)]
     blocks = []
-    for first in range(0, len(parts), BLOCKS_IN_LOCKSTEP):
-        together = parts[first : first + BLOCKS_IN_LOCKSTEP]
+    for first in range(0, len(parts), _BLOCKS_IN_LOCKSTEP):
+        together = parts[first : first + _BLOCKS_IN_LOCKSTEP]
         for part, words in zip(together, _encode(together, vocabulary_size), strict=True):
             body = _HEADER.pack(len(part), zlib.crc32(part), vocabulary_size) + words
             blocks.append(body + _TRAILER.pack(zlib.crc32(body)))
     return blocks
 
 
-def decode_blocks(blocks: Sequence[bytes]) -> np.ndarray:
+def decode_blocks(blocks: Iterable[bytes]) -> np.ndarray:
     """The ids of any blocks, one block after the other. Raises ``DamagedBlockError``."""
     return np.concatenate([np.empty(0, "<u4"), *decode_each(blocks)])
 
 
-def decode_each(blocks: Sequence[bytes]) -> list[np.ndarray]:
-    """The ids of each of any blocks. Raises ``DamagedBlockError``."""
-    bodies = [block[: -_TRAILER.size] for block in blocks]
-    for number, (block, body) in enumerate(zip(blocks, bodies, strict=True)):
-        if len(body) < _HEADER.size or block[len(body) :] != _TRAILER.pack(zlib.crc32(body)):
-            raise DamagedBlockError(f"the bytes of block {number} do not match their checksum")
-
-    parts: list[np.ndarray] = []
-    for first in range(0, len(bodies), BLOCKS_IN_LOCKSTEP):
-        together = bodies[first : first + BLOCKS_IN_LOCKSTEP]
-        lengths, checksums, vocabulary_sizes = np.array([*map(_HEADER.unpack_from, together)]).T
-        decoded = _decode([body[_HEADER.size :] for body in together], lengths, vocabulary_sizes)
-        for part, checksum in zip(decoded, checksums, strict=True):
+def decode_each(blocks: Iterable[bytes]) -> Iterator[np.ndarray]:
+    """The ids of each block of a stream. Raises ``DamagedBlockError``."""
+    bodies = ((number, _checked(number, block)) for number, block in enumerate(blocks))
+    while together := dict(islice(bodies, _BLOCKS_IN_LOCKSTEP)):
+        headers = [_HEADER.unpack_from(body) for body in together.values()]
+        lengths, checksums, vocabulary_sizes = np.array(headers).T
+        coded = [body[_HEADER.size :] for body in together.values()]
+        decoded = _decode(coded, lengths, vocabulary_sizes)
+        for number, part, checksum in zip(together, decoded, checksums, strict=True):
             if zlib.crc32(part) != checksum:
-                raise DamagedBlockError(f"the ids of block {len(parts)} fail their checksum")
-            parts.append(part)
-    return parts
+                raise DamagedBlockError(f"the ids of block {number} fail their checksum")
+            yield part
+
+
+def _checked(number: int, block: bytes) -> bytes:
+    """A block without its trailer, once that has been found to match."""
+    body = block[: -_TRAILER.size]
+    if len(body) < _HEADER.size or block[len(body) :] != _TRAILER.pack(zlib.crc32(body)):
+        raise DamagedBlockError(f"the bytes of block {number} do not match their checksum")
+    return body
 
 
 def _encode(parts: list[np.ndarray], vocabulary_size: int) -> list[bytes]:
@@ -126,7 +129,7 @@ def _with_carries(words: np.ndarray, low: int) -> bytes:
 
 def _decode(
     coded: list[bytes], lengths: np.ndarray, vocabulary_sizes: np.ndarray
-) -> list[np.ndarray]:
+) -> Iterator[np.ndarray]:
     model = StepwiseModel(int(lengths.max()), vocabulary_sizes)
     words = np.frombuffer(b"".join(coded), ">u4").astype(np.uint32)
     next_word = bounds_of(np.array([len(data) // 4 for data in coded]))[:-1] + 2
@@ -143,4 +146,5 @@ def _decode(
             code[narrow] = (code[narrow] << _WORD_BITS) | words.take(at, mode="clip")
             next_word[narrow] = at + 1
             width[narrow] <<= _WORD_BITS
-    return [model.ids(*block).astype("<u4", copy=False) for block in enumerate(lengths)]
+    for block, length in enumerate(lengths):
+        yield model.ids(block, length).astype("<u4", copy=False)

@@ -6,9 +6,10 @@ that their tokens fill. Segments are the rows of uncompressed Parquet files, so
 them safely on any file system, and a reader can see the lengths without touching the blocks.
 """
 
+from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import chain, pairwise
+from itertools import chain, islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -41,7 +42,9 @@ _FILE_OPTIONS = {
 }
 
 _TEXT_BYTES_PER_SEGMENT = 20 * 2**20
+_INPUT_BYTES_PER_PART = 4 * _TEXT_BYTES_PER_SEGMENT
 _IDS_PER_BATCH = 2**20
+_IDS_PER_TASK = 2**25
 _REMEMBERED_BYTES = 24 * 2**20
 
 # A byte-level model spells a visible byte as itself, and the others in turn from U+0100 on.
@@ -67,7 +70,7 @@ def write_token_files(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     (
         documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        .repartitionByRange("doc_id")
+        .repartitionByRange(_n_parts(documents), "doc_id")
         .sortWithinPartitions("doc_id", "text")
         .mapInArrow(partial(_segments, definition=definition, end_id=end_id), _SEGMENT)
         .withColumn("part", F.spark_partition_id())
@@ -88,9 +91,14 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ids_before = F.sum(size).over(Window.orderBy("part")) - size
     parts = Lookup(segments.groupBy("part").agg(ids_before.alias("part_start")), ["part"])
     start = (F.col("part_start") + F.col("offset")).alias("start")
+    # A step of the decoder costs little more for many blocks than for few, so small files share
+    # a task as long as that leaves no core idle.
+    n_ids = segments.agg(F.zeroifnull(size)).first()[0]
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_ids // _IDS_PER_TASK)
     return (
         parts.join(segments)
         .select(start, "doc_ids", "lengths", "blocks")
+        .coalesce(n_tasks)
         .mapInArrow(_documents, "doc_id long, start long, n_tokens long, token_bytes binary")
     )
 
@@ -166,6 +174,17 @@ class BulkTokenizer:
         return np.concatenate(encoded), bounds_of([*map(len, encoded)])
 
 
+def _n_parts(documents: DataFrame) -> int:
+    """The session's number of shuffle partitions, or fewer if they would not fill their segments.
+
+    The size is Spark's estimate, which costs no scan. No result depends on it.
+    """
+    spark = documents.sparkSession
+    size = documents._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    worthwhile = max(spark.sparkContext.defaultParallelism, size // _INPUT_BYTES_PER_PART)
+    return min(worthwhile, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _merges_alone_decide(model: models.Model) -> bool:
     """Whether the model treats the bytes at a word's ends, and whole words, like any others."""
     return isinstance(model, models.BPE) and not (
@@ -241,38 +260,41 @@ def _segments(
             }
         )
         offset += len(ids)
-
-
-def _decoded_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same segments, regrouped so that small ones share the decoder's steps."""
-    waiting, n_blocks = [], 0
-    for batch in batches:
-        for row, blocks in enumerate(batch["blocks"]):
-            if waiting and n_blocks + len(blocks) > range_coder.BLOCKS_IN_LOCKSTEP:
-                yield pa.concat_batches(waiting)
-                waiting, n_blocks = [], 0
-            waiting.append(batch.slice(row, 1))
-            n_blocks += len(blocks)
-    if waiting:
-        yield pa.concat_batches(waiting)
+    release_memory()
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for segments in _decoded_together(batches):
-        decoded = range_coder.decode_each(segments["blocks"].flatten().to_pylist())
-        for start, doc_ids, lengths, blocks in zip(*segments.columns, strict=True):
-            parts, decoded = decoded[: len(blocks)], decoded[len(blocks) :]
-            lengths = lengths.values.to_numpy()
-            bounds = bounds_of(lengths)
-            if bounds[-1] != sum(map(len, parts)):
-                raise range_coder.DamagedBlockError("a segment's blocks do not match its lengths")
-            pieces = np.split(np.concatenate(parts), bounds[1:-1])
-            for rows in bounded_slices(lengths, _IDS_PER_BATCH):
-                yield pa.record_batch(
-                    {
-                        "doc_id": doc_ids.values[rows],
-                        "start": start.as_py() + bounds[rows],
-                        "n_tokens": lengths[rows],
-                        "token_bytes": [piece.tobytes() for piece in pieces[rows]],
-                    }
-                )
+    """The documents of some segments. The decoder reads ahead, across the ends of segments."""
+    begun = deque()
+
+    def all_blocks() -> Iterator[bytes]:
+        for batch in batches:
+            for start, doc_ids, lengths, blocks in zip(*batch.columns, strict=True):
+                if len(blocks) == 0:
+                    raise range_coder.DamagedBlockError("a segment has lost its blocks")
+                begun.append((start.as_py(), doc_ids.values, lengths.values, len(blocks)))
+                yield from blocks.as_py()
+
+    decoded = range_coder.decode_each(all_blocks())
+    for first_block in decoded:
+        start, doc_ids, lengths, n_blocks = begun.popleft()
+        ids = np.concatenate([first_block, *islice(decoded, n_blocks - 1)])
+        bounds = bounds_of(lengths.to_numpy())
+        if bounds[-1] != len(ids):
+            raise range_coder.DamagedBlockError("a segment's blocks do not match its lengths")
+        for rows in bounded_slices(lengths.to_numpy(), _IDS_PER_BATCH):
+            yield pa.record_batch(
+                {
+                    "doc_id": doc_ids[rows],
+                    "start": start + bounds[rows],
+                    "n_tokens": lengths[rows],
+                    "token_bytes": _as_bytes(ids, bounds[rows.start : rows.stop + 1]),
+                }
+            )
+
+
+def _as_bytes(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the ids between each two bounds, without copying them."""
+    offsets = pa.array((bounds - bounds[0]) * ids.itemsize, pa.int32()).buffers()[1]
+    data = pa.py_buffer(ids[bounds[0] : bounds[-1]])
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, data])

@@ -99,7 +99,7 @@ def test_documents_come_back_in_order_of_id_across_parts(spark, as_if_large, cha
 
 
 def test_segments_come_back_however_the_reader_groups_them(monkeypatch, chance):
-    monkeypatch.setattr(range_coder, "BLOCKS_IN_LOCKSTEP", 2)
+    monkeypatch.setattr(range_coder, "_BLOCKS_IN_LOCKSTEP", 2)
     monkeypatch.setattr(token_files, "_TEXT_BYTES_PER_SEGMENT", 1)
     texts = [prose(chance, n_words) for n_words in (3, 5, 7, 9000, 2)]
     rows = (pa.record_batch({"doc_id": [n], "text": [text]}) for n, text in enumerate(texts))
