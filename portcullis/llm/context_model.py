@@ -16,8 +16,12 @@ forms. The encoder knows a whole block, and works out all its steps at once. The
 id at a time, so it advances many blocks in lockstep instead.
 """
 
+from itertools import pairwise
+
 import numpy as np
 
+from portcullis.llm.batches import bounds_of
+
 ORDER_2, ORDER_1, ORDER_0, UNSEEN = range(4)
 
 # An id's place in the range: its order has the weights from ``lower`` to ``upper`` of ``weight``,
@@ -32,6 +36,7 @@ _SITUATIONS = 32
 
 # Order 0 is counted anew each time the block has doubled. Symbols that come later count once.
 _FIRST_RECOUNT = 16
+_PERIOD_STARTS = np.append(0, _FIRST_RECOUNT << np.arange(12))
 
 # The constants below are arrays, because NumPy would convert a Python number anew in every call,
 # which costs as much as the arithmetic on a thousand values.
@@ -92,21 +97,25 @@ def intervals_of(ids: np.ndarray, vocabulary_size: int, intervals: np.ndarray) -
 
 def _order_0(symbols: np.ndarray, n_known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """At each step, the symbol's first count, its number of counts, and that of all symbols."""
-    spans, counts = np.empty(len(symbols), np.uint32), n_known.copy()
-    symbols = symbols.astype(np.intp)
-    start, stop = 0, _FIRST_RECOUNT
-    while start < len(symbols):
-        n_symbols = int(n_known[:stop][-1]) + 2
-        lengths = np.maximum(np.bincount(symbols[:start], minlength=n_symbols), 1)
-        spans[start:stop] = _spans(lengths).take(symbols[start:stop])
-        counts[start:stop] += start - int(n_known[start])
-        start, stop = stop, 2 * stop
-    return spans.astype(np.uint16), (spans >> 16).astype(np.uint16), counts
+    # All periods between two recounts lie in one table, each with a cell for every symbol known.
+    starts = _PERIOD_STARTS[_PERIOD_STARTS < len(symbols)]
+    n_steps = np.append(starts[1:], len(symbols)) - starts
+    bounds = bounds_of(n_known.take(starts + n_steps - 1) + 2)
+    cells = bounds[:-1].repeat(n_steps) + symbols
+    added, lengths = np.bincount(cells, minlength=bounds[-1]), np.zeros(bounds[-1], np.int64)
+    for start, stop in pairwise(bounds[:-1].tolist()):
+        np.add(lengths[start:stop], added[start:stop], lengths[stop : 2 * stop - start])
+    lengths = np.maximum(lengths.astype(np.uint16), 1)
+    ends = lengths.cumsum(dtype=np.uint16)
+    length = lengths.take(cells)
+    first = ends.take(cells) - length - ends.take(bounds[:-1]).repeat(n_steps)
+    repeats = starts.astype(np.uint16) - n_known.take(starts)
+    return first, length, n_known + repeats.repeat(n_steps)
 
 
 def _spans(lengths: np.ndarray) -> np.ndarray:
-    """Each symbol's first count, below its number of counts. Counting starts with symbol 1."""
-    return lengths.cumsum() + lengths * 0xFFFF - 1
+    """Each symbol's first count, below its number of counts."""
+    return lengths.cumsum() - lengths + (lengths << 16)
 
 
 def _pair(before_last: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -195,19 +204,21 @@ class StepwiseModel:
         # A field keeps its top bit exactly if the code lies at or beyond that running total.
         passed = code // unit * _ONE_IN_EACH_FIELD + _TOP_OF_THREE_FIELDS - weights
         order = np.bitwise_count(passed & _TOP_OF_THREE_FIELDS)
-        field, counted, unseen = (order * 16).astype(np.uint64), order == ORDER_0, order == UNSEEN
+        counted, unseen = np.negative(order == ORDER_0, dtype=np.int64), order == UNSEEN
+        order = order.astype(np.int64)
+        field = (order << 4).view(np.uint64)
         chosen = self._first_of_order.take(order) + self._blocks
         lower, upper = _part(weights, field)
         per_count = unit * (upper - lower) // self._counts.take(chosen)
         code = code - unit * lower
         count = code // per_count
 
-        # Other orders look up the first cell of each table, which stays in the cache.
-        count_cells = (self._first_symbol + count.view(np.int64)) * counted
+        # The mask sends other orders to the first cell of each table, which stays in the cache.
+        count_cells = (self._first_symbol + count.view(np.int64)) & counted
         offers[ORDER_0] = self._symbol_of_count.take(count_cells)
         symbol = offers.take(chosen)
         symbol_cells = self._first_symbol + symbol
-        span = self._spans.take(symbol_cells * counted).astype(np.uint64)
+        span = self._spans.take(symbol_cells & counted).astype(np.uint64)
         first = span & _FIELD
 
         new = unseen.nonzero()[0]
@@ -248,6 +259,5 @@ class StepwiseModel:
             known, later = slice(len(lengths)), slice(len(lengths), len(lengths) + stop - step)
             symbol_of_count[:step] = numbers[known].repeat(lengths)
             symbol_of_count[step:stop] = numbers[later]
-            lengths[0] = 1
             spans[known], spans[later] = _spans(lengths), later_spans
         self._spans[0, 0] = 2**16

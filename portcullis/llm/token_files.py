@@ -9,7 +9,7 @@ them safely on any file system, and a reader can see the lengths without touchin
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import chain, islice, pairwise
+from itertools import chain, islice, pairwise, repeat
 from pathlib import Path
 
 import numpy as np
@@ -27,7 +27,7 @@ from portcullis.llm.batches import (
     release_memory,
     text_slices,
 )
-from portcullis.llm.word_memory import WordMemory
+from portcullis.llm.word_memory import WordTable
 from portcullis.llm.words import buffers_of, is_space
 from portcullis.operators.lookups import Lookup
 
@@ -42,10 +42,8 @@ _FILE_OPTIONS = {
 }
 
 _TEXT_BYTES_PER_SEGMENT = 20 * 2**20
-_INPUT_BYTES_PER_PART = 4 * _TEXT_BYTES_PER_SEGMENT
 _IDS_PER_BATCH = 2**20
 _IDS_PER_TASK = 2**25
-_REMEMBERED_BYTES = 24 * 2**20
 
 # A byte-level model spells a visible byte as itself, and the others in turn from U+0100 on.
 _IS_INVISIBLE = np.array([chr(byte) == " " or not chr(byte).isprintable() for byte in range(256)])
@@ -70,7 +68,7 @@ def write_token_files(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     (
         documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        .repartitionByRange(_n_parts(documents), "doc_id")
+        .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
         .mapInArrow(partial(_segments, definition=definition, end_id=end_id), _SEGMENT)
         .withColumn("part", F.spark_partition_id())
@@ -104,7 +102,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class BulkTokenizer:
-    """Encodes many texts at once, passing each distinct word through the tokenizer only once.
+    """Encodes many texts at once, passing only the words that it has not seen to the tokenizer.
 
     That is exact for a byte-level tokenizer, since texts are cut only where it starts afresh
     anyway. Any other kind gets the texts whole.
@@ -128,23 +126,27 @@ class BulkTokenizer:
         )
         self._bare_model = Tokenizer(tokenizer.model)
         self._separator_id = tokenizer.token_to_id(separator)
-        self._memory = WordMemory(self._encode_words, _REMEMBERED_BYTES)
+        self._words = WordTable(self._encode_words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and the bounds of each text in them."""
+        """The ids of one or more texts, and the bounds of each text in them."""
         if not self._is_byte_level:
             return self._encode_each(texts.fill_null("").to_pylist())
+        ids, bounds = zip(*(self._encode_slice(texts[rows]) for rows in text_slices(texts)))
+        return np.concatenate(ids), bounds_of(np.concatenate([*map(np.diff, bounds)]))
+
+    def _encode_slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = buffers_of(texts)
         is_cut = _fresh_starts(data, text_bounds)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        ids, word_bounds = self._memory.ids_of(_strings(data, cuts))
+        ids, word_bounds = self._words.ids_of(data, cuts)
         return ids, word_bounds[np.searchsorted(cuts, text_bounds)]
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Letters after at most one blank need no splitting, and go straight to the model."""
         strings = words.to_numpy(zero_copy_only=False)
-        is_plain = np.array([word.removeprefix(" ").isalpha() for word in strings])
+        is_plain = np.fromiter(map(str.isalpha, map(str.removeprefix, strings, repeat(" "))), bool)
         plain = words.filter(is_plain)
         tokenize = self._tokenizer.model.tokenize
         split = self._tokenizer.pre_tokenizer.pre_tokenize_str
@@ -174,17 +176,6 @@ class BulkTokenizer:
         return np.concatenate(encoded), bounds_of([*map(len, encoded)])
 
 
-def _n_parts(documents: DataFrame) -> int:
-    """The session's number of shuffle partitions, or fewer if they would not fill their segments.
-
-    The size is Spark's estimate, which costs no scan. No result depends on it.
-    """
-    spark = documents.sparkSession
-    size = documents._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    worthwhile = max(spark.sparkContext.defaultParallelism, size // _INPUT_BYTES_PER_PART)
-    return min(worthwhile, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def _merges_alone_decide(model: models.Model) -> bool:
     """Whether the model treats the bytes at a word's ends, and whole words, like any others."""
     return isinstance(model, models.BPE) and not (
@@ -216,10 +207,6 @@ def _fresh_starts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     return is_start
 
 
-def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return pa.LargeStringArray.from_buffers(len(bounds) - 1, *map(pa.py_buffer, (bounds, data)))
-
-
 def _by_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same documents, regrouped into batches of about one segment's text."""
     waiting, size = [], 0

@@ -6,7 +6,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from portcullis.llm.batches import flattened
+from portcullis.llm.batches import bounds_of, flattened, ranges
+from portcullis.llm.words import mix
+
+# A key is a word, filled up with a byte that UTF-8 never uses. There is a filling for each length.
+_KEY_BYTES = 32
+_KEY = np.dtype(f"V{_KEY_BYTES}")
+_FILLINGS = np.triu(np.full((_KEY_BYTES + 1, _KEY_BYTES), 0xFF, np.uint8)).view(np.uint64)
+_HASH_FACTORS = mix(np.arange(1, 5, dtype=np.uint64)) | 1
 
 
 class WordMemory:
@@ -34,3 +41,63 @@ class WordMemory:
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.list_(pa.int32()))
+
+
+class WordTable:
+    """Like ``WordMemory``, but a call costs nothing per remembered word, so calls can be small.
+
+    A word's hash picks an odd one of ``2 ** slot_bits`` slots. The slot before is a spare for the
+    word that was last displaced there. Words of 32 bytes and more are not remembered, and the table
+    starts afresh once it holds over ``max_ids`` ids. A forgotten word is simply encoded again.
+    """
+
+    def __init__(
+        self, encode: Callable[[pa.Array], pa.ListArray], slot_bits: int = 21, max_ids: int = 2**23
+    ) -> None:
+        self._encode = encode
+        self._slot_bits, self._max_ids = slot_bits, max_ids
+        self._keys = np.zeros((2**slot_bits, _FILLINGS.shape[1]), np.uint64)
+        # A run is the place of a word's first id, above 32 bits for its number of ids.
+        self._runs = np.zeros(2**slot_bits, np.int64)
+        self._ids, self._n_ids = np.empty(2 * max_ids, np.int32), 0
+
+    def ids_of(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words between the bounds in UTF-8 data, and the bounds of each in them."""
+        if self._n_ids > self._max_ids:
+            self._keys[:] = self._n_ids = 0
+        lengths = np.diff(bounds)
+        padded = np.append(data, np.zeros(_KEY_BYTES, np.uint8))
+        from_each_byte = np.ndarray(len(data) + 1, _KEY, padded, strides=(1,))
+        keys = from_each_byte[bounds[:-1]].view(np.uint64).reshape(-1, _FILLINGS.shape[1])
+        keys |= _FILLINGS.take(lengths, axis=0, mode="clip")
+        slots = (keys @ _HASH_FACTORS >> (64 - self._slot_bits)).view(np.int64) | 1
+        runs = self._runs.take(slots)
+        if len(missed := np.flatnonzero(self._differs(slots, keys) | (lengths >= _KEY_BYTES))):
+            words = pa.LargeStringArray.from_buffers(len(keys), *map(pa.py_buffer, (bounds, data)))
+            slots, keys = slots[missed], keys.take(missed, axis=0)
+            is_long = lengths[missed] >= _KEY_BYTES
+            runs[missed] = self._runs.take(slots - 1)
+            if len(new := missed[self._differs(slots - 1, keys) | is_long]):
+                runs[new] = self._add(words.take(new))
+            self._file(slots[~is_long], keys.view(_KEY)[~is_long, 0], runs[missed[~is_long]])
+        n_ids = runs & 0xFFFF_FFFF
+        return self._ids.take(ranges(runs >> 32, n_ids)), bounds_of(n_ids)
+
+    def _differs(self, slots: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        return (self._keys.take(slots, axis=0) != keys).view(np.uint32).ravel() != 0
+
+    def _file(self, slots: np.ndarray, keys: np.ndarray, runs: np.ndarray) -> None:
+        """Give each slot to the first word that asks for it, and move its holder to the spare."""
+        slots, first = np.unique(slots, return_index=True)
+        for table, values in ((self._keys.view(_KEY).ravel(), keys), (self._runs, runs)):
+            table[slots - 1], table[slots] = table.take(slots), values.take(first)
+
+    def _add(self, words: pa.Array) -> np.ndarray:
+        """Store the ids of the distinct words, and give the run of each word."""
+        words = words.dictionary_encode()
+        ids, bounds = flattened(self._encode(words.dictionary))
+        start, self._n_ids = self._n_ids, self._n_ids + len(ids)
+        if self._n_ids > len(self._ids):
+            self._ids = np.resize(self._ids, self._n_ids)
+        self._ids[start : self._n_ids] = ids
+        return ((start + bounds[:-1]) << 32 | np.diff(bounds)).take(words.indices.to_numpy())

@@ -2,6 +2,7 @@
 
 import os
 import zlib
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +14,8 @@ from tokenizers import Tokenizer
 
 from portcullis.llm import queries, range_coder, token_files
 from portcullis.llm.range_coder import BLOCK_IDS, DamagedBlockError, decode_blocks, encode_blocks
+from portcullis.llm.word_memory import WordTable
+from portcullis.llm.words import buffers_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
 
@@ -83,6 +86,23 @@ def test_encoding_distinct_words_gives_the_ids_of_whole_texts(chance, name):
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == library_ids(texts, name)
 
 
+@pytest.mark.parametrize(("slot_bits", "max_ids"), [(1, 10_000), (10, 5), (10, 10_000)])
+def test_a_crowded_or_full_word_table_confuses_no_words(chance, slot_bits, max_ids):
+    def code_points(words):
+        return [[*map(ord, word)] for word in words]
+
+    def encode(words):
+        return pa.array(code_points(words.tolist()), pa.list_(pa.int32()))
+
+    known = ["", "a", "a\0", "\0" * 32, "я" * 16]
+    known += ["b" * length + end for length in (30, 31, 32) for end in "cd"]
+    table = WordTable(encode, slot_bits, max_ids)
+    for _ in range(200):
+        words = chance.choices(known, k=chance.randrange(12))
+        ids, bounds = table.ids_of(*buffers_of(pa.array(words, pa.string())))
+        assert [ids[start:stop].tolist() for start, stop in pairwise(bounds)] == code_points(words)
+
+
 def test_documents_come_back_in_order_of_id_across_parts(spark, as_if_large, chance, out_dir):
     rows = [(None, "no id"), (-5, "a"), (-5, "a"), (-5, "b")]
     rows += enumerate([*ODD_TEXTS, prose(chance, 9000), *(prose(chance, 9) for _ in range(30))])
