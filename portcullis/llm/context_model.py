@@ -63,6 +63,9 @@ _PADDING = 34
 # Symbols are filed in their blocks' rows this many steps at a time, to visit each row less often.
 _STEPS_PER_FILING = 128
 
+# As many blocks are recounted together as keep the working arrays in the cache.
+_CELLS_PER_RECOUNT = 2**16
+
 
 def intervals_of(ids: np.ndarray, vocabulary_size: int, intervals: np.ndarray) -> None:
     """Fill in the ``INTERVAL`` of each id of one block."""
@@ -113,11 +116,6 @@ def _order_0(symbols: np.ndarray, n_known: np.ndarray) -> tuple[np.ndarray, np.n
     return first, length, n_known + repeats.repeat(n_steps)
 
 
-def _spans(lengths: np.ndarray) -> np.ndarray:
-    """Each symbol's first count, below its number of counts."""
-    return lengths.cumsum() - lengths + (lengths << 16)
-
-
 def _pair(before_last: np.ndarray, last: np.ndarray) -> np.ndarray:
     """The context of order 2: a hash of two symbols."""
     return (before_last * _PAIR_FACTORS[0] + last * _PAIR_FACTORS[1]) >> _PAIR_SHIFT
@@ -251,13 +249,23 @@ class StepwiseModel:
         step = self._step
         self._next_recount = stop = min(max(_FIRST_RECOUNT, 2 * step), self._n_steps)
         self._counts[ORDER_0] = step
-        numbers = np.arange(stop + 1, dtype=np.uint16)
-        later_spans = np.arange(step, stop, dtype=np.uint32) + 2**16
-        rows = zip(self._symbols[:, :step], self._spans, self._symbol_of_count, strict=True)
-        for symbols, spans, symbol_of_count in rows:
-            lengths = np.bincount(symbols, minlength=1)
-            known, later = slice(len(lengths)), slice(len(lengths), len(lengths) + stop - step)
-            symbol_of_count[:step] = numbers[known].repeat(lengths)
-            symbol_of_count[step:stop] = numbers[later]
-            spans[known], spans[later] = _spans(lengths), later_spans
+        n_rows = max(1, _CELLS_PER_RECOUNT // stop)
+        for first in range(0, len(self._blocks), n_rows):
+            self._recount_rows(slice(first, first + n_rows), step, stop)
         self._spans[0, 0] = 2**16
+
+    def _recount_rows(self, rows: slice, step: int, stop: int) -> None:
+        """Table order 0 for some blocks. A span is a symbol's first count, below their number."""
+        next_symbol = self._offers[UNSEEN, rows, None]
+        n_rows, n_known = len(next_symbol), int(next_symbol.max())
+        cells = self._symbols[rows, :step] + np.arange(n_rows)[:, None] * n_known
+        frequencies = np.bincount(cells.ravel(), minlength=n_rows * n_known)
+        known = np.tile(np.arange(n_known, dtype=np.uint16), n_rows)
+        later = np.arange(stop - step, dtype=np.uint16)
+        self._symbol_of_count[rows, :step] = known.repeat(frequencies).reshape(n_rows, step)
+        self._symbol_of_count[rows, step:stop] = next_symbol + later
+
+        lengths = np.maximum(frequencies.astype(np.uint32).reshape(n_rows, n_known)[:, 1:], 1)
+        self._spans[rows, 1:n_known] = lengths.cumsum(1, np.uint32) - lengths + (lengths << 16)
+        first_later_span = np.uint32(2**16 + step + n_known) - next_symbol
+        self._spans[rows, n_known : n_known + len(later)] = first_later_span + later
