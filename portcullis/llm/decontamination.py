@@ -1,95 +1,68 @@
 """Finding benchmark items in documents, with DataFrame functions alone.
 
-Windows about as long as the items slide over every document and get SimHash fingerprints. A
-Hamming index of the items' own windows yields all fingerprints within the radius. Each such hit
-says where the item would lie in the document, and there the words themselves are compared.
+The shingle at every word of every document is looked up in an index of the items' shingles. The
+weight of the hits in a stretch of a document bounds the similarity of all passages in it. Where
+that bound is high enough, the words of each passage are compared with the item. So the result is
+that of comparing every passage with every item, however the item was edited or shortened.
 
 Words are runs of letters and digits in lower case, so case, spacing and punctuation hide nothing.
-A verbatim item is always found. An edited one is found if a window stays within the radius.
 """
 
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from portcullis.llm.simhash import HammingIndex, with_fingerprint
 from portcullis.operators.lineage import checkpoint, checkpoint_measuring
 from portcullis.operators.lookups import Lookup
 
-
-class WindowSize(NamedTuple):
-    """Windows of ``size`` words, which are taken from a document every ``stride`` words."""
-
-    size: int
-    stride: int
-
-    @property
-    def shortest_item(self) -> int:
-        """An item of this many words covers one of the windows, wherever it starts."""
-        return self.size + self.stride
-
-
-# Each item uses the largest size that it is sure to cover, and is indexed at all of its offsets.
-# Items too short for the first size would match by chance, and are not searched for.
-WINDOW_SIZES = tuple(map(WindowSize, (4, 7, 11, 15, 21, 29, 39), (1, 2, 3, 4, 5, 7, 9)))
-
 SHINGLE_WORDS = 3
-_SHORT_WORD_BYTES = 3
+
+# Shorter items would match by chance, and are not searched for.
+_MIN_WORDS = 5
 
 # The compared passage extends this many words beyond both ends, to allow for inserted words.
 _MARGIN = 3
 
+_DECIMALS = 9
+
 
 def find_leaks(
-    documents: DataFrame,
-    benchmark: DataFrame,
-    min_similarity: float = 0.5,
-    index: HammingIndex = HammingIndex(),
+    documents: DataFrame, benchmark: DataFrame, min_similarity: float = 0.5
 ) -> DataFrame:
     """One row per document and item in it, with the best ``similarity`` and its ``passage``.
 
     ``benchmark`` has the columns ``item_id`` and ``text``. The similarity is the weight of the
     item's three-word shingles that the passage holds, over the weight of all of them. A shingle
-    that k of n items have weighs ln(1 + n / k), so a shared preamble counts for little.
+    that k of n items have weighs ln(1 + n / k), so a shared preamble counts for little. A passage
+    is as long as the item plus three words at each end. Every pair that shares a shingle and
+    reaches ``min_similarity`` in some passage is found.
     ``first_word`` is where the item starts, counted from 0. Of equally similar passages the better
     aligned one wins, and then the earlier one.
 
     ``row_key`` tells apart different texts under one ``doc_id``. Repeated rows, of either table,
     count once. Items with fewer than five words, or a null text, are found nowhere.
     """
-    items, summary = checkpoint_measuring(
-        _items(benchmark), F.struct(F.count("*").alias("n"), F.collect_set("size").alias("sizes"))
-    )
-    sizes = [window for window in WINDOW_SIZES if window.size in summary["sizes"]]
+    items, n_items = checkpoint_measuring(_items(benchmark), F.count("*"))
+    shingles = Lookup(_weighted_shingles(items, n_items), ["item"])
     texts = documents.select("doc_id", "text", _row_key())
-    candidates = checkpoint(_candidates(texts, items, sizes or WINDOW_SIZES[:1], index))
+    least_unrounded = min_similarity - 10**-_DECIMALS
+    candidates = checkpoint(_candidates(texts, shingles.rows, least_unrounded))
 
     suspects = Lookup(candidates.select("row_key").distinct(), ["row_key"])
     suspect_words = suspects.matching(texts).select("doc_id", "row_key", _words().alias("words"))
-    first = F.greatest(F.col("first_word") - _MARGIN, F.lit(0))
-    length = F.col("first_word") + F.col("n_words") + _MARGIN - first
-    passages = suspect_words.join(candidates.hint("merge"), "row_key").withColumns(
-        {
-            "words": F.slice("words", first + 1, length),
-            "core": F.slice("words", F.col("first_word") + 1, F.col("n_words")),
-        }
+    skipped = _passage_start(F.col("earliest"))
+    words = F.slice("words", skipped + 1, _passage_end(F.col("latest")) - skipped)
+    stretches = suspect_words.join(candidates.hint("merge"), "row_key").withColumns(
+        {"words": words, "skipped": skipped}
     )
-
-    def shared(words: str) -> Column:
-        return F.array_intersect(F.map_keys("weights"), _shingles(F.col(words)))
-
-    shared_weight = _total(F.transform(shared("words"), lambda shingle: F.col("weights")[shingle]))
-    match = F.struct(
-        F.round(shared_weight / _total(F.map_values("weights")), 9).alias("similarity"),
-        F.size(shared("core")).alias("alignment"),
-        (-F.col("first_word")).alias("earliness"),
-        F.array_join("words", " ").alias("passage"),
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "shingle", "share")))
+    profiles = shingles.rows.groupBy("item", "item_id").agg(
+        in_order["shingle"].alias("shingles"), in_order["share"].alias("shares")
     )
+    profiles = F.broadcast(profiles) if shingles.is_small() else checkpoint(profiles)
     return (
-        passages.join(checkpoint(_shingle_weights(items, summary["n"])), "item")
+        _best_passages(stretches.join(profiles, "item"))
         .groupBy("doc_id", "row_key", "item_id")
-        .agg(F.max(match).alias("best"))
+        .agg(F.max("match").alias("best"))
         .where(F.col("best.similarity") >= min_similarity)
         .select(
             "doc_id",
@@ -140,19 +113,6 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _hashes() -> Column:
-    """A hash for each of the ``words`` but the last. A short word is hashed with the next one.
-
-    Otherwise all windows in which "the" and "of" abound would get similar fingerprints.
-    """
-
-    def feature(following: Column, position: Column) -> Column:
-        word = F.get("words", position)
-        return F.xxhash64(word, F.when(F.octet_length(word) <= _SHORT_WORD_BYTES, following))
-
-    return F.transform(F.slice("words", 2, F.array_size("words")), feature).alias("hashes")
-
-
 def _shingles(words: Column) -> Column:
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1)))
     return F.transform(starts, lambda at: F.array_join(F.slice(words, at, SHINGLE_WORDS), " "))
@@ -162,73 +122,114 @@ def _total(weights: Column) -> Column:
     return F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight)
 
 
+def _passage_start(first_word: Column) -> Column:
+    return F.greatest(first_word - _MARGIN, F.lit(0))
+
+
+def _passage_end(first_word: Column) -> Column:
+    return first_word + F.col("n_words") + _MARGIN
+
+
 def _items(benchmark: DataFrame) -> DataFrame:
-    """Each searchable ``item`` with its ``words`` and the ``size`` of its windows."""
-    fitting = (F.when(F.size("words") >= w.shortest_item, w.size) for w in reversed(WINDOW_SIZES))
+    """Each searchable ``item`` with its ``words`` and their number."""
     return (
         benchmark.select("item_id", _words().alias("words"))
         .distinct()
-        .withColumns({"item": F.xxhash64("item_id", "words"), "size": F.coalesce(*fitting)})
-        .where(F.col("size").isNotNull())
+        .withColumns({"item": F.xxhash64("item_id", "words"), "n_words": F.size("words")})
+        .where(F.col("n_words") >= _MIN_WORDS)
     )
 
 
-def _shingle_weights(items: DataFrame, n_items: int) -> DataFrame:
-    """Each ``item`` with a map from its shingles to their ``weights``."""
-    shingle = F.explode(F.array_distinct(_shingles(F.col("words")))).alias("shingle")
-    shingles = items.select("item", "item_id", shingle)
-    holders = Lookup(shingles.groupBy("shingle").count(), ["shingle"])
-    entry = F.struct("shingle", F.log1p(n_items / F.col("count")))
+def _weighted_shingles(items: DataFrame, n_items: int) -> DataFrame:
+    """The ``shingle`` at each ``offset`` of each item, with its ``share`` of the item's weight.
+
+    A shingle that an item repeats has its whole share at the first offset.
+    """
+    placed = F.posexplode(_shingles(F.col("words"))).alias("offset", "shingle")
+    shingles = items.select("*", placed).drop("words")
+    holders = shingles.groupBy("shingle").agg(F.count_distinct("item").alias("n_holders"))
+    is_first = F.col("offset") == F.min("offset").over(Window.partitionBy("item", "shingle"))
+    weight = F.when(is_first, F.log1p(n_items / F.col("n_holders"))).otherwise(0.0)
     return (
-        holders.join(shingles)
-        .groupBy("item", "item_id")
-        .agg(F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("weights"))
+        Lookup(holders, ["shingle"])
+        .join(shingles)
+        .withColumn("share", weight)
+        .withColumn("share", F.col("share") / F.sum("share").over(Window.partitionBy("item")))
     )
 
 
-def _fingerprints(rows: DataFrame, max_size: int) -> DataFrame:
-    """Replace ``hashes`` and ``stride`` by the ``start`` and ``fingerprint`` of each window."""
-    last_start = F.size("hashes") - F.col("size")
-    windows = (
-        rows.withColumn(
-            "start", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start, "stride")))
-        )
-        .withColumn("window", F.slice("hashes", F.col("start") + 1, F.col("size")))
-        .drop("hashes", "stride")
+def _index(shingles: DataFrame, least: float) -> Lookup:
+    """The items' shingles by ``key``, without common ones that cannot reach ``least`` together.
+
+    Their shares are ``assumed`` to be in every passage instead. That loses no match, and a preamble
+    in a document does not make a hit for each of the items that begin with it.
+    """
+    item = Window.partitionBy("item")
+    lightest = F.sum("share").over(item.orderBy("share", "offset"))
+    entries = (
+        shingles.where(F.col("share") > 0)
+        .withColumn("is_common", (F.col("n_holders") > 1) & (lightest < least))
+        .withColumn("assumed", F.sum(F.col("share") * F.col("is_common").cast("int")).over(item))
+        .where(~F.col("is_common"))
+        .select("item", "n_words", "share", "assumed", F.xxhash64("shingle").alias("key"))
     )
-    return with_fingerprint(windows, max_size)
+    return Lookup(entries, ["key"])
 
 
-def _candidates(
-    texts: DataFrame, items: DataFrame, sizes: list[WindowSize], index: HammingIndex
-) -> DataFrame:
-    """The places at which a window of a document is near a window of an item."""
-    fingerprint, size = F.col("fingerprint"), F.col("size")
-    item_rows = items.select(
-        "item",
-        "size",
-        F.size("words").alias("n_words"),
-        _hashes(),
-        F.lit(1).alias("stride"),
+def _candidates(texts: DataFrame, shingles: DataFrame, least: float) -> DataFrame:
+    """The ranges of first words, ``earliest`` to ``latest``, where an item may reach ``least``.
+
+    A range is as long as a passage, so a hit counts towards two of them at most.
+    """
+    start, n_words = F.col("start"), F.col("n_words")
+    last_start = F.size("words") - SHINGLE_WORDS
+    shingle = F.concat_ws(" ", F.slice("words", start + 1, SHINGLE_WORDS))
+    probes = (
+        texts.select("row_key", _words().alias("words"))
+        .withColumn("start", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start))))
+        .select("row_key", "start", F.xxhash64(shingle).alias("key"))
     )
-    entries = _fingerprints(item_rows, sizes[-1].size).select(
-        "item",
-        "n_words",
-        F.col("start").alias("offset"),
-        fingerprint.alias("item_fingerprint"),
-        F.explode(index.entries(fingerprint, size)).alias("key"),
+    span = n_words + 2 * _MARGIN
+    first_words = (_passage_start(start + SHINGLE_WORDS - n_words), start + _MARGIN)
+    ranges = F.array_distinct(F.array(*(word - word % span for word in first_words)))
+    return (
+        _index(shingles, least)
+        .join(probes)
+        .withColumn("earliest", F.explode(ranges))
+        .groupBy("row_key", "item", "n_words", "earliest")
+        .agg((F.sum("share") + F.max("assumed")).alias("bound"))
+        .where(F.col("bound") >= least)
+        .withColumn("latest", F.col("earliest") + span - 1)
+        .drop("bound")
     )
 
-    ladder = (F.struct(F.lit(w.size).alias("size"), F.lit(w.stride).alias("stride")) for w in sizes)
-    hashed = texts.withColumn("words", _words()).select("row_key", _hashes())
-    text_rows = hashed.select("*", F.inline(F.array(*ladder)))
-    probes = _fingerprints(text_rows, sizes[-1].size).withColumn(
-        "key", F.explode(index.probes(fingerprint, size))
-    )
+
+def _best_passages(stretches: DataFrame) -> DataFrame:
+    """Add the best ``match`` among the passages of each stretch.
+
+    Its ``words`` are those of the document after the first ``skipped``.
+    """
+
+    def passage(values: str, first_word: Column, words_each: int = 1) -> Column:
+        start, end = _passage_start(first_word), _passage_end(first_word)
+        return F.slice(values, start - F.col("skipped") + 1, end - start - words_each + 1)
+
+    def offset_in_item(shingle: Column) -> Column:
+        return (F.array_position("shingles", shingle) - 1).cast("int")
+
+    def score(first_word: Column) -> Column:
+        held = F.array_remove(F.array_distinct(passage("offsets", first_word, SHINGLE_WORDS)), -1)
+        similarity = _total(F.transform(held, lambda offset: F.get("shares", offset)))
+        core = F.slice("offsets", first_word - F.col("skipped") + 1, F.col("n_words"))
+        return F.struct(
+            F.round(similarity, _DECIMALS).alias("similarity"),
+            F.size(F.filter(core, lambda offset, place: offset == place)).alias("alignment"),
+            (-first_word).alias("earliness"),
+        )
+
+    text = F.array_join(passage("words", -F.col("score.earliness")), " ")
     return (
-        Lookup(entries, ["key"])
-        .join(probes, condition=index.is_near(fingerprint, F.col("item_fingerprint")))
-        .withColumn("first_word", F.greatest(F.col("start") - F.col("offset"), F.lit(0)))
-        .select("row_key", "item", "n_words", "first_word")
-        .distinct()
+        stretches.withColumn("offsets", F.transform(_shingles(F.col("words")), offset_in_item))
+        .withColumn("score", F.array_max(F.transform(F.sequence("earliest", "latest"), score)))
+        .withColumn("match", F.col("score").withField("passage", text))
     )

@@ -1,6 +1,7 @@
 """Finding benchmark items: the fingerprints, the Hamming index and the verified matches."""
 
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +25,31 @@ def signed(bits: int) -> int:
     return (bits + 2**63) % 2**64 - 2**63
 
 
+def brute_force(texts: list[str], items: list[str], least: float) -> dict:
+    """The best similarity of each text and item that reach ``least``, from every passage."""
+
+    def shingles(words):
+        return set(zip(words, words[1:], words[2:]))
+
+    holders = Counter(one for item in items for one in shingles(item.split()))
+    best = {}
+    for item_id, item in enumerate(map(str.split, items)):
+        weights = {one: math.log1p(len(items) / holders[one]) for one in shingles(item)}
+        for doc_id, words in enumerate(map(str.split, texts)):
+            if shingles(words).isdisjoint(weights):
+                continue
+            passages = (words[max(at - 3, 0) : at + len(item) + 3] for at in range(len(words)))
+            held = max(sum(weights.get(one, 0) for one in shingles(some)) for some in passages)
+            best[doc_id, item_id] = round(held / sum(weights.values()), 9)
+    return {pair: similarity for pair, similarity in best.items() if similarity >= least}
+
+
+def similarities(spark, texts: list[str], items: list[str], least: float) -> dict:
+    benchmark = literal_frame(spark, enumerate(items), BENCHMARK)
+    leaks = decontamination.find_leaks(documents(spark, texts), benchmark, least)
+    return {(row.doc_id, row.item_id): row.similarity for row in leaks.collect()}
+
+
 @pytest.mark.parametrize("max_size", [1, 4, 39])
 def test_a_fingerprint_is_the_majority_of_each_bit(spark, chance, max_size):
     def majority(hashes):
@@ -86,7 +112,49 @@ def test_an_edited_item_is_verified_with_exact_weights(spark, chance):
     leaks = decontamination.find_leaks(corpus, literal_frame(spark, enumerate(items), BENCHMARK))
     found = {(row.doc_id, row.item_id): row.similarity for row in leaks.collect()}
     assert found == pytest.approx({(doc_id, 0): similarity(texts[doc_id]) for doc_id, _ in found})
-    assert len(found) >= 0.8 * len(texts)
+    assert len(found) == len(texts)
+
+
+def test_every_edited_or_shortened_item_that_is_similar_enough_is_found(spark, chance):
+    # The items and their corrupted copies are made up for the test.
+    items = [prose(chance, length) for length in range(15, 61)]
+    copies = []
+    for item in items:
+        words = item.split()
+        half, most = len(words) // 2, round(0.7 * len(words))
+        copies += [edited(chance, item, n_edits) for n_edits in (1, 2, 3, 6)]
+        copies += map(" ".join, (words[:most], words[-most:], words[: half + 1], words[:half]))
+        copies += [" ".join([*words[:half], prose(chance, n), *words[half:]]) for n in (6, 20)]
+        copies += map(" ".join, (words[:half] + words[half + 2 :], words[half:] + words[:half]))
+    texts = [f"{prose(chance, chance.randrange(90))} {copy} {prose(chance, 9)}" for copy in copies]
+    expected = brute_force(texts, items, 0.5)
+    found = similarities(spark, texts, items, 0.5)
+    assert len(found) == len(expected) < len(texts)
+    assert found == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("least", [0.1, 0.5, 1.0])
+def test_shared_and_repeated_shingles_count_as_in_a_full_search(spark, as_if_large, chance, least):
+    def babble(n_words):
+        return " ".join(chance.choices("abcd", k=n_words))
+
+    preamble = prose(chance, 20)
+    items = [babble(chance.randint(5, 30)) for _ in range(12)] + ["a a a a a", preamble]
+    items += [f"{preamble} {prose(chance, n_words)}" for n_words in (1, 5, 20)]
+    texts = [*items, "a " * 200, *(babble(chance.randrange(120)) for _ in range(30))]
+    expected = brute_force(texts, items, least)
+    assert similarities(spark, texts, items, least) == pytest.approx(expected)
+
+
+def test_an_excerpt_is_placed_where_the_whole_item_would_start(spark):
+    item, filler = ([f"{letter}{number}" for number in range(20)] for letter in "wx")
+    texts = [filler + item[:14] + filler, filler + item[6:] + filler, item[6:] + filler]
+    benchmark = literal_frame(spark, [(0, " ".join(item))], BENCHMARK)
+    leaks = decontamination.find_leaks(documents(spark, map(" ".join, texts)), benchmark)
+    assert counted(leaks, "doc_id", "first_word", "passage") == {
+        (doc_id, at, " ".join(texts[doc_id][max(at - 3, 0) : at + 23])): 1
+        for doc_id, at in enumerate((20, 14, 0))
+    }
 
 
 def test_each_row_is_judged_by_its_own_text(spark, as_if_large, chance):
