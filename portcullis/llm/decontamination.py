@@ -16,8 +16,8 @@ from portcullis.operators.lookups import Lookup
 
 SHINGLE_WORDS = 3
 
-# Shorter items would match by chance, and are not searched for.
-_MIN_WORDS = 5
+# Parts of a shorter item would match by chance, so all its words together are its only shingle.
+_MIN_WORDS_TO_SPLIT = 5
 
 # The compared passage extends this many words beyond both ends, to allow for inserted words.
 _MARGIN = 3
@@ -39,13 +39,17 @@ def find_leaks(
     aligned one wins, and then the earlier one.
 
     ``row_key`` tells apart different texts under one ``doc_id``. Repeated rows, of either table,
-    count once. Items with fewer than five words, or a null text, are found nowhere.
+    count once. An item of one to four words is found, with similarity 1, wherever all of them stand
+    in a row. An item without a word, as in a null text, is found nowhere.
     """
-    items, n_items = checkpoint_measuring(_items(benchmark), F.count("*"))
-    shingles = Lookup(_weighted_shingles(items, n_items), ["item"])
+    items, summary = checkpoint_measuring(
+        _items(benchmark), F.struct(F.count("*").alias("n"), F.collect_set("width").alias("widths"))
+    )
+    widths = sorted(summary["widths"]) or [SHINGLE_WORDS]
+    shingles = Lookup(_weighted_shingles(items, summary["n"]), ["item"])
     texts = documents.select("doc_id", "text", _row_key())
     least_unrounded = min_similarity - 10**-_DECIMALS
-    candidates = checkpoint(_candidates(texts, shingles.rows, least_unrounded))
+    candidates = checkpoint(_candidates(texts, shingles.rows, widths, least_unrounded))
 
     suspects = Lookup(candidates.select("row_key").distinct(), ["row_key"])
     suspect_words = suspects.matching(texts).select("doc_id", "row_key", _words().alias("words"))
@@ -114,8 +118,8 @@ def _words() -> Column:
 
 
 def _shingles(words: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1)))
-    return F.transform(starts, lambda at: F.array_join(F.slice(words, at, SHINGLE_WORDS), " "))
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - F.col("width") + 1, F.lit(1)))
+    return F.transform(starts, lambda at: F.array_join(F.slice(words, at, F.col("width")), " "))
 
 
 def _total(weights: Column) -> Column:
@@ -131,12 +135,15 @@ def _passage_end(first_word: Column) -> Column:
 
 
 def _items(benchmark: DataFrame) -> DataFrame:
-    """Each searchable ``item`` with its ``words`` and their number."""
+    """Each ``item`` that has ``words``, with their number and the ``width`` of its shingles."""
+    n_words = F.col("n_words")
+    width = F.when(n_words < _MIN_WORDS_TO_SPLIT, n_words).otherwise(SHINGLE_WORDS)
     return (
         benchmark.select("item_id", _words().alias("words"))
         .distinct()
         .withColumns({"item": F.xxhash64("item_id", "words"), "n_words": F.size("words")})
-        .where(F.col("n_words") >= _MIN_WORDS)
+        .withColumn("width", width)
+        .where(n_words > 0)
     )
 
 
@@ -171,32 +178,35 @@ def _index(shingles: DataFrame, least: float) -> Lookup:
         .withColumn("is_common", (F.col("n_holders") > 1) & (lightest < least))
         .withColumn("assumed", F.sum(F.col("share") * F.col("is_common").cast("int")).over(item))
         .where(~F.col("is_common"))
-        .select("item", "n_words", "share", "assumed", F.xxhash64("shingle").alias("key"))
+        .select("item", "n_words", "width", "share", "assumed", F.xxhash64("shingle").alias("key"))
     )
     return Lookup(entries, ["key"])
 
 
-def _candidates(texts: DataFrame, shingles: DataFrame, least: float) -> DataFrame:
+def _candidates(
+    texts: DataFrame, shingles: DataFrame, widths: list[int], least: float
+) -> DataFrame:
     """The ranges of first words, ``earliest`` to ``latest``, where an item may reach ``least``.
 
     A range is as long as a passage, so a hit counts towards two of them at most.
     """
     start, n_words = F.col("start"), F.col("n_words")
-    last_start = F.size("words") - SHINGLE_WORDS
-    shingle = F.concat_ws(" ", F.slice("words", start + 1, SHINGLE_WORDS))
+    last_start = F.size("words") - F.col("width")
+    shingle = F.concat_ws(" ", F.slice("words", start + 1, F.col("width")))
     probes = (
         texts.select("row_key", _words().alias("words"))
+        .withColumn("width", F.explode(F.lit(widths)))
         .withColumn("start", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start))))
         .select("row_key", "start", F.xxhash64(shingle).alias("key"))
     )
     span = n_words + 2 * _MARGIN
-    first_words = (_passage_start(start + SHINGLE_WORDS - n_words), start + _MARGIN)
+    first_words = (_passage_start(start + F.col("width") - n_words), start + _MARGIN)
     ranges = F.array_distinct(F.array(*(word - word % span for word in first_words)))
     return (
         _index(shingles, least)
         .join(probes)
         .withColumn("earliest", F.explode(ranges))
-        .groupBy("row_key", "item", "n_words", "earliest")
+        .groupBy("row_key", "item", "n_words", "width", "earliest")
         .agg((F.sum("share") + F.max("assumed")).alias("bound"))
         .where(F.col("bound") >= least)
         .withColumn("latest", F.col("earliest") + span - 1)
@@ -210,7 +220,7 @@ def _best_passages(stretches: DataFrame) -> DataFrame:
     Its ``words`` are those of the document after the first ``skipped``.
     """
 
-    def passage(values: str, first_word: Column, words_each: int = 1) -> Column:
+    def passage(values: str, first_word: Column, words_each: Column | int = 1) -> Column:
         start, end = _passage_start(first_word), _passage_end(first_word)
         return F.slice(values, start - F.col("skipped") + 1, end - start - words_each + 1)
 
@@ -218,7 +228,7 @@ def _best_passages(stretches: DataFrame) -> DataFrame:
         return (F.array_position("shingles", shingle) - 1).cast("int")
 
     def score(first_word: Column) -> Column:
-        held = F.array_remove(F.array_distinct(passage("offsets", first_word, SHINGLE_WORDS)), -1)
+        held = F.array_remove(F.array_distinct(passage("offsets", first_word, F.col("width"))), -1)
         similarity = _total(F.transform(held, lambda offset: F.get("shares", offset)))
         core = F.slice("offsets", first_word - F.col("skipped") + 1, F.col("n_words"))
         return F.struct(

@@ -91,7 +91,7 @@ def test_items_are_found_at_every_length_and_offset_and_nothing_else(spark, chan
     benchmark = literal_frame(spark, [*items.items(), *odd_items], BENCHMARK)
 
     leaks = decontamination.find_leaks(documents(spark, texts), with_clashing_columns(benchmark))
-    expected = {(doc_id, *place, 1.0): 1 for doc_id, place in enumerate(planted) if place[0] > 4}
+    expected = {(doc_id, *place, 1.0): 1 for doc_id, place in enumerate(planted)}
     assert counted(leaks, "doc_id", "item_id", "first_word", "similarity") == expected
 
 
@@ -157,6 +157,14 @@ def test_an_excerpt_is_placed_where_the_whole_item_would_start(spark):
     }
 
 
+def test_an_item_of_under_five_words_is_found_only_as_a_whole(spark):
+    items = ["one", "Two words", "now three words", "and here four words", "a b c d e", "?!"]
+    texts = [*items, "x AND here, four\nwords y one", "and here four", "words two", "someone"]
+    texts += ["and here four x here four words", "a b c d"]
+    whole = dict.fromkeys([*zip(range(5), range(5)), (6, 3), (6, 0)], 1.0)
+    assert similarities(spark, texts, items, 0.5) == pytest.approx({**whole, (11, 4): 2 / 3})
+
+
 def test_each_row_is_judged_by_its_own_text(spark, as_if_large, chance):
     item, clean = prose(chance, 9), prose(chance, 50)
     rows = [(1, item), (1, item), (1, clean), (None, item), (None, clean), (2, None, None, None)]
