@@ -109,9 +109,12 @@ def fit_quality(
     training = dict.fromkeys(VIEWS, seed)
     classifiers = _fit_views(training)
     good_share = pc.mean(seed["label"]).as_py()
-    for _ in range(plan.rounds if good_share not in (None, 0, 1) else 0):
+    rounds = plan.rounds if good_share not in (None, 0, 1) else 0
+    # Copies are folded before the ranking, where one document could otherwise fill a whole quota.
+    different = spill(keyed.select("key", "views").distinct()) if rounds else None
+    for _ in range(rounds):
         used = np.concatenate([table["key"].to_numpy() for table in (unseen, *training.values())])
-        picks = _most_confident(keyed, classifiers, used, plan)
+        picks = _most_confident(different, classifiers, used, plan)
         if not len(picks):
             break
         for teacher, pupil in (VIEWS, VIEWS[::-1]):

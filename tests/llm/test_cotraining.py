@@ -27,6 +27,21 @@ def test_one_view_teaches_the_other_a_kind_of_junk_that_no_label_shows(spark, ch
     assert all(0 < taught <= 200 for taught in model.n_pseudo_labels.values())
 
 
+def test_copies_take_one_place_among_the_documents_that_a_view_passes_on(spark, chance):
+    # Junk is made up for the test.
+    good = [(prose(chance, 60), "library") for _ in range(120)]
+    junk = [(prose(chance, 60, ["zx", "qq", "kj", "vv", "xq"]), "farm") for _ in range(120)]
+    rows = [(n, text, "en", source) for n, (text, source) in enumerate(good + junk)]
+    copies = [(1000 + n, *row[1:]) for n, row in enumerate((rows[:20] + rows[-20:]) * 20)]
+    labels = literal_frame(spark, [(n, int(n < 120), 0) for n in range(20, 220)], LABELS)
+    views = checkpoint(cotraining.with_views(documents(spark, rows + copies)))
+    plan = cotraining.CoTraining(rounds=1, per_round=20)
+    without = cotraining.fit_quality(views.where("doc_id < 1000"), labels, plan).n_pseudo_labels
+    assert cotraining.fit_quality(views, labels, plan).n_pseudo_labels == without
+    # The quota of each label is rounded down.
+    assert without == {"content": 19, "metadata": 19}
+
+
 def test_every_row_gets_a_score_whatever_it_lacks(spark, chance):
     rows = [*enumerate([*ODD_TEXTS, prose(chance, 100_000)]), *[(None, None, None, None)] * 2]
     labels = [(number, number % 2, None) for number in range(12)]
