@@ -1,18 +1,29 @@
 """Pairs of owners whose sets of items are nearly the same.
 
-A set is never gathered into an array, so it may have any size.
+A large set is gathered only in chunks of bounded length, so it may have any size.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from portcullis.operators.lineage import checkpoint
+from portcullis.operators.lineage import checkpoint, spill, spill_measuring
 from portcullis.operators.lookups import Lookup, rows_per_task
 from portcullis.operators.sequences import Sequences
+from portcullis.operators.tasks import small_tasks
 
 # Several blocks to a task even out their loads.
 _BLOCKS_PER_TASK = 8
 
+# Similar sets share at least this many items per group. Any number above 1 loses no pair.
+_SHARED_PER_GROUP = 4
+
+# The columns that hold a set's 512 parity bits.
+_PARITIES = [f"parity{n}" for n in range(8)]
+
+# A set of twice this size is the smallest to be cut in two.
+_ITEMS_PER_CHUNK = 2048
+_ITEMS_PER_TASK = 8_000_000
+
 
 def similar_sets(holdings: DataFrame, min_size: int, min_similarity: float) -> DataFrame:
     """All pairs of owners whose sets have at least the given Jaccard similarity, with exact values.
@@ -21,73 +32,163 @@ def similar_sets(holdings: DataFrame, min_size: int, min_similarity: float) -> D
     ``owner_b``, the number of ``shared`` items and the ``similarity``.
 
     Equal sets are folded into one first, so copies cost no comparisons. Distinct sets are compared
-    only if they share a rare item, which loses no pair and keeps popular items from making any.
+    only if they share rare items, which loses no pair and keeps popular items from making any.
     """
-    holdings = checkpoint(holdings.select("owner", "item").distinct())
-    digests = (F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "item"))) for seed in ("left", "right"))
-    owners = checkpoint(
-        holdings.groupBy("owner")
-        .agg(F.concat_ws("-", *digests).alias("set"), F.count("*").alias("size"))
-        .where(F.col("size") >= min_size)
-    )
-    sets = Lookup(
-        owners.groupBy("set", "size").agg(F.min("owner").alias("owner"), F.count("*").alias("n")),
-        ["owner"],
+    with small_tasks(holdings):
+        holdings = checkpoint(holdings.select("owner", "item").distinct())
+        digests = (F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "item"))) for seed in ("left", "right"))
+        owners = checkpoint(
+            holdings.groupBy("owner")
+            .agg(F.concat_ws("-", *digests).alias("digest"), F.count("*").alias("size"))
+            .where(F.col("size") >= min_size)
+        )
+        sets = spill(
+            owners.groupBy("digest", "size")
+            .agg(F.min("owner").alias("owner"), F.count("*").alias("n"))
+            .withColumn("set", F.monotonically_increasing_id())
+        )
+        first_owners = Lookup(sets.select("owner", "set", "size"), ["owner"])
+        items = spill(first_owners.join(holdings).select("set", "size", "item"))
+
+        candidates = _sharing_rare_items(items, min_similarity)
+        near = spill(
+            _with_shared_items(candidates, items)
+            .select("set_a", "set_b", "shared", _similarity(F.col("shared")).alias("similarity"))
+            .where(F.col("similarity") >= min_similarity)
+        )
+    equal = sets.where(F.col("n") > 1).select("set", "set", "size", F.lit(1.0))
+    owners = Lookup(sets.select("digest", "set"), ["digest"]).join(owners)
+    return _owner_pairs(near.union(equal), owners, sets.select("set", "n"))
+
+
+def _similarity(shared: Column) -> Column:
+    return shared / (F.col("size_a") + F.col("size_b") - shared)
+
+
+def _sharing_rare_items(items: DataFrame, min_similarity: float) -> DataFrame:
+    """Pairs of a set and a larger one, among which are all similar ones.
+
+    Either kind of signature finds all partners of a set, so each set seeks by the kind that has
+    fewer matches. The more sets draw on one catalogue, the more of them share one item by chance,
+    while sharing two stays rare. Sets that overlap only in part fail on their parity bits within
+    the join, so they never become rows.
+    """
+    signatures = spill(_signatures(items, min_similarity))
+    matches = signatures.groupBy("signature").agg((F.count("*") - 1).alias("matches"))
+    matched = Lookup(matches.where(F.col("matches") > 0), ["signature"]).join(signatures)
+    partners = Lookup(Lookup(_parities(items), ["set"]).join(matched), ["signature"])
+
+    size, reach = F.col("size"), F.col("reach")
+    seekers = partners.rows.where(F.col("own") & (reach / (2 * size - reach) >= min_similarity))
+    saving = F.sum(F.when(F.col("paired"), -F.col("matches")).otherwise(F.col("matches")))
+    kinds = Lookup(seekers.groupBy("set").agg((saving > 0).alias("paired")), ["set", "paired"])
+    traits = (F.col(name).alias(f"{name}_a") for name in ("set", "size", "reach", *_PARITIES))
+    smaller = kinds.matching(seekers).select("signature", *traits)
+
+    size_a = F.col("size_a")
+    unshared = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"{name}_a"))) for name in _PARITIES)
+    most_shared = F.least("reach_a", "reach", (size_a + size - unshared) / 2)
+    is_larger = (size_a < size) | ((size_a == size) & (F.col("set_a") < F.col("set")))
+    may_suffice = most_shared / (size_a + size - most_shared) >= min_similarity
+    return (
+        partners.join(smaller, "inner", is_larger & may_suffice)
+        .select("set_a", "size_a", F.col("set").alias("set_b"), size.alias("size_b"))
+        .distinct()
     )
-    items = checkpoint(sets.join(holdings).select("set", "size", "item"))
-
-    candidates = _sharing_a_rare_item(items, min_similarity)
-    union_size = F.col("size_a") + F.col("size_b") - F.col("shared")
-    near = (
-        _with_shared_items(candidates, items)
-        .select("set_a", "set_b", "shared", (F.col("shared") / union_size).alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
+
+
+def _parities(items: DataFrame) -> DataFrame:
+    """Per set, bits of which each item flips one. Sets differ in no more bits than items."""
+    position = F.pmod(F.hash("item"), F.lit(64 * len(_PARITIES)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), position % 64)
+    words = (
+        F.bit_xor(F.when(F.col("word") == n, F.col("bit")).otherwise(0)).alias(name)
+        for n, name in enumerate(_PARITIES)
     )
-    equal = sets.rows.where(F.col("n") > 1).select("set", "set", "size", F.lit(1.0))
-    return _owner_pairs(near.union(equal), owners, sets.rows.select("set", "n"))
+    flips = items.select("set", F.floor(position / 64).alias("word"), bit.alias("bit"))
+    return flips.groupBy("set").agg(*words)
 
 
-def _sharing_a_rare_item(items: DataFrame, min_similarity: float) -> DataFrame:
-    """Pairs of sets among which are all similar ones, by prefix filtering (Xiao et al., 2008).
+def _signatures(items: DataFrame, min_similarity: float) -> DataFrame:
+    """Hashes of single and of ``paired`` rare items. Similar sets share one of each kind.
 
     With every set's items ordered from rare to popular, the first item that two similar sets share
-    must leave enough items from there on in both, and more so in the smaller one.
+    must leave enough items from there on in both (prefix filtering; Xiao et al., 2008). And with
+    all items hashed into g groups, two of their first g + 1 shared items fall into the same one.
+    ``reach`` is the most that two sets can share if this is their first signature in common.
+
+    The smaller set decides on g, so a set has signatures for its ``own`` g and for its partners'.
     """
     holders = Lookup(items.groupBy("item").agg(F.count("*").alias("holders")), ["item"])
     unranked = holders.join(items).withColumn("rank", F.lit(1))
     ranked = Sequences(unranked, ["set"], ["holders", "item"]).accumulate(rank=F.sum)
-    size = F.col("size")
+
+    # In a set that is too small for any group, each item is paired with itself.
+    size, groups, item = F.col("size"), F.col("groups"), F.xxhash64("item")
+    per_item = min_similarity / _SHARED_PER_GROUP
+    least, own = (_exponent(n * per_item) for n in (F.floor(size * min_similarity), size))
     remaining = size - F.col("rank") + 1
-    as_larger = Lookup(ranked.where(remaining / size >= min_similarity), ["item"])
-    as_smaller = as_larger.rows.where(remaining / (2 * size - remaining) >= min_similarity)
-    return _with_larger_sets(as_smaller, as_larger, min_similarity)
+    paired_reach = F.least(size, remaining + groups)
+    group = F.when(groups > 0, F.pmod(item, groups)).otherwise(item)
+    so_far = Window.partitionBy("set", "groups", "group").orderBy("rank")
+    prefixes = (
+        ranked.where(F.col("holders") > 1)
+        .withColumn("exponent", F.explode(F.sequence(least, own)))
+        .withColumn("groups", F.floor(F.pow(2, "exponent")))
+        .where(paired_reach / size >= min_similarity)
+        .withColumn("group", group)
+        .withColumn("firsts", F.collect_list(item).over(so_far))
+        .select("*", F.posexplode("firsts").alias("position", "first"))
+    )
+    alone = F.col("position") == F.size("firsts") - 1
 
+    def kind(paired: bool, reach: Column) -> Column:
+        signature = F.xxhash64(F.lit(paired), "groups", "first", "item").alias("signature")
+        return F.struct(F.lit(paired).alias("paired"), reach.alias("reach"), signature)
 
-def _with_larger_sets(seekers: DataFrame, partners: Lookup, min_similarity: float) -> DataFrame:
-    """Each set with the larger ones under the same key, if their sizes permit the similarity."""
-    smaller = seekers.select("set", "size", *partners.keys).toDF("set_a", "size_a", *partners.keys)
-    size_a, size_b = F.col("size_a"), F.col("size")
-    is_larger = (size_a < size_b) | ((size_a == size_b) & (F.col("set_a") < F.col("set")))
-    return (
-        partners.join(smaller, "inner", is_larger & (size_a / size_b >= min_similarity))
-        .select("set_a", "size_a", F.col("set").alias("set_b"), size_b.alias("size_b"))
-        .distinct()
+    kinds = F.array(
+        F.when(alone, kind(False, remaining)),
+        F.when(~alone | (groups == 0), kind(True, paired_reach)),
     )
+    is_own = (F.col("exponent") == own).alias("own")
+    signatures = prefixes.select("set", "size", is_own, F.inline(kinds))
+    return signatures.where(F.col("reach") / size >= min_similarity)
+
+
+def _exponent(number: Column) -> Column:
+    """That of the greatest power of two up to the number; -1 for any number below 1."""
+    return F.greatest(F.floor(F.log2(number)), F.lit(-1))
 
 
 def _with_shared_items(candidates: DataFrame, items: DataFrame) -> DataFrame:
-    """Deal the items of both sets to each candidate pair, and count those that arrive twice."""
-    pairs = checkpoint(candidates.withColumn("pair", F.monotonically_increasing_id()))
-    sides = pairs.select("pair", F.explode(F.array("set_a", "set_b")).alias("set"))
-    shared = (
-        Lookup(sides, ["set"])
+    """Count the items that each candidate pair shares, chunk by chunk.
+
+    The smaller set decides into how many chunks both are hashed. The number of tasks follows the
+    items that travel with the pairs, which Spark cannot see from the size of its input.
+    """
+    pairs, travelling = spill_measuring(candidates, F.zeroifnull(F.sum("size_a")))
+    n_chunks = F.ceil(F.pow(2, _exponent(F.col("size_a") / _ITEMS_PER_CHUNK)))
+    pairs = pairs.withColumn("n_chunks", n_chunks)
+    wanted = pairs.select(F.explode(F.array("set_a", "set_b")).alias("set"), "n_chunks").distinct()
+    chunks = spill(
+        Lookup(wanted, ["set"])
         .join(items)
-        .groupBy("pair", "item")
-        .count()
-        .groupBy("pair")
-        .agg(F.count_if(F.col("count") == 2).alias("shared"))
+        .withColumn("chunk", F.pmod(F.xxhash64("item"), "n_chunks"))
+        .repartition("set", "n_chunks", "chunk")
+        .groupBy("set", "n_chunks", "chunk")
+        .agg(F.collect_list(F.struct("item"))["item"].alias("items"))
     )
-    return pairs.join(shared, "pair")
+
+    parallelism = items.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(parallelism, travelling // _ITEMS_PER_TASK)
+    meetings = pairs.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1)))
+    for side in "ab":
+        key = [f"set_{side}", "n_chunks", "chunk"]
+        held = chunks.toDF(*key, f"items_{side}").repartition(n_tasks, *key)
+        # A hash join holds only the chunks, and the pairs stream past them unsorted.
+        meetings = meetings.repartition(n_tasks, *key).join(held.hint("shuffle_hash"), key)
+    shared = F.size(F.array_intersect("items_a", "items_b"))
+    return meetings.groupBy(*candidates.columns).agg(F.sum(shared).alias("shared"))
 
 
 def _owner_pairs(set_pairs: DataFrame, owners: DataFrame, owner_counts: DataFrame) -> DataFrame:
