@@ -46,9 +46,9 @@ def rebuild_range(
     logged = scopes_of(read_sites(spark, sources, in_range))
     scopes = sorted({*logged, *table.merged.with_files().intersection(in_range)})
 
-    files, written = [], set()
-    for name, (run, results) in reports.REPORTS.items():
-        written.update(run(spark, sources, out_dir, scopes, force=True).receipts)
+    written = reports.both_reports(spark, sources, out_dir, scopes, force=True)
+    files = []
+    for name, (_, results) in reports.REPORTS.items():
         files += store.receipts(result_files(store.stored_scopes(name, sources), results))
     enriched_rows = table.read().groupBy(*SCOPE).agg(F.count("*").alias("enriched_rows"))
     has_counts = F.col("result") != reports.SCRAPED_PRODUCTS.name

@@ -1,6 +1,6 @@
 """The two daily reports, from raw logs to stored CSV results, and the trend read from those."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -71,10 +71,14 @@ _SCRAPER_COLUMNS = """
 
 @dataclass(frozen=True)
 class ReportRun:
-    """The stacked rows of all its days, new or kept, and a receipt for each file it stored."""
+    """The stacked rows of all its days, new or kept, and a receipt for each file it stored.
+
+    ``enriched`` lists the days of the enriched table that it built.
+    """
 
     rows: DataFrame
     receipts: Mapping[ResultFile, Receipt]
+    enriched: Sequence[Scope] = ()
 
 
 def stack_results(results: Mapping[Result, DataFrame]) -> DataFrame:
@@ -120,14 +124,19 @@ def rate_limit_report(
     out_dir: str,
     scopes: Sequence[Scope],
     force: Force = False,
+    enriched: Collection[Scope] = (),
 ) -> ReportRun:
     """Store the rate-limit results of the given days that are unfinished or forced.
 
-    They count the raw log's requests and those that were merged into the output folder.
+    They count the raw log's requests and those that were merged into the output folder. If all
+    those days have just been ``enriched``, their stored fields spare parsing the log again.
     """
 
     def compute(days: Sequence[Scope]) -> DataFrame:
-        return rate_limit_results(enriched_table(spark, out_dir).read_current(sources, days))
+        table = enriched_table(spark, out_dir)
+        if set(days) <= set(enriched):
+            return rate_limit_results(read_enriched(table, days))
+        return rate_limit_results(table.read_current(sources, days))
 
     files = result_files(scopes, RATE_LIMIT_RESULTS)
     return _store_pending(ResultStore(spark, out_dir), files, compute, force, _RATE_LIMIT_COLUMNS)
@@ -142,13 +151,27 @@ def scraper_report(
 ) -> ReportRun:
     """Store the given days' enriched log and scraper results, where unfinished or forced."""
     table = enriched_table(spark, out_dir)
-    materialize_days(table, sources, scopes, force)
+    enriched = materialize_days(table, sources, scopes, force)
 
     def compute(days: Sequence[Scope]) -> DataFrame:
         return scraper_results(read_enriched(table, days))
 
     files = result_files(scopes, SCRAPER_RESULTS)
-    return _store_pending(ResultStore(spark, out_dir), files, compute, force, _SCRAPER_COLUMNS)
+    run = _store_pending(ResultStore(spark, out_dir), files, compute, force, _SCRAPER_COLUMNS)
+    return ReportRun(run.rows, run.receipts, enriched)
+
+
+def both_reports(
+    spark: SparkSession,
+    sources: Sources,
+    out_dir: str,
+    scopes: Sequence[Scope],
+    force: Force = False,
+) -> dict[ResultFile, Receipt]:
+    """Run both reports on one parse of the logs, and return the receipts of what they stored."""
+    scraped = scraper_report(spark, sources, out_dir, scopes, force)
+    limited = rate_limit_report(spark, sources, out_dir, scopes, force, scraped.enriched)
+    return {**scraped.receipts, **limited.receipts}
 
 
 # Each report by name, with the function that runs it and the results that it stores.

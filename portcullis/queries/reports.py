@@ -154,8 +154,7 @@ def rebuild_report_range(
     """Store both reports, merge the delivered lines, and redo the week before the newest day."""
     out_dir, sources = output_folder(spark, out_dir), sources_in(data_dir)
     scopes = logged_days(spark, data_dir)
-    for run, _ in reports.REPORTS.values():
-        run(spark, sources, out_dir, scopes)
+    reports.both_reports(spark, sources, out_dir, scopes)
     _merge_deliveries(spark, data_dir, out_dir)
     if not scopes:
         return backfill.rebuild_range(spark, sources, out_dir, dt.date.max, dt.date.min)

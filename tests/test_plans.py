@@ -340,3 +340,18 @@ def test_the_command_line_reports_on_files_that_it_has_ingested(spark, tmp_path,
     assert capsys.readouterr().out.endswith("stored 2 rows\n")
     quarantine = spark.read.parquet(f"{out_dir}/quarantine").select("file_path", "line_no")
     assert quarantine.collect() == [("BC/2024/01/01/a.json", 2)]
+
+
+def test_a_rebuild_parses_each_day_once_for_both_reports(spark, data, events, out_dir):
+    jobs_by_name()["rebuild_report_range"](spark, str(data), out_dir)
+    plans = (run["physicalPlanDescription"] for run in events("SQLExecutionStart"))
+    # Once for the first reports, and once for the forced range.
+    assert sum("httprequest:struct" in plan for plan in plans) == 2
+
+
+def test_both_reports_count_the_raw_log_where_a_day_was_enriched_earlier(spark, data, out_dir):
+    sources = sources_in(str(data))
+    materialize_days(enriched_table(spark, out_dir), sources, DAYS[:1])
+    write_tables(data, requests_bc=[request(0, ip="192.0.2.9", **RATE_LIMITED)])
+    receipts = reports.both_reports(spark, sources, out_dir, DAYS)
+    assert receipts[scope(1), reports.BLOCKED_IPS].num_rows == 2
