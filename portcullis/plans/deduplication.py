@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from portcullis.analyses.enrichment import REQUEST_KEY
 from portcullis.analyses.quality import first_deliveries, repeated_requests
 from portcullis.operators.lookups import Lookup
+from portcullis.operators.tasks import small_tasks
 from portcullis.sources import schemas
 from portcullis.sources.scopes import SCOPE, scopes_of
 from portcullis.sources.tables import PartitionedTable
@@ -16,18 +17,16 @@ DEDUPLICATED_SCHEMA = f"site string, {schemas.RAW_LOG}, copies bigint"
 def store_deduplicated(raw: DataFrame, out_dir: str) -> DataFrame:
     """Store each request's earliest record with its number of ``copies``, and return the table.
 
-    Repeats are usually rare, so they are first looked for among the ids alone. If they are few,
-    all other records go from the scan to their new files without a shuffle.
+    Repeats are usually rare, so they are first looked for among the ids alone. Only the records
+    that may be repeats are shuffled; all others go straight from the scan to their new files.
     """
     table = PartitionedTable(
         raw.sparkSession, f"{out_dir}/deduplicated", DEDUPLICATED_SCHEMA, SCOPE
     )
-    repeated = Lookup(repeated_requests(raw), REQUEST_KEY)
-    if repeated.is_small():
-        merged = table.clustered(first_deliveries(repeated.matching(raw)))
-        kept = repeated.missing(raw).withColumn("copies", F.lit(1)).unionByName(merged)
-    else:
-        kept = table.clustered(first_deliveries(raw))
-    # On a rerun, a day can lose all its records to copies that have turned up on earlier days.
-    table.replace(kept, [scope.key for scope in scopes_of(raw)] if table.partitions() else [])
+    with small_tasks(raw):
+        suspects, singles = Lookup(repeated_requests(raw), REQUEST_KEY).sieve(raw)
+        merged = table.clustered(first_deliveries(suspects))
+        kept = singles.withColumn("copies", F.lit(1)).unionByName(merged)
+        # On a rerun, a day can lose all its records to copies that have turned up on earlier days.
+        table.replace(kept, [scope.key for scope in scopes_of(raw)] if table.partitions() else [])
     return table.read()
