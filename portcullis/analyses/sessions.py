@@ -12,10 +12,11 @@ from portcullis.functions.conditions import filled, has_session
 from portcullis.functions.http import referred_path
 from portcullis.functions.times import MINUTE_MS, bucket_number, date_to_day, day_to_date
 from portcullis.operators.intervals import span_bounds, with_episode_start
-from portcullis.operators.lineage import checkpoint
+from portcullis.operators.lineage import checkpoint, spill
 from portcullis.operators.lookups import Lookup
 from portcullis.operators.projections import one_row_per_field
 from portcullis.operators.sequences import Sequences
+from portcullis.operators.tasks import small_tasks
 from portcullis.sources.scopes import SCOPE
 
 REQUEST_ORDER = ("unixtime", "request_id")
@@ -174,6 +175,12 @@ def client_visits(log: DataFrame, gap_ms: int = 30 * MINUTE_MS) -> DataFrame:
     A client's window holds one row per time bucket. Its sessions, of which it may go through any
     number, are then given their visits by a join and counted by aggregation.
     """
+    # Keeping the first request makes each aggregation sort all rows of its task, agents included.
+    with small_tasks(log):
+        return spill(_visits(log, gap_ms))
+
+
+def _visits(log: DataFrame, gap_ms: int) -> DataFrame:
     # The hash makes the agent a key that a join can match even where it is null.
     client = ["client_ip", "agent_hash"]
     bucket = bucket_number("unixtime", gap_ms).alias("bucket")
