@@ -12,6 +12,7 @@ from portcullis.functions.times import DAY_MS, date_number
 from portcullis.operators.lineage import checkpoint
 from portcullis.operators.lookups import Lookup
 from portcullis.operators.ranking import ascending, first_in_order
+from portcullis.operators.tasks import small_tasks
 from portcullis.sources.scopes import SCOPE
 from portcullis.streaming.live import (
     Arrival,
@@ -110,8 +111,9 @@ class CaptchaOutcomes(TimedTable):
             judged = {date * per_day + bucket for date in dates for bucket in range(per_day)}
         needed = judged | {bucket + 1 for bucket in judged}
         facts = self.ledger.read(date_partitions(bucket // per_day for bucket in needed))
-        outcomes = self.conclude(facts.where(in_buckets(needed))).where(in_buckets(judged))
-        self.table.replace(self.table.clustered(kept.union(outcomes.select(*kept.columns))))
+        with small_tasks(facts):
+            outcomes = self.conclude(facts.where(in_buckets(needed))).where(in_buckets(judged))
+            self.table.replace(self.table.clustered(kept.union(outcomes.select(*kept.columns))))
 
 
 def _dated(rows: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ import pytest
 
 from portcullis.operators.tasks import TASK_BYTES_SETTING, small_tasks
 from portcullis.queries.sessions import client_visits
-from tests.builders import HOUR, configured, request, write_tables
+from portcullis.queries.streams import stream_captcha_outcomes
+from tests.builders import DAY, HOUR, configured, request, write_tables
 from tests.comparing import assert_same, stated
 
 # With these, a folder of tiny files counts as many times what one task should read.
@@ -41,3 +42,18 @@ def test_no_task_of_client_visits_holds_a_large_share_of_the_log(spark, events,
         visits = client_visits(spark, data).toArrow()
     assert most_rows_per_task(events("StageCompleted"), "shuffle.write.recordsWritten") <= 1000
     assert_same(visits, stated("client_visits", data))
+
+
+def test_captcha_outcomes_neither_sort_nor_gather_the_ledger(spark, events, tmp_path):
+    def dense_day(day: int) -> list[dict]:
+        answers = (request(day * DAY + n) for n in range(1, 200))
+        return [request(day * DAY, action="CAPTCHA"), *answers]
+
+    data = write_tables(tmp_path, requests_bc=[row for day in range(20) for row in dense_day(day)])
+    with configured(spark, TINY_TASKS):
+        outcomes = stream_captcha_outcomes(spark, data).toArrow()
+    plans = (run["physicalPlanDescription"] for run in events("SQLExecutionStart"))
+    (recording,) = (plan for plan in plans if "InsertInto" in plan and "/ledger," in plan)
+    assert ") Sort" not in recording
+    assert most_rows_per_task(events("StageCompleted"), "shuffle.write.recordsWritten") <= 2000
+    assert_same(outcomes, stated("stream_captcha_outcomes", data))
