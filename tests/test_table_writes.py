@@ -8,6 +8,7 @@ from tests.builders import DAY, delivered, instant, request, write_tables
 from tests.comparing import assert_same
 
 ENRICHING_JOBS = [
+    "dispatch_load_calls",
     "enriched_log",
 ]
 
