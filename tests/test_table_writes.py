@@ -10,6 +10,7 @@ from tests.comparing import assert_same
 ENRICHING_JOBS = [
     "dispatch_load_calls",
     "enriched_log",
+    "merge_late_deliveries",
 ]
 
 
