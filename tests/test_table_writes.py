@@ -11,6 +11,7 @@ ENRICHING_JOBS = [
     "dispatch_load_calls",
     "enriched_log",
     "merge_late_deliveries",
+    "refresh_stale_reports",
 ]
 
 
