@@ -12,6 +12,7 @@ ENRICHING_JOBS = [
     "enriched_log",
     "merge_late_deliveries",
     "refresh_stale_reports",
+    "scraper_report",
 ]
 
 
