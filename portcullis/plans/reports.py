@@ -11,6 +11,7 @@ from portcullis.analyses import rates, scrapers, trends
 from portcullis.functions.conditions import endpoint_requests
 from portcullis.operators.lineage import checkpoint
 from portcullis.operators.lookups import Lookup
+from portcullis.operators.tasks import small_tasks
 from portcullis.plans.enriched import enriched_table, materialize_days, read_enriched
 from portcullis.sources.frames import literal_frame
 from portcullis.sources.logs import Sources
@@ -132,14 +133,14 @@ def rate_limit_report(
     those days have just been ``enriched``, their stored fields spare parsing the log again.
     """
 
-    def compute(days: Sequence[Scope]) -> DataFrame:
+    def read(days: Sequence[Scope]) -> DataFrame:
         table = enriched_table(spark, out_dir)
         if set(days) <= set(enriched):
-            return rate_limit_results(read_enriched(table, days))
-        return rate_limit_results(table.read_current(sources, days))
+            return read_enriched(table, days)
+        return table.read_current(sources, days)
 
-    files = result_files(scopes, RATE_LIMIT_RESULTS)
-    return _store_pending(ResultStore(spark, out_dir), files, compute, force, _RATE_LIMIT_COLUMNS)
+    store, files = ResultStore(spark, out_dir), result_files(scopes, RATE_LIMIT_RESULTS)
+    return _store_pending(store, files, read, rate_limit_results, force, _RATE_LIMIT_COLUMNS)
 
 
 def scraper_report(
@@ -153,11 +154,11 @@ def scraper_report(
     table = enriched_table(spark, out_dir)
     enriched = materialize_days(table, sources, scopes, force)
 
-    def compute(days: Sequence[Scope]) -> DataFrame:
-        return scraper_results(read_enriched(table, days))
+    def read(days: Sequence[Scope]) -> DataFrame:
+        return read_enriched(table, days)
 
-    files = result_files(scopes, SCRAPER_RESULTS)
-    run = _store_pending(ResultStore(spark, out_dir), files, compute, force, _SCRAPER_COLUMNS)
+    store, files = ResultStore(spark, out_dir), result_files(scopes, SCRAPER_RESULTS)
+    run = _store_pending(store, files, read, scraper_results, force, _SCRAPER_COLUMNS)
     return ReportRun(run.rows, run.receipts, enriched)
 
 
@@ -184,7 +185,8 @@ REPORTS = {
 def _store_pending(
     store: ResultStore,
     files: Sequence[ResultFile],
-    compute: Callable[[Sequence[Scope]], DataFrame],
+    read: Callable[[Sequence[Scope]], DataFrame],
+    analyse: Callable[[DataFrame], DataFrame],
     force: Force,
     columns: str,
 ) -> ReportRun:
@@ -193,7 +195,9 @@ def _store_pending(
     stored = {}
     if pending := [file for file in files if file not in kept]:
         revisions = _merged_revisions(store)
-        stored = store.write(compute(sorted({file.scope for file in pending})), pending, revisions)
+        log = read(sorted({file.scope for file in pending}))
+        with small_tasks(log):
+            stored = store.write(analyse(log), pending, revisions)
     return ReportRun(store.exact_rows(kept | stored, columns), stored)
 
 

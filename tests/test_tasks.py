@@ -3,9 +3,10 @@
 import pytest
 
 from portcullis.operators.tasks import TASK_BYTES_SETTING, small_tasks
+from portcullis.queries.reports import dispatch_load_calls
 from portcullis.queries.sessions import client_visits
 from portcullis.queries.streams import stream_captcha_outcomes
-from tests.builders import DAY, HOUR, configured, request, write_tables
+from tests.builders import DAY, HOUR, RATE_LIMITED, configured, instant, request, write_tables
 from tests.comparing import assert_same, stated
 
 # With these, a folder of tiny files counts as many times what one task should read.
@@ -57,3 +58,14 @@ def test_captcha_outcomes_neither_sort_nor_gather_the_ledger(spark, events, tmp_
     assert ") Sort" not in recording
     assert most_rows_per_task(events("StageCompleted"), "shuffle.write.recordsWritten") <= 2000
     assert_same(outcomes, stated("stream_captcha_outcomes", data))
+
+
+def test_no_task_of_a_requested_report_counts_a_large_share_of_the_log(spark, events, tmp_path):
+    for hour in range(20):
+        records = [request(hour * HOUR + n, ip=f"192.0.2.{n}") for n in range(200)]
+        write_tables(tmp_path, requests_bc=[*records, request(hour * HOUR, **RATE_LIMITED)])
+    data = write_tables(tmp_path, load_calls=[(1, instant(DAY), "r", "BC", "2024-01-01", False)])
+    with configured(spark, TINY_TASKS):
+        answers = dispatch_load_calls(spark, data).toArrow()
+    assert most_rows_per_task(events("StageCompleted"), "shuffle.write.recordsWritten") <= 1000
+    assert_same(answers, stated("dispatch_load_calls", data))
