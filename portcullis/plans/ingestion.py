@@ -11,6 +11,7 @@ from portcullis.functions.times import date_to_day
 from portcullis.operators.lineage import checkpoint
 from portcullis.operators.lookups import Lookup
 from portcullis.operators.ranking import ascending, first_in_order
+from portcullis.operators.tasks import small_tasks
 from portcullis.plans.enriched import EnrichedTable, unknown_requests
 from portcullis.plans.reports import (
     RATE_LIMIT_RESULTS,
@@ -52,8 +53,9 @@ def quarantine_bad_lines(parsed: DataFrame, out_dir: str) -> DataFrame:
 
 def screen_lines(lines: DataFrame, out_dir: str) -> DataFrame:
     """Parse the lines once, quarantine the bad ones and return the others as raw records."""
-    parsed = checkpoint(parse_lines(lines))
-    quarantine_bad_lines(parsed, out_dir)
+    with small_tasks(lines):
+        parsed = checkpoint(parse_lines(lines))
+        quarantine_bad_lines(parsed, out_dir)
     return accepted_records(parsed)
 
 
@@ -89,8 +91,11 @@ def insert_new_requests(records: DataFrame, table: EnrichedTable) -> DataFrame:
         site, date = min(unfinished)
         raise RuntimeError(f"rebuild the unfinished enriched log of {site} on {date} first")
     stored = table.built.read().union(table.merged.read())
-    new_rows = unknown_requests(checkpoint(enrich_requests(first_lines(records))), stored)
-    table.merged.append(table.merged.clustered(new_rows))
+    # Enriching first leaves the headers and labels out of the sort that finds the first lines.
+    offered = first_lines(enrich_requests(records, *DELIVERY_ORDER)).drop(*DELIVERY_ORDER)
+    with small_tasks(records):
+        new_rows = unknown_requests(checkpoint(offered), stored)
+        table.merged.append(table.merged.clustered(new_rows))
     return new_rows
 
 

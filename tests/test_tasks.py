@@ -3,10 +3,20 @@
 import pytest
 
 from portcullis.operators.tasks import TASK_BYTES_SETTING, small_tasks
+from portcullis.queries.logs import merge_late_deliveries
 from portcullis.queries.reports import dispatch_load_calls
 from portcullis.queries.sessions import client_visits
 from portcullis.queries.streams import stream_captcha_outcomes
-from tests.builders import DAY, HOUR, RATE_LIMITED, configured, instant, request, write_tables
+from tests.builders import (
+    DAY,
+    HOUR,
+    RATE_LIMITED,
+    configured,
+    delivered,
+    instant,
+    request,
+    write_tables,
+)
 from tests.comparing import assert_same, stated
 
 # With these, a folder of tiny files counts as many times what one task should read.
@@ -69,3 +79,16 @@ def test_no_task_of_a_requested_report_counts_a_large_share_of_the_log(spark, ev
         answers = dispatch_load_calls(spark, data).toArrow()
     assert most_rows_per_task(events("StageCompleted"), "shuffle.write.recordsWritten") <= 1000
     assert_same(answers, stated("dispatch_load_calls", data))
+
+
+def test_no_task_of_a_merge_sorts_a_large_share_of_the_lines(spark, events, tmp_path):
+    stored = request(0)
+    write_tables(tmp_path, requests_bc=[stored])
+    for hour in range(20):
+        records = enumerate([stored, *(request(hour * HOUR + n) for n in range(200))], 1)
+        lines = [delivered(record, DAY, f"{hour}.json", line_no) for line_no, record in records]
+        data = write_tables(tmp_path, delivered_lines=lines)
+    with configured(spark, TINY_TASKS):
+        counts = merge_late_deliveries(spark, data).toArrow()
+    assert most_rows_per_task(events("StageCompleted"), "shuffle.write.recordsWritten") <= 1000
+    assert_same(counts, stated("merge_late_deliveries", data))
