@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from portcullis.analyses.enrichment import REQUEST_KEY, enrich_requests
 from portcullis.operators.lookups import absent_from
+from portcullis.operators.tasks import small_tasks
 from portcullis.sources import schemas
 from portcullis.sources.logs import Sources, check_site, read_sites
 from portcullis.sources.scopes import Force, Scope, forced_scopes
@@ -76,7 +77,8 @@ def materialize_days(
     """Enrich and store the days that are unfinished or forced, and return those.
 
     A day whose log had not arrived when it was last asked for is looked at again. All days go
-    through one job without a shuffle.
+    through one job without a shuffle. Its tasks are kept small, because one that meets more days
+    than it can keep files open for sorts its remaining rows.
     """
     for scope in scopes:
         check_site(scope.site, sources)
@@ -84,7 +86,9 @@ def materialize_days(
     pending = set(scopes) - (built.finished() & built.with_files())
     pending = sorted(pending | forced_scopes(scopes, force))
     if pending:
-        built.rebuild(enrich_requests(read_sites(built.spark, sources, pending)), pending)
+        raw = read_sites(built.spark, sources, pending)
+        with small_tasks(raw):
+            built.rebuild(enrich_requests(raw), pending)
     logger.info("enriched %d of %d days", len(pending), len(scopes))
     return pending
 

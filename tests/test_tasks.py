@@ -4,7 +4,7 @@ import pytest
 
 from portcullis.operators.tasks import TASK_BYTES_SETTING, small_tasks
 from portcullis.queries.logs import merge_late_deliveries
-from portcullis.queries.reports import dispatch_load_calls
+from portcullis.queries.reports import dispatch_load_calls, scraper_report
 from portcullis.queries.sessions import client_visits
 from portcullis.queries.streams import stream_captcha_outcomes
 from tests.builders import (
@@ -15,6 +15,7 @@ from tests.builders import (
     delivered,
     instant,
     request,
+    rotation,
     write_tables,
 )
 from tests.comparing import assert_same, stated
@@ -92,3 +93,15 @@ def test_no_task_of_a_merge_sorts_a_large_share_of_the_lines(spark, events, tmp_
         counts = merge_late_deliveries(spark, data).toArrow()
     assert most_rows_per_task(events("StageCompleted"), "shuffle.write.recordsWritten") <= 1000
     assert_same(counts, stated("merge_late_deliveries", data))
+
+
+def test_no_task_of_the_scraper_report_holds_a_large_share_of_the_log(spark, events, tmp_path):
+    for hour in range(20):
+        visits = [request(hour * HOUR, session=f"{hour}-{n}") for n in range(200)]
+        data = write_tables(tmp_path, requests_bc=visits + rotation("scraper", at=hour * HOUR))
+    with configured(spark, TINY_TASKS):
+        results = scraper_report(spark, data).toArrow()
+    stages = events("StageCompleted")
+    assert most_rows_per_task(stages, "output.recordsWritten") <= 1000
+    assert most_rows_per_task(stages, "shuffle.write.recordsWritten") <= 1000
+    assert_same(results, stated("scraper_report", data))
