@@ -2,9 +2,10 @@
 
 import pytest
 
+from portcullis.operators.lookups import BROADCAST_BYTES_SETTING
 from portcullis.operators.tasks import TASK_BYTES_SETTING, small_tasks
 from portcullis.queries.logs import merge_late_deliveries
-from portcullis.queries.reports import dispatch_load_calls, scraper_report
+from portcullis.queries.reports import dispatch_load_calls, refresh_stale_reports, scraper_report
 from portcullis.queries.sessions import client_visits
 from portcullis.queries.streams import stream_captcha_outcomes
 from tests.builders import (
@@ -95,6 +96,17 @@ def test_no_task_of_a_merge_sorts_a_large_share_of_the_lines(spark, events, tmp_
     assert_same(counts, stated("merge_late_deliveries", data))
 
 
+def test_a_refresh_after_a_large_delivery_does_not_shuffle_the_stored_ids(spark, events, tmp_path):
+    stored = [request(0, request_id=2 * n, **RATE_LIMITED) for n in range(10_000)]
+    late = [request(0, request_id=100 * n + 1, **RATE_LIMITED) for n in range(200)]
+    lines = [delivered(record, DAY, line_no=n) for n, record in enumerate(late + stored[:20], 1)]
+    data = write_tables(tmp_path, requests_bc=stored, delivered_lines=lines)
+    with configured(spark, {BROADCAST_BYTES_SETTING: "5000"}):
+        changes = refresh_stale_reports(spark, data).toArrow()
+    assert most_rows_per_task(events("StageCompleted"), "shuffle.write.recordsWritten") <= 1000
+    assert_same(changes, stated("refresh_stale_reports", data))
+
+
 def test_no_task_of_the_scraper_report_holds_a_large_share_of_the_log(spark, events, tmp_path):
     for hour in range(20):
         visits = [request(hour * HOUR, session=f"{hour}-{n}") for n in range(200)]
